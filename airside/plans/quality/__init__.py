@@ -1,9 +1,11 @@
 """Data quality across the feeds."""
 
 from airside.plans.quality.feeds import cast_failures, profile_distinct_approx, profile_table
+from airside.plans.quality.pages import html_table_cells
 
 __all__ = [
     "cast_failures",
+    "html_table_cells",
     "profile_distinct_approx",
     "profile_table",
 ]

@@ -64,6 +64,7 @@ def html_repeated_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         web_pages.read_elements(_pages(spark, data_dir, "rating"), [selector])
         .select("*", F.posexplode(scores).alias("position", "score_text"))
+        .withColumn("score_text", null_if_empty("score_text"))
         .withColumn("is_own", F.col("position") == F.size(scores) - 1)
         .drop("elements")
     )
