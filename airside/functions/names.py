@@ -11,7 +11,7 @@ ColumnOrName = Column | str
 def column(value: ColumnOrName) -> Column:
     """Return the column with exactly this name; an expression is returned as it is."""
     if isinstance(value, str):
-        return F.col("`" + value.replace("`", "``") + "`")
+        return F.expr("`" + value.replace("`", "``") + "`")
     return value
 
 

@@ -5,7 +5,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.functions.names import column
+from airside.functions.names import ColumnOrName, column, columns
 from airside.operators.ordering import by_sort, with_ordinals
 
 # The clusters count as settled once no more than this share of the points would still move.
@@ -14,9 +14,10 @@ SETTLED_SHARE = 0.01
 Centres = list[list[float]]
 
 
-def array_mean(values: Column) -> Column:
+def array_mean(values: ColumnOrName) -> Column:
     """Average the elements of an array."""
-    return _array_sum(values) / F.size(values)
+    values = column(values)
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
 
 
 def k_means(points: DataFrame, id_column: str, vector: str, k: int) -> tuple[DataFrame, Centres]:
@@ -26,80 +27,61 @@ def k_means(points: DataFrame, id_column: str, vector: str, k: int) -> tuple[Dat
     the means. The search starts from equal groups in order of the points' average value and only
     improves on them. Every step is one aggregation, of which only the ``k`` means are fetched.
     """
-    point = column(vector)
-    ordered = by_sort(points, array_mean(point), id_column)
-    points = ordered.rows.select(*points.columns)
-    size, width, distinct = points.agg(
-        F.count("*"), F.max(F.size(point)), F.count_distinct(point)
+    ordered = by_sort(points.withColumn("_point", column(vector)), array_mean(vector), id_column)
+    rows = ordered.rows
+    size, width, distinct = rows.selectExpr(
+        "count(*)", "max(size(_point))", "count(DISTINCT _point)"
     ).first()
-    k = min(k, distinct)
 
-    centres: Centres = []
-    means: Centres = []
-    if k:
-        ranked = with_ordinals(ordered, {"_rank": []})
-        equal_groups = F.expr(f"{k} * _rank DIV {size}")
-        centres, _ = _step(ranked, point, width, equal_groups, equal_groups)
-        centres, means = _settle(points, point, width, centres, int(SETTLED_SHARE * size))
+    centres = means = []
+    if size:
+        group = F.expr(f"{min(k, distinct)} * _rank DIV {size}")
+        groups = with_ordinals(ordered, {"_rank": []}).withColumn("cluster_id", group)
+        centres, _ = _means(groups.withColumn("_before", F.col("cluster_id")), width)
+        centres, means = _settle(rows, width, centres, max_moves=int(SETTLED_SHARE * size))
 
-    own_mean = F.get(_literal(means), "cluster_id")
-    clustered = points.withColumn("cluster_id", _nearest(point, centres))
-    return clustered.withColumn("distance", F.sqrt(_squared_distance(point, own_mean))), means
+    clustered = _with_distances(_assign(rows, centres, "cluster_id"), means)
+    distance = F.expr("sqrt(_distances[cluster_id]) AS distance")
+    return clustered.select(*columns(points.columns), "cluster_id", distance), means
 
 
-def _settle(
-    points: DataFrame, point: Column, width: int, centres: Centres, max_moves: int
-) -> tuple[Centres, Centres]:
+def _settle(rows: DataFrame, width: int, centres: Centres, max_moves: int) -> tuple[Centres, Centres]:
     """Run Lloyd's steps. Returns the centres that assign the points, and their clusters' means."""
     previous = None
     while True:
-        cluster = _nearest(point, centres)
-        before = _nearest(point, previous) if previous else cluster
-        means, moves = _step(points, point, width, cluster, before)
+        assigned = _assign(_assign(rows, previous or centres, "_before"), centres, "cluster_id")
+        means, moves = _means(assigned, width)
         if previous and moves <= max_moves:
             return previous, centres
         previous = centres if len(means) == len(centres) else None
         while len(means) < len(centres):
-            means.append(_farthest_point(points, point, means))
+            means.append(_farthest_point(rows, means))
         centres = means
 
 
-def _step(
-    points: DataFrame, point: Column, width: int, cluster: Column, before: Column
-) -> tuple[Centres, int]:
+def _means(assigned: DataFrame, width: int) -> tuple[Centres, int]:
     """Return the non-empty clusters' means and the number of points that changed cluster."""
     # Rounding hides the order in which the partial sums were added.
-    mean = ", ".join(f"round(avg(point[{index}]), 12)" for index in range(width))
+    mean = ", ".join(f"round(avg(_point[{index}]), 12)" for index in range(width))
     clusters = (
-        points.select(point.alias("point"), cluster.alias("cluster"), before.alias("before"))
-        .groupBy("cluster")
-        .agg(F.expr(f"array({mean}) AS mean"), F.expr("count_if(cluster != before) AS moves"))
+        assigned.groupBy("cluster_id")
+        .agg(F.expr(f"array({mean}) AS mean"), F.expr("count_if(cluster_id != _before) AS moves"))
         .collect()
     )
     return [row.mean for row in sorted(clusters)], sum(row.moves for row in clusters)
 
 
-def _farthest_point(points: DataFrame, point: Column, centres: Centres) -> list[float]:
-    remoteness = F.array_min(_distances(point, centres))
-    return points.agg(F.max_by(point, F.struct(remoteness, point))).first()[0]
+def _farthest_point(rows: DataFrame, centres: Centres) -> list[float]:
+    farthest = "max_by(_point, struct(array_min(_distances), _point))"
+    return _with_distances(rows, centres).selectExpr(farthest).first()[0]
 
 
-def _nearest(point: Column, centres: Centres) -> Column:
-    distances = _distances(point, centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _assign(rows: DataFrame, centres: Centres, name: str) -> DataFrame:
+    nearest = F.expr("int(array_position(_distances, array_min(_distances))) - 1")
+    return _with_distances(rows, centres).withColumn(name, nearest)
 
 
-def _distances(point: Column, centres: Centres) -> Column:
-    return F.transform(_literal(centres), lambda centre: _squared_distance(point, centre))
-
-
-def _squared_distance(point: Column, centre: Column) -> Column:
-    return _array_sum(F.zip_with(point, centre, lambda a, b: (a - b) ** 2))
-
-
-def _array_sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
-def _literal(centres: Centres) -> Column:
-    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+def _with_distances(rows: DataFrame, centres: Centres) -> DataFrame:
+    squared = "aggregate(zip_with(_point, centre, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d)"
+    literal = f"from_json('{json.dumps(centres)}', 'array<array<double>>')"
+    return rows.withColumn("_distances", F.expr(f"transform({literal}, centre -> {squared})"))

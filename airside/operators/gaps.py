@@ -80,3 +80,29 @@ def fill_gaps_monthly_mean(
         for name in measures
     )
     return days.select(*columns(keys), day.alias(date), *values, imputed.alias("imputed"))
+
+
+def filled_monthly_totals(
+    df: DataFrame, keys: Sequence[str], date: str, measures: Sequence[str]
+) -> DataFrame:
+    """Sum what :func:`fill_gaps_monthly_mean` gives per month, without generating its days.
+
+    Every missing day adds its month's rounded mean. ``date`` becomes the month's last day, and a
+    month without rows is left out.
+    """
+    day, series = column(date), Window.partitionBy(columns(keys))
+    months = df.groupBy(*columns(keys), F.last_day(day).alias("_month")).agg(
+        F.count("*").alias("_days"),
+        F.min(day).alias("_first"),
+        F.max(day).alias("_last"),
+        *(F.sum(column(name)).alias(name) for name in measures),
+        *(round_half_even(F.avg(column(name))).alias(f"_mean_{name}") for name in measures),
+    )
+    start = F.greatest(F.trunc("_month", "month"), F.min("_first").over(series))
+    end = F.least("_month", F.max("_last").over(series))
+    missing = F.col("_missing")
+    return months.withColumn("_missing", F.datediff(end, start) + 1 - F.col("_days")).select(
+        *columns(keys),
+        F.col("_month").alias(date),
+        *((column(name) + missing * column(f"_mean_{name}")).alias(name) for name in measures),
+    )

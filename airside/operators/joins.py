@@ -125,27 +125,26 @@ def as_of_join(
 ) -> DataFrame:
     """Add the latest row of ``history`` on or before each row's date, however old it is.
 
-    ``history`` has one row per key and date. Only the distinct dates asked for are merged into
-    its timeline, so a key's share of the work is bounded by the calendar. ``df`` is read twice.
+    ``history`` has one row per key and date. Each is repeated for the days until the next, which
+    makes this an equi-join in which the dates spread a hot key. A key's last row has no end, so it
+    is looked up by key alone.
     """
-    values = [name for name in history.columns if name not in keys]
-    known = history.select(
-        *columns(keys), column(history_date).alias(date), F.struct(columns(values)).alias("_known")
+    since = column(history_date)
+    values = F.struct(columns(name for name in history.columns if name not in keys))
+    days_valid = F.datediff(F.lead(since).over(Window.partitionBy(columns(keys)).orderBy(since)), since)
+    by_day = (
+        history.withColumn("_days", days_valid)
+        .withColumn("_offset", F.expr("explode(sequence(0, _days - 1))"))
+        .select(*columns(keys), F.date_add(since, "_offset").alias(date), values.alias("_then"))
     )
-    asked = df.select(columns([*keys, date])).distinct()
-    is_asked = F.col("_known").isNull()
-    timeline = (
-        Window.partitionBy(columns(keys))
-        .orderBy(column(date), is_asked)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    answers = (
-        stack(known, asked, widen=True)
-        .withColumn("_latest", F.last("_known", ignorenulls=True).over(timeline))
-        .where(is_asked)
-        .select(*columns([*keys, date]), "_latest.*")
+    last = history.groupBy(columns(keys)).agg(F.max_by(values, since).alias("_last"))
+    after_last = F.when(column(date) >= F.col("_last")[history_date], F.col("_last"))
+    return (
+        lookup(df, last, keys, spread_by=date)
+        .join(by_day.hint("merge"), [*keys, date], "left")
+        .withColumn("_then", F.coalesce("_then", after_last))
+        .select(*columns(df.columns), "_then.*")
     )
-    return df.join(answers.hint("merge"), [*keys, date], "left")
 
 
 def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -58,5 +58,5 @@ def case_revision_upsert(
     revisions = latest_revisions(feed.where(is_new))
     merge_revisions(table, revisions)
     if not merge_revisions(table, revisions).isEmpty():
-        raise RuntimeError("The pandemic feed changed while it was being merged")
+        raise RuntimeError("The table current_cases was changed during the merge")
     return table.read()

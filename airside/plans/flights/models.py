@@ -139,7 +139,7 @@ def recovery_clusters(
     ]
     schema = "cluster_id int, month int, ratio double"
     warehouse.replace_table("recovery_curves", literal_table(spark, mean_curves, schema))
-    mean_ratio = array_mean(F.col("curve")).alias("mean_ratio")
+    mean_ratio = array_mean("curve").alias("mean_ratio")
     return clustered.select("company_name", "cluster_id", mean_ratio, "distance")
 
 

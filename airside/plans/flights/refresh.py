@@ -4,33 +4,52 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airside.operators.joins import changed_rows
 from airside.plans.flights.repair import DAY, SERIES, repair_days, reported_days
-from airside.sources.incremental import KeyedTable
 from airside.sources.landing import read_landed
 from airside.sources.warehouse import Warehouse
 from airside.storage import checkpoint
 
 LAST_FULL_LOAD = date(2021, 11, 1)
 
+_REPAIRED = """
+    company_name string, airport string, flight_date date,
+    departures bigint, arrivals bigint, flights bigint, imputed boolean"""
+_EXTENTS = "company_name string, airport string, row_count bigint, last_row_id bigint"
 
-def refresh_repaired_flights(table: KeyedTable, feed: DataFrame, since: date) -> DataFrame:
-    """Repair anew the series that received rows since a day, and store and return what changed.
 
-    A new row moves its series' bounds and means, so any day of that series can change. Other
-    series are not recomputed, and only changed days are written.
-    """
-    touched = feed.where(F.col("received_at") >= since).select(*SERIES).distinct()
-    repaired = repair_days(reported_days(feed).join(touched, list(SERIES), "left_semi"))
-    stored = table.read().join(touched, list(SERIES), "left_semi")
-    changes = checkpoint(changed_rows(stored, repaired, DAY))
-    table.upsert(
-        changes.select(*DAY, "new.*", "change_kind"), delete_where=F.col("change_kind") == "deleted"
-    )
-    return changes.selectExpr(
-        *DAY, "change_kind", "old.flights AS old_flights", "new.flights AS new_flights"
-    )
+class RepairedFlights:
+    """The table ``current_flights``, and a record of how much of each series' feed it reflects."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.table = warehouse.keyed_table("current_flights", StructType.fromDDL(_REPAIRED), DAY)
+        self._extents = warehouse.keyed_table("flight_extents", StructType.fromDDL(_EXTENTS), SERIES)
+
+    def load(self, feed: DataFrame) -> None:
+        """Fill the table for the first time, unless that has been done."""
+        if not self.table.exists():
+            self.table.upsert(repair_days(reported_days(feed)))
+            self._extents.upsert(_extents(feed))
+
+    def refresh(self, feed: DataFrame) -> DataFrame:
+        """Repair anew the series that have grown, and store and return the days that changed.
+
+        A new row moves its series' bounds and means, so any day of that series can change. The
+        extents are recorded last, so a refresh that fails is simply done again.
+        """
+        extents = _extents(feed)
+        grown = checkpoint(extents.join(self._extents.read(), extents.columns, "left_anti"))
+        stored = self.table.read().join(grown, list(SERIES), "left_semi")
+        if grown.isEmpty():
+            return _describe(changed_rows(stored, stored, DAY).where(F.lit(False)))
+
+        repaired = repair_days(reported_days(feed).join(grown, list(SERIES), "left_semi"))
+        changes = checkpoint(changed_rows(stored, repaired, DAY))
+        self.table.upsert(changes.select(*DAY, "new.*", "new"), delete_where=F.isnull("new"))
+        self._extents.upsert(grown)
+        return _describe(changes)
 
 
 def daily_flights_refresh(
@@ -39,17 +58,27 @@ def daily_flights_refresh(
     warehouse: Warehouse | None = None,
     since: date = LAST_FULL_LOAD,
 ) -> DataFrame:
-    """Load the repaired flights as of a day, refresh them and list the days that changed.
+    """Bring the repaired flights up to date and list the days that changed.
 
-    The table is ``current_flights``. The refresh is then repeated to verify that it has settled.
+    An empty warehouse is first loaded with the rows received before ``since``. The refresh is
+    repeated at the end, to verify that nothing is left to do.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
+    flights = RepairedFlights(warehouse or Warehouse.scratch(spark))
     feed = read_landed(spark, data_dir, "flight_days")
-    first_load = repair_days(reported_days(feed.where(F.col("received_at") < since)))
-    table = warehouse.keyed_table("current_flights", first_load.schema, DAY)
-    if not table.exists():
-        table.upsert(first_load)
-    changes = refresh_repaired_flights(table, feed, since)
-    if not refresh_repaired_flights(table, feed, since).isEmpty():
-        raise RuntimeError("The flight feed changed while it was being refreshed")
+    flights.load(feed.where(F.col("received_at") < since))
+    changes = flights.refresh(feed)
+    if not flights.refresh(feed).isEmpty():
+        raise RuntimeError("The table current_flights was changed during its refresh")
     return changes
+
+
+def _extents(feed: DataFrame) -> DataFrame:
+    return feed.groupBy(*SERIES).agg(
+        F.count("*").alias("row_count"), F.max("row_id").alias("last_row_id")
+    )
+
+
+def _describe(changes: DataFrame) -> DataFrame:
+    return changes.selectExpr(
+        *DAY, "change_kind", "old.flights AS old_flights", "new.flights AS new_flights"
+    )

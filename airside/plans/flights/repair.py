@@ -56,6 +56,13 @@ def load_repaired_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_days(reported_days(read_landed(spark, data_dir, "flight_days")))
 
 
+def load_repaired_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the repaired flights already summed per airport and month, dated on its last day."""
+    days = plausible_days(read_landed(spark, data_dir, "flight_days"))
+    months = gaps.filled_monthly_totals(days, SERIES, "flight_date", COUNTS)
+    return months.selectExpr(*DAY, "departures + arrivals AS flights")
+
+
 def daily_flights_repair(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -30,8 +30,7 @@ REGION_MARGIN = 3.0
 
 def report_lines(words: DataFrame, regions: DataFrame) -> DataFrame:
     """Read the dated lines inside the pages' rectangles: a date, arrivals, then departures."""
-    inside = printed_pages.words_inside(printed_pages.distinct_words(words), regions)
-    lines = printed_pages.table_lines(inside, width=3)
+    lines = printed_pages.table_lines(printed_pages.words_inside(words, regions), width=3)
     arrivals, departures = (
         null_non_numeric(F.get("cells", position), MAX_COUNT_DIGITS).cast("bigint")
         for position in (1, 2)
@@ -90,7 +89,7 @@ def report_region_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     why the page needed one. Pages on which no table is found give no row.
     """
     reports = read_landed(spark, data_dir, "flight_reports")
-    words = printed_pages.distinct_words(read_landed(spark, data_dir, "report_words"))
+    words = read_landed(spark, data_dir, "report_words").dropna().distinct()
     regions = printed_pages.page_regions(reports, "template_json")
     proposals = propose_regions(words.join(regions, list(PAGE), "left_anti"))
     return proposals.join(_unreadable_templates(reports), "report_id", "left").selectExpr(

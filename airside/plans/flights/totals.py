@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airside.operators.joins import stack
 from airside.operators.reshape import pivot_years
-from airside.plans.flights.repair import load_repaired_flights
+from airside.plans.flights.repair import load_repaired_months
 from airside.plans.traffic.amounts import CATEGORIES, is_group_total, load_traffic
 from airside.sources.warehouse import Warehouse
 
@@ -59,7 +59,7 @@ def yearly_flights(totals: DataFrame, years: Sequence[int] = YEARS) -> DataFrame
 
 def load_flight_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the landed feed and workbooks per company and month."""
-    return total_flights(load_repaired_flights(spark, data_dir), load_traffic(spark, data_dir))
+    return total_flights(load_repaired_months(spark, data_dir), load_traffic(spark, data_dir))
 
 
 def flight_totals(
@@ -79,7 +79,7 @@ def flight_totals_yearly(
 
 def flight_source_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the daily feed with the workbook, month by month, for companies that have both."""
-    months = flights_by_feed(load_repaired_flights(spark, data_dir), load_traffic(spark, data_dir))
+    months = flights_by_feed(load_repaired_months(spark, data_dir), load_traffic(spark, data_dir))
     daily, monthly = F.col("daily_flights"), F.col("monthly_flights")
     company = Window.partitionBy("company_name")
     has_both = F.least(F.count(daily).over(company), F.count(monthly).over(company)) > 0

@@ -10,7 +10,7 @@ from airside.operators.joins import lookup
 from airside.operators.reshape import pivot_series
 from airside.plans.cases.cleaning import load_clean_cases
 from airside.plans.cases.summaries import focus_cases
-from airside.plans.flights.repair import load_repaired_flights
+from airside.plans.flights.repair import load_repaired_months
 from airside.plans.flights.totals import load_flight_totals, total_flights
 from airside.plans.focus import FOCUS, FocusCompany, flight_columns, price_columns
 from airside.plans.prices.cleaning import checked_quotes, clean_prices, load_clean_prices
@@ -63,7 +63,7 @@ def focus_chart_table(
         F.col("ticker").isin(*tickers.values())
     )
     traffic = current_amounts(checked_workbooks(workbooks))
-    flights = total_flights(load_repaired_flights(spark, data_dir), traffic)
+    flights = total_flights(load_repaired_months(spark, data_dir), traffic)
     prices = monthly_prices(clean_prices(checked_quotes(scraped)))
     cases = focus_cases(load_clean_cases(spark, data_dir), focus)
     month = ["month_end"]

@@ -16,7 +16,6 @@ from airside.plans.marts.charts import load_watched_prices
 from airside.plans.prices.cleaning import load_clean_prices
 from airside.plans.prices.summaries import daily_closes
 from airside.sources.landing import read_landed
-from airside.storage import checkpoint
 
 MIN_CORRELATED_MONTHS = 3
 MIN_FITTED_DAYS = 30
@@ -71,7 +70,7 @@ def covid_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_impact_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align each watched company's daily flights with that day's cases and its last known close."""
-    days = checkpoint(load_watched_days(spark, data_dir))
+    days = load_watched_days(spark, data_dir)
     closes = daily_closes(load_clean_prices(spark, data_dir))
     priced = as_of_join(days, closes, ["ticker"], "flight_date", "price_date")
     return with_daily_cases(priced, load_clean_cases(spark, data_dir)).select(

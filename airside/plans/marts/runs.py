@@ -58,7 +58,7 @@ MARTS = {
         lambda staged: focus_cases(staged.cases), "case_date", tuple(case_columns(FOCUS))
     ),
     "agg_flights": Output(
-        lambda staged: total_flights(staged.daily_flights, staged.traffic), "month_end", ("flights",)
+        lambda staged: total_flights(staged.flights, staged.traffic), "month_end", ("flights",)
     ),
 }
 

@@ -13,7 +13,7 @@ from airside.plans.cases.summaries import yearly_cases
 from airside.plans.companies.directory import load_directory
 from airside.plans.companies.environment import co2_totals, load_indicators
 from airside.plans.companies.ratings import load_ratings
-from airside.plans.flights.repair import load_repaired_flights
+from airside.plans.flights.repair import load_repaired_months
 from airside.plans.flights.totals import total_flights, yearly_flights
 from airside.plans.prices.cleaning import load_clean_prices
 from airside.plans.prices.summaries import price_statistics
@@ -32,14 +32,14 @@ LINK_KEYS = {
 
 @dataclass(frozen=True)
 class CleanTables:
-    """The cleaned tables that the marts are built from."""
+    """The cleaned tables that the marts are built from. ``flights`` may be by day or by month."""
 
     directory: DataFrame
     ratings: DataFrame
     indicators: DataFrame
     prices: DataFrame
     cases: DataFrame
-    daily_flights: DataFrame
+    flights: DataFrame
     traffic: DataFrame
 
 
@@ -51,7 +51,7 @@ def load_clean_tables(spark: SparkSession, data_dir: str) -> CleanTables:
         load_indicators,
         load_clean_prices,
         load_clean_cases,
-        load_repaired_flights,
+        load_repaired_months,
         load_traffic,
     )
     return CleanTables(*run_together(spark, *(partial(load, spark, data_dir) for load in loaders)))
@@ -63,7 +63,7 @@ def linked_sources(tables: CleanTables) -> dict[str, DataFrame]:
         "esg": tables.ratings.select("company_name", "esg_score"),
         "prices": price_statistics(tables.prices),
         "cases": yearly_cases(tables.cases),
-        "flights": yearly_flights(total_flights(tables.daily_flights, tables.traffic)),
+        "flights": yearly_flights(total_flights(tables.flights, tables.traffic)),
         "co2": co2_totals(tables.indicators),
     }
 

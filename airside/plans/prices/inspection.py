@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airside.functions.numbers import plain_decimal
 from airside.operators import filters, ordering, profiling, quantiles
 from airside.operators.ordering import by_id, id_range, with_ordinals
+from airside.operators.projections import keep_parsed
 from airside.plans.prices.cleaning import CELLS, NOTICE_WORDS, PRICES
 from airside.sources.landing import read_landed
 from airside.sources.warehouse import Warehouse
@@ -90,18 +91,18 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = read_landed(spark, data_dir, "price_rows").unpivot(
         "ticker", list(PRICES), "column_name", "text"
     )
-    prices = cells.withColumn("price", plain_decimal("text"))
+    prices = keep_parsed(cells, "price", plain_decimal("text"))
     return quantiles.box_stats(prices, ["ticker", "column_name"], "price")
 
 
+def snapshot_price_rows(warehouse: Warehouse, scraped: DataFrame) -> DataFrame:
+    """Replace the source snapshot ``price_rows``, numbering its rows, and read it back."""
+    rows = scraped.drop("scraped_at")
+    numbered = with_ordinals(by_id(rows, "row_id"), {"row_no": []})
+    return warehouse.snapshot("source", "price_rows", numbered.select("row_no", *rows.columns))
+
+
 def csv_sink(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Write the rows with a leading row number as a CSV snapshot, and return it as read back.
-
-    An empty snapshot is written first, so an unwritable folder shows before any row is numbered.
-    """
-    warehouse = warehouse or Warehouse.scratch(spark)
-    scraped = read_landed(spark, data_dir, "price_rows").drop("scraped_at")
-    numbered = with_ordinals(by_id(scraped, "row_id"), {"row_no": []})
-    rows = numbered.select("row_no", *scraped.columns)
-    warehouse.snapshot("source", "price_rows", rows.limit(0))
-    return warehouse.snapshot("source", "price_rows", rows)
+    """Write the price rows over their earlier CSV snapshot, and return them as read back."""
+    scraped = read_landed(spark, data_dir, "price_rows")
+    return snapshot_price_rows(warehouse or Warehouse.scratch(spark), scraped)

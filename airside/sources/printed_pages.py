@@ -1,7 +1,6 @@
 """Rebuild tables from the positioned words of printed pages.
 
-Words have ``report_id``, ``page_no``, ``x``, ``y`` and ``word``. All work is divided by page, so a
-long report spreads over many tasks, and repeated words collapse before they are shuffled.
+Words have ``report_id``, ``page_no``, ``x``, ``y`` and ``word``, in points from the top left.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.names import ColumnOrName, column
 from airside.functions.text import split_merged_cells
+from airside.operators.joins import lookup
 
 PAGE = ("report_id", "page_no")
 
@@ -36,24 +36,20 @@ def page_regions(reports: DataFrame, template: str) -> DataFrame:
     )
 
 
-def distinct_words(words: DataFrame) -> DataFrame:
-    """Drop null words, and count a word that is listed twice at one spot once."""
-    return words.where("word IS NOT NULL").distinct()
-
-
 def words_inside(words: DataFrame, regions: DataFrame) -> DataFrame:
-    """Keep the words that lie in a rectangle of their page, edges included."""
-    inside = "exists(rectangles, box -> x BETWEEN box.x1 AND box.x2 AND y BETWEEN box.y1 AND box.y2)"
-    # Both sides grow with the reports. Joining by page also partitions the words for their lines.
-    return words.join(regions.hint("merge"), list(PAGE)).where(inside).drop("rectangles")
+    """Keep the non-null words that lie in a rectangle of their page, edges included."""
+    return (
+        lookup(words.where("word IS NOT NULL"), regions, PAGE, spread_by="y", how="inner")
+        .where("exists(rectangles, r -> x BETWEEN r.x1 AND r.x2 AND y BETWEEN r.y1 AND r.y2)")
+        .drop("rectangles")
+    )
 
 
-def with_line_numbers(words: DataFrame) -> DataFrame:
-    """Give each word the ``line_no`` of its line on the page, from 0 at the top."""
-    downwards = Window.partitionBy(*PAGE).orderBy("y")
-    starts_line = F.col("y") - F.lag("y").over(downwards) > LINE_GAP
+def with_line_numbers(df: DataFrame, top: str = "y", bottom: str = "y") -> DataFrame:
+    """Give words, or strips of them, the ``line_no`` of their line, from 0 down the page."""
+    downwards = Window.partitionBy(*PAGE).orderBy(top)
     return (
-        words.withColumn("_starts_line", starts_line)
+        df.withColumn("_starts_line", F.col(top) - F.lag(bottom).over(downwards) > LINE_GAP)
         .withColumn("line_no", F.count_if("_starts_line").over(downwards).cast("int"))
         .drop("_starts_line")
     )
@@ -62,16 +58,24 @@ def with_line_numbers(words: DataFrame) -> DataFrame:
 def table_lines(words: DataFrame, width: int) -> DataFrame:
     """Return one row per line, with the ``cells`` of the table's first ``width`` columns.
 
-    A word that holds two values and a space gives two cells.
+    A repeated word counts once, and a word that holds two values and a space gives two cells.
+
+    No line can break inside a strip as high as the line gap. Each strip is therefore reduced to
+    its leading words first, and only the strips of a page ever meet in one task.
     """
-    line = [*PAGE, "line_no"]
-    rightwards = Window.partitionBy(*line).orderBy("x", "y", "word")
-    leading = (
-        with_line_numbers(words)
-        .where("trim(word) != ''")
-        .withColumn("_place", F.row_number().over(rightwards))
-        .where(F.col("_place") <= width)
+
+    def leading(placed_words: Column) -> Column:
+        return F.slice(F.sort_array(placed_words), 1, width)
+
+    placed = F.expr("if(trim(word) != '', struct(x, y, word), NULL)")
+    strips = words.groupBy(*PAGE, F.floor(F.col("y") / LINE_GAP)).agg(
+        F.min("y").alias("top"),
+        F.max("y").alias("bottom"),
+        leading(F.collect_set(placed)).alias("words"),
+    )
+    line_words = leading(F.flatten(F.collect_list("words")))["word"]
+    return (
+        with_line_numbers(strips, "top", "bottom")
+        .groupBy(*PAGE, "line_no")
+        .agg(F.slice(split_merged_cells(line_words), 1, width).alias("cells"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("_place", "word")))["word"]
-    cells = F.slice(split_merged_cells(in_order), 1, width)
-    return leading.groupBy(*line).agg(cells.alias("cells"))

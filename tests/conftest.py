@@ -18,9 +18,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
-            # The tests run many small plans, so compiling them is most of their time.
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.driver.memory": "6g",
+            # The tests run many small plans, for which the JVM's quick compiler is enough.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC"
             " -XX:ReservedCodeCacheSize=512m",
         },
