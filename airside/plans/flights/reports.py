@@ -60,14 +60,19 @@ def propose_regions(words: DataFrame) -> DataFrame:
             F.expr("count_if(is_date) AS dates"),
             F.expr("min_by(is_figure, x) FILTER (WHERE x > date_x) AS figure_follows"),
             F.expr("max(x) FILTER (WHERE is_figure) AS last_figure_x"),
+            F.expr("some(contains(trim(word), ' ')) AS has_merged_cells"),
             F.expr("min(y) AS top"),
             F.expr("max(y) AS bottom"),
         )
         .where("dates = 1 AND figure_follows IS NOT FALSE")
     )
+    # A line whose last two cells were printed as one word ends a column too early.
+    right_edge = F.expr(
+        "greatest(median(last_figure_x), median(last_figure_x) FILTER (WHERE NOT has_merged_cells))"
+    )
     regions = lines.groupBy(*PAGE).agg(
         (F.median("date_x") - REGION_MARGIN).alias("x1"),
-        (F.median("last_figure_x") + REGION_MARGIN).alias("x2"),
+        (right_edge + REGION_MARGIN).alias("x2"),
         (F.min("top") - REGION_MARGIN).alias("y1"),
         (F.max("bottom") + REGION_MARGIN).alias("y2"),
         F.count("*").alias("line_count"),

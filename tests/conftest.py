@@ -7,6 +7,7 @@ import pytest
 
 from airside.session import build_session
 from airside.sources.warehouse import Warehouse
+from tests.support.expected import Expected
 from tests.support.odd_rows import write_with_odd_rows
 
 
@@ -39,6 +40,11 @@ def data_dir(sample_dir, tmp_path_factory):
     return write_with_odd_rows(sample_dir, tmp_path_factory.mktemp("landing"))
 
 
+@pytest.fixture(scope="session")
+def expected(data_dir):
+    return Expected(data_dir)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
