@@ -45,7 +45,9 @@ def k_means(points: DataFrame, id_column: str, vector: str, k: int) -> tuple[Dat
     return clustered.select(*columns(points.columns), "cluster_id", distance), means
 
 
-def _settle(rows: DataFrame, width: int, centres: Centres, max_moves: int) -> tuple[Centres, Centres]:
+def _settle(
+    rows: DataFrame, width: int, centres: Centres, max_moves: int
+) -> tuple[Centres, Centres]:
     """Run Lloyd's steps. Returns the centres that assign the points, and their clusters' means."""
     previous = None
     while True:

@@ -33,7 +33,8 @@ def distinct_rows(df: DataFrame, compared: Sequence[ColumnOrName], id_column: st
     """
     named = [item for item in compared if isinstance(item, str)]
     row_id = column(id_column)
-    firsts = [F.min_by(column(name), row_id).alias(name) for name in df.columns if name not in named]
+    others = [name for name in df.columns if name not in named]
+    firsts = [F.min_by(column(name), row_id).alias(name) for name in others]
     return df.groupBy(columns(compared)).agg(*firsts).select(columns(df.columns))
 
 

@@ -131,7 +131,8 @@ def as_of_join(
     """
     since = column(history_date)
     values = F.struct(columns(name for name in history.columns if name not in keys))
-    days_valid = F.datediff(F.lead(since).over(Window.partitionBy(columns(keys)).orderBy(since)), since)
+    timeline = Window.partitionBy(columns(keys)).orderBy(since)
+    days_valid = F.datediff(F.lead(since).over(timeline), since)
     by_day = (
         history.withColumn("_days", days_valid)
         .withColumn("_offset", F.expr("explode(sequence(0, _days - 1))"))

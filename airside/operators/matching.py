@@ -1,62 +1,67 @@
 """Match misspelled names without comparing all pairs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airside.functions.names import column
 from airside.functions.text import plain_form
+from airside.storage import checkpoint
 
-# Stands for any one character; it cannot occur in a plain form.
-_WILDCARD = "?"
+# The patterns that one edit at position ``at`` makes of a form. The question mark stands for any
+# one character, and cannot itself occur in a plain form.
+_SUBSTITUTED = "overlay(form, '?', at, 1)"
+_INSERTED = "overlay(form, '?', at, 0)"
+_DELETED = "overlay(form, '', at, 1)"
 
 
 def match_names(names: DataFrame, known: DataFrame, name: str) -> DataFrame:
     """Find, for each distinct name, the known names whose plain form is at most one edit away.
 
     Returns the closest as ``matched_name`` (ties by code point order), its ``edit_distance`` and
-    the ``candidate_count``. Both tables hold their names in column ``name``; ``names`` is read
-    twice.
+    the ``candidate_count``. Both tables hold their names in column ``name``.
 
     Forms meet in an equi-join on patterns with one wildcard. Only 36 distinct known forms can fit
     a pattern, so no candidate is missed and no bucket grows with the data.
     """
-    asked = names.select(column(name), plain_form(name).alias("form")).distinct()
-    known_forms = (
-        known.select(column(name).alias("known_name"))
-        .distinct()
-        .groupBy(plain_form("known_name").alias("known_form"))
-        .agg(F.min("known_name").alias("known_name"), F.count("*").alias("spellings"))
-        .where("known_form != ''")
+    asked = checkpoint(_forms(names, name))
+    offered = checkpoint(
+        _forms(known, name)
+        .groupBy("form_id", "form")
+        .agg(F.min(column(name)).alias("known_name"), F.count("*").alias("spellings"))
     )
-    form, known_form = F.col("form"), F.col("known_form")
-    substituted = _patterns(form, _WILDCARD, replaced=1)
-    inserted = _patterns(form, _WILDCARD, replaced=0)
-    deleted = _patterns(form, "", replaced=1)
-    wanted = (
-        asked.select(form)
-        .where(form != "")
+    edited = _patterns(asked.drop(name).distinct(), _SUBSTITUTED, _INSERTED, _DELETED)
+    fitting = _patterns(offered, f"if(at > length(form), form, {_SUBSTITUTED})")
+    pairs = (
+        edited.join(fitting.toDF("known_id", "pattern").hint("merge"), "pattern")
+        .select("form_id", "known_id")
         .distinct()
-        .withColumn("pattern", F.explode(F.concat(substituted, inserted, deleted)))
-    )
-    offered = known_forms.withColumn(
-        "pattern", F.explode(F.array_append(_patterns(known_form, _WILDCARD, 1), known_form))
     )
-    distance = (form != known_form).cast("int")
+    # The join ran on hashes, so each pair is confirmed on the forms themselves.
     matches = (
-        wanted.join(offered.hint("merge"), "pattern")
-        .drop("pattern")
-        .distinct()
-        .groupBy(form)
+        pairs.join(offered.toDF("known_id", "known_form", "known_name", "spellings"), "known_id")
+        .join(asked, "form_id")
+        .withColumn("distance", F.levenshtein("form", "known_form", threshold=1))
+        .where("distance >= 0")
+        .groupBy(column(name))
         .agg(
-            F.min_by("known_name", F.struct(distance, "known_name")).alias("matched_name"),
-            F.min(distance).alias("edit_distance"),
+            F.min_by("known_name", F.struct("distance", "known_name")).alias("matched_name"),
+            F.min("distance").alias("edit_distance"),
             F.sum("spellings").alias("candidate_count"),
         )
     )
-    return asked.join(matches, "form", "left").drop("form").fillna(0, "candidate_count")
+    return asked.select(column(name)).join(matches, name, "left").fillna(0, "candidate_count")
 
 
-def _patterns(form: Column, filler: str, replaced: int) -> Column:
-    """Write ``filler`` over ``replaced`` characters, at every position of a form in turn."""
-    positions = F.sequence(F.lit(1), F.length(form) + (1 - replaced))
-    return F.transform(positions, lambda at: F.overlay(form, F.lit(filler), at, F.lit(replaced)))
+def _forms(names: DataFrame, name: str) -> DataFrame:
+    forms = names.select(column(name)).distinct().withColumn("form", plain_form(name))
+    return forms.withColumn("form_id", F.xxhash64("form"))
+
+
+def _patterns(forms: DataFrame, *edits: str) -> DataFrame:
+    """Hash what the edits make of every non-empty form, at each position up to one past its end."""
+    hashes = ", ".join(f"xxhash64({edit})" for edit in edits)
+    return (
+        forms.where("form != ''")
+        .withColumn("at", F.expr("explode(sequence(1, length(form) + 1))"))
+        .selectExpr("form_id", f"explode(array({hashes})) AS pattern")
+    )

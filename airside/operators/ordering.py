@@ -16,7 +16,7 @@ from airside.operators.joins import stack
 from airside.storage import checkpoint
 
 # A block of ids spans 2 ** BLOCK_BITS consecutive values.
-BLOCK_BITS = 14
+BLOCK_BITS = 12
 
 # Up to this position, Spark cuts every key's rows down before it shuffles them.
 MAP_SIDE_LIMIT = 1000

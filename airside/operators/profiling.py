@@ -58,7 +58,8 @@ def estimate_distinct(df: DataFrame) -> DataFrame:
         value = column(name)
         hashed = F.when(value.isNotNull(), F.xxhash64(value))
         sketch = F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
-        return {"non_null_count": F.count(value), "distinct_estimate": F.hll_sketch_estimate(sketch)}
+        estimate = F.hll_sketch_estimate(sketch)
+        return {"non_null_count": F.count(value), "distinct_estimate": estimate}
 
     return _per_column(nan_to_null(df), df.columns, describe)
 
@@ -109,9 +110,7 @@ def nulls_by_group(df: DataFrame, keys: Sequence[str], names: Sequence[str]) ->
     return affected.join(F.broadcast(totals), "column_name")
 
 
-def cast_failures(
-    df: DataFrame, is_valid: Mapping[str, Column], id_column: str
-) -> DataFrame:
+def cast_failures(df: DataFrame, is_valid: Mapping[str, Column], id_column: str) -> DataFrame:
     """Count each column's distinct texts that fail its check. Missing cells are no failures."""
     invalid = (F.when(~valid, column(name)).alias(name) for name, valid in is_valid.items())
     return (

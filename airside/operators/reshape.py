@@ -60,9 +60,10 @@ def transpose_records(
     ``attributes`` maps each new column to its attribute. If one repeats, its last row wins, even
     with a null.
     """
+    cell, position = column(value), column(order_by)
     return df.groupBy(columns(keys)).agg(
         *(
-            F.max_by(column(value), F.when(column(attribute) == wanted, column(order_by))).alias(name)
+            F.max_by(cell, F.when(column(attribute) == wanted, position)).alias(name)
             for name, wanted in attributes.items()
         )
     )
@@ -77,4 +78,5 @@ def block_header_to_column(
     """
     is_header = column(position) % block_size == 0
     block = Window.partitionBy(*columns(keys), F.floor(column(position) / block_size))
-    return df.withColumn(name, F.max(F.when(is_header, column(label))).over(block)).where(~is_header)
+    header = F.max(F.when(is_header, column(label))).over(block)
+    return df.withColumn(name, header).where(~is_header)

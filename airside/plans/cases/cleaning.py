@@ -8,12 +8,15 @@ from airside.functions.text import null_non_numeric
 from airside.operators.duplicates import distinct_rows, latest_per_key
 from airside.operators.filters import coverage, exclude_values
 from airside.operators.imputation import fill_series_forward
+from airside.operators.ordering import by_id, forward_fill
 from airside.operators.projections import keep_parsed, nan_to_null
 from airside.sources.landing import read_landed
 from airside.sources.warehouse import Warehouse
+from airside.storage import checkpoint
 
 MEASURES = ("total_cases", "new_cases", "stringency_index")
 CONTENT = ("location_name", "continent", "case_date", *MEASURES, "population")
+CARRIED_FORWARD = ("total_cases", "stringency_index", "population")
 DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy.MM.dd", "dd.MM.yyyy")
 
 # Locations of the feed that add up several countries.
@@ -57,31 +60,36 @@ def country_rows(feed: DataFrame) -> DataFrame:
     return exclude_values(feed, "location_name", AGGREGATE_LOCATIONS)
 
 
-def clean_cases(feed: DataFrame, min_totals: int = MIN_TOTALS) -> DataFrame:
+def clean_cases(
+    feed: DataFrame, min_totals: int = MIN_TOTALS, fill_across_countries: bool = False
+) -> DataFrame:
     """Give one row per well-covered country and day, with missing values filled.
 
-    A row that is only sent again does not undo a revision that came in between.
+    A row that is only sent again does not undo a revision that came in between. Values are carried
+    forward within a country, or with ``fill_across_countries`` down the whole file.
     """
     rows = country_rows(feed).drop("received_at")
-    sparse = coverage(rows, ["location_name"], "total_cases").where(F.col("value_count") < min_totals)
-    filled = ["total_cases", "stringency_index", "population"]
-    return (
+    totals = coverage(rows, ["location_name"], "total_cases")
+    days = (
         dated_cases(distinct_rows(rows, CONTENT, "row_id"))
         .withColumn("population", population())
         .transform(latest_per_key, ["location_name", "case_date"], ["row_id"])
-        # From here on a country has one row per day, and the join and window share a shuffle.
-        .join(sparse, "location_name", "left_anti")
-        .transform(fill_series_forward, ["location_name"], "case_date", filled)
-        .selectExpr(
-            "location_name AS country",
-            "continent",
-            "case_date",
-            "total_cases",
-            "coalesce(new_cases, 0) AS new_cases",
-            "stringency_index",
-            "population",
-            "population / 1e6 AS population_mio",
-        )
+        # From here on a country has one row per day, and the join and the fill share a shuffle.
+        .join(totals.where(F.col("value_count") < min_totals), "location_name", "left_anti")
+    )
+    if fill_across_countries:
+        days = forward_fill(by_id(checkpoint(days), "row_id"), CARRIED_FORWARD)
+    else:
+        days = fill_series_forward(days, ["location_name"], "case_date", CARRIED_FORWARD)
+    return days.selectExpr(
+        "location_name AS country",
+        "continent",
+        "case_date",
+        "total_cases",
+        "coalesce(new_cases, 0) AS new_cases",
+        "stringency_index",
+        "population",
+        "population / 1e6 AS population_mio",
     )
 
 

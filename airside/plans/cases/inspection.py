@@ -32,7 +32,8 @@ def coverage_by_group(
     spark: SparkSession, data_dir: str, min_totals: int = MIN_TOTALS
 ) -> DataFrame:
     """Count each country's case totals against the best-covered one, and mark the sparse ones."""
-    counts = coverage(country_rows(load_case_feed(spark, data_dir)), ["location_name"], "total_cases")
+    countries = country_rows(load_case_feed(spark, data_dir))
+    counts = coverage(countries, ["location_name"], "total_cases")
     return counts.withColumns(
         {
             "max_count": counts.agg(F.max("value_count")).scalar(),
@@ -52,7 +53,7 @@ def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
         "location_name",
         *(f"if({n} IS NULL, NULL, struct({n} AS value, location_name)) AS {n}" for n in names),
     )
-    crossed = F.greatest(*(F.col(f"{name}.location_name") != F.col("location_name") for name in names))
+    crossed = F.expr(" OR ".join(f"{name}.location_name != location_name" for name in names))
     return ordering.forward_fill(ordering.by_id(with_origin, "row_id"), names).select(
         "row_id",
         "location_name",

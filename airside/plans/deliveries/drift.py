@@ -61,7 +61,8 @@ def select_existing(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     files = load_files(spark, data_dir, "covid")
-    kept = records(files).where("fits_header").select("file_id", *(field(n).alias(n) for n in wanted))
+    fields = [field(name).alias(name) for name in wanted]
+    kept = records(files).where("fits_header").select("file_id", *fields)
     counts = (
         warehouse.replace_table("delivered_case_columns", kept)
         .groupBy("file_id")

@@ -147,7 +147,8 @@ def melt_indicator_years(
 
 def transpose_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn rating sheets, which have a column per company, into a row per file and company."""
-    files = load_files(spark, data_dir, "rating_matrix").where("array_contains(header, 'attribute')")
+    sheets = load_files(spark, data_dir, "rating_matrix")
+    files = sheets.where(F.array_contains("header", "attribute"))
     company_columns = F.expr(
         """
         filter(

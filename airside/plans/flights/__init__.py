@@ -8,13 +8,14 @@ from airside.plans.flights.inspection import (
 )
 from airside.plans.flights.models import flight_forecast, gap_fill_model, recovery_clusters
 from airside.plans.flights.refresh import daily_flights_refresh
+from airside.plans.flights.regions import report_region_detect
 from airside.plans.flights.repair import (
     daily_flights_repair,
     missing_dates,
     sigma_clip_converged,
     sigma_filter_rejects,
 )
-from airside.plans.flights.reports import daily_flights, region_table_extract, report_region_detect
+from airside.plans.flights.reports import daily_flights, region_table_extract
 from airside.plans.flights.totals import (
     flight_recovery_index,
     flight_source_reconcile,

@@ -37,4 +37,5 @@ def sort_by_keys(
     rows = read_landed(spark, data_dir, "flight_days").select(
         *SERIES, flight_date().alias("flight_date"), "row_id", *COUNTS
     )
-    return warehouse.export("flight_days", rows, [*SERIES, F.asc_nulls_last("flight_date"), "row_id"])
+    order = [*SERIES, F.asc_nulls_last("flight_date"), "row_id"]
+    return warehouse.export("flight_days", rows, order)

@@ -25,7 +25,7 @@ class RepairedFlights:
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.keyed_table("current_flights", StructType.fromDDL(_REPAIRED), DAY)
-        self._extents = warehouse.keyed_table("flight_extents", StructType.fromDDL(_EXTENTS), SERIES)
+        self._extents = warehouse.keyed_table("feed_extents", StructType.fromDDL(_EXTENTS), SERIES)
 
     def load(self, feed: DataFrame) -> None:
         """Fill the table for the first time, unless that has been done."""

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.concurrency import run_together
@@ -18,15 +18,6 @@ from airside.sources.warehouse import Warehouse
 
 MAX_COUNT_DIGITS = 9
 
-# What a figure cell can read: one or two counts, or a mark for "not available".
-FIGURE = r"\A *(?:(?:[0-9]+|-|k\.A\.) *)++\z"
-
-# Fewer dated lines than this are not taken for a table.
-MIN_TABLE_LINES = 3
-
-# A proposed rectangle keeps this many points of distance from the table's words.
-REGION_MARGIN = 3.0
-
 
 def report_lines(words: DataFrame, regions: DataFrame) -> DataFrame:
     """Read the dated lines inside the pages' rectangles: a date, arrivals, then departures."""
@@ -40,44 +31,11 @@ def report_lines(words: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
-def propose_regions(words: DataFrame) -> DataFrame:
-    """Find the rectangle of each page's daily table from its distinct words alone.
-
-    A table line has exactly one date, and then a figure or nothing. That rules out chart axes,
-    which have several dates, and footers, where text follows. The side edges are medians over the
-    lines, so that notes in the margin do not move them.
-    """
-    line = [*PAGE, "line_no"]
-    is_date = parse_date(F.substring_index(F.trim("word"), " ", 1), DATE_LAYOUT).isNotNull()
-    date_x = F.min(F.when(F.col("is_date"), F.col("x"))).over(Window.partitionBy(*line))
-    lines = (
-        printed_pages.with_line_numbers(words)
-        .withColumns({"is_date": is_date, "is_figure": F.col("word").rlike(FIGURE)})
-        .withColumn("date_x", date_x)
-        .where("x >= date_x")
-        .groupBy(*line, "date_x")
-        .agg(
-            F.expr("count_if(is_date) AS dates"),
-            F.expr("min_by(is_figure, x) FILTER (WHERE x > date_x) AS figure_follows"),
-            F.expr("max(x) FILTER (WHERE is_figure) AS last_figure_x"),
-            F.expr("some(contains(trim(word), ' ')) AS has_merged_cells"),
-            F.expr("min(y) AS top"),
-            F.expr("max(y) AS bottom"),
-        )
-        .where("dates = 1 AND figure_follows IS NOT FALSE")
-    )
-    # A line whose last two cells were printed as one word ends a column too early.
-    right_edge = F.expr(
-        "greatest(median(last_figure_x), median(last_figure_x) FILTER (WHERE NOT has_merged_cells))"
-    )
-    regions = lines.groupBy(*PAGE).agg(
-        (F.median("date_x") - REGION_MARGIN).alias("x1"),
-        (right_edge + REGION_MARGIN).alias("x2"),
-        (F.min("top") - REGION_MARGIN).alias("y1"),
-        (F.max("bottom") + REGION_MARGIN).alias("y2"),
-        F.count("*").alias("line_count"),
-    )
-    return regions.where(F.isnotnull("x2") & (F.col("line_count") >= MIN_TABLE_LINES))
+def unreadable_templates(reports: DataFrame) -> DataFrame:
+    """List the reports that have no usable template, with the ``reason``."""
+    reason = F.expr("if(template_json IS NULL, 'missing_template', 'malformed_template')")
+    unreadable = printed_pages.parse_template("template_json").isNull()
+    return reports.where(unreadable).withColumn("reason", reason)
 
 
 def region_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,26 +45,6 @@ def region_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_lines(read_landed(spark, data_dir, "report_words"), regions)
 
 
-def report_region_detect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a table rectangle for each page whose template entry is missing or unreadable.
-
-    The columns are those of a template entry, with the table's ``line_count`` and the ``reason``
-    why the page needed one. Pages on which no table is found give no row.
-    """
-    reports = read_landed(spark, data_dir, "flight_reports")
-    words = read_landed(spark, data_dir, "report_words").dropna().distinct()
-    regions = printed_pages.page_regions(reports, "template_json")
-    proposals = propose_regions(words.join(regions, list(PAGE), "left_anti"))
-    return proposals.join(_unreadable_templates(reports), "report_id", "left").selectExpr(
-        *PAGE,
-        *("x1", "x2", "y1", "y2"),
-        "x2 - x1 AS width",
-        "y2 - y1 AS height",
-        "line_count",
-        "coalesce(reason, 'page_not_in_template') AS reason",
-    )
-
-
 def daily_flights(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -122,12 +60,6 @@ def daily_flights(
     staged, _ = run_together(
         spark,
         partial(warehouse.stage, "daily_flights", repair_days(days)),
-        partial(warehouse.report, "unreadable_templates", _unreadable_templates(reports)),
+        partial(warehouse.report, "unreadable_templates", unreadable_templates(reports)),
     )
     return staged
-
-
-def _unreadable_templates(reports: DataFrame) -> DataFrame:
-    reason = F.expr("if(template_json IS NULL, 'missing_template', 'malformed_template')")
-    unreadable = printed_pages.parse_template("template_json").isNull()
-    return reports.where(unreadable).withColumn("reason", reason)

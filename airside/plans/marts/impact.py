@@ -87,10 +87,11 @@ def daily_impact_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flights_covid_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each company's daily flights to restrictions and to the log of cases per million."""
+    per_million = F.expr("try_divide(greatest(new_cases, 0), population_mio)")
     days = (
         with_daily_cases(load_watched_days(spark, data_dir), load_clean_cases(spark, data_dir))
         .where("population_mio > 0")
-        .withColumn("log_cases", F.expr("ln(1 + try_divide(greatest(new_cases, 0), population_mio))"))
+        .withColumn("log_cases", F.log1p(per_million))
     )
     fits = least_squares(days, ["company_name"], "flights", "stringency_index", "log_cases")
     return fits.where(F.col("row_count") >= MIN_FITTED_DAYS).withColumnsRenamed(

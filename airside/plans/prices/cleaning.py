@@ -93,14 +93,16 @@ def share_price_clean(
 def price_repair_log(spark: SparkSession, data_dir: str, limit: float = PRICE_LIMIT) -> DataFrame:
     """Log every price that the cleaning filled in or replaced, with its old text and the rule."""
     scraped = read_landed(spark, data_dir, "price_rows")
+    traded = [F.col(name).try_cast("double") for name in TRADED_PRICES]
+    is_traded = F.col("column_name").isin(*TRADED_PRICES)
     repair = (
-        F.when(is_above("stored", limit) & F.col("column_name").isin(*TRADED_PRICES), "outlier")
+        F.when(is_traded & is_above("stored", limit), "outlier")
         .when(F.isnotnull("stored"), None)
-        .when(~is_above("row_mean", limit) & F.col("column_name").isin(*TRADED_PRICES), "row_mean")
+        .when(is_traded & ~is_above("row_mean", limit), "row_mean")
         .otherwise("column_mean")
     )
     candidates = (
-        scraped.withColumn("row_mean", row_mean([F.col(n).try_cast("double") for n in TRADED_PRICES]))
+        scraped.withColumn("row_mean", row_mean(traded))
         .unpivot(["row_id", "row_mean"], list(PRICES), "column_name", "raw_text")
         .withColumn("stored", F.col("raw_text").try_cast("double"))
         .withColumn("repair", repair)

@@ -18,7 +18,8 @@ def history_rows(pages: DataFrame) -> DataFrame:
     quote_pages = of_kind(pages, "history").selectExpr("page_id", "subject AS ticker", "html")
     rows = F.posexplode(body_rows(table_inside(*TABLE_PARENTS))).alias("row_idx", "cells")
     cells = {name: strip_thousands(cell_at("cells", at)) for at, name in enumerate(CELLS)}
-    return read_tables(quote_pages).select("page_id", "ticker", rows).withColumns(cells).drop("cells")
+    table_rows = read_tables(quote_pages).select("page_id", "ticker", rows)
+    return table_rows.withColumns(cells).drop("cells")
 
 
 def price_history_extract(

@@ -44,7 +44,8 @@ def rows_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         with_ordinals(by_id(findings, "row_id"), {"row_pos": ["ticker"]})
         .where("size(missing) > 0")
-        .withColumns({"null_count": F.size("missing"), "null_columns": F.array_join("missing", ",")})
+        .withColumn("null_count", F.size("missing"))
+        .withColumn("null_columns", F.array_join("missing", ","))
         .drop("missing")
     )
 

@@ -48,4 +48,5 @@ def _for_each_feed(
     spark: SparkSession, data_dir: str, check: Callable[[str, DataFrame], DataFrame]
 ) -> DataFrame:
     findings = {name: check(name, read_landed(spark, data_dir, name)) for name in FEEDS}
-    return stack(*(df.select(F.lit(name).alias("table_name"), "*") for name, df in findings.items()))
+    labelled = (df.select(F.lit(name).alias("table_name"), "*") for name, df in findings.items())
+    return stack(*labelled)

@@ -28,9 +28,10 @@ def inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every ticker's monthly price beside the focus countries' cases on the month's last day."""
+    """Put every ticker's monthly price beside the focus countries' cases at the month's end."""
     months = monthly_prices(load_clean_prices(spark, data_dir))
-    days = focus_cases(load_clean_cases(spark, data_dir)).withColumnRenamed("case_date", "month_end")
+    cases = focus_cases(load_clean_cases(spark, data_dir))
+    days = cases.withColumnRenamed("case_date", "month_end")
     return joins.lookup(months, days, ["month_end"], spread_by="ticker")
 
 

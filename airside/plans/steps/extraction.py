@@ -80,7 +80,9 @@ def attach_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("page_id", F.posexplode("rows").alias("row_idx", "cells"))
         .select("page_id", "row_idx", web_pages.cell_at("cells", 0).alias("indicator"))
     )
-    return projections.attach_by_position(indicators, "unit", AIRBORNE.units, "row_idx", ["page_id"])
+    return projections.attach_by_position(
+        indicators, "unit", AIRBORNE.units, position="row_idx", keys=["page_id"]
+    )
 
 
 def block_header_to_column(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from airside.sources.landing import read_landed
 
 def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the reported departures and arrivals of each company."""
-    return aggregates.group_sum(read_landed(spark, data_dir, "flight_days"), ["company_name"], COUNTS)
+    feed = read_landed(spark, data_dir, "flight_days")
+    return aggregates.group_sum(feed, ["company_name"], COUNTS)
 
 
 def monthly_sum(spark: SparkSession, data_dir: str) -> DataFrame:

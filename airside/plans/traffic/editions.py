@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airside.operators.joins import lookup
 from airside.plans.traffic.amounts import (
     AMOUNT_KEY,
     checked_workbooks,
@@ -30,10 +31,13 @@ def merge_editions(warehouse: Warehouse, workbooks: DataFrame) -> DataFrame:
         .agg(F.min("amount").alias("amount"))
     )
     log = warehouse.batch_table("traffic_editions", amounts.schema)
-    log.append(amounts.join(log.read().select("workbook_id").distinct(), "workbook_id", "left_anti"))
+    logged = log.read().select("workbook_id").distinct()
+    log.append(amounts.join(logged, "workbook_id", "left_anti"))
 
     companies = accepted.select("company_name").distinct()
-    merged = _across_editions(log.read()).join(companies, "company_name", "left_semi")
+    merged = _across_editions(log.read()).transform(
+        lookup, companies, ["company_name"], spread_by="month_start", how="left_semi"
+    )
     table = warehouse.keyed_table("merged_traffic", merged.schema, AMOUNT_KEY)
     table.upsert(merged)
     return table.read()

@@ -70,7 +70,9 @@ def field(name: str) -> Column:
 def _split_fields(record: Column) -> Column:
     def unquote(text: Column) -> Column:
         inner = F.regexp_replace(text, rf'\A"({_QUOTED_TEXT})"?', "$1")
-        return F.when(text.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)
+        undoubled = F.replace(inner, F.lit('""'), F.lit('"'))
+        return F.when(text.startswith('"'), undoubled).otherwise(text)
 
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
-    return F.when(record.contains('"'), F.transform(written, unquote)).otherwise(F.split(record, ","))
+    unquoted = F.transform(written, unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))

@@ -1,4 +1,4 @@
-"""Read and write folders of CSV files, and export tables in sorted order."""
+"""Read and write folders of files: downloads, CSV and sorted exports."""
 
 from collections.abc import Sequence
 
@@ -14,6 +14,22 @@ _CSV_FORMAT = {
 }
 
 
+def read_downloads(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
+    """Read downloaded files as the table that the document readers take, one row per file.
+
+    Its columns are ``path``, ``file_name``, ``landed_at`` and ``file_bytes``.
+    """
+    files = spark.read.load(
+        folder, "binaryFile", pathGlobFilter=name_pattern, recursiveFileLookup=True
+    )
+    return files.selectExpr(
+        "path",
+        "substring_index(path, '/', -1) AS file_name",
+        "CAST(modificationTime AS timestamp_ntz) AS landed_at",
+        "content AS file_bytes",
+    )
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write UTF-8 CSV files with a header. Null and empty text are both written as nothing."""
     df.write.options(**_CSV_FORMAT, lineSep="\n", emptyValue="").csv(path, mode=mode)

@@ -45,37 +45,37 @@ def words_inside(words: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
-def with_line_numbers(df: DataFrame, top: str = "y", bottom: str = "y") -> DataFrame:
-    """Give words, or strips of them, the ``line_no`` of their line, from 0 down the page."""
-    downwards = Window.partitionBy(*PAGE).orderBy(top)
-    return (
-        df.withColumn("_starts_line", F.col(top) - F.lag(bottom).over(downwards) > LINE_GAP)
-        .withColumn("line_no", F.count_if("_starts_line").over(downwards).cast("int"))
-        .drop("_starts_line")
-    )
-
-
-def table_lines(words: DataFrame, width: int) -> DataFrame:
-    """Return one row per line, with the ``cells`` of the table's first ``width`` columns.
-
-    A repeated word counts once, and a word that holds two values and a space gives two cells.
+def page_lines(words: DataFrame, width: int) -> DataFrame:
+    """Return one row per line: ``line_no`` from 0, ``top``, ``bottom`` and its first ``words``.
 
-    No line can break inside a strip as high as the line gap. Each strip is therefore reduced to
-    its leading words first, and only the strips of a page ever meet in one task.
+    A repeated word counts once. No line can break inside a strip as high as the line gap, so each
+    strip is reduced to its leading words first, and only the strips of a page meet in one task.
     """
 
     def leading(placed_words: Column) -> Column:
-        return F.slice(F.sort_array(placed_words), 1, width)
+        return F.slice(F.sort_array(placed_words), 1, width).alias("words")
 
     placed = F.expr("if(trim(word) != '', struct(x, y, word), NULL)")
     strips = words.groupBy(*PAGE, F.floor(F.col("y") / LINE_GAP)).agg(
-        F.min("y").alias("top"),
-        F.max("y").alias("bottom"),
-        leading(F.collect_set(placed)).alias("words"),
+        F.min("y").alias("top"), F.max("y").alias("bottom"), leading(F.collect_set(placed))
     )
-    line_words = leading(F.flatten(F.collect_list("words")))["word"]
+    downwards = Window.partitionBy(*PAGE).orderBy("top")
     return (
-        with_line_numbers(strips, "top", "bottom")
+        strips.withColumn("starts_line", F.col("top") - F.lag("bottom").over(downwards) > LINE_GAP)
+        .withColumn("line_no", F.count_if("starts_line").over(downwards).cast("int"))
         .groupBy(*PAGE, "line_no")
-        .agg(F.slice(split_merged_cells(line_words), 1, width).alias("cells"))
+        .agg(
+            F.min("top").alias("top"),
+            F.max("bottom").alias("bottom"),
+            leading(F.flatten(F.collect_list("words"))),
+        )
     )
+
+
+def table_lines(words: DataFrame, width: int) -> DataFrame:
+    """Return one row per line, with the ``cells`` of the table's first ``width`` columns.
+
+    A word that holds two values and a space gives two cells.
+    """
+    cells = F.slice(split_merged_cells(F.col("words.word")), 1, width)
+    return page_lines(words, width).select(*PAGE, "line_no", cells.alias("cells"))

@@ -89,7 +89,8 @@ def _grid(sheet: Element, strings: list[str], height: int, width: int) -> list[R
 def _joined_runs(item: Element) -> str:
     """Join the runs of a rich text, leaving out its phonetic hints."""
     runs = (part for part in item if not part.tag.endswith("}rPh"))
-    return "".join(node.text or "" for run in runs for node in run.iter() if node.tag.endswith("}t"))
+    texts = (node.text for run in runs for node in run.iter() if node.tag.endswith("}t"))
+    return "".join(filter(None, texts))
 
 
 def _column_number(address: str) -> int:

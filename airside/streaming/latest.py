@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.operators.projections import nan_to_null
-from airside.plans.cases.cleaning import dated_cases, population
+from airside.plans.cases.cleaning import CARRIED_FORWARD, dated_cases, population
 from airside.plans.companies.directory import FETCH_ORDER, PROFILE_FIELDS, profile_records
 from airside.sources.landing import stream_landed
 from airside.sources.warehouse import Warehouse
@@ -31,7 +31,7 @@ def stream_case_latest(
         .agg(
             F.max("case_date").alias("last_date"),
             F.count("*").alias("row_count"),
-            *map(last_known, ["total_cases", "stringency_index", "population"]),
+            *map(last_known, CARRIED_FORWARD),
         )
     )
     return upsert_stream(latest, warehouse, "live_cases", ["location_name"]).read()

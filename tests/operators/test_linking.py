@@ -1,8 +1,6 @@
 import itertools
 import random
 
-import duckdb
-
 from airside.operators.components import connected_components
 from airside.operators.matching import match_names
 from tests.support.compare import as_tuples, assert_same_rows
@@ -13,27 +11,32 @@ def test_long_chains_and_large_stars_are_joined_across_partitions(spark, many_pa
     star = [(n, 2000) for n in range(2001, 3000)]
     pairs = [(n, n + 5000) for n in range(4000, 4050)]
     edges = chain + star + pairs + pairs + [(-1, -1)]
-    labels = as_tuples(connected_components(spark.createDataFrame(edges, "node int, neighbour int")))
+    graph = spark.createDataFrame(edges, "node int, neighbour int")
+    labels = as_tuples(connected_components(graph))
     groups = {}
     for node, component in sorted(labels):
         groups.setdefault(component, []).append(node)
     assert all(component in nodes for component, nodes in groups.items())
-    assert sorted(groups.values()) == [[-1], [*range(1501)], [*range(2000, 3000)], *map(list, pairs)]
+    expected = [[-1], range(1501), range(2000, 3000), *pairs]
+    assert sorted(groups.values()) == [list(nodes) for nodes in expected]
+
+
+def one_edit_away(word):
+    cuts = [(word[:at], word[at:]) for at in range(len(word) + 1)]
+    return {head + new + tail[old:] for head, tail in cuts for new in ("", *"ab") for old in (0, 1)}
 
 
 def test_every_name_within_one_edit_is_found(spark):
     words = ["".join(w) for size in range(6) for w in itertools.product("ab", repeat=size)]
-    known = random.Random(5).sample(words, 25)
-    known += [word.upper() + "." for word in known[:5]]
-    expected = duckdb.execute(
-        """
-        SELECT name, first(other ORDER BY distance, other), min(distance), count(other)
-        FROM (SELECT unnest($1) AS name) LEFT JOIN (
-            SELECT name, other, rtrim(lower(other), '.') AS form, levenshtein(name, form) AS distance
-            FROM (SELECT unnest($1) AS name), (SELECT unnest($2) AS other)
-            WHERE distance <= 1 AND name != '' AND form != '') USING (name)
-        GROUP BY name""",
-        [words, known],
-    ).fetchall()
-    names, listed = (spark.createDataFrame(zip(t * 2), "name string") for t in (words, known + [None]))
-    assert_same_rows(match_names(names, listed, "name"), expected)
+    forms = {word: word for word in [*random.Random(5).sample(words, 25), "ab" * 1000]}
+    forms |= {f"{word.upper()}.": word for word in list(forms)[:5]}
+    words.append("ab" * 999 + "b")
+    expected = []
+    for word in words:
+        near = one_edit_away(word) - {""} if word else set()
+        found = [(int(form != word), known) for known, form in forms.items() if form in near]
+        distance, closest = min(found, default=(None, None))
+        expected.append((word, closest, distance, len(found)))
+    names = spark.createDataFrame(zip(words * 2), "name string")
+    known = spark.createDataFrame(zip([*forms, None] * 2), "name string")
+    assert_same_rows(match_names(names, known, "name"), expected)

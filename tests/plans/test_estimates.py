@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from airside.plans.flights import sql as flights_sql
 from airside.plans.flights.models import fill_held_out_days, forecast_month
-from airside.plans.flights.reports import propose_regions, region_table_extract, report_lines
+from airside.plans.flights.regions import propose_regions
+from airside.plans.flights.reports import region_table_extract, report_lines
 from airside.plans.prices.sql import EXACT_CELL_COUNTS
 from airside.plans.quality.sql import EXACT_COLUMN_COUNTS
 from airside.sources.landing import read_landed
@@ -74,7 +75,7 @@ def test_model_beats_its_baseline(job, baselines, report, error_ratio, outcome,
 @pytest.mark.parametrize(
     ("predict", "held_out"),
     [
-        (lambda days: fill_held_out_days(days, F.day("flight_date") == 15), "day(flight_date) = 15"),
+        (lambda days: fill_held_out_days(days, F.day("flight_date") == 5), "day(flight_date) = 5"),
         (lambda days: forecast_month(days, date(2021, 8, 1)), "flight_date >= '2021-08-01'"),
     ],
     ids=["gaps", "forecast"],
@@ -87,7 +88,8 @@ def test_model_learns_the_week_and_never_sees_held_out_days(spark, predict, held
     )
     tampered = days.withColumn("departures", F.expr(f"if({held_out}, 9999, departures)"))
     honest = predict(days).toArrow()
-    assert_same_rows(predict(tampered).drop("actual_flights"), honest.drop_columns("actual_flights"))
+    misled = predict(tampered).drop("actual_flights")
+    assert_same_rows(misled, honest.drop_columns("actual_flights"))
     assert np.allclose(honest["predicted_flights"], honest["actual_flights"], rtol=0.1)
 
 
@@ -99,7 +101,8 @@ def test_recovery_clusters_are_settled_and_beat_an_even_split(outcome, expected)
     table, warehouse = outcome("recovery_clusters")
     names, clusters, mean_ratios, distances = (column.to_numpy() for column in table.columns)
     assert sorted(names) == sorted(name for name in months if len(months[name]) == 24)
-    curves = np.array([[months[n][2020, m] / months[n][2019, m] for m in range(1, 13)] for n in names])
+    by_month = np.array([[months[name][key] for key in sorted(months[name])] for name in names])
+    curves = by_month[:, 12:] / by_month[:, :12]
 
     assert set(clusters) == {0, 1, 2, 3}
     means = np.array([curves[clusters == cluster].mean(axis=0) for cluster in range(4)])
@@ -116,7 +119,7 @@ def test_recovery_clusters_are_settled_and_beat_an_even_split(outcome, expected)
 
 
 def test_proposed_rectangles_give_the_same_tables_as_the_templates(spark, sample_dir):
-    words = read_landed(spark, str(sample_dir), "report_words").dropna().distinct()
+    words = read_landed(spark, str(sample_dir), "report_words").dropna()
     regions = propose_regions(words).selectExpr(
         "report_id", "page_no", "array(struct(x1, x2, y1, y2)) AS rectangles"
     )

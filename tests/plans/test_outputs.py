@@ -83,7 +83,8 @@ def test_findings_are_reported(job, name, column, finding, outcome):
     ],
 )
 def test_kept_and_dropped_rows_make_up_the_feed(feed, kept, dropped, outcome, expected):
-    ids = [row for job in (kept, dropped) for row in as_tuples(outcome(job).table.select(["row_id"]))]
+    parts = [outcome(job).table.select(["row_id"]) for job in (kept, dropped)]
+    ids = [row for part in parts for row in as_tuples(part)]
     assert_same_rows(ids, expected.tables[feed].select(["row_id"]))
 
 
@@ -110,8 +111,9 @@ def test_manifest_load_replaces_what_the_tables_held(spark, warehouse, tmp_path)
     manifest = {"a": "both", "b": "both", "c": "emptied", "d": "header_only"}
 
     def load(folder, contents):
-        files = [(ord(kind), kind, "f.csv", "UTF-8", EARLY, text) for kind, text in contents.items()]
-        return manifest_load(spark, land(tmp_path / folder, "landed_files", files), warehouse, manifest)
+        files = [(ord(kind), kind, "f", "UTF-8", EARLY, text) for kind, text in contents.items()]
+        landing = land(tmp_path / folder, "landed_files", files)
+        return manifest_load(spark, landing, warehouse, manifest)
 
     load("first", {"a": b"x\n1\n2\n", "c": b"x\n3\n"})
     profile = load("second", {"a": b"x\n10\n", "b": b"X,x\nab,10\n", "d": b"z\n"})

@@ -32,7 +32,7 @@ def test_element_texts(html, texts):
     ("html", "grids"),
     [
         ("<table><td>a<td><tr><td>b</table><td>c", [[["a", ""], ["b"]]]),
-        ("<table><tr><td rowspan=2 colspan=2>a<td>b<tr><td>c", [[["a", "a", "b"], ["a", "a", "c"]]]),
+        ("<table><tr><td rowspan=2 colspan=2>a<td>b<tr><td>c", [[list("aab"), list("aac")]]),
         ("<table><tr><td>a<td>b<td rowspan=9>c<tr><td>d", [[["a", "b", "c"], ["d", None, "c"]]]),
         ("<table><tr><td rowspan=0 colspan=0>a<tr><td colspan=x>b", [[["a"], ["a", "b"]]]),
         ("<table><tr><td>a<table><tr><td>b</table>c<td>d", [[["abc", "d"]], [["b"]]]),

@@ -32,7 +32,8 @@ def test_exported_files_hold_the_rows_in_name_order(spark, warehouse, many_parti
     exported = warehouse.export("numbers", spark.range(5000), [F.desc("id")])
     files = sorted(Path(warehouse.path("exports", "numbers")).glob("part-*"))
     assert len(files) > 1
-    assert [n for file in files for n in pq.read_table(file)["id"].to_pylist()][::-1] == [*range(5000)]
+    in_files = [n for file in files for n in pq.read_table(file)["id"].to_pylist()]
+    assert in_files == sorted(range(5000), reverse=True)
     assert_same_rows(exported, [(4999 - n, n) for n in range(5000)])
 
 

@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 
 from airside.sources.landing import SCHEMAS
 
-MONTHS = "Jänner Februar März April Mai Juni Juli August September Oktober November Dezember".split()
+MONTHS = (
+    "Jänner Februar März April Mai Juni Juli August September Oktober November Dezember".split()
+)
 HEADER_ROWS = {2021: 6, 2020: 35, 2019: 64, 2018: 93}
 MOVEMENTS = "Flugbewegungen (an + ab)"
 

@@ -22,7 +22,8 @@ def assert_same_rows(actual, expected):
     missing = sorted((expected - actual).elements(), key=_sort_key)
     if len(extra) != len(missing):
         raise AssertionError(
-            f"{actual.total()} rows, not {expected.total()}: extra {extra[:3]}, missing {missing[:3]}"
+            f"{len(extra)} extra rows, such as {extra[:3]}; "
+            f"{len(missing)} missing rows, such as {missing[:3]}"
         )
     for got, wanted in zip(extra, missing):
         if len(got) != len(wanted) or not all(map(_close, got, wanted)):

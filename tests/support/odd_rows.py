@@ -1,4 +1,4 @@
-"""Odd rows for every landed table. All of them, the corrupted ones too, are made up for the tests."""
+"""Odd rows for every landed table. All of them, corrupted ones too, are made up for the tests."""
 
 from datetime import date, datetime, timedelta
 from math import nan
@@ -173,7 +173,8 @@ def _landed_pages():
     yield "rating", "Ödd AG", EARLY, rating_page("20")
     prices = (
         "<section><div><table><tr><th>Date<th>Open<tr><td>Oct 1, 2021<td rowspan=9>1,000.5<td>,"
-        '<tr><td colspan="1x">1, 2<td colspan=3><b>0.5</b> Dividend<tr><th>a<td><table><td>in</table>'
+        '<tr><td colspan="1x">1, 2<td colspan=3><b>0.5</b> Dividend'
+        "<tr><th>a<td><table><td>in</table>"
     )
     yield "history", "ODD.XB", EARLY, "<div><table><tr><td>decoy</table></div>" + prices
     yield "history", "ODD.XB", EARLY, "<section><table><tr><td>no div</table></section>"
@@ -186,9 +187,13 @@ def _landed_pages():
 
 def _landed_files():
     cases = "population,location,continent,date,total_cases,new_cases,stringency_index,date\r\n"
-    prices = 'Date,ticker,Open,date\n2020-01-02,"A""\n,B",1.5,x\n\n2020-02-30,A,1,x\nNA,"NA",,\n,é,1e3,\n'
+    prices = (
+        'Date,ticker,Open,date\n2020-01-02,"A""\n,B",1.5,x\n\n'
+        '2020-02-30,A,1,x\nNA,"NA",,\n,é,1e3,\n'
+    )
+    ratings = b"x,attribute,A,,B\n,ESG_score,1,2,3\n,ESG_score,NA,2,4\n,level,x\n"
     files = [
-        ("covid", "UTF-8", ("﻿" + cases + '1,"a,b",NA,x,1e3,-2,"3.5",y\r\n\r\nshort\r\n').encode()),
+        ("covid", "UTF-8", (cases + '1,"a,b",NA,x,1e3,-2,"3.5",y\r\n\r\nshort').encode("utf-8-sig")),
         ("covid", "ISO-8859-1", (cases + ' 1 ,Zür\\,"",,,,,').encode("latin-1")),
         ("covid", "utf8", cases.encode()),
         ("covid", "UTF-8", b"location,date\na,b\n"),
@@ -201,7 +206,7 @@ def _landed_files():
         ("share_price", "UTF-8", b""),
         ("airport", "UTF-8", b',a.b,`c`,source_file_id\n0,5" pipe,-1,x\n'),
         ("airport_env_ind", "UTF-8", b"2020,Airport\n1.5,Odd AG\n-,NA\n1,2,3\n"),
-        ("rating_matrix", "UTF-8", b"x,attribute,A,,B\n,ESG_score,1,2,3\n,ESG_score,NA,2,4\n,level,x\n"),
+        ("rating_matrix", "UTF-8", ratings),
         ("rating_matrix", "UTF-8", b"attribute,Only a header\n"),
         ("rating_matrix", "UTF-8", b"A,B\nlevel,Low\n"),
         ("unknown", "UTF-8", b'one\n""\n \n7\n'),

@@ -17,7 +17,8 @@ def _files(tables, *kinds):
         if not kinds or file["file_kind"] in kinds:
             charset = "latin-1" if file["file_charset"] == "ISO-8859-1" else "utf-8-sig"
             text = (file["file_bytes"] or b"").decode(charset)
-            header, *rows = [row for row in csv.reader(io.StringIO(text, newline="")) if row] or [[]]
+            lines = list(filter(None, csv.reader(io.StringIO(text, newline=""))))
+            header, *rows = lines or [[]]
             fitting = [
                 [None if value in ("", "NA") else value for value in row]
                 for row in rows
@@ -53,7 +54,7 @@ def stream_csv_ingest(tables):
         deliveries[file["file_name"]].append(((file["file_charset"], file["file_bytes"]), parsed))
     for name, delivered in deliveries.items():
         distinct = dict(delivered).values()
-        accepted = [record for header, rows, _ in distinct for record in _price_records(header, rows)]
+        accepted = [row for header, rows, _ in distinct for row in _price_records(header, rows)]
         rejected = sum(len(rows) + misfits for _, rows, misfits in distinct) - len(accepted)
         days = [record[1] for record in accepted if record[1]]
         span = min(days, default=None), max(days, default=None)
@@ -106,7 +107,8 @@ def transpose_records(tables):
                 value = {row[key]: row[at] for row in rows}.get
                 parts = (value(f"{p}_Risk_Score") for p in ("Environment", "Social", "Governance"))
                 texts = value("percentile"), value("level")
-                yield file["file_id"], company, decimal(value("ESG_score")), *texts, *map(decimal, parts)
+                score = decimal(value("ESG_score"))
+                yield file["file_id"], company, score, *texts, *map(decimal, parts)
 
 
 def manifest_load(tables):

@@ -71,7 +71,8 @@ def _grid(table):
         cells = [cell for cell in row if cell.tag in ("td", "th")]
         for cell in cells:
             left = min(set(range(len(taken[top]) + 1)) - set(taken[top]))
-            down, across = (int(re.match(r"\d+", cell.get(a, "1"))[0]) for a in ("rowspan", "colspan"))
+            spans = cell.get("rowspan", "1"), cell.get("colspan", "1")
+            down, across = (int(re.match(r"\d+", span)[0]) for span in spans)
             for y in range(top, top + down):
                 taken[y] |= dict.fromkeys(range(left, left + across), _text(cell))
         grid.append((group == "thead" or all(cell.tag == "th" for cell in cells), taken[top]))
@@ -225,7 +226,8 @@ def _indicators(kind, tree):
             indicator, *rest = (cells[at] for at in range(width))
             unit = units[row_idx] if units else rest.pop(0)
             years = [None, *rest[1::2]] if width == 7 else rest
-            found.append((topic, row_idx, indicator, unit, *(y and y.replace(",", "") for y in years)))
+            figures = (text and text.replace(",", "") for text in years)
+            found.append((topic, row_idx, indicator, unit, *figures))
     return found
 
 

@@ -30,14 +30,18 @@ def _sheets(tables):
         pattern = r'<c r="([A-Z])(\d+)"([^>/]*)>(.*?)</c>'
         for letter, row, kind, xml in re.findall(pattern, parts[target.split("/")[-1]]):
             stored = re.sub("<.*?>", "", xml)
-            value = _runs(xml) if "inline" in kind else shared[int(stored)] if kind else float(stored)
+            if "inline" in kind:
+                value = _runs(xml)
+            else:
+                value = shared[int(stored)] if kind else float(stored)
             cells[int(row), ord(letter) - ord("A")] = value
         yield book, cells
 
 
 def _accepted(tables):
     for book, cells in _sheets(tables):
-        if all(cells.get((top, at)) in MONTHS for top in HEADER_ROWS.values() for at in range(1, 13)):
+        headings = {cells.get((top, at)) for top in HEADER_ROWS.values() for at in range(1, 13)}
+        if headings <= set(MONTHS):
             yield book, cells
 
 

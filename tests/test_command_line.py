@@ -13,7 +13,8 @@ def test_every_job_is_listed_with_a_description(capsys):
 
 def test_job_writes_to_the_given_warehouse_and_output(spark, sample_dir, warehouse, tmp_path):
     output = str(tmp_path / "result")
-    main(["esg_ratings", "--data", str(sample_dir), "--warehouse", warehouse.root, "--output", output])
+    folders = ["--data", str(sample_dir), "--warehouse", warehouse.root, "--output", output]
+    main(["esg_ratings", *folders])
     assert_same_rows(spark.read.parquet(output), warehouse.read("esg_ratings"))
 
 
