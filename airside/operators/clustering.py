@@ -10,6 +10,7 @@ from airside.operators.ordering import by_sort, with_ordinals
 
 # The clusters count as settled once no more than this share of the points would still move.
 SETTLED_SHARE = 0.01
+MAX_STEPS = 500
 
 Centres = list[list[float]]
 
@@ -50,7 +51,7 @@ def _settle(
 ) -> tuple[Centres, Centres]:
     """Run Lloyd's steps. Returns the centres that assign the points, and their clusters' means."""
     previous = None
-    while True:
+    for _ in range(MAX_STEPS):
         assigned = _assign(_assign(rows, previous or centres, "_before"), centres, "cluster_id")
         means, moves = _means(assigned, width)
         if previous and moves <= max_moves:
@@ -59,6 +60,7 @@ def _settle(
         while len(means) < len(centres):
             means.append(_farthest_point(rows, means))
         centres = means
+    raise RuntimeError(f"The clusters did not settle in {MAX_STEPS} steps")
 
 
 def _means(assigned: DataFrame, width: int) -> tuple[Centres, int]:

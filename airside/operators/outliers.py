@@ -121,7 +121,8 @@ def clip_until_stable(
 
 def _upper_bound(value: Column, window: WindowSpec, sigmas: float) -> Column:
     """Mean plus ``sigmas`` deviations, or null where the values do not differ."""
-    return F.avg(value).over(window) + sigmas * F.nullifzero(F.stddev_samp(value).over(window))
+    varies = F.min(value).over(window) < F.max(value).over(window)
+    return F.when(varies, F.avg(value).over(window) + sigmas * F.stddev_samp(value).over(window))
 
 
 def _reaches(value: Column, bound: Column) -> Column:

@@ -43,7 +43,8 @@ def add_prefix(df: DataFrame, prefix: str, keys: Sequence[str] = ()) -> DataFram
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Make every NaN null. Spark would otherwise count it and sort it above all numbers."""
-    return df.replace(float("nan"), None)
+    floating = [name for name, kind in df.dtypes if kind in ("float", "double")]
+    return df.withColumns({name: F.when(~F.isnan(column(name)), column(name)) for name in floating})
 
 
 def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:

@@ -1,6 +1,11 @@
 """Companies: their directory, identities, ESG ratings and environmental indicators."""
 
-from airside.plans.companies.directory import company_directory, profile_extract, search_symbols
+from airside.plans.companies.directory import (
+    company_directory,
+    directory_dirty,
+    profile_extract,
+    search_symbols,
+)
 from airside.plans.companies.environment import co2_summary, environment_indicators
 from airside.plans.companies.identity import company_identity_groups, company_name_match
 from airside.plans.companies.ratings import esg_peer_rank, esg_ratings
@@ -10,6 +15,7 @@ __all__ = [
     "company_directory",
     "company_identity_groups",
     "company_name_match",
+    "directory_dirty",
     "environment_indicators",
     "esg_peer_rank",
     "esg_ratings",

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from airside.functions.text import split_once, strip_literal
 from airside.operators.duplicates import latest_per_key
+from airside.operators.faults import inject_duplicates, inject_nulls
 from airside.operators.joins import lookup_override
+from airside.plans.focus import FOCUS
 from airside.sources.landing import of_kind, read_landed
 from airside.sources.warehouse import Warehouse
 from airside.sources.web_pages import Field, cell_at, read_records, read_tables, table_with_class
+from airside.storage import checkpoint
 
 RESULT_TABLE_CLASS = "search-table-data"
 SYMBOL_HEADING = "Symbol"
@@ -122,7 +125,29 @@ def company_directory(
     Writes the records as extracted to a source snapshot, and stages the table ``airport``.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    records = listed_records(read_landed(spark, data_dir, "landed_pages")).drop("fetched_at")
-    extracted = warehouse.snapshot("source", "airport", records)
+    records = checkpoint(listed_records(read_landed(spark, data_dir, "landed_pages")))
+    warehouse.snapshot("source", "airport", records)
     fixes = read_landed(spark, data_dir, "company_fixes")
-    return warehouse.stage("airport", clean_directory(extracted, fixes))
+    return warehouse.stage("airport", clean_directory(records, fixes))
+
+
+def directory_dirty(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    copied_country: str = FOCUS[0].country,
+    blanked_country: str = FOCUS[1].country,
+) -> DataFrame:
+    """Put known defects into the extracted records, as a dirty snapshot to try the cleaning on.
+
+    The records of one country are sent twice, and those of another lose their ticker.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    dirty = checkpoint(
+        listed_records(read_landed(spark, data_dir, "landed_pages"))
+        .drop(*FETCH_ORDER)
+        .transform(inject_duplicates, F.col("country") == copied_country)
+        .transform(inject_nulls, "ticker", F.col("country") == blanked_country)
+    )
+    warehouse.snapshot("dirty", "airport", dirty)
+    return dirty

@@ -116,12 +116,12 @@ def covid_source_select(
         .select("file_id", *(field(heading).alias(name) for name, heading in CASE_HEADINGS.items()))
         .withColumns({name: plain_decimal(name) for name in MEASURES})
     )
-    snapshot, _ = run_together(
+    run_together(
         spark,
         partial(warehouse.snapshot, "source", "covid", selected),
         partial(warehouse.quarantine, "covid_files", rejected_records(checked)),
     )
-    return snapshot
+    return selected
 
 
 def melt_indicator_years(

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airside.functions.numbers import six_decimals
 from airside.operators.clustering import array_mean, k_means
 from airside.plans.flights.repair import DAY, SERIES, plausible_days
 from airside.plans.flights.totals import BASE_YEAR, load_flight_totals
@@ -173,15 +174,12 @@ def _decompose(days: DataFrame, is_held_out: Column) -> DataFrame:
 
 
 def _predictions(decomposed: DataFrame, level: Column, baseline: Column) -> DataFrame:
+    # Rounding hides the order in which the windows added their rows, so reruns agree exactly.
+    predicted = six_decimals(F.expr("coalesce(exp(level + weekday_effect), baseline_flights)"))
     return (
         decomposed.withColumns({"level": level, "baseline_flights": baseline})
         .where("known IS NULL AND baseline_flights IS NOT NULL")
-        .selectExpr(
-            *DAY,
-            "actual_flights",
-            "baseline_flights",
-            "coalesce(exp(level + weekday_effect), baseline_flights) AS predicted_flights",
-        )
+        .select(*DAY, "actual_flights", "baseline_flights", predicted.alias("predicted_flights"))
     )
 
 

@@ -19,6 +19,9 @@ PROSE_WORDS = 16
 # Fewer dated lines than this are not taken for a table.
 MIN_TABLE_LINES = 3
 
+# Figures are aligned on the right, so a column ends where its words do: this many points a digit.
+DIGIT_WIDTH = 5.0
+
 # A proposed rectangle keeps this many points of distance from the table's words.
 MARGIN = 3.0
 
@@ -35,6 +38,9 @@ def propose_regions(words: DataFrame) -> DataFrame:
         first_token = F.substring_index(F.trim(placed["word"]), " ", 1)
         return parse_date(first_token, DATE_LAYOUT).isNotNull()
 
+    def right_end(placed: Column) -> Column:
+        return placed["x"] + DIGIT_WIDTH * F.length(placed["word"])
+
     lines = (
         page_lines(words, PROSE_WORDS)
         .withColumn("dates", F.filter("words", is_date))
@@ -42,18 +48,12 @@ def propose_regions(words: DataFrame) -> DataFrame:
         .withColumn("rest", F.expr("filter(words, placed -> placed.x > get(dates, 0).x)"))
         .withColumn("figures", F.filter("rest", lambda placed: placed["word"].rlike(FIGURE)))
         .where("get(rest, 0) <=> get(figures, 0)")
-        .selectExpr(
-            "*",
-            "get(dates, 0).x AS first_x",
-            "array_max(figures.x) AS last_x",
-            "exists(figures.word, word -> contains(trim(word), ' ')) AS is_merged",
-        )
+        .withColumn("left", F.expr("get(dates, 0).x"))
+        .withColumn("right", F.array_max(F.transform("figures", right_end)))
     )
-    # A line whose last two cells were printed as one word ends a column too early.
-    right_edge = F.expr("greatest(median(last_x), median(last_x) FILTER (WHERE NOT is_merged))")
     regions = lines.groupBy(*PAGE).agg(
-        (F.median("first_x") - MARGIN).alias("x1"),
-        (right_edge + MARGIN).alias("x2"),
+        (F.median("left") - MARGIN).alias("x1"),
+        (F.median("right") + MARGIN).alias("x2"),
         (F.min("top") - MARGIN).alias("y1"),
         (F.max("bottom") + MARGIN).alias("y2"),
         F.count("*").alias("line_count"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airside.operators.duplicates import latest_per_key
 from airside.operators.faults import every, inject_gaps, inject_nulls, inject_spikes
-from airside.operators.ordering import by_id, with_ordinals
+from airside.operators.ordering import by_id, id_range, with_ordinals
 from airside.plans.flights.repair import COUNTS, repair_days
 from airside.plans.flights.reports import region_table_extract
 from airside.sources.printed_pages import PAGE
@@ -20,8 +20,9 @@ def dirty_report_lines(lines: DataFrame) -> DataFrame:
     down_the_page = Window.partitionBy(*PAGE).orderBy("line_no")
     on_page = lines.withColumn("page_pos", F.row_number().over(down_the_page) - 1)
     remaining = inject_gaps(on_page, every(10, "page_pos"))
+    in_order = by_id(remaining, "page_no", "line_no", within=id_range(lines, "page_no"))
     return (
-        with_ordinals(by_id(remaining, "page_no", "line_no"), {"row_pos": ["report_id"]})
+        with_ordinals(in_order, {"row_pos": ["report_id"]})
         .transform(inject_spikes, "departures", 10, every(60, "row_pos"))
         .transform(inject_spikes, "arrivals", -5, every(55, "row_pos"))
         .transform(inject_nulls, "departures", every(65, "row_pos"))
@@ -34,8 +35,9 @@ def flights_dirty(
 ) -> DataFrame:
     """Put known gaps, spikes and nulls into the reports' flights, as a dirty snapshot."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    lines = checkpoint(region_table_extract(spark, data_dir))
-    return warehouse.snapshot("dirty", "daily_flights", dirty_report_lines(lines))
+    dirty = dirty_report_lines(checkpoint(region_table_extract(spark, data_dir)))
+    warehouse.snapshot("dirty", "daily_flights", dirty)
+    return dirty
 
 
 def repair_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

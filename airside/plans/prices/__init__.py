@@ -1,6 +1,7 @@
 """Share prices: extraction, inspection, cleaning and summaries."""
 
-from airside.plans.prices.cleaning import price_repair_log, share_price_clean
+from airside.plans.prices.audits import price_limit_check, price_repair_log
+from airside.plans.prices.cleaning import share_price_clean
 from airside.plans.prices.history import price_history_extract
 from airside.plans.prices.inspection import (
     box_stats,
@@ -25,6 +26,7 @@ __all__ = [
     "drop_rows_by_id",
     "head_rows",
     "price_history_extract",
+    "price_limit_check",
     "price_repair_log",
     "rows_containing",
     "rows_with_nulls",

@@ -1,4 +1,4 @@
-"""Clean scraped share prices and log what the cleaning changed."""
+"""Clean scraped share prices."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from airside.functions.numbers import PLAIN_DECIMAL, row_mean, six_decimals
 from airside.functions.text import null_if_missing
 from airside.operators.duplicates import distinct_rows
 from airside.operators.imputation import impute_column_mean, impute_row_mean
-from airside.operators.outliers import is_above, mask_above
+from airside.operators.outliers import mask_above
 from airside.operators.projections import compute_once
 from airside.sources.landing import read_landed
 from airside.sources.warehouse import Warehouse
@@ -46,7 +46,10 @@ def checked_quotes(scraped: DataFrame) -> DataFrame:
 
 def typed_quotes(checked: DataFrame) -> DataFrame:
     """Keep the readable quotes, with a date and numbers in place of their text."""
-    return checked.where("reason IS NULL").select(
+    # Later joins would add these null checks to only one of the two branches that read the quotes,
+    # and Spark could then no longer serve both from one scan.
+    readable = checked.where("reason IS NULL AND ticker IS NOT NULL AND quote_date IS NOT NULL")
+    return readable.select(
         "row_id",
         "ticker",
         F.col("quote_date").alias("price_date"),
@@ -88,28 +91,3 @@ def share_price_clean(
     checked = checked_quotes(read_landed(spark, data_dir, "price_rows"))
     rejected = checked.where("reason IS NOT NULL").drop("quote_date")
     return warehouse.stage("share_prices", clean_prices(checked, limit), rejected)
-
-
-def price_repair_log(spark: SparkSession, data_dir: str, limit: float = PRICE_LIMIT) -> DataFrame:
-    """Log every price that the cleaning filled in or replaced, with its old text and the rule."""
-    scraped = read_landed(spark, data_dir, "price_rows")
-    traded = [F.col(name).try_cast("double") for name in TRADED_PRICES]
-    is_traded = F.col("column_name").isin(*TRADED_PRICES)
-    repair = (
-        F.when(is_traded & is_above("stored", limit), "outlier")
-        .when(F.isnotnull("stored"), None)
-        .when(is_traded & ~is_above("row_mean", limit), "row_mean")
-        .otherwise("column_mean")
-    )
-    candidates = (
-        scraped.withColumn("row_mean", row_mean(traded))
-        .unpivot(["row_id", "row_mean"], list(PRICES), "column_name", "raw_text")
-        .withColumn("stored", F.col("raw_text").try_cast("double"))
-        .withColumn("repair", repair)
-        .where("repair IS NOT NULL")
-    )
-    cleaned = clean_prices(checked_quotes(scraped), limit)
-    new_value = F.map_from_arrays(F.lit(list(PRICES)), F.array(*PRICES))[F.col("column_name")]
-    return cleaned.join(candidates.hint("merge"), "row_id").select(
-        "row_id", "ticker", "column_name", "raw_text", new_value.alias("new_value"), "repair"
-    )

@@ -8,6 +8,7 @@ from airside.plans.prices.cleaning import CELLS
 from airside.sources.landing import of_kind, read_landed
 from airside.sources.warehouse import Warehouse
 from airside.sources.web_pages import body_rows, cell_at, read_tables, table_inside
+from airside.storage import checkpoint
 
 # The elements directly around a quote page's price table.
 TABLE_PARENTS = ("section", "div")
@@ -27,5 +28,6 @@ def price_history_extract(
 ) -> DataFrame:
     """Extract the quote pages' price tables into the source snapshot ``price_history``."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    rows = history_rows(read_landed(spark, data_dir, "landed_pages"))
-    return warehouse.snapshot("source", "price_history", rows)
+    rows = checkpoint(history_rows(read_landed(spark, data_dir, "landed_pages")))
+    warehouse.snapshot("source", "price_history", rows)
+    return rows

@@ -99,8 +99,9 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_price_rows(warehouse: Warehouse, scraped: DataFrame) -> DataFrame:
     """Replace the source snapshot ``price_rows``, numbering its rows, and read it back."""
     rows = scraped.drop("scraped_at")
-    numbered = with_ordinals(by_id(rows, "row_id"), {"row_no": []})
-    return warehouse.snapshot("source", "price_rows", numbered.select("row_no", *rows.columns))
+    numbered = with_ordinals(by_id(rows, "row_id"), {"row_no": []}).select("row_no", *rows.columns)
+    warehouse.snapshot("source", "price_rows", numbered)
+    return warehouse.read_snapshot("source", "price_rows", numbered.schema)
 
 
 def csv_sink(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -62,6 +62,12 @@ JOIN ({ROW_FILLED_QUOTES}) f USING (row_id)
 JOIN ({SCRAPED_CELLS}) USING (row_id)
 WHERE cell_idx BETWEEN 1 AND 5 AND repair IS NOT NULL"""
 
+PRICE_LIMIT_CHECK = f"""
+SELECT ticker, count(close_price) AS close_count,
+    count(*) FILTER (round(close_price, 6) > 500) AS above_count,
+    20 * above_count > close_count AS is_dear
+FROM ({TYPED_QUOTES}) GROUP BY ticker HAVING above_count > 0"""
+
 SHARE_PRICE_SUMMARY = f"""
 SELECT ticker, last_day(price_date) AS month_end, avg(close_price) AS share_price,
     count(close_price) AS price_count

@@ -71,11 +71,12 @@ def traffic_dirty(
     in_order = Window.partitionBy("company_name").orderBy(
         "is_copy", "month_start", "airport", "category", "amount"
     )
-    dirty = (
+    dirty = checkpoint(
         inject_duplicates(load_traffic(spark, data_dir), copy_where)
         .withColumn("row_pos", F.row_number().over(in_order).cast("bigint") - 1)
         .transform(inject_spikes, "amount", 5, every(40, "row_pos"))
         .transform(inject_nulls, "amount", every(24, "row_pos"))
         .selectExpr("company_name", "row_pos", "* EXCEPT (company_name, row_pos)")
     )
-    return warehouse.snapshot("dirty", "monthly_traffic", dirty)
+    warehouse.snapshot("dirty", "monthly_traffic", dirty)
+    return dirty

@@ -4,12 +4,16 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import IntegralType
 
 from airside.operators.projections import nan_to_null
 from airside.storage import is_local
 
+LOAD_ATTEMPTS = 3
+
+_BATCHING = {"batchsize": "10000", "fetchsize": "10000"}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -17,7 +21,7 @@ class Database:
 
     spark: SparkSession
     url: str = field(repr=False)
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    options: dict[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
     @classmethod
@@ -32,13 +36,17 @@ class Database:
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
     def replace_table(self, name: str, df: DataFrame) -> None:
-        """Drop the table, create it anew from the schema and fill it. NaN is stored as null."""
-        properties = {
-            "numPartitions": str(self.max_connections),
-            "batchsize": "10000",
-            **self.options,
-        }
-        nan_to_null(df).write.jdbc(self.url, name, mode="overwrite", properties=properties)
+        """Drop the table, create it anew from the schema and fill it. NaN is stored as null.
+
+        A task whose executor is lost just after it has committed runs again and inserts its rows
+        twice. The rows are therefore counted, and such a load is repeated.
+        """
+        properties = {"numPartitions": str(self.max_connections), **_BATCHING, **self.options}
+        for _ in range(LOAD_ATTEMPTS):
+            nan_to_null(df).write.jdbc(self.url, name, mode="overwrite", properties=properties)
+            if self._select("COUNT(*) AS n", name) == (df.count(),):
+                return
+        raise RuntimeError(f"The table {name} does not hold the number of rows that were loaded")
 
     def read_table(self, name: str, split_by: str) -> DataFrame:
         """Read a whole table over several connections, which share out the rows by a column.
@@ -46,23 +54,24 @@ class Database:
         An integer column is cut into ranges. A text column is shared out by its length, which
         works under any collation.
         """
-        properties = {"fetchsize": "10000", **self.options}
-        key = self._quoted(split_by)
-
-        def read(table: str, **split) -> DataFrame:
-            return self.spark.read.jdbc(self.url, table, properties=properties, **split)
-
-        if isinstance(read(name).schema[split_by].dataType, IntegralType):
-            low, high = read(f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {name}) t").first()
+        key, parts = self._quoted(split_by), self.max_connections
+        if isinstance(self._read(name).schema[split_by].dataType, IntegralType):
+            low, high = self._select(f"MIN({key}) AS lo, MAX({key}) AS hi", name)
             bounds = {"lowerBound": low or 0, "upperBound": high or 0}
-            return read(name, column=split_by, numPartitions=self.max_connections, **bounds)
-        share = f"MOD(COALESCE(LENGTH({key}), 0), {self.max_connections})"
-        return read(name, predicates=[f"{share} = {i}" for i in range(self.max_connections)])
+            return self._read(name, column=split_by, numPartitions=parts, **bounds)
+        share = f"MOD(COALESCE(LENGTH({key}), 0), {parts})"
+        return self._read(name, predicates=[f"{share} = {part}" for part in range(parts)])
 
     def read_tables(self, manifest: Mapping[str, str]) -> dict[str, DataFrame]:
         """Read every table of a manifest, which maps its name to the column to split it by."""
         return {name: self.read_table(name, split_by) for name, split_by in manifest.items()}
 
+    def _read(self, table: str, **split) -> DataFrame:
+        return self.spark.read.jdbc(self.url, table, properties=_BATCHING | self.options, **split)
+
+    def _select(self, aggregates: str, table: str) -> Row:
+        return self._read(f"(SELECT {aggregates} FROM {table}) totals").first()
+
     def _quoted(self, name: str) -> str:
         quote = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
         return quote + name.replace(quote, quote * 2) + quote

@@ -64,11 +64,13 @@ class Warehouse:
             return publish()
         return run_together(self.spark, publish, partial(self.quarantine, name, rejected))[0]
 
-    def snapshot(self, layer: str, name: str, df: DataFrame) -> DataFrame:
-        """Replace a CSV snapshot and return it as read back, where empty text is null."""
-        path = self.path("snapshots", layer, name)
-        write_csv(df, path, mode="overwrite")
-        return read_csv(self.spark, path, df.schema, lineSep="\n")
+    def snapshot(self, layer: str, name: str, df: DataFrame) -> None:
+        """Replace the CSV snapshot of a table in one layer."""
+        write_csv(df, self.path("snapshots", layer, name), mode="overwrite")
+
+    def read_snapshot(self, layer: str, name: str, schema: StructType) -> DataFrame:
+        """Read a snapshot back. Empty text comes back as null, and all else unchanged."""
+        return read_csv(self.spark, self.path("snapshots", layer, name), schema, lineSep="\n")
 
     def quarantine(self, name: str, rejected: DataFrame) -> DataFrame:
         """Replace the rejected input of a job, whose rows carry their ``reason``."""

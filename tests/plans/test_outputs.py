@@ -6,7 +6,6 @@ from airside.plans.cases import covid_summary
 from airside.plans.deliveries import manifest_load
 from airside.plans.focus import FocusCompany
 from airside.plans.marts import price_vs_covid
-from airside.sources.files import read_csv
 from tests.support.builders import land
 from tests.support.compare import as_tuples, assert_same_rows
 from tests.support.odd_rows import EARLY
@@ -36,11 +35,26 @@ def test_job_replaces_its_table(job, name, outcome):
 
 
 @pytest.mark.parametrize(("job", "name"), STAGED_TABLES.items())
-def test_staged_snapshot_holds_the_table(job, name, outcome, spark):
+def test_staged_snapshot_holds_the_table(job, name, outcome):
     warehouse = outcome(job).warehouse
     table = warehouse.read(name)
-    snapshot = read_csv(spark, warehouse.path("snapshots", "staged", name), table.schema)
-    assert_same_rows(snapshot, table.replace("", None))
+    assert_same_rows(warehouse.read_snapshot("staged", name, table.schema), table.replace("", None))
+
+
+@pytest.mark.parametrize(
+    ("job", "layer", "name"),
+    [
+        ("price_history_extract", "source", "price_history"),
+        ("covid_source_select", "source", "covid"),
+        ("directory_dirty", "dirty", "airport"),
+        ("flights_dirty", "dirty", "daily_flights"),
+        ("traffic_dirty", "dirty", "monthly_traffic"),
+    ],
+)
+def test_earlier_layers_are_kept_as_snapshots(job, layer, name, outcome, spark):
+    table, warehouse = outcome(job)
+    schema = spark.createDataFrame(table).schema
+    assert_same_rows(warehouse.read_snapshot(layer, name, schema), table)
 
 
 @pytest.mark.parametrize(

@@ -45,8 +45,9 @@ def test_invalid_bytes_and_an_open_quote_do_not_fail_the_job(spark):
 def test_snapshot_replaces_the_earlier_one_and_reads_back_unchanged(spark, warehouse):
     warehouse.snapshot("source", "texts", spark.range(50, numPartitions=20))
     texts = [*TEXTS, "😀", "", None]
-    table = pa.table({"first": texts, "id": range(len(texts)), "last": texts})
-    stored = warehouse.snapshot("source", "texts", spark.createDataFrame(table))
+    rows = spark.createDataFrame(pa.table({"first": texts, "id": range(len(texts)), "last": texts}))
+    warehouse.snapshot("source", "texts", rows)
+    stored = warehouse.read_snapshot("source", "texts", rows.schema)
     assert_same_rows(stored, [(text or None, n, text or None) for n, text in enumerate(texts)])
 
 

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from airside.sources import incremental
@@ -28,6 +29,20 @@ def test_replaced_table_is_also_replaced_in_the_database(spark, warehouse):
         assert_same_rows(stored, [*rows[:2], (None, None, None)])
 
 
+def test_load_that_inserted_rows_twice_is_repeated(spark, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice_once(writer, url, table, mode, properties):
+        monkeypatch.undo()
+        write(writer, url, table, mode, properties)
+        write(writer, url, table, "append", properties)
+
+    database = Database.embedded(spark)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_once)
+    database.replace_table("numbers", spark.range(3))
+    assert_same_rows(database.read_table("numbers", "id"), [(0,), (1,), (2,)])
+
+
 def test_exported_files_hold_the_rows_in_name_order(spark, warehouse, many_partitions):
     exported = warehouse.export("numbers", spark.range(5000), [F.desc("id")])
     files = sorted(Path(warehouse.path("exports", "numbers")).glob("part-*"))

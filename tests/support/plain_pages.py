@@ -170,12 +170,22 @@ def profile_extract(tables):
             yield page["page_id"], page["subject"], *fields
 
 
+def _listed_records(tables):
+    listed = {row[0] for row in search_symbols(tables)}
+    return {symbol: fields for _, symbol, *fields in profile_extract(tables) if symbol in listed}
+
+
+def directory_dirty(tables):
+    for symbol, (name, ticker, *rest) in _listed_records(tables).items():
+        country = rest[4]
+        for is_copy in {False, country == "Velmark"}:
+            yield symbol, name, None if country == "Ostarne" else ticker, *rest, is_copy
+
+
 def company_directory(tables):
-    newest = {symbol: fields for _, symbol, *fields in profile_extract(tables)}
     fixes = defaultdict(dict, {fix["company_name"]: fix for fix in tables["company_fixes"]})
     rows = set()
-    for symbol in newest.keys() & {row[0] for row in search_symbols(tables)}:
-        name, *unchanged, country, phone, website = newest[symbol]
+    for name, *unchanged, country, phone, website in _listed_records(tables).values():
         name = fixes[name].get("new_name") or name
         prefix, *rest = phone.split(".") if phone else [None]
         number = "".join(rest) if rest else None
