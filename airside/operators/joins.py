@@ -132,13 +132,11 @@ def as_of_join(
     since = column(history_date)
     values = F.struct(columns(name for name in history.columns if name not in keys))
     timeline = Window.partitionBy(columns(keys)).orderBy(since)
-    days_valid = F.datediff(F.lead(since).over(timeline), since)
-    by_day = (
-        history.withColumn("_days", days_valid)
-        .withColumn("_offset", F.expr("explode(sequence(0, _days - 1))"))
-        .select(*columns(keys), F.date_add(since, "_offset").alias(date), values.alias("_then"))
+    spans = history.withColumn("_days", F.datediff(F.lead(since).over(timeline), since))
+    by_day = spans.withColumn("_offset", F.expr("explode(sequence(0, _days - 1))")).select(
+        *columns(keys), F.date_add(since, "_offset").alias(date), values.alias("_then")
     )
-    last = history.groupBy(columns(keys)).agg(F.max_by(values, since).alias("_last"))
+    last = spans.where("_days IS NULL").select(*columns(keys), values.alias("_last"))
     after_last = F.when(column(date) >= F.col("_last")[history_date], F.col("_last"))
     return (
         lookup(df, last, keys, spread_by=date)

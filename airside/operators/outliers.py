@@ -40,7 +40,7 @@ def sigma_filter(
     for value in columns(measures):
         df = (
             df.where(value > 0)
-            .withColumn("_bound", _upper_bound(value, series, sigmas))
+            .transform(_with_bound, value, series, sigmas)
             .where(~_reaches(value, F.col("_bound")))
         )
     return df.drop("_bound")
@@ -66,7 +66,7 @@ def sigma_verdicts(
             .when(value <= 0, f"{name}_not_positive")
             .when(is_high, f"{name}_high")
         )
-        df = df.withColumn("_bound", _upper_bound(candidate, series, sigmas)).withColumns(
+        df = _with_bound(df, candidate, series, sigmas).withColumns(
             {
                 "reason": F.coalesce(reason, verdict),
                 "upper_bound": F.coalesce("upper_bound", F.when(is_high, bound)),
@@ -91,12 +91,13 @@ def clip_until_stable(
     up_to_value = Window.partitionBy(columns(keys)).orderBy(value)
     level = F.struct(
         value.alias("value"),
-        _upper_bound(value, up_to_value, sigmas).alias("bound"),
+        F.col("_bound").alias("bound"),
         F.count(value).over(up_to_value).alias("count"),
         F.avg(value).over(up_to_value).alias("mean"),
     )
     series = (
         df.where(value > 0)
+        .transform(_with_bound, value, up_to_value, sigmas)
         .select(*columns(keys), level.alias("level"))
         .groupBy(columns(keys))
         .agg(F.sort_array(F.collect_set("level"), asc=False).alias("levels"))
@@ -119,10 +120,11 @@ def clip_until_stable(
     )
 
 
-def _upper_bound(value: Column, window: WindowSpec, sigmas: float) -> Column:
-    """Mean plus ``sigmas`` deviations, or null where the values do not differ."""
-    varies = F.min(value).over(window) < F.max(value).over(window)
-    return F.when(varies, F.avg(value).over(window) + sigmas * F.stddev_samp(value).over(window))
+def _with_bound(df: DataFrame, value: Column, window: WindowSpec, sigmas: float) -> DataFrame:
+    """Add ``_bound``: the mean plus ``sigmas`` deviations, or null if the values do not differ."""
+    moments = {"_mean": F.avg(value).over(window), "_spread": F.stddev_samp(value).over(window)}
+    bound = F.col("_mean") + sigmas * F.nullifzero("_spread")
+    return df.withColumns(moments).withColumn("_bound", bound).drop(*moments)
 
 
 def _reaches(value: Column, bound: Column) -> Column:

@@ -9,8 +9,7 @@ from airside.functions.names import column
 from airside.functions.numbers import PLAIN_DECIMAL, PLAIN_INTEGER
 from airside.functions.text import null_if_empty, null_if_missing
 from airside.plans.deliveries.readers import load_files
-from airside.sources.delivered_csv import field, records, with_header
-from airside.sources.landing import read_landed
+from airside.sources.delivered_csv import field, records
 from airside.sources.warehouse import Warehouse
 
 WANTED_CASE_COLUMNS = (
@@ -28,7 +27,7 @@ COLUMN_TYPES = ("empty", "integer", "decimal", "text")
 
 def csv_type_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every column of every delivered file from all of its records."""
-    files = with_header(read_landed(spark, data_dir, "landed_files"))
+    files = load_files(spark, data_dir)
     value, counts = F.col("value"), F.col("fits_header")
     type_idx = (
         F.when(value.isNull(), 0)

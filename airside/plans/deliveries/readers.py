@@ -16,6 +16,7 @@ from airside.plans.cases.cleaning import MEASURES
 from airside.plans.companies.ratings import with_numeric_scores
 from airside.plans.prices.cleaning import PRICES
 from airside.sources.delivered_csv import field, records, with_header
+from airside.sources.documents import use_all_cores
 from airside.sources.landing import of_kind, read_landed
 from airside.sources.warehouse import Warehouse
 
@@ -51,8 +52,9 @@ INDICATOR_YEARS = (2017, 2018, 2019, 2020)
 
 
 def load_files(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
-    """Read the landed files of the given kinds, decoded and with their headers."""
-    return with_header(of_kind(read_landed(spark, data_dir, "landed_files"), *kinds))
+    """Read the landed files of the given kinds, or else all, decoded and with their headers."""
+    files = use_all_cores(read_landed(spark, data_dir, "landed_files"))
+    return with_header(of_kind(files, *kinds) if kinds else files)
 
 
 def rejected_records(checked: DataFrame) -> DataFrame:

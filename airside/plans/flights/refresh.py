@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from airside.operators.joins import changed_rows
 from airside.plans.flights.repair import DAY, SERIES, repair_days, reported_days
 from airside.sources.landing import read_landed
+from airside.sources.literals import literal_table
 from airside.sources.warehouse import Warehouse
 from airside.storage import checkpoint
 
@@ -17,6 +17,9 @@ LAST_FULL_LOAD = date(2021, 11, 1)
 _REPAIRED = """
     company_name string, airport string, flight_date date,
     departures bigint, arrivals bigint, flights bigint, imputed boolean"""
+_CHANGES = """
+    company_name string, airport string, flight_date date,
+    change_kind string, old_flights bigint, new_flights bigint"""
 _EXTENTS = "company_name string, airport string, row_count bigint, last_row_id bigint"
 
 
@@ -24,8 +27,8 @@ class RepairedFlights:
     """The table ``current_flights``, and a record of how much of each series' feed it reflects."""
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.keyed_table("current_flights", StructType.fromDDL(_REPAIRED), DAY)
-        self._extents = warehouse.keyed_table("feed_extents", StructType.fromDDL(_EXTENTS), SERIES)
+        self.table = warehouse.keyed_table("current_flights", _REPAIRED, DAY)
+        self._extents = warehouse.keyed_table("feed_extents", _EXTENTS, SERIES)
 
     def load(self, feed: DataFrame) -> None:
         """Fill the table for the first time, unless that has been done."""
@@ -41,15 +44,17 @@ class RepairedFlights:
         """
         extents = _extents(feed)
         grown = checkpoint(extents.join(self._extents.read(), extents.columns, "left_anti"))
-        stored = self.table.read().join(grown, list(SERIES), "left_semi")
         if grown.isEmpty():
-            return _describe(changed_rows(stored, stored, DAY).where(F.lit(False)))
+            return literal_table(feed.sparkSession, [], _CHANGES)
 
+        stored = self.table.read().join(grown, list(SERIES), "left_semi")
         repaired = repair_days(reported_days(feed).join(grown, list(SERIES), "left_semi"))
         changes = checkpoint(changed_rows(stored, repaired, DAY))
         self.table.upsert(changes.select(*DAY, "new.*", "new"), delete_where=F.isnull("new"))
         self._extents.upsert(grown)
-        return _describe(changes)
+        return changes.selectExpr(
+            *DAY, "change_kind", "old.flights AS old_flights", "new.flights AS new_flights"
+        )
 
 
 def daily_flights_refresh(
@@ -76,9 +81,3 @@ def _extents(feed: DataFrame) -> DataFrame:
     return feed.groupBy(*SERIES).agg(
         F.count("*").alias("row_count"), F.max("row_id").alias("last_row_id")
     )
-
-
-def _describe(changes: DataFrame) -> DataFrame:
-    return changes.selectExpr(
-        *DAY, "change_kind", "old.flights AS old_flights", "new.flights AS new_flights"
-    )

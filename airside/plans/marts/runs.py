@@ -5,7 +5,8 @@ from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airside.operators.joins import stack
 from airside.plans.cases.cleaning import covid_clean
@@ -31,6 +32,18 @@ class Output(NamedTuple):
     date: str | None = None
     measures: tuple[str, ...] = ()
 
+    def date_range(self) -> tuple[Column, Column]:
+        """Aggregate the table's first and last date, which are null if it has none."""
+        date = F.col(self.date) if self.date else F.lit(None).cast("date")
+        return F.min(date).alias("first_date"), F.max(date).alias("last_date")
+
+    def total(self) -> Column:
+        """Aggregate the sum of all measures, which is null without values."""
+        total = F.lit(None).cast("double")
+        for part in map(F.sum, self.measures):
+            total = F.coalesce(total + part, total, part)
+        return total
+
 
 INGESTED_TABLES = {
     "airport": Output(company_directory),
@@ -109,19 +122,18 @@ def ingest_run_all(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     _run_to_the_end(partial(ingest, warehouse, data_dir), run_id, restart_after)
-    return stack(
-        *(
-            warehouse.read(name).selectExpr(
-                f"'{name}' AS table_name",
-                f"{step_no} AS step_no",
-                "count(*) AS row_count",
-                "count(DISTINCT company_name) AS company_count",
-                *_date_range(output),
-                f"double(sum({' + '.join(output.measures) or 'NULL'})) AS total",
-            )
-            for step_no, (name, output) in enumerate(INGESTED_TABLES.items(), start=1)
+    accounts = (
+        warehouse.read(name).agg(
+            F.lit(name).alias("table_name"),
+            F.lit(step_no).alias("step_no"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("company_name").alias("company_count"),
+            *output.date_range(),
+            output.total().alias("total"),
         )
+        for step_no, (name, output) in enumerate(INGESTED_TABLES.items(), start=1)
     )
+    return stack(*accounts)
 
 
 def mart_refresh(
@@ -138,18 +150,16 @@ def mart_refresh(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     _run_to_the_end(partial(refresh_marts, warehouse, data_dir), run_id, restart_after)
-    return stack(
-        *(
-            warehouse.read(name).selectExpr(
-                f"'{name}' AS table_name",
-                "count(*) AS row_count",
-                *_date_range(output),
-                " + ".join(f"coalesce(sum({measure}), 0D)" for measure in output.measures)
-                + " AS total",
-            )
-            for name, output in MARTS.items()
+    accounts = (
+        warehouse.read(name).agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            *output.date_range(),
+            F.zeroifnull(output.total()).alias("total"),
         )
+        for name, output in MARTS.items()
     )
+    return stack(*accounts)
 
 
 def _run_to_the_end(
@@ -159,8 +169,3 @@ def _run_to_the_end(
     if restart_after is not None:
         run(run_id, limit=restart_after)
     run(run_id)
-
-
-def _date_range(output: Output) -> list[str]:
-    date = output.date or "date(NULL)"
-    return [f"min({date}) AS first_date", f"max({date}) AS last_date"]

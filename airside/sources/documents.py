@@ -31,10 +31,10 @@ def decode_documents(
                 yield part.drop_columns(content).append_column(name, pa.array(decoded, arrow_type))
 
     kept = [other for other in documents.schema if other.name != content]
-    return _use_all_cores(documents).mapInArrow(decode_batches, StructType([*kept, field]))
+    return use_all_cores(documents).mapInArrow(decode_batches, StructType([*kept, field]))
 
 
-def _use_all_cores(documents: DataFrame) -> DataFrame:
+def use_all_cores(documents: DataFrame) -> DataFrame:
     """Spread documents that lie in a few files, as decoding costs far more than moving them."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
     if documents.isStreaming or not 0 < len(documents.inputFiles()) < cores:

@@ -4,6 +4,7 @@ Spark's XML functions reject ordinary HTML, so this step runs in Python, once pe
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from html import unescape
@@ -73,6 +74,7 @@ class _Page:
         self.elements: list[_Element] = []
         self.texts: list[str] = []
         self._open = [_Element("", "", None, 0)]
+        self._depths: dict[str, list[int]] = defaultdict(list)
         for text, _, slash, tag, attributes in _TOKEN.findall(html or ""):
             if text:
                 self.texts.append(unescape(text))
@@ -105,6 +107,7 @@ class _Page:
         if tag in _VOID:
             element.end = element.start
         else:
+            self._depths[tag].append(len(self._open))
             self._open.append(element)
 
     def _end_tag(self, tag: str) -> None:
@@ -117,15 +120,20 @@ class _Page:
 
     def _close(self, tags: Collection[str], scopes: Collection[str], keep_match=False) -> bool:
         """End the innermost open element among ``tags``, unless one of ``scopes`` shields it."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            tag = self._open[depth].tag
-            if tag in tags:
-                while len(self._open) > depth + keep_match:
-                    self._open.pop().end = len(self.texts)
-                return True
-            if tag in scopes:
-                break
-        return False
+        depth = len(self._open) - 1
+        if self._open[depth].tag not in tags:
+            depth = self._innermost(tags)
+            if not depth or depth < self._innermost(scopes):
+                return False
+        while len(self._open) > depth + keep_match:
+            element = self._open.pop()
+            element.end = len(self.texts)
+            self._depths[element.tag].pop()
+        return True
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        """Find the depth of an open element without walking a page's many unclosed ones."""
+        return max((depths[-1] for tag in tags if (depths := self._depths.get(tag))), default=0)
 
 
 def find_texts(html: str | None, selectors: Sequence[tuple[str, str]]) -> list[list[str]]:

@@ -88,8 +88,9 @@ class Warehouse:
         """Open a table that is appended to batch by batch."""
         return BatchTable(self.spark, self.path(area, name), schema)
 
-    def keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
+    def keyed_table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
         """Open a table that is kept current by key."""
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return KeyedTable(self.spark, self.path("tables", name), schema, keys)
 
     def run_steps(

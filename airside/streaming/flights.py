@@ -11,31 +11,36 @@ from airside.sources.landing import stream_landed
 from airside.sources.warehouse import Warehouse
 from airside.streaming.sinks import catch_up, upsert_stream
 
-AIRPORT_MONTH = (*SERIES, "month_end")
+# The stream's state divides a month into parts of this many days. Wider parts mean fewer state
+# rows, but beyond about this width the code generated for them gets slow to compile.
+DAYS_PER_PART = 8
+
+MONTH_PART = (*SERIES, "month_end", "part")
 MONTH_FIGURES = ("flights", "valid_days", "invalid_days")
 
 
-def airport_months(feed: DataFrame) -> DataFrame:
-    """Total the last row sent for each day, per airport and month.
+def month_parts(feed: DataFrame) -> DataFrame:
+    """Total the last row sent for each day, per airport and part of a month.
 
-    The state of a month is one slot per day, so a correction replaces its day however late it
-    comes, while the state has a fixed size and copies are merged before the shuffle.
+    A part holds one slot per day, so a correction replaces its day however late it comes, while
+    the state has a fixed size and copies are merged before the shuffle.
     """
     # A day whose counts are not both positive is invalid, and is held as 0 flights.
     days = dated_flights(feed).selectExpr(
         *SERIES,
         "row_id",
         "last_day(flight_date) AS month_end",
-        "day(flight_date) AS day",
+        f"day(flight_date) DIV {DAYS_PER_PART} AS part",
+        f"day(flight_date) % {DAYS_PER_PART} AS slot",
         "if(departures > 0 AND arrivals > 0, departures + arrivals, 0) AS flights",
     )
-    slots = ", ".join(f"max_by(flights, if(day = {day}, row_id, NULL))" for day in range(1, 32))
+    slots = (f"max_by(flights, if(slot = {slot}, row_id, NULL))" for slot in range(DAYS_PER_PART))
     return (
-        days.groupBy(*AIRPORT_MONTH)
-        .agg(F.expr(f"array_compact(array({slots})) AS days"))
+        days.groupBy(*MONTH_PART)
+        .agg(F.expr(f"array({', '.join(slots)}) AS days"))
         .selectExpr(
-            *AIRPORT_MONTH,
-            "aggregate(days, 0L, (total, flights) -> total + flights) AS flights",
+            *MONTH_PART,
+            "aggregate(days, 0L, (total, flights) -> total + coalesce(flights, 0)) AS flights",
             "bigint(size(filter(days, flights -> flights > 0))) AS valid_days",
             "bigint(size(filter(days, flights -> flights = 0))) AS invalid_days",
         )
@@ -50,10 +55,10 @@ def stream_monthly_flights(
     Spikes stay and gaps are not filled. Each batch totals anew only the months that it touched.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    months = airport_months(stream_landed(spark, data_dir, "flight_days"))
-    per_airport = warehouse.keyed_table("live_airport_months", months.schema, AIRPORT_MONTH)
+    parts = month_parts(stream_landed(spark, data_dir, "flight_days"))
+    per_airport = warehouse.keyed_table("live_month_parts", parts.schema, MONTH_PART)
     per_company = warehouse.keyed_table(
-        "live_monthly_flights", months.drop("airport").schema, COMPANY_MONTH
+        "live_monthly_flights", parts.drop("airport", "part").schema, COMPANY_MONTH
     )
 
     def write(changed: DataFrame, batch: int) -> None:
@@ -61,7 +66,7 @@ def stream_monthly_flights(
         totals = group_sum(per_airport.read(), COMPANY_MONTH, MONTH_FIGURES)
         per_company.upsert(totals.join(touched, list(COMPANY_MONTH), "left_semi"), batch)
 
-    catch_up(months, warehouse, "live_monthly_flights", write)
+    catch_up(parts, warehouse, "live_monthly_flights", write)
     return per_company.read()
 
 

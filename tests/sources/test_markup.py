@@ -52,6 +52,11 @@ def test_table_has_its_classes_its_path_and_its_header_rows():
     assert [is_header for is_header, _ in rows] == [True, True, False]
 
 
+def test_elements_are_found_below_thousands_of_unclosed_tags():
+    html = "<i><div>" + "<b>" * 20_000 + "</i>" * 20_000 + "<p class=x>a"
+    assert find_texts(html, [("p", "x")]) == [["a"]]
+
+
 @settings(database=None, deadline=None)
 @given(
     st.lists(
