@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -17,12 +18,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.job is None:
-        for name, job in JOBS.items():
-            print(f"{name:27}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:27}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items()))
         return
     if args.data is None:
         parser.error("--data is required to run a job")
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("airside").setLevel(logging.INFO)
     spark = build_session(args.master)
     database = None
     if args.jdbc_url:

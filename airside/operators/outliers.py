@@ -33,7 +33,7 @@ def sigma_filter(
     """Keep the rows whose measures are positive and below their series' upper bound.
 
     The bound is the mean plus ``sigmas`` sample standard deviations of the positive values; a
-    series with one distinct value has none. Each measure is judged on the rows that the measures
+    series with one distinct value has none. Each measure is tested on the rows that the measures
     before it have left.
     """
     series = Window.partitionBy(columns(keys))

@@ -76,7 +76,7 @@ def drop_rows_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and rank the volume texts, to judge whether the column is usable."""
+    """Count and rank the volume texts, to see whether the column is usable."""
     return profiling.value_counts(read_landed(spark, data_dir, "price_rows"), "volume")
 
 

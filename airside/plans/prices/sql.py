@@ -146,13 +146,13 @@ boxes AS (
     SELECT ticker, column_name, count(*) AS value_count, quantile_cont(price, 0.25) AS q1,
         quantile_cont(price, 0.5) AS median, quantile_cont(price, 0.75) AS q3
     FROM prices GROUP BY ALL),
-judged AS (
+fenced AS (
     SELECT *, price BETWEEN q1 - 1.5 * (q3 - q1) - 1e-6 AND q3 + 1.5 * (q3 - q1) + 1e-6 AS inside
     FROM prices JOIN boxes USING (ticker, column_name))
 SELECT ticker, column_name, value_count, q1, median, q3,
     min(price) FILTER (inside) AS whisker_low, max(price) FILTER (inside) AS whisker_high,
     count(*) FILTER (NOT inside) AS outlier_count
-FROM judged GROUP BY ALL"""
+FROM fenced GROUP BY ALL"""
 
 CSV_SINK = f"""
 SELECT row_number() OVER (ORDER BY row_id) - 1 AS row_no, row_id,

@@ -1,5 +1,6 @@
 """Read and replace the tables of a SQL database over JDBC."""
 
+import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -10,6 +11,8 @@ from pyspark.sql.types import IntegralType
 from airside.operators.projections import nan_to_null
 from airside.storage import is_local
 
+log = logging.getLogger(__name__)
+
 LOAD_ATTEMPTS = 3
 
 _BATCHING = {"batchsize": "10000", "fetchsize": "10000"}
@@ -46,7 +49,8 @@ class Database:
             nan_to_null(df).write.jdbc(self.url, name, mode="overwrite", properties=properties)
             if self._select("COUNT(*) AS n", name) == (df.count(),):
                 return
-        raise RuntimeError(f"The table {name} does not hold the number of rows that were loaded")
+            log.warning("The load of table %s left the wrong number of rows", name)
+        raise RuntimeError(f"Gave up loading table {name} after {LOAD_ATTEMPTS} attempts")
 
     def read_table(self, name: str, split_by: str) -> DataFrame:
         """Read a whole table over several connections, which share out the rows by a column.

@@ -1,5 +1,6 @@
 """The folder that jobs write their tables, snapshots and rejected rows to."""
 
+import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from airside.sources.database import Database
 from airside.sources.files import export_sorted, read_csv, write_csv
 from airside.sources.incremental import BatchTable, KeyedTable
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -66,7 +69,9 @@ class Warehouse:
 
     def snapshot(self, layer: str, name: str, df: DataFrame) -> None:
         """Replace the CSV snapshot of a table in one layer."""
-        write_csv(df, self.path("snapshots", layer, name), mode="overwrite")
+        path = self.path("snapshots", layer, name)
+        write_csv(df, path, mode="overwrite")
+        log.info("Replaced %s", path)
 
     def read_snapshot(self, layer: str, name: str, schema: StructType) -> DataFrame:
         """Read a snapshot back. Empty text comes back as null, and all else unchanged."""
@@ -111,10 +116,12 @@ class Warehouse:
             for name in steps
             if not storage.find_paths(self.spark, self.path("runs", run_id, name))
         ][:limit]
+        log.info("Run %s: starting %s", run_id, ", ".join(pending) or "nothing")
         run_together(self.spark, *(partial(run, name) for name in pending))
         return pending
 
     def _store(self, area: str, name: str, df: DataFrame) -> DataFrame:
         path = self.path(area, name)
         df.write.parquet(path, mode="overwrite")
+        log.info("Replaced %s", path)
         return self.spark.read.schema(df.schema).parquet(path)

@@ -5,6 +5,7 @@ unfinished batch under the same number. Every sink here overwrites that number's
 has no further effect.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,22 +13,30 @@ from pyspark.sql import DataFrame
 from airside.sources.incremental import BatchTable, KeyedTable
 from airside.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def catch_up(
     stream: DataFrame, warehouse: Warehouse, name: str, write: Callable[[DataFrame, int], object]
 ) -> None:
-    """Hand ``write`` the new or changed rows of every batch that has landed since the last call."""
-    query = (
+    """Hand ``write`` the new or changed rows of every batch that has landed since the last call.
+
+    The stream stops at the end of the backlog it started with. That can take long, so it is then
+    resumed from its checkpoint for the files that have landed in the meantime.
+    """
+    writer = (
         stream.writeStream.foreachBatch(write)
         .outputMode("update")
         .option("checkpointLocation", warehouse.path("streams", name))
         .trigger(availableNow=True)
-        .start()
     )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    for phase in ("the backlog", "late files"):
+        log.info("Stream %s is reading %s", name, phase)
+        query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def append_stream(

@@ -53,8 +53,8 @@ def test_staged_snapshot_holds_the_table(job, name, outcome):
 )
 def test_earlier_layers_are_kept_as_snapshots(job, layer, name, outcome, spark):
     table, warehouse = outcome(job)
-    schema = spark.createDataFrame(table).schema
-    assert_same_rows(warehouse.read_snapshot(layer, name, schema), table)
+    rows = spark.createDataFrame(table)
+    assert_same_rows(warehouse.read_snapshot(layer, name, rows.schema), rows.replace("", None))
 
 
 @pytest.mark.parametrize(

@@ -187,13 +187,14 @@ def _landed_pages():
 
 def _landed_files():
     cases = "population,location,continent,date,total_cases,new_cases,stringency_index,date\r\n"
+    case_records = '1,"a,b",NA,x,1e3,-2,"3.5",y\r\n\r\nshort'
     prices = (
         'Date,ticker,Open,date\n2020-01-02,"A""\n,B",1.5,x\n\n'
         '2020-02-30,A,1,x\nNA,"NA",,\n,é,1e3,\n'
     )
     ratings = b"x,attribute,A,,B\n,ESG_score,1,2,3\n,ESG_score,NA,2,4\n,level,x\n"
     files = [
-        ("covid", "UTF-8", (cases + '1,"a,b",NA,x,1e3,-2,"3.5",y\r\n\r\nshort').encode("utf-8-sig")),
+        ("covid", "UTF-8", (cases + case_records).encode("utf-8-sig")),
         ("covid", "ISO-8859-1", (cases + ' 1 ,Zür\\,"",,,,,').encode("latin-1")),
         ("covid", "utf8", cases.encode()),
         ("covid", "UTF-8", b"location,date\na,b\n"),

@@ -94,7 +94,7 @@ def _matching_body(tree, pattern, occurrence):
 
 
 def _without_thousands(text):
-    return text.replace(",", "") or None if text and re.fullmatch("[0-9,.]+", text) else text
+    return text.replace(",", "") if text and re.fullmatch("[0-9,.]+", text) else text
 
 
 def _result_tables(tables):
