@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping
+from string import ascii_uppercase
 from typing import Any
 
 from pyspark.sql import Column
@@ -15,6 +16,10 @@ MISSING_TEXTS = ("", "NA")
 # How accented letters are spelled where only ASCII is at hand.
 ASCII_SPELLINGS = {"ä": "ae", "ö": "oe", "ü": "ue", "é": "e", "ñ": "n"}
 
+# All capitals whose lower case survives in a plain form. Listing them spares every executor the
+# seconds that ``lower`` takes to load the Unicode case tables.
+_CAPITALS = ascii_uppercase + "".join(ASCII_SPELLINGS).upper() + "İ\N{KELVIN SIGN}"
+
 
 def null_if_missing(text: ColumnOrName) -> Column:
     """Turn empty text and ``NA`` into null."""
@@ -66,7 +71,7 @@ def recode(value: ColumnOrName, mapping: Mapping[Any, Any], default: Any = None)
 
 def plain_form(name: ColumnOrName) -> Column:
     """Reduce a name to lower-case ASCII letters and digits, so spellings can be compared."""
-    text = F.lower(column(name))
+    text = F.translate(column(name), _CAPITALS, "".join(letter.lower()[0] for letter in _CAPITALS))
     for letter, spelling in ASCII_SPELLINGS.items():
         text = F.replace(text, F.lit(letter), F.lit(spelling))
     return F.regexp_replace(text, "[^a-z0-9]+", "")

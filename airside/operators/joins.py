@@ -99,12 +99,12 @@ def lookup_override(
 ) -> DataFrame:
     """Overwrite column ``name`` where ``corrections`` has a non-null value for the row's key.
 
-    The overwritten value moves to ``keep_old_as``, which is null on all other rows.
+    The overwritten value moves to ``keep_old_as``, which is null on all other rows. Any further
+    columns of ``corrections`` are added as they are.
     """
     corrected = F.col("_corrected")
-    new_values = corrections.select(*columns(keys), column(name).alias("_corrected"))
     return (
-        df.join(new_values, list(keys), "left")
+        df.join(corrections.withColumnRenamed(name, "_corrected"), list(keys), "left")
         .withColumns(
             {
                 keep_old_as: F.when(corrected.isNotNull(), column(name)),

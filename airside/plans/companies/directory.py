@@ -79,7 +79,7 @@ def clean_directory(records: DataFrame, fixes: DataFrame) -> DataFrame:
     Dropping and the country go by the corrected name. Equal records appear once.
     """
     prefix, number = split_once("phone", ".")
-    countries = fixes.selectExpr("company_name", "new_country AS country")
+    corrections = fixes.selectExpr("company_name", "new_country AS country", "is_dropped")
     return (
         records.join(fixes.select("company_name", "new_name"), "company_name", "left")
         .withColumns(
@@ -89,8 +89,8 @@ def clean_directory(records: DataFrame, fixes: DataFrame) -> DataFrame:
                 "phone": strip_literal(number, "."),
             }
         )
-        .join(fixes.where("is_dropped"), "company_name", "left_anti")
-        .transform(lookup_override, countries, ["company_name"], "country", "address3")
+        .transform(lookup_override, corrections, ["company_name"], "country", "address3")
+        .where("is_dropped IS NOT TRUE")
         .select(*DIRECTORY_COLUMNS)
         .distinct()
     )
