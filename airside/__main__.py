@@ -5,7 +5,10 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from contextlib import suppress
+from datetime import date
 from pathlib import Path
+from typing import Any
 
 from airside.jobs import JOBS
 from airside.session import build_session
@@ -23,6 +26,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.data is None:
         parser.error("--data is required to run a job")
 
+    job = JOBS[args.job]
+    accepted = inspect.signature(job).parameters.keys()
+    parameters = dict(args.set)
+    if unknown := parameters.keys() - accepted:
+        parser.error(f"{args.job} has no parameter {', '.join(sorted(unknown))}")
+
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("airside").setLevel(logging.INFO)
     spark = build_session(args.master)
@@ -31,23 +40,39 @@ def main(argv: Sequence[str] | None = None) -> None:
         options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
         database = Database(spark, args.jdbc_url, options)
     warehouse = Warehouse(spark, args.warehouse or Warehouse.scratch(spark).root, database)
-
-    job = JOBS[args.job]
     offered = {"warehouse": warehouse, "database": database, "run_id": args.run_id}
-    taken = offered.keys() & inspect.signature(job).parameters.keys()
-    result = job(spark, args.data, **{name: offered[name] for name in taken})
+    parameters |= {name: value for name, value in offered.items() if value and name in accepted}
+
+    result = job(spark, args.data, **parameters)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=40)
 
 
+def _parameter(setting: str) -> tuple[str, Any]:
+    """Read ``name=value``, where the value is JSON, an ISO date or else plain text."""
+    name, text = setting.split("=", 1)
+    for read in (json.loads, date.fromisoformat):
+        with suppress(ValueError):
+            return name, read(text)
+    return name, text
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="airside", description="Run a warehouse job.")
     parser.add_argument("job", nargs="?", choices=JOBS, metavar="job", help="omit to list the jobs")
     parser.add_argument("--data", help="landing folder with the raw tables")
     parser.add_argument("--warehouse", help="folder for tables, snapshots and rejected rows")
     parser.add_argument("--output", help="new folder to save the result in, instead of showing it")
+    parser.add_argument(
+        "--set",
+        type=_parameter,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the job, such as limit=600, since=2021-07-01 or years=[2020,2021]",
+    )
     parser.add_argument("--run-id", help="name of a multi-step run, to resume it after a failure")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--jdbc-url", help="SQL database that also receives the replaced tables")

@@ -122,6 +122,10 @@ class Warehouse:
 
     def _store(self, area: str, name: str, df: DataFrame) -> DataFrame:
         path = self.path(area, name)
+        if storage.find_paths(self.spark, path):
+            # Spark clears the folder before it computes the rows. Computing them first keeps the
+            # old table if the job fails, and lets the new one be derived from it.
+            df = storage.checkpoint(df)
         df.write.parquet(path, mode="overwrite")
         log.info("Replaced %s", path)
         return self.spark.read.schema(df.schema).parquet(path)

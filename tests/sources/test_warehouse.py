@@ -18,6 +18,14 @@ def test_names_cannot_lead_out_of_their_area(spark, warehouse, name):
         warehouse.replace_table(name, spark.range(1))
 
 
+def test_table_outlives_a_failed_replacement_and_can_be_derived_from_itself(spark, warehouse):
+    numbers = warehouse.replace_table("numbers", spark.range(2))
+    with pytest.raises(Exception, match="staged"):
+        warehouse.replace_table("numbers", numbers.selectExpr("int(raise_error('staged')) AS id"))
+    warehouse.replace_table("numbers", numbers.selectExpr("id + 1 AS id"))
+    assert_same_rows(warehouse.read("numbers"), [(1,), (2,)])
+
+
 def test_replaced_table_is_also_replaced_in_the_database(spark, warehouse):
     mirrored = replace(warehouse, database=Database.embedded(spark))
     mirrored.replace_table("things", spark.range(9))

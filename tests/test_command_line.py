@@ -1,3 +1,7 @@
+import re
+from datetime import date
+from pathlib import Path
+
 import pytest
 
 from airside.__main__ import main
@@ -18,7 +22,29 @@ def test_job_writes_to_the_given_warehouse_and_output(spark, sample_dir, warehou
     assert_same_rows(spark.read.parquet(output), warehouse.read("esg_ratings"))
 
 
-@pytest.mark.parametrize("arguments", [["no_such_job", "--data", "x"], ["esg_ratings"]])
+@pytest.mark.parametrize(
+    ("name", "setting", "figure", "value"),
+    [
+        ("head_rows", "count=2", "max(row_pos)", 1),
+        ("filter_compare", "since=2021-10-02", "min(flight_date)", date(2021, 10, 2)),
+        ("tag_constant", "origin=by=hand", "max(origin)", "by=hand"),
+    ],
+)
+def test_parameters_reach_the_job(spark, sample_dir, tmp_path, name, setting, figure, value):
+    output = str(tmp_path / "result")
+    main([name, "--data", str(sample_dir), "--set", setting, "--output", output])
+    assert_same_rows(spark.read.parquet(output).selectExpr(figure), [(value,)])
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    ["nothing --data x", "melt", "melt --data x --set limit", "melt --data x --set limit=1"],
+)
 def test_wrong_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):
-        main(arguments)
+        main(arguments.split())
+
+
+def test_job_guide_covers_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE) == list(JOBS)
