@@ -64,6 +64,16 @@ def lookup(
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def fan_out(df: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Inner-join rows to the several ``details`` of their key, spreading a hot key over tasks.
+
+    ``df`` is read twice, so that the details are copied only to the salts that their key uses.
+    """
+    salted = df.withColumn(_SALT, _salt(spread_by, GROUP_SALTS))
+    copies = details.join(salted.select(columns([*keys, _SALT])).distinct(), list(keys))
+    return salted.join(copies, [*keys, _SALT]).drop(_SALT)
+
+
 def with_group_stats(
     df: DataFrame,
     keys: Sequence[str],

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.operators.aggregates import monthly_sum
-from airside.operators.joins import lookup
+from airside.operators.joins import fan_out, lookup
 from airside.operators.reshape import pivot_series
 from airside.plans.cases.cleaning import load_clean_cases
 from airside.plans.cases.summaries import focus_cases
 from airside.plans.flights.repair import load_repaired_months
 from airside.plans.flights.totals import load_flight_totals, total_flights
 from airside.plans.focus import FOCUS, FocusCompany, flight_columns, price_columns
-from airside.plans.prices.cleaning import checked_quotes, clean_prices, load_clean_prices
+from airside.plans.prices.cleaning import checked_quotes, load_plausible_quotes, plausible_quotes
 from airside.plans.prices.summaries import monthly_prices
 from airside.plans.traffic.amounts import checked_workbooks, current_amounts
 from airside.sources.landing import read_landed
@@ -30,7 +30,8 @@ def with_new_cases(months: DataFrame, cases: DataFrame, whole_month: bool = Fals
 def load_watched_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every watched company the monthly prices of its ticker."""
     watchlist = read_landed(spark, data_dir, "watchlist")
-    return watchlist.join(monthly_prices(load_clean_prices(spark, data_dir)), "ticker")
+    months = monthly_prices(load_plausible_quotes(spark, data_dir))
+    return fan_out(watchlist, months, ["ticker"], spread_by="company_name")
 
 
 def flights_vs_covid(spark: SparkSession, data_dir: str, whole_month: bool = False) -> DataFrame:
@@ -64,7 +65,7 @@ def focus_chart_table(
     )
     traffic = current_amounts(checked_workbooks(workbooks))
     flights = total_flights(load_repaired_months(spark, data_dir), traffic)
-    prices = monthly_prices(clean_prices(checked_quotes(scraped)))
+    prices = monthly_prices(plausible_quotes(checked_quotes(scraped)))
     cases = focus_cases(load_clean_cases(spark, data_dir), focus)
     month = ["month_end"]
     return (

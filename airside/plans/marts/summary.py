@@ -15,7 +15,7 @@ from airside.plans.companies.environment import co2_totals, load_indicators
 from airside.plans.companies.ratings import load_ratings
 from airside.plans.flights.repair import load_repaired_months
 from airside.plans.flights.totals import total_flights, yearly_flights
-from airside.plans.prices.cleaning import load_clean_prices
+from airside.plans.prices.cleaning import load_plausible_quotes
 from airside.plans.prices.summaries import price_statistics
 from airside.plans.traffic.amounts import load_traffic
 from airside.sources.warehouse import Warehouse
@@ -32,7 +32,10 @@ LINK_KEYS = {
 
 @dataclass(frozen=True)
 class CleanTables:
-    """The cleaned tables that the marts are built from. ``flights`` may be by day or by month."""
+    """The cleaned tables that the marts are built from.
+
+    ``flights`` may be by day or by month, and ``prices`` with or without the tickers' means filled.
+    """
 
     directory: DataFrame
     ratings: DataFrame
@@ -49,7 +52,7 @@ def load_clean_tables(spark: SparkSession, data_dir: str) -> CleanTables:
         load_directory,
         load_ratings,
         load_indicators,
-        load_clean_prices,
+        load_plausible_quotes,
         load_clean_cases,
         load_repaired_months,
         load_traffic,

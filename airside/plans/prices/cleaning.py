@@ -58,8 +58,8 @@ def typed_quotes(checked: DataFrame) -> DataFrame:
     )
 
 
-def clean_prices(checked: DataFrame, limit: float = PRICE_LIMIT) -> DataFrame:
-    """Fill gaps from the row, drop copies, and replace extreme prices by the ticker's mean."""
+def plausible_quotes(checked: DataFrame, limit: float = PRICE_LIMIT) -> DataFrame:
+    """Fill missing prices from their row, drop copies and make extreme prices null."""
     compared = ["ticker", "price_date", "volume", *map(six_decimals, PRICES)]
     return (
         typed_quotes(checked)
@@ -67,11 +67,20 @@ def clean_prices(checked: DataFrame, limit: float = PRICE_LIMIT) -> DataFrame:
         .transform(distinct_rows, compared, "row_id")
         .drop("volume")
         .transform(mask_above, TRADED_PRICES, limit)
-        .transform(impute_column_mean, ["ticker"], PRICES, spread_by="row_id")
-        .withColumn("average", row_mean(PRICES))
     )
 
 
+def clean_prices(checked: DataFrame, limit: float = PRICE_LIMIT) -> DataFrame:
+    """Fill the plausible quotes' remaining nulls with the ticker's mean and add the ``average``."""
+    filled = impute_column_mean(plausible_quotes(checked, limit), ["ticker"], PRICES, "row_id")
+    return filled.withColumn("average", row_mean(PRICES))
+
+
+def load_plausible_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the landed price rows as far as the summaries need, which spares them a join."""
+    return plausible_quotes(checked_quotes(read_landed(spark, data_dir, "price_rows")))
+
+
 def load_clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the landed price rows."""
     return clean_prices(checked_quotes(read_landed(spark, data_dir, "price_rows")))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airside.functions.numbers import six_decimals
-from airside.operators.aggregates import group_stats
+from airside.operators.aggregates import group_stats, total
 from airside.operators.duplicates import latest_per_key
-from airside.plans.prices.cleaning import load_clean_prices
+from airside.plans.prices.cleaning import load_clean_prices, load_plausible_quotes
 from airside.sources.warehouse import Warehouse
 
 # The last year before the pandemic, against which later prices are measured.
@@ -14,14 +14,27 @@ BASE_YEAR = 2019
 
 
 def monthly_prices(prices: DataFrame) -> DataFrame:
-    """Average each ticker's closes per month."""
-    return prices.groupBy("ticker", F.last_day("price_date").alias("month_end")).agg(
-        F.avg("close_price").alias("share_price"), F.count("close_price").alias("price_count")
+    """Average each ticker's closes per month.
+
+    A null close counts as the ticker's mean, so the quotes need not have been filled with it yet.
+    """
+    months = prices.groupBy("ticker", F.last_day("price_date").alias("month_end")).agg(
+        total("close_price").alias("total"),
+        F.count("close_price").alias("closes"),
+        F.count("*").alias("quotes"),
+    )
+    ticker = Window.partitionBy("ticker")
+    mean = F.try_divide(F.sum("total").over(ticker), F.sum("closes").over(ticker))
+    return months.withColumn("mean", mean).selectExpr(
+        "ticker",
+        "month_end",
+        "(total + (quotes - closes) * mean) / quotes AS share_price",
+        "if(mean IS NULL, 0, quotes) AS price_count",
     )
 
 
 def price_statistics(prices: DataFrame) -> DataFrame:
-    """Give each ticker's mean, highest and lowest close."""
+    """Give each ticker's mean, highest and lowest close. Filling in the mean changes none."""
     return group_stats(prices, ["ticker"], "close_price", "share_price")
 
 
@@ -36,13 +49,13 @@ def share_price_summary(
 ) -> DataFrame:
     """Average each ticker's cleaned close per month, as table ``agg_share_price``."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    months = monthly_prices(load_clean_prices(spark, data_dir))
+    months = monthly_prices(load_plausible_quotes(spark, data_dir))
     return warehouse.replace_table("agg_share_price", months)
 
 
 def share_price_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each ticker's mean, highest and lowest cleaned close over all time."""
-    return price_statistics(load_clean_prices(spark, data_dir))
+    return price_statistics(load_plausible_quotes(spark, data_dir))
 
 
 def share_price_change(spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR) -> DataFrame:

@@ -6,7 +6,7 @@ from airside.operators import joins
 from airside.operators.projections import nan_to_null, select_existing
 from airside.plans.cases.cleaning import load_clean_cases
 from airside.plans.cases.summaries import focus_cases
-from airside.plans.prices.cleaning import load_clean_prices
+from airside.plans.prices.cleaning import load_plausible_quotes
 from airside.plans.prices.summaries import monthly_prices, price_statistics
 from airside.sources.landing import read_landed
 
@@ -22,14 +22,14 @@ def left_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the watched companies whose ticker has prices, with its price statistics."""
-    statistics = price_statistics(load_clean_prices(spark, data_dir))
+    statistics = price_statistics(load_plausible_quotes(spark, data_dir))
     watchlist = read_landed(spark, data_dir, "watchlist")
     return joins.lookup(watchlist, statistics, ["ticker"], spread_by="company_name", how="inner")
 
 
 def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every ticker's monthly price beside the focus countries' cases at the month's end."""
-    months = monthly_prices(load_clean_prices(spark, data_dir))
+    months = monthly_prices(load_plausible_quotes(spark, data_dir))
     cases = focus_cases(load_clean_cases(spark, data_dir))
     days = cases.withColumnRenamed("case_date", "month_end")
     return joins.lookup(months, days, ["month_end"], spread_by="ticker")

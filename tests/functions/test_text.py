@@ -22,7 +22,7 @@ CASES = {
     "strip_thousands": (text.strip_thousands, {"1,234.5": "1234.5", "Oct 5, 21": "Oct 5, 21"}),
     "recode": (lambda c: text.recode(c, {"a": "b", "b": "c"}), {"a": "b", "x": "x", None: None}),
     "recode_default": (lambda c: text.recode(c, {"a": "b"}, "z"), {"a": "b", "x": "z", None: "z"}),
-    "plain_form": (text.plain_form, {"ZÜRICH A.G. 2": "zuerichag2", "ÉñøİÑ": "enin", "?": ""}),
+    "plain_form": (text.plain_form, {"ZELBRÜCK A.G. 2": "zelbrueckag2", "ÉñøİÑ": "enin", "?": ""}),
 }
 
 

@@ -26,8 +26,9 @@ def test_null_keys_match_only_on_request(spark, null_safe, extra):
     [
         lambda rows: joins.with_group_stats(rows, ["key"], {"count": F.count("*")}, "id"),
         lambda rows: joins.lookup(rows, rows.groupBy("key").count(), ["key"], "id"),
+        lambda rows: joins.fan_out(rows, rows.groupBy("key").count(), ["key"], "id"),
     ],
-    ids=["group_stats", "lookup"],
+    ids=["group_stats", "lookup", "fan_out"],
 )
 def test_hot_key_is_joined_by_many_tasks(spark, many_partitions, add_size):
     rows = spark.range(9000).selectExpr("id", "if(id < 6000, -1, id) AS key")

@@ -52,10 +52,10 @@ def test_snapshot_replaces_the_earlier_one_and_reads_back_unchanged(spark, wareh
 
 
 def test_csv_folder_is_read_in_its_encoding_with_inferred_types(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes("name,count,share\nZürich,1,0.5\n".encode("latin-1"))
+    (tmp_path / "a.csv").write_bytes("name,count,share\nZelbrück,1,0.5\n".encode("latin-1"))
     table = read_csv(spark, str(tmp_path), encoding="ISO-8859-1")
     assert [kind for _, kind in table.dtypes] == ["string", "int", "double"]
-    assert_same_rows(table, [("Zürich", 1, 0.5)])
+    assert_same_rows(table, [("Zelbrück", 1, 0.5)])
 
 
 def test_existing_folder_is_not_overwritten_by_default(spark, tmp_path):

@@ -10,7 +10,7 @@ from tests.support.compare import assert_same_rows
 def test_downloaded_workbooks_and_pages_can_be_read(spark, tmp_path):
     (tmp_path / "older").mkdir()
     (tmp_path / "older" / "a.xlsx").write_bytes(traffic_workbook({2: ["Total", 7, 8]}))
-    (tmp_path / "b.html").write_text(html_table([["Zürich"]]), encoding="utf-8")
+    (tmp_path / "b.html").write_text(html_table([["Zelbrück"]]), encoding="utf-8")
 
     workbooks = read_downloads(spark, str(tmp_path), "*.xlsx").select("file_name", "file_bytes")
     cells = range_cells(read_ranges(workbooks, SheetRanges("part", {"top": 1}, height=3, width=2)))
@@ -20,4 +20,4 @@ def test_downloaded_workbooks_and_pages_can_be_read(spark, tmp_path):
 
     files = read_downloads(spark, str(tmp_path), "*.html")
     pages = files.selectExpr("file_name", "string(file_bytes) AS html")
-    assert_same_rows(table_cells(pages, "file_name"), [("b.html", 0, 0, 0, False, "Zürich")])
+    assert_same_rows(table_cells(pages, "file_name"), [("b.html", 0, 0, 0, False, "Zelbrück")])

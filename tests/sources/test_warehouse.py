@@ -29,7 +29,7 @@ def test_table_outlives_a_failed_replacement_and_can_be_derived_from_itself(spar
 def test_replaced_table_is_also_replaced_in_the_database(spark, warehouse):
     mirrored = replace(warehouse, database=Database.embedded(spark))
     mirrored.replace_table("things", spark.range(9))
-    rows = [(1, " Zürich ", 0.1), (10**12, "", None), (None, None, nan)]
+    rows = [(1, " Zelbrück ", 0.1), (10**12, "", None), (None, None, nan)]
     mirrored.replace_table("things", spark.createDataFrame(rows, "n long, name string, x double"))
     for split_by in ("n", "name"):
         stored = mirrored.database.read_table("things", split_by)
