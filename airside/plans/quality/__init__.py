@@ -1,11 +1,12 @@
-"""Data quality across the feeds."""
+"""Data quality across the feeds and the landed pages."""
 
 from airside.plans.quality.feeds import cast_failures, profile_distinct_approx, profile_table
-from airside.plans.quality.pages import html_table_cells
+from airside.plans.quality.pages import html_table_cells, incomplete_pages
 
 __all__ = [
     "cast_failures",
     "html_table_cells",
+    "incomplete_pages",
     "profile_distinct_approx",
     "profile_table",
 ]

@@ -1,11 +1,34 @@
-"""Look at the tables on the landed web pages."""
+"""Look at the landed web pages, to see what the extractions have to work with."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airside.sources.landing import read_landed
-from airside.sources.web_pages import table_cells
+from airside.operators.joins import stack
+from airside.plans.companies.directory import PROFILE_FIELDS
+from airside.plans.companies.ratings import RATING_FIELDS
+from airside.sources.landing import of_kind, read_landed
+from airside.sources.web_pages import read_fields, table_cells
+
+RECORD_FIELDS = {"profile": PROFILE_FIELDS, "rating": RATING_FIELDS}
 
 
 def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every table on every landed page into a grid of text cells, with spans repeated."""
     return table_cells(read_landed(spark, data_dir, "landed_pages"), "page_id")
+
+
+def incomplete_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the profile and rating pages that the extractions skip, with the fields they lack.
+
+    Many pages that lack the same field mean that the site has changed its layout.
+    """
+    pages = read_landed(spark, data_dir, "landed_pages").drop("fetched_at")
+
+    def findings(kind: str) -> DataFrame:
+        fields = RECORD_FIELDS[kind]
+        absent = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in fields))
+        return read_fields(of_kind(pages, kind), fields).select(
+            "page_id", "page_kind", "subject", absent.alias("absent_fields")
+        )
+
+    return stack(*map(findings, RECORD_FIELDS)).where("absent_fields != ''")

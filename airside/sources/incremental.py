@@ -73,14 +73,13 @@ class KeyedTable:
 
         Returns the given rows as stored, so that follow-up work need not compute them again.
         """
-        base, later = self._layers()
         batch = _next_batch(self._changes.batches()) if batch is None else batch
         flags = {
             _DELETED: F.lit(False) if delete_where is None else delete_where.eqNullSafe(True),
             _BATCH: F.lit(batch).cast("bigint"),
         }
         written = self._changes.append(rows.withColumns(flags), batch)
-        if len(later) + 1 >= BATCHES_PER_COMPACTION:
+        if batch - max(self._compacted.batches(), default=0) >= BATCHES_PER_COMPACTION:
             self._compacted.append(self._current(), batch)
         return written.drop(*flags)
 

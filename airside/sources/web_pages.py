@@ -89,25 +89,23 @@ def read_elements(pages: DataFrame, selectors: Sequence[tuple[str, str]]) -> Dat
     return decode_documents(pages, "html", find, "elements array<array<string>>")
 
 
-def read_records(pages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
-    """Replace ``html`` by one column per field, on the pages that have all of the elements.
-
-    An element without text gives null.
-    """
+def read_fields(pages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
+    """Replace ``html`` by one column per field: its element's text, or null if there is none."""
     selectors = list(dict.fromkeys(field.selector for field in fields.values()))
     elements = F.col("elements")
 
     def text_of(field: Field) -> Column:
         ordinal = field.occurrence if field.occurrence < 0 else field.occurrence + 1
-        return F.try_element_at(elements[selectors.index(field.selector)], F.lit(ordinal))
+        return F.try_element_at(F.get(elements, selectors.index(field.selector)), F.lit(ordinal))
 
-    return (
-        read_elements(pages, selectors)
-        .withColumns({name: text_of(field) for name, field in fields.items()})
-        .drop("elements")
-        .dropna(subset=list(fields))
-        .replace("", None, subset=list(fields))
-    )
+    texts = {name: text_of(field) for name, field in fields.items()}
+    return read_elements(pages, selectors).withColumns(texts).drop("elements")
+
+
+def read_records(pages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
+    """Read the fields of the pages that have all their elements. Empty text gives null."""
+    complete = read_fields(pages, fields).dropna(subset=list(fields))
+    return complete.replace("", None, subset=list(fields))
 
 
 def _pick_table(is_wanted: Callable[[Column], Column], occurrence: Column | int = 0) -> Column:

@@ -170,6 +170,33 @@ def profile_extract(tables):
             yield page["page_id"], page["subject"], *fields
 
 
+def incomplete_pages(tables):
+    needs = {
+        "profile": [
+            ("h1", "lbl quote-name", ["company_name"]),
+            ("p", "lbl quote-code", ["ticker"]),
+            ("p", "lbl profile-body", ["profile"]),
+            ("p", "lbl about-value", ["industry", "address1", "address2", "country"]),
+            ("p", "lbl about-value about-phone", ["phone"]),
+            ("a", "lbl about-value website", ["website"]),
+        ],
+        "rating": [
+            ("div", "Sz(36) Wt(600)", ["esg_score"]),
+            ("span", "Bd($line) Sz(12)", ["percentile_text"]),
+            ("div", "Sz(s) Wt(500)", ["risk_level"]),
+            ("div", "Box(ib) Top(9)", ["environment_score", "social_score", "governance_score"]),
+        ],
+    }
+    for page, tree in _pages(tables, *needs):
+        absent = [
+            name
+            for tag, css_class, names in needs[page["page_kind"]]
+            for name in names[len(_texts(tree, tag, css_class)) :]
+        ]
+        if absent:
+            yield page["page_id"], page["page_kind"], page["subject"], ",".join(absent)
+
+
 def _listed_records(tables):
     listed = {row[0] for row in search_symbols(tables)}
     return {symbol: fields for _, symbol, *fields in profile_extract(tables) if symbol in listed}
