@@ -9,9 +9,9 @@ from airside.storage import checkpoint
 
 # The patterns that one edit at position ``at`` makes of a form. The question mark stands for any
 # one character, and cannot itself occur in a plain form.
-_SUBSTITUTED = "overlay(form, '?', at, 1)"
-_INSERTED = "overlay(form, '?', at, 0)"
-_DELETED = "overlay(form, '', at, 1)"
+_SUBSTITUTED = "overlay(form, binary('?'), at, 1)"
+_INSERTED = "overlay(form, binary('?'), at, 0)"
+_DELETED = "overlay(form, binary(''), at, 1)"
 
 
 def match_names(names: DataFrame, known: DataFrame, name: str) -> DataFrame:
@@ -62,6 +62,8 @@ def _patterns(forms: DataFrame, *edits: str) -> DataFrame:
     hashes = ", ".join(f"xxhash64({edit})" for edit in edits)
     return (
         forms.where("form != ''")
+        # A form is ASCII, and bytes are cut much faster than characters.
+        .withColumn("form", F.col("form").cast("binary"))
         .withColumn("at", F.expr("explode(sequence(1, length(form) + 1))"))
         .selectExpr("form_id", f"explode(array({hashes})) AS pattern")
     )
