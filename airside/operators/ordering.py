@@ -1,8 +1,8 @@
 """Number, total and fill rows in a stated order, without a window over a whole table or key.
 
-The order is first cut into consecutive blocks of bounded size (:func:`by_id`, :func:`by_sort`).
-Each block is summarised, and what the earlier blocks hand on enters its window as one extra row.
-The summaries are an ordered table again, and are treated the same way until one block holds them.
+The order is first cut into consecutive blocks of about equal size (:func:`by_id`,
+:func:`by_sort`). Each block is summarised, and what the earlier blocks hand on enters its window as
+one extra row. A key has at most one summary per block, which bounds the window over those.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,26 +13,25 @@ from pyspark.sql import functions as F
 
 from airside.functions.names import ColumnOrName, column, columns
 from airside.operators.joins import stack
+from airside.sources.literals import literal_array
 from airside.storage import checkpoint
 
-# A block of ids spans 2 ** BLOCK_BITS consecutive values.
-BLOCK_BITS = 12
+# Blocks are dealt to tasks by hash, so a task needs several of them to get an even share.
+BLOCKS_PER_TASK = 8
 
 # Up to this position, Spark cuts every key's rows down before it shuffles them.
 MAP_SIDE_LIMIT = 1000
 
 _BLOCK = "_block"
-_POSITION = "_position"
 _IS_ROW = "_is_row"
 
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """A table in ascending ``order_by`` order, cut into blocks numbered 0 to ``last_block``."""
+    """A table in ascending ``order_by`` order, cut into blocks with ascending numbers."""
 
     rows: DataFrame
     order_by: Sequence[Column]
-    last_block: int
 
 
 @dataclass(frozen=True)
@@ -50,22 +49,36 @@ _LAST_KNOWN = _Fold(
 )
 
 
-def id_range(df: DataFrame, id_column: str) -> tuple[int, int]:
-    """Find the lowest and highest id of a table."""
-    lowest, highest = df.agg(F.min(column(id_column)), F.max(column(id_column))).first()
-    return lowest or 0, highest or 0
+def id_bounds(df: DataFrame, id_column: str) -> list[int]:
+    """Find ascending ids that cut a table into blocks of about equal size."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = 1 << (BLOCKS_PER_TASK * tasks - 1).bit_length()
+    shares = literal_array((block / blocks for block in range(1, blocks)), "double")
+    (bounds,) = df.agg(F.percentile_approx(column(id_column), shares, 4 * blocks)).first()
+    return bounds or []
+
+
+def with_block(df: DataFrame, id_column: str, bounds: Sequence[int], name: str) -> DataFrame:
+    """Add how many of the :func:`id_bounds` a row's id has reached, by binary search."""
+    df = df.withColumn(name, F.lit(0))
+    step = (len(bounds) + 1) // 2
+    while step:
+        pivot = literal_array(bounds[step - 1 :: 2 * step], "bigint")[column(name)]
+        has_reached = F.when(column(id_column) >= pivot, 1).otherwise(0)
+        df = df.withColumn(name, 2 * column(name) + has_reached)
+        step //= 2
+    return df
 
 
 def by_id(
-    df: DataFrame, id_column: str, *then_by: str, within: tuple[int, int] | None = None
+    df: DataFrame, id_column: str, *then_by: str, spread_like: DataFrame | None = None
 ) -> OrderedRows:
-    """Order a table by a non-null integer id, which may have gaps. This needs no sort or copy.
+    """Order a table by a non-null integer id, however spaced. This needs no sort or copy.
 
-    ``within`` is a range known to hold all ids; without it, the ids are scanned first.
+    The ids are scanned first. ``spread_like`` is a cheaper table with much the same ids.
     """
-    first, last = (bound >> BLOCK_BITS for bound in within or id_range(df, id_column))
-    rows = df.withColumn(_BLOCK, F.shiftright(column(id_column), BLOCK_BITS) - first)
-    return OrderedRows(rows, columns([id_column, *then_by]), last - first)
+    bounds = id_bounds(df if spread_like is None else spread_like, id_column)
+    return OrderedRows(with_block(df, id_column, bounds, _BLOCK), columns([id_column, *then_by]))
 
 
 def by_sort(df: DataFrame, *order_by: ColumnOrName) -> OrderedRows:
@@ -75,7 +88,7 @@ def by_sort(df: DataFrame, *order_by: ColumnOrName) -> OrderedRows:
     """
     ranges = df.repartitionByRange(*columns(order_by))
     rows = checkpoint(ranges.withColumn(_BLOCK, F.spark_partition_id()))
-    return OrderedRows(rows, columns(order_by), rows.rdd.getNumPartitions() - 1)
+    return OrderedRows(rows, columns(order_by))
 
 
 def with_ordinals(ordered: OrderedRows, scopes: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -83,17 +96,13 @@ def with_ordinals(ordered: OrderedRows, scopes: Mapping[str, Sequence[str]]) ->
 
     ``scopes`` maps each new column to the keys it counts within; no keys mean the whole table.
     """
-    return with_totals_before(ordered, F.lit(1).cast("bigint"), scopes)
+    ones = ordered.rows.withColumns(dict.fromkeys(scopes, F.lit(1).cast("bigint")))
+    return totals_before(OrderedRows(ones, ordered.order_by), scopes)
 
 
-def with_totals_before(
-    ordered: OrderedRows, weight: ColumnOrName, scopes: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """Add, for each scope, the summed weight of the earlier rows that have the same keys."""
-    weighted = ordered.rows.withColumns(dict.fromkeys(scopes, column(weight)))
-    totals = _accumulate(
-        OrderedRows(weighted, ordered.order_by, ordered.last_block), scopes, _SUM, last_row=-1
-    )
+def totals_before(ordered: OrderedRows, scopes: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Replace each scope's column by its sum over the earlier rows that have the same keys."""
+    totals = _accumulate(ordered, scopes, _SUM, last_row=-1)
     return totals.withColumns({name: F.coalesce(column(name), F.lit(0)) for name in scopes})
 
 
@@ -104,9 +113,9 @@ def forward_fill(ordered: OrderedRows, names: Sequence[str], keys: Sequence[str]
 
 def value_ranks(df: DataFrame, value: str, name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Rank each distinct value of a key: 1 plus the number of its rows with a lower value."""
-    counts = df.groupBy(columns([*keys, value])).agg(F.count("*").alias("_rows"))
-    below = with_totals_before(by_sort(counts, *keys, value), "_rows", {name: keys})
-    return below.withColumn(name, column(name) + 1).drop("_rows")
+    counts = df.groupBy(columns([*keys, value])).agg(F.count("*").alias(name))
+    below = totals_before(by_sort(counts, *keys, value), {name: keys})
+    return below.withColumn(name, column(name) + 1)
 
 
 def slice_rows(
@@ -129,10 +138,8 @@ def _accumulate(
     ordered: OrderedRows, scopes: Mapping[str, Sequence[str]], fold: _Fold, last_row: int
 ) -> DataFrame:
     """Replace each scope's column by its fold from the first row up to the offset ``last_row``."""
-    rows = ordered.rows.withColumn(_IS_ROW, F.lit(True))
-    if ordered.last_block > 0:
-        carried = [_carried_into_blocks(ordered, name, keys, fold) for name, keys in scopes.items()]
-        rows = stack(rows, *carried, widen=True)
+    carried = [_carried_into_blocks(ordered, name, keys, fold) for name, keys in scopes.items()]
+    rows = stack(ordered.rows.withColumn(_IS_ROW, F.lit(True)), *carried, widen=True)
     folded = {
         name: fold.running(column(name)).over(
             Window.partitionBy(columns([_BLOCK, *keys]))
@@ -150,9 +157,10 @@ def _carried_into_blocks(
     ordered: OrderedRows, name: str, keys: Sequence[str], fold: _Fold
 ) -> DataFrame:
     """Give, per block and key, the fold of that key's rows in all earlier blocks."""
-    summaries = ordered.rows.groupBy(F.col(_BLOCK).alias(_POSITION), *columns(keys)).agg(
+    summaries = ordered.rows.groupBy(_BLOCK, *columns(keys)).agg(
         fold.per_block(column(name), F.struct(*ordered.order_by)).alias(name)
     )
-    in_order = by_id(summaries, _POSITION, within=(0, ordered.last_block))
-    carried = _accumulate(in_order, {name: keys}, fold, last_row=-1)
-    return carried.withColumnRenamed(_POSITION, _BLOCK)
+    earlier = (
+        Window.partitionBy(columns(keys)).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return summaries.withColumn(name, fold.running(column(name)).over(earlier))

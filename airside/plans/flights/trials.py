@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airside.operators.duplicates import latest_per_key
 from airside.operators.faults import every, inject_gaps, inject_nulls, inject_spikes
-from airside.operators.ordering import by_id, id_range, with_ordinals
+from airside.operators.ordering import by_id, with_ordinals
 from airside.plans.flights.repair import COUNTS, repair_days
 from airside.plans.flights.reports import region_table_extract
 from airside.sources.printed_pages import PAGE
@@ -20,7 +20,7 @@ def dirty_report_lines(lines: DataFrame) -> DataFrame:
     down_the_page = Window.partitionBy(*PAGE).orderBy("line_no")
     on_page = lines.withColumn("page_pos", F.row_number().over(down_the_page) - 1)
     remaining = inject_gaps(on_page, every(10, "page_pos"))
-    in_order = by_id(remaining, "page_no", "line_no", within=id_range(lines, "page_no"))
+    in_order = by_id(remaining, "page_no", "line_no", spread_like=lines)
     return (
         with_ordinals(in_order, {"row_pos": ["report_id"]})
         .transform(inject_spikes, "departures", 10, every(60, "row_pos"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.numbers import plain_decimal
 from airside.operators import filters, ordering, profiling, quantiles
-from airside.operators.ordering import by_id, id_range, with_ordinals
+from airside.operators.ordering import by_id, with_ordinals
 from airside.operators.projections import keep_parsed
 from airside.plans.prices.cleaning import CELLS, NOTICE_WORDS, PRICES
 from airside.sources.landing import read_landed
@@ -70,7 +70,7 @@ def drop_rows_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
         filters.rows_with_nulls(scraped, CELLS)
     )
     remaining = filters.drop_rows_by_id(scraped, checkpoint(findings.select("row_id")), "row_id")
-    in_order = by_id(remaining, "row_id", within=id_range(scraped, "row_id"))
+    in_order = by_id(remaining, "row_id", spread_like=scraped)
     numbered = with_ordinals(in_order, {"row_pos": ["ticker"]})
     return numbered.select("row_id", "ticker", "row_pos", *CELLS)
 

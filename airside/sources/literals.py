@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,11 @@ def literal_table(
     The rows become a constant of the plan. Unlike ``createDataFrame`` on a list, reading them
     starts no Python worker.
     """
-    text = F.lit(json.dumps(list(records), default=str))
-    rows = F.from_json(text, f"array<struct<{schema}>>", {"mode": "FAILFAST"})
+    rows = literal_array(records, f"struct<{schema}>")
     return spark.range(1, numPartitions=1).select(F.inline(rows))
+
+
+def literal_array(values: Iterable[Any], element_type: str) -> Column:
+    """Make a constant array in one call to the JVM, however long it is."""
+    text = F.lit(json.dumps(list(values), default=str))
+    return F.from_json(text, f"array<{element_type}>", {"mode": "FAILFAST"})

@@ -41,6 +41,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a table in the shared folder and read it from there.
+
+    Unlike a checkpoint, the table can be read by column and tells the planner its true size.
+    """
+    folder = new_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a glob, on any file system that Spark can read."""
     file_system, path = _resolve(spark, pattern)
