@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 
 from airside.functions.names import column, columns
 
-# A lookup table is copied once per salt, so it gets few of them. Group statistics are only copied
-# to the salts in use, which are tracked in the bits of one long.
-LOOKUP_SALTS = 16
-GROUP_SALTS = 64
+# A key's rows are spread over this many salts, which the bits of one long can track.
+SALTS = 64
+
+# A key is hot from HOT_KEY_ROWS rows on. The HOT_KEYS largest are salted, so that no other key
+# holds more than one part in HOT_KEYS of the table.
+HOT_KEY_ROWS = 1000
+HOT_KEYS = 10_000
+
+# A table of fixed-width rows is broadcast up to this many of them.
+BROADCAST_ROWS = 500_000
 
 _SALT = "_salt"
 
@@ -50,18 +56,37 @@ def merge(
     return joined.drop(*shared.values())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Count a stored table of a few numbers per row, to tell whether it may be broadcast."""
+    return table.count() <= BROADCAST_ROWS
+
+
 def lookup(
-    df: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+    df: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    keyed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to a much smaller per-key table without sending a hot key to one task.
+    """Join rows to a per-key table without sending a hot key to one task.
 
-    The rows of a key are spread over several salts by ``spread_by``, a column that varies within
-    the key. Both sides then get a shuffle of their own, which adaptive execution can split further
-    or replace by a broadcast once it has measured the table.
+    The rows of a hot key are spread over salts by ``spread_by``, a column that varies within the
+    key, and only that key's rows of ``table`` are copied. Finding the hot keys reads ``df`` once
+    more, or else ``keyed_like``, a cheaper table in which the same keys are hot.
     """
-    salted = df.withColumn(_SALT, _salt(spread_by, LOOKUP_SALTS))
-    copies = table.withColumn(_SALT, _every_salt(LOOKUP_SALTS))
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+    hot = F.broadcast(
+        (df if keyed_like is None else keyed_like)
+        .groupBy(columns(keys))
+        .agg(F.count("*").alias("_rows"))
+        .where(F.col("_rows") >= HOT_KEY_ROWS)
+        .orderBy(F.desc("_rows"), *columns(keys))
+        .limit(HOT_KEYS)
+    )
+    salts = F.when(F.isnull("_rows"), 1).otherwise(SALTS)
+    salted = df.join(hot, list(keys), "left").withColumn(_SALT, _salt(spread_by, salts))
+    copies = table.join(hot, list(keys), "left").withColumn(_SALT, _every_salt(salts))
+    return salted.drop("_rows").join(copies.drop("_rows"), [*keys, _SALT], how).drop(_SALT)
 
 
 def fan_out(df: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
@@ -69,7 +94,7 @@ def fan_out(df: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: s
 
     ``df`` is read twice, so that the details are copied only to the salts that their key uses.
     """
-    salted = df.withColumn(_SALT, _salt(spread_by, GROUP_SALTS))
+    salted = df.withColumn(_SALT, _salt(spread_by, SALTS))
     copies = details.join(salted.select(columns([*keys, _SALT])).distinct(), list(keys))
     return salted.join(copies, [*keys, _SALT]).drop(_SALT)
 
@@ -87,13 +112,13 @@ def with_group_stats(
     from ``spread_by``. Null keys form a group, and no keys mean the whole table. ``having`` keeps
     only the rows of the groups that meet it.
     """
-    salted = df.withColumn(_SALT, _salt(spread_by, GROUP_SALTS))
+    salted = df.withColumn(_SALT, _salt(spread_by, SALTS))
     groups = salted.groupBy(columns(keys)).agg(
         *(value.alias(name) for name, value in stats.items()),
         F.expr(f"bit_or(shiftleft(1L, {_SALT})) AS _salts"),
     )
     copies = (
-        groups.withColumn(_SALT, _every_salt(GROUP_SALTS))
+        groups.withColumn(_SALT, _every_salt(SALTS))
         .where(f"getbit(_salts, {_SALT}) = 1")
         .drop("_salts")
     )
@@ -172,9 +197,9 @@ def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
     return differing.withColumn("change_kind", kind)
 
 
-def _salt(spread_by: str, salts: int) -> Column:
+def _salt(spread_by: str, salts: Column | int) -> Column:
     return F.pmod(F.hash(column(spread_by)), salts)
 
 
-def _every_salt(salts: int) -> Column:
-    return F.expr(f"explode(sequence(0, {salts - 1}))")
+def _every_salt(salts: Column | int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
