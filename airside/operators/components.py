@@ -1,79 +1,63 @@
-"""Connected components by repeated contraction of the graph.
+"""Connected components by alternating large-star and small-star steps.
 
-Every task merges the nodes that its own edges connect. Nodes seen by several tasks link the merged
-nodes into a smaller graph, which is contracted in turn. The surviving node is picked by a fresh
-hash in every pass, so the graph shrinks by a constant factor however long its chains are (see
-Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+Both steps re-attach edges to smaller nodes without changing what is connected or adding edges, and
+after a logarithmic number of turns every component is a star around its smallest node (Kiveris et
+al., "Connected Components in MapReduce and Beyond", 2014). A node's edges are never gathered: its
+smallest neighbour is aggregated and joined back under salts, so one component may be of any size.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.storage import checkpoint
+from airside.operators.joins import with_group_stats
+from airside.storage import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the edges (``node``, ``neighbour``) with its ``component``.
 
-    The label is one of the component's nodes. An edge from a node to itself only lists that node.
+    The label is the component's smallest node. An edge from a node to itself only lists that node.
     """
-    passes = []
-    while not passes or not edges.isEmpty():
-        contracted = checkpoint(_contract(edges, seed=len(passes)))
-        passes.append(contracted.select("node", F.col("parent").alias("component")).distinct())
-        edges = contracted.where("root != parent").selectExpr("root AS node", "parent AS neighbour")
-
-    labels = passes.pop()
-    for earlier in reversed(passes):
-        relabelled = earlier.join(labels.toDF("component", "merged_into"), "component", "left")
-        labels = checkpoint(
-            relabelled.select("node", F.coalesce("merged_into", "component").alias("component"))
-        )
-    return labels
-
-
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
-    """Give each node its ``root`` in every task that saw it, and one of those as ``parent``."""
-    node_type = dict(edges.dtypes)["node"]
-    both_ways = edges.selectExpr(
+    downwards = edges.selectExpr(
+        "greatest(node, neighbour) AS node", "least(node, neighbour) AS neighbour"
+    )
+    given = materialize(downwards.distinct(), "edges")
+    links = given.where("node != neighbour")
+    while not _are_stars(links):
+        links = materialize(_small_star(_large_star(links)), "edges")
+    itself = given.selectExpr("neighbour AS node", "neighbour")
+    return links.union(itself).groupBy("node").agg(F.min("neighbour").alias("component"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Attach each node's larger neighbours to the smallest node of its neighbourhood."""
+    return (
+        _with_smallest(_both_ways(links))
+        .where("neighbour > node")
+        .select(F.col("neighbour").alias("node"), F.least("node", "smallest").alias("neighbour"))
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Attach each node and its smaller neighbours to the smallest of them."""
+    moved = _with_smallest(links).selectExpr(
+        "if(neighbour = smallest, node, neighbour) AS node", "smallest AS neighbour"
+    )
+    return moved.distinct()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Tell whether every node with a smaller neighbour has no other neighbour."""
+    nodes = _both_ways(links).groupBy("node")
+    unsettled = nodes.agg(F.expr("count(*) > 1 AND min(neighbour) < node AS is_inner"))
+    return unsettled.where("is_inner").count() == 0
+
+
+def _with_smallest(links: DataFrame) -> DataFrame:
+    return with_group_stats(links, ["node"], {"smallest": F.min("neighbour")}, "neighbour")
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.selectExpr(
         "inline(array(struct(node, neighbour), struct(neighbour AS node, node AS neighbour)))"
-    ).distinct()
-    # Ranges keep a node's edges together, yet cut a node with very many edges across tasks.
-    roots = (
-        both_ways.repartitionByRange("node", "neighbour")
-        .withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in both_ways.columns})
-        .mapInArrow(_merge_within_task, f"node {node_type}, root {node_type}, is_home boolean")
     )
-    # A node has at most one row per task, which bounds this window.
-    parent = F.min(F.when(F.col("is_home"), F.col("root"))).over(Window.partitionBy("node"))
-    return roots.select("node", "root", parent.alias("parent"))
-
-
-def _merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over one partition's edges; the node with the lowest rank becomes the root."""
-    parents, homes = {}, set()
-
-    def find(item):
-        while (parent := parents.setdefault(item, item)) != item:
-            parents[item] = parents[parent]
-            item = parent
-        return item
-
-    for batch in batches:
-        node_type = batch.schema.field("node").type
-        for node, neighbour, node_rank, neighbour_rank in zip(*batch.to_pydict().values()):
-            homes.add(node)
-            root, merged = sorted([find((node_rank, node)), find((neighbour_rank, neighbour))])
-            parents[merged] = root
-    if parents:
-        nodes = [node for _, node in parents]
-        yield pa.record_batch(
-            {
-                "node": pa.array(nodes, node_type),
-                "root": pa.array([find(item)[1] for item in parents], node_type),
-                "is_home": [node in homes for node in nodes],
-            }
-        )
