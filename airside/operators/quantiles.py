@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.names import column, columns
 from airside.operators.joins import lookup
-from airside.operators.ordering import by_sort, with_totals_before
+from airside.operators.ordering import by_sort, totals_before
 from airside.storage import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -103,6 +103,7 @@ def _ranked_quartiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
         return lower + (upper - lower) * F.max(position % 1)
 
-    ranked = with_totals_before(by_sort(counts, *keys, "value"), "rows", {"below": keys})
+    in_order = by_sort(counts.withColumnRenamed("rows", "below"), *keys, "value")
+    ranked = totals_before(in_order, {"below": keys})
     quartiles = F.array([quantile(share) for share in QUARTILES.values()])
     return ranked.groupBy(columns(keys)).agg(quartiles.alias("quartiles"))
