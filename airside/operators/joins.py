@@ -89,6 +89,15 @@ def lookup(
     return salted.drop("_rows").join(copies.drop("_rows"), [*keys, _SALT], how).drop(_SALT)
 
 
+def lookup_stored(
+    df: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Like :func:`lookup`, but leave ``df`` in place if the table :func:`fits_broadcast`."""
+    if fits_broadcast(table):
+        return df.join(F.broadcast(table), list(keys), how)
+    return lookup(df, table, keys, spread_by, how)
+
+
 def fan_out(df: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Inner-join rows to the several ``details`` of their key, spreading a hot key over tasks.
 
