@@ -65,8 +65,13 @@ def sample_texts(docs: DataFrame, size: int, per: Sequence[str] = ()) -> DataFra
     return hashed.join(chosen, [*per, "key"], "left_semi").drop("key").distinct()
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """Give the distinct texts of up to ``size`` of the documents that ``labels`` lists."""
-    listed = labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = F.broadcast(lowest_hashes(listed, "doc_id", size))
-    return docs.join(chosen, "doc_id", "left_semi").select(whole_text().alias("text")).distinct()
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
+    """Give the distinct pairs of ``text`` and ``label`` of up to ``size`` labelled documents.
+
+    A null label is none, and of several labels for one document the highest counts.
+    """
+    known = labels.groupBy("doc_id").agg(F.max(label).alias(label)).dropna()
+    listed = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    chosen = F.broadcast(listed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size))
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    return texts.join(chosen, "doc_id").select("text", label).distinct()

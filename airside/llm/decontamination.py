@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airside.llm.corpus import spare_name, whole_text
 from airside.llm.spans import let
-from airside.operators.joins import fits_broadcast, lookup
+from airside.operators.joins import lookup, lookup_stored
 from airside.storage import materialize
 
 WORD = r"[\p{L}\p{N}]+"
@@ -67,13 +67,22 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null and empty texts are clean, as is every text if the benchmark is empty. Items that share
     an id, null included, count as one.
     """
-    key, count = spare_name(docs, "document"), spare_name(docs, "items")
+    counted = _with_item_counts(docs, benchmark, "n_items")
+    return counted.withColumn("contaminated", F.col("n_items") > 0)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Keep the rows that :func:`flag_contamination` finds clean, with their columns unchanged."""
+    count = spare_name(docs, "items")
+    return _with_item_counts(docs, benchmark, count).where(F.col(count) == 0).drop(count)
+
+
+def _with_item_counts(docs: DataFrame, benchmark: DataFrame, name: str) -> DataFrame:
+    key, count = spare_name(docs, "document"), spare_name(docs, "overlaps")
     overlaps = find_overlaps(docs, benchmark).groupBy(F.col("document").alias(key))
     leaks = materialize(overlaps.agg(F.count("*").alias(count)), "leaks")
-    keyed = docs.withColumn(key, _document())
-    flagged = keyed.join(F.broadcast(leaks) if fits_broadcast(leaks) else leaks, key, "left")
-    flags = {"contaminated": F.isnotnull(count), "n_items": F.coalesce(count, F.lit(0))}
-    return flagged.withColumns(flags).drop(key, count)
+    joined = lookup_stored(docs.withColumn(key, _document()), leaks, [key], "doc_id")
+    return joined.withColumn(name, F.coalesce(count, F.lit(0))).drop(key, count)
 
 
 def _document() -> Column:

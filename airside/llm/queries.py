@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.llm.byte_bpe import encode_documents
-from airside.llm.corpus import is_held_out, read_table, tokenizer_file
+from airside.llm.corpus import is_held_out, labelled_texts, read_table, tokenizer_file
 from airside.llm.decontamination import flag_contamination
 from airside.llm.language import identify_languages, train_dictionaries
+from airside.llm.minhash import MinHash
+from airside.llm.near_duplicates import near_duplicate_groups
+from airside.llm.quality import MAX_POSITIVES, QualityModel, score_quality, train_quality_model
 from airside.llm.secret_scan import (
     MODELLED,
     RULES,
@@ -15,9 +18,20 @@ from airside.llm.secret_scan import (
     train_secret_model,
 )
 from airside.llm.token_counts import length_histogram, with_token_counts
+from airside.llm.token_files import read_token_files, write_token_files
+from airside.llm.toxicity import score_toxicity, train_toxicity_model
 from airside.sources.documents import use_all_cores
+from airside.storage import new_folder
 
 BYTE_BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
+WORD_BPE = "word_bpe_49k.json"
+END_ID = 2
+
+MIN_QUALITY = 0.7
+MIN_TOXICITY = 0.3
+
+# The toxicity models are fitted to at most so many labelled documents.
+MAX_TOXICITY_LABELS = 15_000
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +65,26 @@ def token_histogram(
     return length_histogram(with_token_counts(docs, tokenizer_file(BYTE_BPE_RANKS, tokenizer_dir)))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str, percent: int = 85) -> DataFrame:
+    """Name each document's group of near copies, and whether it is the one to keep."""
+    docs = use_all_cores(read_table(spark, data_dir, "documents"))
+    return near_duplicate_groups(docs, MinHash(percent))
+
+
+def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
+    """Learn quality from the documents labelled as good, but for the held-out ones."""
+    labels = read_table(docs.sparkSession, data_dir, "labels").where(~is_held_out())
+    trusted = labelled_texts(docs, labels.where("quality = 1"), "quality", MAX_POSITIVES)
+    return train_quality_model(trusted, use_all_cores(docs))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality, and predict its label."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_quality(use_all_cores(docs), quality_model(docs, data_dir))
+    return _predictions(scored, MIN_QUALITY)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document whether it holds a passage of the ``benchmark`` table."""
     docs = use_all_cores(read_table(spark, data_dir, "documents"))
@@ -58,6 +92,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", "n_items")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's toxicity, and predict its label."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    model = train_toxicity_model(labelled_texts(docs, labels, "toxic", MAX_TOXICITY_LABELS))
+    return _predictions(score_toxicity(use_all_cores(docs), model), MIN_TOXICITY)
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each document's likeliest language, and mark the calls that are too close to trust."""
     docs = read_table(spark, data_dir, "documents")
@@ -83,3 +125,20 @@ def bpe_round_trip(
         "sha2(array_join(cast(token_ids AS array<string>), ','), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def token_file_index(
+    spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents as token files to a new folder, and list what the files then hold."""
+    folder = folder or new_folder(spark, "token-files")
+    docs = read_table(spark, data_dir, "documents")
+    write_token_files(docs, folder, tokenizer_file(WORD_BPE, tokenizer_dir), END_ID)
+    return read_token_files(spark, folder).selectExpr(
+        "doc_id", "start", "n_tokens", "crc32(packed_ids) AS ids_crc32"
+    )
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
