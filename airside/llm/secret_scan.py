@@ -171,10 +171,17 @@ def _pairs(token: Column) -> Column:
 
 
 def _transitions(counts: Counter) -> list[float]:
-    """Turn counts of pairs into P(second | first), with one count spread over each row."""
-    size, chances = len(ALPHABET), []
-    for first in range(size):
-        row = [counts[first * size + second] + 1 / size for second in range(size)]
-        weight = (1 - UNIFORM_SHARE) / sum(row)
-        chances += [count * weight + UNIFORM_SHARE / size for count in row]
-    return chances
+    """Turn counts of pairs into P(second | first), which backs off to the characters' frequencies."""
+    places = range(len(ALPHABET))
+    rows = [[counts[first * len(places) + second] for second in places] for first in places]
+    overall = _shares([sum(column) + 1 for column in zip(*rows)])
+    return [
+        (1 - UNIFORM_SHARE) * chance + UNIFORM_SHARE / len(places)
+        for row in rows
+        for chance in _shares([count + len(places) * share for count, share in zip(row, overall)])
+    ]
+
+
+def _shares(weights: Sequence[float]) -> list[float]:
+    total = sum(weights)
+    return [weight / total for weight in weights]
