@@ -2,11 +2,12 @@
 
 The order is first cut into consecutive blocks of about equal size (:func:`by_id`,
 :func:`by_sort`). Each block is summarised, and what the earlier blocks hand on enters its window as
-one extra row. A key has at most one summary per block, which bounds the window over those.
+one extra row. The summaries are an ordered table again, and are treated the same way until one
+block holds them. The number of blocks follows that of the shuffle partitions, and not the ids.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,19 +20,24 @@ from airside.storage import checkpoint
 # Blocks are dealt to tasks by hash, so a task needs several of them to get an even share.
 BLOCKS_PER_TASK = 8
 
+# The summaries of 2 ** SUMMARY_BITS blocks make one block of the next level.
+SUMMARY_BITS = 12
+
 # Up to this position, Spark cuts every key's rows down before it shuffles them.
 MAP_SIDE_LIMIT = 1000
 
 _BLOCK = "_block"
+_POSITION = "_position"
 _IS_ROW = "_is_row"
 
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """A table in ascending ``order_by`` order, cut into blocks with ascending numbers."""
+    """A table in ascending ``order_by`` order, cut into blocks numbered 0 to ``last_block``."""
 
     rows: DataFrame
     order_by: Sequence[Column]
+    last_block: int
 
 
 @dataclass(frozen=True)
@@ -78,7 +84,8 @@ def by_id(
     The ids are scanned first. ``spread_like`` is a cheaper table with much the same ids.
     """
     bounds = id_bounds(df if spread_like is None else spread_like, id_column)
-    return OrderedRows(with_block(df, id_column, bounds, _BLOCK), columns([id_column, *then_by]))
+    rows = with_block(df, id_column, bounds, _BLOCK)
+    return OrderedRows(rows, columns([id_column, *then_by]), len(bounds))
 
 
 def by_sort(df: DataFrame, *order_by: ColumnOrName) -> OrderedRows:
@@ -88,7 +95,7 @@ def by_sort(df: DataFrame, *order_by: ColumnOrName) -> OrderedRows:
     """
     ranges = df.repartitionByRange(*columns(order_by))
     rows = checkpoint(ranges.withColumn(_BLOCK, F.spark_partition_id()))
-    return OrderedRows(rows, columns(order_by))
+    return OrderedRows(rows, columns(order_by), rows.rdd.getNumPartitions() - 1)
 
 
 def with_ordinals(ordered: OrderedRows, scopes: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -97,7 +104,7 @@ def with_ordinals(ordered: OrderedRows, scopes: Mapping[str, Sequence[str]]) ->
     ``scopes`` maps each new column to the keys it counts within; no keys mean the whole table.
     """
     ones = ordered.rows.withColumns(dict.fromkeys(scopes, F.lit(1).cast("bigint")))
-    return totals_before(OrderedRows(ones, ordered.order_by), scopes)
+    return totals_before(replace(ordered, rows=ones), scopes)
 
 
 def totals_before(ordered: OrderedRows, scopes: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -111,6 +118,11 @@ def forward_fill(ordered: OrderedRows, names: Sequence[str], keys: Sequence[str]
     return _accumulate(ordered, dict.fromkeys(names, keys), _LAST_KNOWN, last_row=0)
 
 
+def previous_values(ordered: OrderedRows, names: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Replace each value by the last non-null one in its key's earlier rows."""
+    return _accumulate(ordered, dict.fromkeys(names, keys), _LAST_KNOWN, last_row=-1)
+
+
 def value_ranks(df: DataFrame, value: str, name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Rank each distinct value of a key: 1 plus the number of its rows with a lower value."""
     counts = df.groupBy(columns([*keys, value])).agg(F.count("*").alias(name))
@@ -138,8 +150,10 @@ def _accumulate(
     ordered: OrderedRows, scopes: Mapping[str, Sequence[str]], fold: _Fold, last_row: int
 ) -> DataFrame:
     """Replace each scope's column by its fold from the first row up to the offset ``last_row``."""
-    carried = [_carried_into_blocks(ordered, name, keys, fold) for name, keys in scopes.items()]
-    rows = stack(ordered.rows.withColumn(_IS_ROW, F.lit(True)), *carried, widen=True)
+    rows = ordered.rows.withColumn(_IS_ROW, F.lit(True))
+    if ordered.last_block > 0:
+        carried = [_carried_into_blocks(ordered, name, keys, fold) for name, keys in scopes.items()]
+        rows = stack(rows, *carried, widen=True)
     folded = {
         name: fold.running(column(name)).over(
             Window.partitionBy(columns([_BLOCK, *keys]))
@@ -157,10 +171,10 @@ def _carried_into_blocks(
     ordered: OrderedRows, name: str, keys: Sequence[str], fold: _Fold
 ) -> DataFrame:
     """Give, per block and key, the fold of that key's rows in all earlier blocks."""
-    summaries = ordered.rows.groupBy(_BLOCK, *columns(keys)).agg(
+    summaries = ordered.rows.groupBy(F.col(_BLOCK).alias(_POSITION), *columns(keys)).agg(
         fold.per_block(column(name), F.struct(*ordered.order_by)).alias(name)
     )
-    earlier = (
-        Window.partitionBy(columns(keys)).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return summaries.withColumn(name, fold.running(column(name)).over(earlier))
+    blocks = summaries.withColumn(_BLOCK, F.shiftright(_POSITION, SUMMARY_BITS))
+    in_order = OrderedRows(blocks, [F.col(_POSITION)], ordered.last_block >> SUMMARY_BITS)
+    carried = _accumulate(in_order, {name: keys}, fold, last_row=-1)
+    return carried.withColumnRenamed(_POSITION, _BLOCK)

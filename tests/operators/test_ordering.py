@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from airside.operators import ordering
 from tests.support.compare import assert_same_rows
+from tests.support.plans import executed_nodes, rows_made_by
 
 SCHEMA = pa.schema({"id": pa.int64(), "key": pa.string(), "value": pa.int64()})
 
@@ -61,6 +62,17 @@ def test_one_large_key_is_numbered_by_many_tasks(spark, many_partitions):
     assert all(task.is_right and task["count"] < 120_000 for task in tasks)
 
 
+def test_sparse_ids_get_the_same_plan_and_blocks_as_dense_ones(spark, many_partitions):
+    def work(spacing):
+        rows = spark.range(20_000).selectExpr(f"id * {spacing} AS id")
+        numbered = ordering.with_ordinals(ordering.by_id(rows, "id"), {"position": []})
+        return [node.nodeName() for node in executed_nodes(numbered)], numbered
+
+    (dense_plan, dense), (sparse_plan, sparse) = work(2), work(2**48)
+    assert dense_plan == sparse_plan
+    assert rows_made_by("HashAggregate", dense)[0] == rows_made_by("HashAggregate", sparse)[0]
+
+
 def test_equal_values_share_a_rank_across_partitions(spark, many_partitions):
     rows = [(n % 2, n * n % 37 / 2) for n in range(200)]
     ranks = ordering.value_ranks(spark.createDataFrame(rows, "k int, v double"), "v", "rank", ["k"])
