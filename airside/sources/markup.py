@@ -5,7 +5,7 @@ Spark's XML functions reject ordinary HTML, so this step runs in Python, once pe
 
 import re
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -13,7 +13,6 @@ _TOKEN = re.compile(
     r"""
       (?P<text>(?:[^<]+|<(?![a-z!?/]))++)
     | <!--(?:-?>|.*?(?:--!?>|\Z))
-    | <(?P<opaque>script|style|title|textarea)(?=[\s/>]).*?(?:</(?P=opaque)(?=[\s/>])[^>]*>?|\Z)
     | <(?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+)>
     | <[^>]*>?
     """,
@@ -39,6 +38,14 @@ _TABLE_PARENTS = {
     **dict.fromkeys(_ROW_GROUPS | {"caption", "colgroup"}, {"table"}),
 }
 _SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "a": {"a"}, "table": {"table"}}
+_FOREIGN = {"svg", "math"}
+
+# Elements that hold no markup, and how a reader sees their content: as text, or not at all.
+_SHOWN_AS_TEXT = {"textarea", "title"}
+_RAW_TEXT = {
+    tag: re.compile(rf"(.*?)(?:</{tag}(?=[\s/>])[^>]*>?|\Z)", _TOKEN.flags)
+    for tag in _SHOWN_AS_TEXT | {"iframe", "noembed", "noframes", "script", "style"}
+}
 
 # The standard's limits on spans.
 _MAX_COLSPAN = 1000
@@ -75,17 +82,43 @@ class _Page:
         self.texts: list[str] = []
         self._open = [_Element("", "", None, 0)]
         self._depths: dict[str, list[int]] = defaultdict(list)
-        for text, _, slash, tag, attributes in _TOKEN.findall(html or ""):
-            if text:
+        templates = 0
+        for text, slash, tag, attributes in self._tokens(html or ""):
+            if tag == "template":
+                templates = max(0, templates + (-1 if slash else 1))
+            elif templates:
+                continue
+            elif text:
                 self.texts.append(unescape(text))
             elif slash:
-                self._end_tag(tag.lower())
+                self._end_tag(tag)
             elif tag:
-                self._start_tag(tag.lower(), attributes)
+                self._start_tag(tag, attributes)
 
     def text(self, element: _Element) -> str:
         return " ".join("".join(self.texts[element.start : element.end]).split())
 
+    def _tokens(self, html: str) -> Iterator[tuple[str | None, ...]]:
+        """Give each text or tag as (text, slash, tag, attributes), and close what closes itself."""
+        position = 0
+        while token := _TOKEN.match(html, position):
+            text, slash, tag, attributes = token.groups()
+            position, tag = token.end(), tag and tag.lower()
+            yield text, slash, tag, attributes
+            if slash or not tag:
+                continue
+            if attributes.endswith("/") and (tag in _FOREIGN or self._is_in_foreign_markup()):
+                yield None, "/", tag, ""
+            elif tag in _RAW_TEXT:
+                content = _RAW_TEXT[tag].match(html, position)
+                position = content.end()
+                if tag in _SHOWN_AS_TEXT:
+                    yield content[1], None, None, None
+                yield None, "/", tag, ""
+
+    def _is_in_foreign_markup(self) -> bool:
+        return self._innermost(_FOREIGN) > self._innermost(_INLINE_SCOPES | {"foreignobject"})
+
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _TABLE_PARENTS:
             if not self._close(_TABLE_PARENTS[tag], (), keep_match=True):
@@ -179,6 +212,6 @@ def _lay_out(page: _Page, table: _Element) -> list[tuple[bool, list[str | None]]
                 for position in range(left, right):
                     spanned.setdefault(position, text)
             left = right
-        is_header = row.parent.tag == "thead" or {cell.tag for cell in row.parts} == {"th"}
+        is_header = row.parent.tag == "thead" or all(cell.tag == "th" for cell in row.parts)
         rows.append((is_header, [covered.get(at) for at in range(max(covered, default=-1) + 1)]))
     return rows

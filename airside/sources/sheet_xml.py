@@ -1,6 +1,7 @@
 """Read the top-left corner of the first sheet of one XLSX file.
 
-Spark cannot open zip archives, so this step runs in Python, once per workbook.
+Spark cannot open zip archives, so this step runs in Python, once per workbook. The sheet and
+the shared strings are streamed, so memory does not grow with their length.
 """
 
 import io
@@ -8,6 +9,7 @@ import math
 import posixpath
 import zipfile
 import zlib
+from collections.abc import Iterable, Iterator
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -31,13 +33,14 @@ def read_first_sheet(content: bytes | None, height: int, width: int) -> list[Row
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
             sheet, strings = _first_sheet(archive)
-        return _grid(sheet, strings, height, width)
+            grid = _grid(_stream(archive, sheet, "row"), height, width)
+            return _with_shared_texts(grid, _stream(archive, strings, "si") if strings else [])
     except _DAMAGE:
         return None
 
 
-def _first_sheet(archive: zipfile.ZipFile) -> tuple[Element, list[str]]:
-    """Follow the package's links, since the first sheet may be stored under any name."""
+def _first_sheet(archive: zipfile.ZipFile) -> tuple[str, str | None]:
+    """Follow the package's links to the first sheet and the shared strings."""
 
     def parse(path: str) -> Element:
         return ElementTree.fromstring(archive.read(path))
@@ -55,19 +58,52 @@ def _first_sheet(archive: zipfile.ZipFile) -> tuple[Element, list[str]]:
     links = links_of(workbook)
     first = parse(workbook).findall("{*}sheets/{*}sheet")[0]
     (link_id,) = (value for name, value in first.items() if name.endswith("}id"))
-    shared = parse(links["sharedStrings"]) if "sharedStrings" in links else []
-    return parse(links[link_id]), [_joined_runs(item) for item in shared]
+    return links[link_id], links.get("sharedStrings")
+
+
+def _stream(archive: zipfile.ZipFile, path: str, name: str) -> Iterator[Element]:
+    """Give a part's elements of one name, and forget each once the next is asked for."""
+    with archive.open(path) as part:
+        events = ElementTree.iterparse(part, ("start", "end"))
+        parents = [next(events)[1]]
+        wanted, is_inside = _namespace(parents[0]) + name, False
+        for event, element in events:
+            if element.tag == wanted:
+                is_inside = event == "start"
+                if not is_inside:
+                    yield element
+                    parents[-1].remove(element)
+            elif is_inside:
+                continue
+            elif event == "start":
+                parents.append(element)
+            elif len(parents) > 1:
+                parents[-2].remove(parents.pop())
+
+
+def _namespace(element: Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]
+
+
+def _with_shared_texts(grid: list[Row], items: Iterable[Element]) -> list[Row]:
+    """Replace the numbers of shared strings among the grid's texts by those strings."""
+    wanted = {text for texts, _ in grid for text in texts if isinstance(text, int)}
+    shared = {at: _joined_runs(item) or None for at, item in enumerate(items) if at in wanted}
+    return [
+        ([shared[text] if isinstance(text, int) else text for text in texts], numbers)
+        for texts, numbers in grid
+    ]
 
 
-def _grid(sheet: Element, strings: list[str], height: int, width: int) -> list[Row]:
-    namespace = sheet.tag[: sheet.tag.find("}") + 1]
-    cell_tag, value_tag, inline_tag = (namespace + name for name in ("c", "v", "is"))
+def _grid(rows: Iterable[Element], height: int, width: int) -> list[Row]:
+    """Place the cells. A shared string is as yet given by its number."""
     grid = [([None] * width, [None] * width) for _ in range(height)]
     row_no = 0
-    for row in sheet.iter(namespace + "row"):
+    for row in rows:
         row_no = int(row.get("r", row_no + 1))
         if not 1 <= row_no <= height:
             continue
+        cell_tag, value_tag, inline_tag = (_namespace(row) + name for name in ("c", "v", "is"))
         texts, numbers = grid[row_no - 1]
         column_no = 0
         for cell in row.findall(cell_tag):
@@ -78,7 +114,7 @@ def _grid(sheet: Element, strings: list[str], height: int, width: int) -> list[R
             if kind == "n" and stored and math.isfinite(number := float(stored)):
                 numbers[column_no - 1] = number
             elif kind == "s" and stored:
-                texts[column_no - 1] = strings[int(stored)] or None
+                texts[column_no - 1] = int(stored)
             elif kind == "inlineStr":
                 texts[column_no - 1] = "".join(map(_joined_runs, cell.findall(inline_tag))) or None
             elif kind == "str":

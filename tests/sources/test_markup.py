@@ -21,6 +21,11 @@ from airside.sources.markup import find_tables, find_texts
         ("<!-- <p class=x>a --><script>'<p class=x>b'</SCRIPT ><p class=x></p>", [""]),
         ("<p class=x>a<style>b</style>c<!-- cut off <p class=x>d", ["ac"]),
         ("<p class=x>a<p class=x", ["a"]),
+        ("<svg><title/><g><script/></g></svg><svg/><p class=x>a", ["a"]),
+        ("<svg></svg><title/><p class=x>a", []),
+        ("<p class=x>a<textarea><p class=x>&lt;</TEXTAREA>b", ["a<p class=x><b"]),
+        ("<template><template></template><p class=x>a</template><p class=x>b", ["b"]),
+        ("<p class=x>a<iframe><p class=x>b</iframe>c", ["ac"]),
         (None, []),
     ],
 )

@@ -1,5 +1,7 @@
 """Cells are read however they are stored. The workbooks here are made up for the tests."""
 
+import tracemalloc
+
 import pytest
 
 from airside.sources.sheet_xml import read_first_sheet
@@ -42,3 +44,13 @@ def test_damaged_workbooks_are_unreadable_rather_than_fatal():
     for at in range(len(whole)):
         flipped = whole[:at] + bytes([whole[at] ^ 0xFF]) + whole[at + 1 :]
         assert read_first_sheet(flipped, 1, 1) in (None, [([None], [1.0])])
+
+
+def test_very_long_sheet_is_read_in_little_memory():
+    rows = '<row><c t="s"><v>49999</v></c></row>' * 50_000
+    workbook = workbook_from_xml(rows, "".join(f"<si><t>{n}</t></si>" for n in range(50_000)))
+    tracemalloc.start()
+    grid = read_first_sheet(workbook, height=1, width=1)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert grid == [(["49999"], [None])] and peak_bytes < 2_000_000
