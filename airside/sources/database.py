@@ -4,6 +4,7 @@ import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import IntegralType
@@ -55,27 +56,51 @@ class Database:
     def read_table(self, name: str, split_by: str) -> DataFrame:
         """Read a whole table over several connections, which share out the rows by a column.
 
-        An integer column is cut into ranges. A text column is shared out by its length, which
-        works under any collation.
+        An integer column is cut into ranges of equal width. A text column is cut at its quantiles,
+        which the database itself finds, so the ranges hold under its collation.
         """
-        key, parts = self._quoted(split_by), self.max_connections
+        key = self._quoted(split_by)
         if isinstance(self._read(name).schema[split_by].dataType, IntegralType):
             low, high = self._select(f"MIN({key}) AS lo, MAX({key}) AS hi", name)
             bounds = {"lowerBound": low or 0, "upperBound": high or 0}
-            return self._read(name, column=split_by, numPartitions=parts, **bounds)
-        share = f"MOD(COALESCE(LENGTH({key}), 0), {parts})"
-        return self._read(name, predicates=[f"{share} = {part}" for part in range(parts)])
+            return self._read(name, column=split_by, numPartitions=self.max_connections, **bounds)
+        return self._read(name, predicates=self._text_ranges(name, key))
 
     def read_tables(self, manifest: Mapping[str, str]) -> dict[str, DataFrame]:
         """Read every table of a manifest, which maps its name to the column to split it by."""
         return {name: self.read_table(name, split_by) for name, split_by in manifest.items()}
 
+    def _text_ranges(self, table: str, key: str) -> list[str]:
+        if self.url.startswith("jdbc:derby"):
+            # Derby holds text as CLOBs, which cannot be compared.
+            key = f"CAST({key} AS VARCHAR(1000))"
+        present = f"{table} WHERE {key} IS NOT NULL"
+        (count,) = self._select("COUNT(*) AS n", present)
+        offsets = {part * count // self.max_connections for part in range(self.max_connections)}
+        one_row = "LIMIT 1 OFFSET {}" if self._is_mysql else "OFFSET {} ROWS FETCH NEXT 1 ROW ONLY"
+        rows = (f"{present} ORDER BY 1 {one_row.format(n)}" for n in sorted(offsets - {0}))
+        cuts = [self._literal(*self._select(f"{key} AS cut", row)) for row in rows]
+        if not cuts:
+            return ["1 = 1"]
+        inner = (f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts))
+        return [f"{key} IS NULL OR {key} < {cuts[0]}", *inner, f"{key} >= {cuts[-1]}"]
+
     def _read(self, table: str, **split) -> DataFrame:
         return self.spark.read.jdbc(self.url, table, properties=_BATCHING | self.options, **split)
 
     def _select(self, aggregates: str, table: str) -> Row:
         return self._read(f"(SELECT {aggregates} FROM {table}) totals").first()
 
+    @property
+    def _is_mysql(self) -> bool:
+        return self.url.startswith(("jdbc:mysql", "jdbc:mariadb"))
+
     def _quoted(self, name: str) -> str:
-        quote = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
+        quote = "`" if self._is_mysql else '"'
         return quote + name.replace(quote, quote * 2) + quote
+
+    def _literal(self, text: str) -> str:
+        # In MySQL, the meaning of a backslash depends on a server setting.
+        if self._is_mysql:
+            return f"_utf8mb4 X'{text.encode().hex()}'"
+        return "'" + text.replace("'", "''") + "'"
