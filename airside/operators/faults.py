@@ -3,10 +3,14 @@
 Nothing is random: a defect goes wherever its condition holds, usually :func:`every` n-th row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.functions.names import ColumnOrName, column
+from airside.functions.names import ColumnOrName, column, columns
+from airside.functions.numbers import six_decimals
+from airside.operators.joins import stack
 
 
 def every(step: int, position: ColumnOrName) -> Column:
@@ -33,3 +37,24 @@ def inject_spikes(df: DataFrame, name: str, factor: float, where: Column) -> Dat
 def inject_nulls(df: DataFrame, name: str, where: Column) -> DataFrame:
     """Make a column null in the selected rows."""
     return df.withColumn(name, F.when(where, None).otherwise(column(name)))
+
+
+def recovery(original: DataFrame, cleaned: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
+    """Compare the original rows with what a cleaning made of the dirty ones, copies still there.
+
+    Each distinct record gets its number of ``dirty_rows`` and a ``status``: ``intact`` if it is on
+    both sides, ``damaged`` if only cleaned, ``lost`` if only original. Nulls are equal, and
+    ``measures`` are compared to six decimals.
+    """
+    sides = stack(
+        original.withColumn("_is_original", F.lit(True)),
+        cleaned.select(columns(original.columns)).withColumn("_is_original", F.lit(False)),
+    )
+    exact = [name for name in original.columns if name not in measures]
+    records = sides.groupBy(*columns(exact), *map(six_decimals, measures)).agg(
+        *(F.min(column(name)).alias(name) for name in measures),
+        F.some("_is_original").alias("_is_original"),
+        F.count_if(~F.col("_is_original")).alias("dirty_rows"),
+    )
+    status = F.expr("if(dirty_rows = 0, 'lost', if(_is_original, 'intact', 'damaged')) AS status")
+    return records.select(*columns(original.columns), status, "dirty_rows")

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from airside.functions.names import column, columns
 # A key's rows are spread over this many salts, which the bits of one long can track.
 SALTS = 64
 
-# A key is hot from HOT_KEY_ROWS rows on. The HOT_KEYS largest are salted, so that no other key
-# holds more than one part in HOT_KEYS of the table.
+# A key is hot if it has HOT_KEY_ROWS rows and is among the largest: HOT_KEYS_PER_TASK for each
+# shuffle partition. No other key can then hold more than that fraction of a task's even share.
 HOT_KEY_ROWS = 1000
-HOT_KEYS = 10_000
+HOT_KEYS_PER_TASK = 2
 
 # A table of fixed-width rows is broadcast up to this many of them.
 BROADCAST_ROWS = 500_000
@@ -72,21 +73,27 @@ def lookup(
     """Join rows to a per-key table without sending a hot key to one task.
 
     The rows of a hot key are spread over salts by ``spread_by``, a column that varies within the
-    key, and only that key's rows of ``table`` are copied. Finding the hot keys reads ``df`` once
-    more, or else ``keyed_like``, a cheaper table in which the same keys are hot.
+    key, and only that key's rows of ``table`` are copied. Null keys match nothing, and are spread
+    too. Finding the hot keys reads ``df`` once more, or else ``keyed_like``: a cheaper table with
+    some or all of the key columns, in which the same values are hot.
     """
+    guide = df if keyed_like is None else keyed_like
+    known = [key for key in keys if key in guide.columns]
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = F.broadcast(
-        (df if keyed_like is None else keyed_like)
-        .groupBy(columns(keys))
+        guide.groupBy(columns(known))
         .agg(F.count("*").alias("_rows"))
         .where(F.col("_rows") >= HOT_KEY_ROWS)
-        .orderBy(F.desc("_rows"), *columns(keys))
-        .limit(HOT_KEYS)
+        .orderBy(F.desc("_rows"), *columns(known))
+        .limit(HOT_KEYS_PER_TASK * tasks)
     )
-    salts = F.when(F.isnull("_rows"), 1).otherwise(SALTS)
-    salted = df.join(hot, list(keys), "left").withColumn(_SALT, _salt(spread_by, salts))
-    copies = table.join(hot, list(keys), "left").withColumn(_SALT, _every_salt(salts))
-    return salted.drop("_rows").join(copies.drop("_rows"), [*keys, _SALT], how).drop(_SALT)
+    is_hot = F.isnotnull("_rows")
+    is_spread = reduce(or_, (key.isNull() for key in columns(keys)), is_hot)
+    salt = F.when(is_spread, _salt(spread_by)).otherwise(0)
+    salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
+    salted = df.join(hot, known, "left").withColumn(_SALT, salt).drop("_rows")
+    copies = table.join(hot, known, "left").withColumn(_SALT, salts).drop("_rows")
+    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def lookup_stored(
@@ -103,7 +110,7 @@ def fan_out(df: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: s
 
     ``df`` is read twice, so that the details are copied only to the salts that their key uses.
     """
-    salted = df.withColumn(_SALT, _salt(spread_by, SALTS))
+    salted = df.withColumn(_SALT, _salt(spread_by))
     copies = details.join(salted.select(columns([*keys, _SALT])).distinct(), list(keys))
     return salted.join(copies, [*keys, _SALT]).drop(_SALT)
 
@@ -121,13 +128,13 @@ def with_group_stats(
     from ``spread_by``. Null keys form a group, and no keys mean the whole table. ``having`` keeps
     only the rows of the groups that meet it.
     """
-    salted = df.withColumn(_SALT, _salt(spread_by, SALTS))
+    salted = df.withColumn(_SALT, _salt(spread_by))
     groups = salted.groupBy(columns(keys)).agg(
         *(value.alias(name) for name, value in stats.items()),
         F.expr(f"bit_or(shiftleft(1L, {_SALT})) AS _salts"),
     )
     copies = (
-        groups.withColumn(_SALT, _every_salt(SALTS))
+        groups.withColumn(_SALT, F.expr(f"explode(sequence(0, {SALTS - 1}))"))
         .where(f"getbit(_salts, {_SALT}) = 1")
         .drop("_salts")
     )
@@ -139,7 +146,12 @@ def with_group_stats(
 
 
 def lookup_override(
-    df: DataFrame, corrections: DataFrame, keys: Sequence[str], name: str, keep_old_as: str
+    df: DataFrame,
+    corrections: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    keep_old_as: str,
+    spread_by: str,
 ) -> DataFrame:
     """Overwrite column ``name`` where ``corrections`` has a non-null value for the row's key.
 
@@ -148,7 +160,7 @@ def lookup_override(
     """
     corrected = F.col("_corrected")
     return (
-        df.join(corrections.withColumnRenamed(name, "_corrected"), list(keys), "left")
+        lookup(df, corrections.withColumnRenamed(name, "_corrected"), keys, spread_by)
         .withColumns(
             {
                 keep_old_as: F.when(corrected.isNotNull(), column(name)),
@@ -169,25 +181,25 @@ def as_of_join(
 ) -> DataFrame:
     """Add the latest row of ``history`` on or before each row's date, however old it is.
 
-    ``history`` has one row per key and date. Each is repeated for the days until the next, which
-    makes this an equi-join in which the dates spread a hot key. A key's last row has no end, so it
-    is looked up by key alone.
+    ``history`` has one row per key and date. It is carried forward to the distinct days that ``df``
+    asks for, so the calendar bounds a key's window, and the dates spread a hot key when those days
+    are joined back. ``df`` is read twice.
     """
-    since = column(history_date)
-    values = F.struct(columns(name for name in history.columns if name not in keys))
-    timeline = Window.partitionBy(columns(keys)).orderBy(since)
-    spans = history.withColumn("_days", F.datediff(F.lead(since).over(timeline), since))
-    by_day = spans.withColumn("_offset", F.expr("explode(sequence(0, _days - 1))")).select(
-        *columns(keys), F.date_add(since, "_offset").alias(date), values.alias("_then")
+    values = F.struct(columns(name for name in history.columns if name not in keys)).alias("_then")
+    known = history.select(*columns(keys), column(history_date).alias(date), values)
+    asked = df.select(columns([*keys, date])).distinct().withColumn("_is_asked", F.lit(True))
+    so_far = (
+        Window.partitionBy(columns(keys))
+        .orderBy(column(date), "_is_asked")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    last = spans.where("_days IS NULL").select(*columns(keys), values.alias("_last"))
-    after_last = F.when(column(date) >= F.col("_last")[history_date], F.col("_last"))
-    return (
-        lookup(df, last, keys, spread_by=date)
-        .join(by_day.hint("merge"), [*keys, date], "left")
-        .withColumn("_then", F.coalesce("_then", after_last))
-        .select(*columns(df.columns), "_then.*")
+    answers = (
+        stack(known.where(column(date).isNotNull()), asked, widen=True)
+        .withColumn("_then", F.last("_then", ignorenulls=True).over(so_far))
+        .where("_is_asked")
     )
+    joined = df.join(answers.hint("merge"), [*keys, date], "left")
+    return joined.select(*columns(df.columns), "_then.*")
 
 
 def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -199,16 +211,14 @@ def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
     values = F.struct(columns(name for name in new.columns if name not in keys))
     before = old.select(*columns(keys), values.alias("old"))
     after = new.select(*columns(keys), values.alias("new"))
-    kind = (
-        F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
-    )
-    differing = before.join(after, list(keys), "full").where("NOT old <=> new")
-    return differing.withColumn("change_kind", kind)
+    return differences(before.join(after, list(keys), "full"))
 
 
-def _salt(spread_by: str, salts: Column | int) -> Column:
-    return F.pmod(F.hash(column(spread_by)), salts)
+def differences(versions: DataFrame) -> DataFrame:
+    """Keep the rows whose structs ``old`` and ``new`` differ, and add their ``change_kind``."""
+    kind = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted")
+    return versions.where("NOT old <=> new").withColumn("change_kind", kind.otherwise("updated"))
 
 
-def _every_salt(salts: Column | int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+def _salt(spread_by: str) -> Column:
+    return F.pmod(F.hash(column(spread_by)), SALTS)

@@ -14,8 +14,12 @@ from airside.storage import checkpoint
 # 2 ** 14 registers estimate a distinct count with a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
-# With this many counters, a value's count is off by at most 0.022% of the rows.
-FREQUENT_SKETCH_COUNTERS = 10_000
+# A value's count is off by at most 2.2 rows in as many as the sketch has counters. A sketch has at
+# least the first number of them, and Spark allows the second.
+MIN_COUNTERS, MAX_COUNTERS = 10_000, 1_000_000
+
+# A value of the wanted share has as many rows as this many counters stand for.
+COUNTERS_PER_SHARE = 15
 
 
 def profile_table(df: DataFrame) -> DataFrame:
@@ -67,13 +71,16 @@ def estimate_distinct(df: DataFrame) -> DataFrame:
 def frequent_values(df: DataFrame, cells: Sequence[str], min_share: float) -> DataFrame:
     """Find the texts that make up about ``min_share`` or more of a column's non-null values.
 
-    Each task keeps one sketch of fixed size per column, and only those are shuffled.
+    Each task keeps one sketch per column, sized for the share, and only those are shuffled.
     """
+    if not COUNTERS_PER_SHARE / MAX_COUNTERS <= min_share <= 1:
+        raise ValueError(f"min_share must be from {COUNTERS_PER_SHARE / MAX_COUNTERS:f} to 1")
+    counters = max(MIN_COUNTERS, round(COUNTERS_PER_SHARE / min_share))
     texts = df.unpivot([], columns(cells), "column_name", "cell_text").dropna()
     # No more values than this can each reach the share.
-    most = min(int(1 / min_share) + 1, FREQUENT_SKETCH_COUNTERS)
+    most = int(1 / min_share) + 1
     sketched = texts.groupBy("column_name").agg(
-        F.expr(f"approx_top_k(cell_text, {most}, {FREQUENT_SKETCH_COUNTERS}) AS top"),
+        F.expr(f"approx_top_k(cell_text, {most}, {counters}) AS top"),
         F.count("*").alias("non_null_count"),
     )
     return sketched.select(

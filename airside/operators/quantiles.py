@@ -30,8 +30,7 @@ def box_stats(
 
     Quartiles are interpolated linearly. Rows with a null key or value are left out.
     """
-    values = df.select(*columns(keys), column(value).alias("value")).dropna()
-    counts = checkpoint(values.groupBy(*columns(keys), "value").agg(F.count("*").alias("rows")))
+    counts = _value_counts(df, keys, value)
     boxes = _exact_quartiles(counts, keys, max_values_per_task).select(
         *columns(keys), *_named_quartiles()
     )
@@ -51,6 +50,12 @@ def box_stats(
     )
 
 
+def exact_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Give each group's ``median`` and ``value_count``, leaving out null keys and values."""
+    groups = _exact_quartiles(_value_counts(df, keys, value), keys, MAX_VALUES_PER_TASK)
+    return groups.select(*columns(keys), *_named_quartiles(), "value_count").drop("q1", "q3")
+
+
 def estimate_box_stats(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Give, per group and ``measure``, the exact count and range and estimated quartiles.
 
@@ -77,6 +82,11 @@ def estimate_box_stats(df: DataFrame, keys: Sequence[str], measures: Sequence[st
     )
 
 
+def _value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    values = df.select(*columns(keys), column(value).alias("value")).dropna()
+    return checkpoint(values.groupBy(*columns(keys), "value").agg(F.count("*").alias("rows")))
+
+
 def _named_quartiles() -> list[Column]:
     return [F.col("quartiles")[index].alias(name) for index, name in enumerate(QUARTILES)]
 
@@ -87,10 +97,11 @@ def _exact_quartiles(counts: DataFrame, keys: Sequence[str], max_values: int) ->
         F.count("*").alias("distinct_values"), F.sum("rows").alias("size")
     )
     large = sizes.where(F.col("distinct_values") > max_values)
-    percentiles = F.percentile("value", list(QUARTILES.values()), F.col("rows")).alias("quartiles")
+    percentiles = F.percentile("value", list(QUARTILES.values()), F.col("rows"))
+    figures = [percentiles.alias("quartiles"), F.sum("rows").alias("value_count")]
     if large.isEmpty():
-        return counts.groupBy(columns(keys)).agg(percentiles)
-    small = counts.join(large, list(keys), "left_anti").groupBy(columns(keys)).agg(percentiles)
+        return counts.groupBy(columns(keys)).agg(*figures)
+    small = counts.join(large, list(keys), "left_anti").groupBy(columns(keys)).agg(*figures)
     return small.unionByName(_ranked_quartiles(counts.join(large, list(keys)), keys))
 
 
@@ -106,4 +117,5 @@ def _ranked_quartiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_order = by_sort(counts.withColumnRenamed("rows", "below"), *keys, "value")
     ranked = totals_before(in_order, {"below": keys})
     quartiles = F.array([quantile(share) for share in QUARTILES.values()])
-    return ranked.groupBy(columns(keys)).agg(quartiles.alias("quartiles"))
+    figures = [quartiles.alias("quartiles"), F.max("size").alias("value_count")]
+    return ranked.groupBy(columns(keys)).agg(*figures)

@@ -1,4 +1,4 @@
-"""Turn rows into columns. The columns are always named up front, which saves a pass."""
+"""Turn rows into columns. Naming the columns up front saves a pass."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -38,10 +38,22 @@ def pivot_series(
 
 
 def pivot_years(
-    df: DataFrame, keys: Sequence[str], date: str, value: str, years: Sequence[int], prefix: str
+    df: DataFrame,
+    keys: Sequence[str],
+    date: str,
+    value: str,
+    years: Sequence[int] | None,
+    prefix: str,
 ) -> DataFrame:
-    """Sum ``value`` into one column per year. Every key gets a row; a year without rows is null."""
+    """Sum ``value`` into one column per year. Every key gets a row; a year without rows is null.
+
+    Without ``years``, the table is first scanned for those that it has.
+    """
     row_year, amount = F.year(column(date)), column(value)
+    if years is None:
+        years = sorted(df.agg(F.collect_set(row_year)).first()[0])
+    if not years:
+        return df.select(columns(keys)).distinct()
     return df.groupBy(columns(keys)).agg(
         *(F.sum(F.when(row_year == year, amount)).alias(f"{prefix}{year}") for year in years)
     )

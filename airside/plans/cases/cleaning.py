@@ -60,24 +60,19 @@ def country_rows(feed: DataFrame) -> DataFrame:
     return exclude_values(feed, "location_name", AGGREGATE_LOCATIONS)
 
 
-def clean_cases(
-    feed: DataFrame, min_totals: int = MIN_TOTALS, fill_across_countries: bool = False
-) -> DataFrame:
-    """Give one row per well-covered country and day, with missing values filled.
+def reported_days(rows: DataFrame) -> DataFrame:
+    """Keep each location's last row per day, with its date and population typed.
 
-    A row that is only sent again does not undo a revision that came in between. Values are carried
-    forward within a country, or with ``fill_across_countries`` down the whole file.
+    A row that is only sent again does not undo a revision that came in between.
     """
-    rows = country_rows(feed).drop("received_at")
-    totals = coverage(rows, ["location_name"], "total_cases")
-    days = (
-        dated_cases(distinct_rows(rows, CONTENT, "row_id"))
-        .withColumn("population", population())
-        .transform(latest_per_key, ["location_name", "case_date"], ["row_id"])
-        # From here on a country has one row per day, and the join and the fill share a shuffle.
-        .join(totals.where(F.col("value_count") < min_totals), "location_name", "left_anti")
-    )
-    if fill_across_countries:
+    firsts = dated_cases(distinct_rows(rows, CONTENT, "row_id"))
+    typed = firsts.withColumn("population", population())
+    return latest_per_key(typed, ["location_name", "case_date"], ["row_id"])
+
+
+def filled_days(days: DataFrame, *extra: str, across_countries: bool = False) -> DataFrame:
+    """Fill the missing values, and give the cleaned table's columns and any ``extra`` ones."""
+    if across_countries:
         days = forward_fill(by_id(checkpoint(days), "row_id"), CARRIED_FORWARD)
     else:
         days = fill_series_forward(days, ["location_name"], "case_date", CARRIED_FORWARD)
@@ -90,9 +85,25 @@ def clean_cases(
         "stringency_index",
         "population",
         "population / 1e6 AS population_mio",
+        *extra,
     )
 
 
+def clean_cases(
+    feed: DataFrame, min_totals: int = MIN_TOTALS, fill_across_countries: bool = False
+) -> DataFrame:
+    """Give one row per well-covered country and day, with missing values filled.
+
+    Values are carried forward within a country, or with ``fill_across_countries`` down the file.
+    """
+    rows = country_rows(feed).drop("received_at")
+    totals = coverage(rows, ["location_name"], "total_cases")
+    sparse = totals.where(F.col("value_count") < min_totals)
+    # By now a country has one row per day, and the join and the fill share a shuffle.
+    days = reported_days(rows).join(sparse, "location_name", "left_anti")
+    return filled_days(days, across_countries=fill_across_countries)
+
+
 def load_case_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed feed with NaN as null."""
     return nan_to_null(read_landed(spark, data_dir, "case_counts"))

@@ -2,40 +2,44 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.operators.duplicates import latest_per_key
-from airside.plans.cases.cleaning import MEASURES, dated_cases, load_case_feed
+from airside.operators.projections import nan_to_null
+from airside.plans.cases.cleaning import MEASURES, dated_cases
 from airside.sources.incremental import KeyedTable
+from airside.sources.landing import read_landed
 from airside.sources.warehouse import Warehouse
+from airside.storage import checkpoint
 
 KEY = ("location_name", "case_date")
 LAST_FULL_LOAD = date(2021, 7, 1)
 
+_FILE = ("file_path", "file_size", "file_modification_time")
+_VERSIONS = ("latest", "baseline")
 
-def latest_revisions(feed: DataFrame) -> DataFrame:
-    """Keep the last row sent for each location and day."""
-    return latest_per_key(dated_cases(feed.select(*KEY, "row_id", *MEASURES)), KEY, ["row_id"])
+
+def winning_rows(feed: DataFrame, since: date) -> DataFrame:
+    """Give each key's ``latest`` row, and as its ``baseline`` the last received before a day."""
+    row, is_early = F.struct("row_id", *MEASURES), F.col("received_at") < since
+    return (
+        dated_cases(nan_to_null(feed))
+        .groupBy(*KEY)
+        .agg(F.max(row).alias("latest"), F.max(F.when(is_early, row)).alias("baseline"))
+    )
 
 
 def merge_revisions(table: KeyedTable, revisions: DataFrame) -> DataFrame:
-    """Store the revisions that are newer than the table's rows, and return what was written.
+    """Store the :func:`winning_rows` that are newer than the table's, and return them as merged."""
 
-    A written row's ``change_kind`` says whether it ``inserted`` its key, ``updated`` a measure or
-    left them all ``unchanged``.
-    """
-    measures = F.struct(*MEASURES)
-    stored = table.read().select(*KEY, F.col("row_id").alias("stored_id"), measures.alias("stored"))
-    change_kind = (
-        F.when(F.isnull("stored_id"), "inserted")
-        .when(measures.eqNullSafe(F.col("stored")), "unchanged")
-        .otherwise("updated")
-    )
-    newer = revisions.join(stored.hint("merge"), list(KEY), "left").where(
-        "stored_id IS NULL OR row_id > stored_id"
+    def newer(name: str) -> Column:
+        return F.greatest(name, f"stored.{name}").alias(name)
+
+    stored = table.read().select(*KEY, F.struct(*_VERSIONS).alias("stored"))
+    changed = revisions.join(stored.hint("merge"), list(KEY), "left").where(
+        ~F.struct(*map(newer, _VERSIONS)).eqNullSafe(F.col("stored"))
     )
-    return table.upsert(newer.withColumn("change_kind", change_kind))
+    return table.upsert(changed.select(*KEY, *map(newer, _VERSIONS)))
 
 
 def case_revision_upsert(
@@ -44,19 +48,25 @@ def case_revision_upsert(
     warehouse: Warehouse | None = None,
     since: date = LAST_FULL_LOAD,
 ) -> DataFrame:
-    """Load the rows received before a day, merge in the later ones and return the table.
+    """Merge the feed's new files into the table ``current_cases``, and compare it with a past day.
 
-    The table is ``current_cases``. The merge is then repeated to verify that it has settled.
+    An empty warehouse is first loaded with the rows received before ``since``, which must then stay
+    the same. Files are recorded once merged, so they may land in any order and however late.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    feed = load_case_feed(spark, data_dir)
-    is_new = F.col("received_at") >= since
-    first_load = latest_revisions(feed.where(~is_new)).withColumn("change_kind", F.lit("unchanged"))
+    feed = read_landed(spark, data_dir, "case_counts")
+    first_load = winning_rows(feed.where(F.col("received_at") < since), since)
     table = warehouse.keyed_table("current_cases", first_load.schema, KEY)
-    if not table.exists():
-        table.upsert(first_load)
-    revisions = latest_revisions(feed.where(is_new))
-    merge_revisions(table, revisions)
-    if not merge_revisions(table, revisions).isEmpty():
-        raise RuntimeError("The table current_cases was changed during the merge")
-    return table.read()
+    table.upsert(first_load, batch=0)
+
+    files = feed.select(*(f"_metadata.{name}" for name in _FILE)).distinct()
+    merged_files = warehouse.keyed_table("merged_case_files", files.schema, ["file_path"])
+    new_files = checkpoint(files.join(merged_files.read(), list(_FILE), "left_anti"))
+    if paths := [path for (path,) in new_files.select("file_path").collect()]:
+        new_rows = feed.where(F.col("_metadata.file_path").isin(paths))
+        merge_revisions(table, winning_rows(new_rows, since))
+        merged_files.upsert(new_files)
+
+    latest, baseline = (F.col(name).dropFields("row_id") for name in _VERSIONS)
+    kind = F.when(F.isnull("baseline"), "inserted").when(latest != baseline, "updated")
+    return table.read().select(*KEY, "latest.*", kind.otherwise("unchanged").alias("change_kind"))

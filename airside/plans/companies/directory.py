@@ -1,12 +1,15 @@
 """The directory of listed companies, from search pages and profile pages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airside.concurrency import run_together
 from airside.functions.text import split_once, strip_literal
 from airside.operators.duplicates import latest_per_key
-from airside.operators.faults import inject_duplicates, inject_nulls
-from airside.operators.joins import lookup_override
+from airside.operators.faults import inject_duplicates, inject_nulls, recovery
+from airside.operators.joins import lookup, lookup_override
 from airside.plans.focus import FOCUS
 from airside.sources.landing import of_kind, read_landed
 from airside.sources.warehouse import Warehouse
@@ -73,32 +76,47 @@ def listed_records(pages: DataFrame) -> DataFrame:
     return newest.join(search_hits(pages).select("symbol").distinct(), "symbol", "left_semi")
 
 
-def clean_directory(records: DataFrame, fixes: DataFrame) -> DataFrame:
+def corrected_records(records: DataFrame, fixes: DataFrame) -> DataFrame:
     """Correct names, split phone numbers, drop unwanted companies and correct countries.
 
-    Dropping and the country go by the corrected name. Equal records appear once.
+    Dropping and the country go by the corrected name. The records are read twice.
     """
     prefix, number = split_once("phone", ".")
-    corrections = fixes.selectExpr("company_name", "new_country AS country", "is_dropped")
+    names = fixes.selectExpr("company_name", "coalesce(new_name, company_name) AS right_name")
+    rulings = fixes.selectExpr("company_name AS right_name", "new_country AS country", "is_dropped")
+    corrections = lookup(names, rulings, ["right_name"], spread_by="company_name")
     return (
-        records.join(fixes.select("company_name", "new_name"), "company_name", "left")
+        records.withColumn("record", F.hash("*"))
+        .transform(lookup_override, corrections, ["company_name"], "country", "address3", "record")
         .withColumns(
             {
-                "company_name": F.coalesce("new_name", "company_name"),
+                "company_name": F.coalesce("right_name", "company_name"),
                 "phone_prefix": prefix,
                 "phone": strip_literal(number, "."),
             }
         )
-        .transform(lookup_override, corrections, ["company_name"], "country", "address3")
         .where("is_dropped IS NOT TRUE")
         .select(*DIRECTORY_COLUMNS)
-        .distinct()
+    )
+
+
+def clean_directory(records: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Give each of the corrected records once."""
+    return corrected_records(records, fixes).distinct()
+
+
+def dirty_records(records: DataFrame, copied_country: str, blanked_country: str) -> DataFrame:
+    """Send the records of one country twice, and take the ticker from those of another."""
+    return (
+        records.drop(*FETCH_ORDER)
+        .transform(inject_duplicates, F.col("country") == copied_country)
+        .transform(inject_nulls, "ticker", F.col("country") == blanked_country)
     )
 
 
 def load_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the directory from the landed pages and corrections."""
-    records = listed_records(read_landed(spark, data_dir, "landed_pages"))
+    records = checkpoint(listed_records(read_landed(spark, data_dir, "landed_pages")))
     return clean_directory(records, read_landed(spark, data_dir, "company_fixes"))
 
 
@@ -143,11 +161,34 @@ def directory_dirty(
     The records of one country are sent twice, and those of another lose their ticker.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    dirty = checkpoint(
-        listed_records(read_landed(spark, data_dir, "landed_pages"))
-        .drop(*FETCH_ORDER)
-        .transform(inject_duplicates, F.col("country") == copied_country)
-        .transform(inject_nulls, "ticker", F.col("country") == blanked_country)
-    )
+    records = listed_records(read_landed(spark, data_dir, "landed_pages"))
+    dirty = checkpoint(dirty_records(records, copied_country, blanked_country))
     warehouse.snapshot("dirty", "airport", dirty)
     return dirty
+
+
+def directory_dirty_clean(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    copied_country: str = FOCUS[0].country,
+    blanked_country: str = FOCUS[1].country,
+) -> DataFrame:
+    """Dirty the extracted records, clean them and show which come out intact, damaged or lost.
+
+    Writes the source and dirty snapshots, and stages the cleaned records as ``airport_recleaned``.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    records = checkpoint(listed_records(read_landed(spark, data_dir, "landed_pages")))
+    dirty = dirty_records(records, copied_country, blanked_country)
+    fixes = read_landed(spark, data_dir, "company_fixes")
+    cleaned = corrected_records(dirty.select(*PROFILE_FIELDS), fixes)
+    compared = checkpoint(recovery(corrected_records(records, fixes), cleaned))
+    staged = compared.where("status != 'lost'").select(*DIRECTORY_COLUMNS)
+    run_together(
+        spark,
+        partial(warehouse.snapshot, "source", "airport", records),
+        partial(warehouse.snapshot, "dirty", "airport", dirty),
+        partial(warehouse.stage, "airport_recleaned", staged),
+    )
+    return compared

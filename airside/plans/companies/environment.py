@@ -10,7 +10,9 @@ from airside.functions.numbers import plain_decimal
 from airside.functions.text import strip_literal
 from airside.operators.aggregates import group_sum
 from airside.operators.duplicates import latest_per_key
+from airside.operators.joins import lookup
 from airside.operators.projections import compute_once
+from airside.operators.quantiles import exact_medians
 from airside.plans.companies.directory import FETCH_ORDER
 from airside.sources.landing import of_kind, read_landed
 from airside.sources.literals import literal_table
@@ -147,6 +149,39 @@ def co2_summary(
     return co2_totals(scopes)
 
 
+def environment_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every indicator's yearly amount and change, beside the median change of all companies.
+
+    A row's peers share its indicator, unit and year.
+    """
+
+    def figures(year: str, previous: str | None) -> Column:
+        before = plain_decimal(previous) if previous else F.lit(None).cast("double")
+        return F.struct(
+            F.lit(int(year[1:])).alias("report_year"),
+            plain_decimal(year).alias("amount"),
+            (plain_decimal(year) / F.when(before > 0, before)).alias("year_ratio"),
+        )
+
+    yearly = F.inline(F.array(*map(figures, YEARS, [None, *YEARS])))
+    row = ["company_name", "topic", "row_idx", "report_year", "indicator", "unit"]
+    amounts = checkpoint(
+        load_indicators(spark, data_dir)
+        .select("*", yearly)
+        .dropna(subset=["indicator", "amount"])
+        # Within a struct, null units are equal.
+        .select(*row, "amount", "year_ratio", F.struct(row[3:]).alias("peers"))
+    )
+    medians = exact_medians(amounts, ["peers"], "year_ratio")
+    return lookup(amounts, medians, ["peers"], spread_by="company_name").selectExpr(
+        *row,
+        "amount",
+        "year_ratio",
+        "coalesce(value_count, 0) AS peer_count",
+        "median AS peer_median",
+    )
+
+
 def _pick(pick: Column) -> Column:
     """Find a pick's ``rows``. The first non-header row is the table's heading line."""
     table = table_with_cell(lambda cell: cell.contains(pick["topic"]), pick["occurrence"])

@@ -1,5 +1,7 @@
 """ESG risk ratings, where a lower score is better."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,9 +70,10 @@ def esg_peer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     peers = {"peer_count": F.count("*"), "peer_mean": F.avg("esg_score")}
     peer_ranks = value_ranks(rated, "esg_score", "peer_rank", ["industry"])
     overall_ranks = value_ranks(rated, "esg_score", "overall_rank")
+    add = partial(lookup, spread_by="company_name", keyed_like=rated)
     return (
         with_group_stats(rated, ["industry"], peers, spread_by="company_name")
-        .transform(lookup, peer_ranks, ["industry", "esg_score"], spread_by="company_name")
-        .transform(lookup, overall_ranks, ["esg_score"], spread_by="company_name")
+        .transform(add, peer_ranks, ["industry", "esg_score"])
+        .transform(add, overall_ranks, ["esg_score"])
         .select(*rated.columns, *peers, "peer_rank", "overall_rank")
     )

@@ -48,3 +48,39 @@ reached AS (
     SELECT symbol, symbol AS other FROM staged_profiles
     UNION SELECT r.symbol, l.other FROM reached r JOIN links l ON l.symbol = r.other)
 SELECT symbol, min(other) AS group_symbol, count(*) AS group_size FROM reached GROUP BY ALL"""
+
+ENVIRONMENT_TRENDS = r"""
+WITH cells AS (
+    SELECT company_name, topic, row_idx, unnest([2017, 2018, 2019, 2020]) AS report_year,
+        indicator, unit, unnest([y2017, y2018, y2019, y2020]) AS cell
+    FROM staged_indicators WHERE indicator IS NOT NULL),
+amounts AS (
+    SELECT * EXCLUDE (cell), try_cast(cell AS DOUBLE) AS amount FROM cells
+    WHERE regexp_full_match(cell, '-?\d+(\.\d+)?')),
+ratios AS (
+    SELECT a.*, a.amount / b.amount AS year_ratio FROM amounts a LEFT JOIN amounts b
+    ON a.company_name = b.company_name AND a.topic = b.topic AND a.row_idx = b.row_idx
+        AND a.report_year = b.report_year + 1 AND b.amount > 0)
+SELECT *, count(year_ratio) OVER peers AS peer_count, median(year_ratio) OVER peers AS peer_median
+FROM ratios WINDOW peers AS (PARTITION BY indicator, unit, report_year)"""
+
+PROFILE = "company_name, ticker, profile, industry, address1, address2, country, phone, website"
+
+CHANGED_FIELDS = ", ".join(
+    f"if({name} IS DISTINCT FROM lag({name}) OVER in_time, '{name}', NULL)"
+    for name in PROFILE.split(", ")
+)
+
+PROFILE_HISTORY = f"""
+WITH fetches AS (
+    FROM staged_profiles JOIN landed_pages USING (page_id)
+    QUALIFY page_id = max(page_id) OVER (PARTITION BY symbol, fetched_at)),
+compared AS (
+    SELECT *, row_number() OVER in_time AS n, count(*) OVER (PARTITION BY symbol) AS fetch_total,
+        concat_ws(',', {CHANGED_FIELDS}) AS changes
+    FROM fetches WINDOW in_time AS (PARTITION BY symbol ORDER BY fetched_at))
+SELECT symbol, (row_number() OVER versions)::INT AS version_no, {PROFILE},
+    fetched_at AS valid_from, lead(fetched_at) OVER versions AS valid_to,
+    lead(n, 1, fetch_total + 1) OVER versions - n AS fetch_count,
+    if(n = 1, NULL, changes) AS changed_fields
+FROM compared WHERE n = 1 OR changes != '' WINDOW versions AS (PARTITION BY symbol ORDER BY n)"""

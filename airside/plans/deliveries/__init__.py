@@ -1,5 +1,6 @@
 """CSV files delivered by other teams, and exchange with a SQL database."""
 
+from airside.plans.deliveries.cleaning import covid_files_clean
 from airside.plans.deliveries.drift import csv_type_infer, select_existing
 from airside.plans.deliveries.loading import jdbc_replace, jdbc_scan, manifest_load
 from airside.plans.deliveries.readers import (
@@ -10,6 +11,7 @@ from airside.plans.deliveries.readers import (
 )
 
 __all__ = [
+    "covid_files_clean",
     "covid_source_select",
     "csv_scan",
     "csv_type_infer",

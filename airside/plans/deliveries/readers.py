@@ -84,6 +84,25 @@ def accepted_price_records(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NULL").select("file_id", *PRICE_HEADINGS)
 
 
+def checked_case_records(files: DataFrame) -> DataFrame:
+    """Read the seven columns of pandemic files, and give unfit records a ``reason``.
+
+    An unfit file gives its reason to all its records, or to one null record if it has none.
+    """
+    absent = F.array_except(F.lit(list(CASE_HEADINGS.values())), "header")
+    file_problem = F.when(F.size("header") == 0, "empty_file").when(
+        F.size(absent) > 0, F.concat(F.lit("missing_columns: "), F.array_join(absent, ", "))
+    )
+    reason = F.expr("coalesce(reason, if(fits_header, NULL, 'wrong_field_count')) AS reason")
+    cells = (field(heading).alias(name) for name, heading in CASE_HEADINGS.items())
+    return (
+        records(files.withColumn("reason", file_problem), keep_empty_files=True)
+        .where("record IS NOT NULL OR reason IS NOT NULL")
+        .select("file_id", "file_name", "landed_at", "record_no", "record", reason, *cells)
+        .withColumns({name: plain_decimal(name) for name in MEASURES})
+    )
+
+
 def csv_scan(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Read the delivered share price files under a declared schema.
 
@@ -104,20 +123,8 @@ def covid_source_select(
     records that do not fit their header are quarantined as ``covid_files``.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    absent = F.array_except(F.lit(list(CASE_HEADINGS.values())), "header")
-    file_problem = F.when(F.size("header") == 0, "empty_file").when(
-        F.size(absent) > 0, F.concat(F.lit("missing_columns: "), F.array_join(absent, ", "))
-    )
-    files = load_files(spark, data_dir, "covid").withColumn("reason", file_problem)
-    record_problem = F.expr("if(record IS NULL OR fits_header, NULL, 'wrong_field_count')")
-    checked = records(files, keep_empty_files=True).withColumn(
-        "reason", F.coalesce("reason", record_problem)
-    )
-    selected = (
-        checked.where("reason IS NULL AND fits_header")
-        .select("file_id", *(field(heading).alias(name) for name, heading in CASE_HEADINGS.items()))
-        .withColumns({name: plain_decimal(name) for name in MEASURES})
-    )
+    checked = checked_case_records(load_files(spark, data_dir, "covid"))
+    selected = checked.where("reason IS NULL").select("file_id", *CASE_HEADINGS)
     run_together(
         spark,
         partial(warehouse.snapshot, "source", "covid", selected),

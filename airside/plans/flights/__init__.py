@@ -21,6 +21,7 @@ from airside.plans.flights.totals import (
     flight_source_reconcile,
     flight_totals,
     flight_totals_yearly,
+    report_flight_totals,
 )
 from airside.plans.flights.trials import flights_dirty, repair_accuracy
 
@@ -41,6 +42,7 @@ __all__ = [
     "recovery_clusters",
     "region_table_extract",
     "repair_accuracy",
+    "report_flight_totals",
     "report_region_detect",
     "row_ordinal",
     "sigma_clip_converged",

@@ -5,56 +5,68 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.operators.joins import changed_rows
+from airside.operators.joins import changed_rows, differences, stack
 from airside.plans.flights.repair import DAY, SERIES, repair_days, reported_days
+from airside.sources.incremental import Markers
 from airside.sources.landing import read_landed
-from airside.sources.literals import literal_table
 from airside.sources.warehouse import Warehouse
 from airside.storage import checkpoint
 
 LAST_FULL_LOAD = date(2021, 11, 1)
 
-_REPAIRED = """
-    company_name string, airport string, flight_date date,
-    departures bigint, arrivals bigint, flights bigint, imputed boolean"""
-_CHANGES = """
-    company_name string, airport string, flight_date date,
-    change_kind string, old_flights bigint, new_flights bigint"""
+_DAY = "company_name string, airport string, flight_date date"
+_FIGURES = "departures bigint, arrivals bigint, flights bigint, imputed boolean"
+_CHANGES = f"{_DAY}, old struct<{_FIGURES}>, new struct<{_FIGURES}>"
 _EXTENTS = "company_name string, airport string, row_count bigint, last_row_id bigint"
 
 
 class RepairedFlights:
-    """The table ``current_flights``, and a record of how much of each series' feed it reflects."""
+    """The table ``current_flights``, and a record of how much of each series' feed it reflects.
+
+    A refresh writes a batch of one number to three tables: the extents of the series it covers,
+    the changes that it finds, and only then the flights. Until it is marked as done, the next
+    refresh finishes it and returns its changes too.
+    """
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.keyed_table("current_flights", _REPAIRED, DAY)
+        self.table = warehouse.keyed_table("current_flights", f"{_DAY}, {_FIGURES}", DAY)
         self._extents = warehouse.keyed_table("feed_extents", _EXTENTS, SERIES)
+        self._changes = warehouse.batch_table("flight_changes", _CHANGES)
+        self._done = Markers(warehouse.spark, warehouse.path("runs", "flight_refreshes"))
 
     def load(self, feed: DataFrame) -> None:
         """Fill the table for the first time, unless that has been done."""
-        if not self.table.exists():
-            self.table.upsert(repair_days(reported_days(feed)))
-            self._extents.upsert(_extents(feed))
+        if self._done.count() == 0:
+            self._extents.upsert(_extents(feed), batch=0)
+            self._changes.append(self._changes.read([]), batch=0)
+            self.table.upsert(repair_days(reported_days(feed)), batch=0)
+            self._done.mark(0)
 
     def refresh(self, feed: DataFrame) -> DataFrame:
         """Repair anew the series that have grown, and store and return the days that changed.
 
-        A new row moves its series' bounds and means, so any day of that series can change. The
-        extents are recorded last, so a refresh that fails is simply done again.
+        A new row moves its series' bounds and means, so any day of that series can change.
         """
         extents = _extents(feed)
+        unfinished = range(self._done.count(), self._extents.batch_count())
+        batches = {batch: self._apply(batch, feed, extents) for batch in unfinished}
         grown = checkpoint(extents.join(self._extents.read(), extents.columns, "left_anti"))
-        if grown.isEmpty():
-            return literal_table(feed.sparkSession, [], _CHANGES)
+        if not grown.isEmpty():
+            batches[unfinished.stop] = self._apply(unfinished.stop, feed, grown)
+        for batch in batches:
+            self._done.mark(batch)
+        return differences(_net([*batches.values()] or [self._changes.read([])])).selectExpr(
+            *DAY, "change_kind", "old.flights AS old_flights", "new.flights AS new_flights"
+        )
 
+    def _apply(self, batch: int, feed: DataFrame, grown: DataFrame) -> DataFrame:
+        """Write a batch. What a failed attempt has stored of it is used as it is."""
+        grown = self._extents.upsert(grown, batch)
         stored = self.table.read().join(grown, list(SERIES), "left_semi")
         repaired = repair_days(reported_days(feed).join(grown, list(SERIES), "left_semi"))
-        changes = checkpoint(changed_rows(stored, repaired, DAY))
-        self.table.upsert(changes.select(*DAY, "new.*", "new"), delete_where=F.isnull("new"))
-        self._extents.upsert(grown)
-        return changes.selectExpr(
-            *DAY, "change_kind", "old.flights AS old_flights", "new.flights AS new_flights"
-        )
+        changes = self._changes.append(changed_rows(stored, repaired, DAY), batch)
+        self.table.upsert(changes.select(*DAY, "new.*", "new"), batch, F.isnull("new"))
+        return changes
 
 
 def daily_flights_refresh(
@@ -65,19 +77,26 @@ def daily_flights_refresh(
 ) -> DataFrame:
     """Bring the repaired flights up to date and list the days that changed.
 
-    An empty warehouse is first loaded with the rows received before ``since``. The refresh is
-    repeated at the end, to verify that nothing is left to do.
+    An empty warehouse is first loaded with the rows received before ``since``. Every refresh's
+    changes are kept in the table ``flight_changes``.
     """
     flights = RepairedFlights(warehouse or Warehouse.scratch(spark))
     feed = read_landed(spark, data_dir, "flight_days")
     flights.load(feed.where(F.col("received_at") < since))
-    changes = flights.refresh(feed)
-    if not flights.refresh(feed).isEmpty():
-        raise RuntimeError("The table current_flights was changed during its refresh")
-    return changes
+    return flights.refresh(feed)
 
 
 def _extents(feed: DataFrame) -> DataFrame:
     return feed.groupBy(*SERIES).agg(
         F.count("*").alias("row_count"), F.max("row_id").alias("last_row_id")
     )
+
+
+def _net(batches: list[DataFrame]) -> DataFrame:
+    """Give each day's state before the first and after the last batch that changed it."""
+    if len(batches) == 1:
+        return batches[0]
+    steps = stack(*(batch.withColumn("step", F.lit(step)) for step, batch in enumerate(batches)))
+    return steps.groupBy(*DAY).agg(
+        F.min_by("old", "step").alias("old"), F.max_by("new", "step").alias("new")
+    )

@@ -1,6 +1,6 @@
 """Find the table on report pages for which the template has no rectangle."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airside.functions.dates import parse_date
@@ -9,16 +9,11 @@ from airside.plans.flights.repair import DATE_LAYOUT
 from airside.plans.flights.reports import unreadable_templates
 from airside.sources.landing import read_landed
 from airside.sources.printed_pages import PAGE, page_lines, page_regions
+from airside.storage import checkpoint
 
 # What a figure cell can read: one or two counts, or a mark for "not available".
 FIGURE = r"\A *(?:(?:[0-9]+|-|k\.A\.) *)++\z"
 
-# A line with this many words is prose. A table line has five at most, and perhaps a margin note.
-PROSE_WORDS = 16
-
-# Fewer dated lines than this are not taken for a table.
-MIN_TABLE_LINES = 3
-
 # Figures are aligned on the right, so a column ends where its words do: this many points a digit.
 DIGIT_WIDTH = 5.0
 
@@ -29,51 +24,79 @@ MARGIN = 3.0
 def propose_regions(words: DataFrame) -> DataFrame:
     """Find the rectangle of each page's daily table from its words alone.
 
-    A table line has exactly one date, and then a figure or nothing. That rules out chart axes,
-    which have several dates, and footers, where text follows. The side edges are medians over the
-    lines, so that notes in the margin do not move them.
+    The side edges are medians over the lines where figures directly follow a date, or else over
+    those that end in their only date, so that notes in the margin do not move them. The table's
+    lines are those that have a date and only figures between the edges. That rules out chart axes,
+    which have several dates, and footers, where text follows.
     """
 
-    def is_date(placed: Column) -> Column:
-        first_token = F.substring_index(F.trim(placed["word"]), " ", 1)
-        return parse_date(first_token, DATE_LAYOUT).isNotNull()
-
-    def right_end(placed: Column) -> Column:
-        return placed["x"] + DIGIT_WIDTH * F.length(placed["word"])
-
-    lines = (
-        page_lines(words, PROSE_WORDS)
-        .withColumn("dates", F.filter("words", is_date))
-        .where((F.size("words") < PROSE_WORDS) & (F.size("dates") == 1))
-        .withColumn("rest", F.expr("filter(words, placed -> placed.x > get(dates, 0).x)"))
-        .withColumn("figures", F.filter("rest", lambda placed: placed["word"].rlike(FIGURE)))
-        .where("get(rest, 0) <=> get(figures, 0)")
-        .withColumn("left", F.expr("get(dates, 0).x"))
-        .withColumn("right", F.array_max(F.transform("figures", right_end)))
+    def median(edge: Column) -> Column:
+        page = Window.partitionBy(*PAGE)
+        with_figures = F.when(F.length("run") > 1, edge)
+        medians = (F.percentile_approx(edges, 0.5).over(page) for edges in (with_figures, edge))
+        return F.coalesce(*medians)
+
+    last = F.expr("get(words, start + length(run) - 1)")
+    right_end = last["x"] + DIGIT_WIDTH * F.length(last["word"])
+    inside = F.expr("filter(words, placed -> placed.x BETWEEN x1 AND x2)")
+    return (
+        page_lines(words)
+        .withColumn("kinds", _kinds(F.col("words")))
+        .withColumn("run", F.expr("regexp_substr(kinds, 'DF+')"))
+        .withColumn("run", F.expr("coalesce(run, if(kinds RLIKE '^[^D]*D$', 'D', NULL))"))
+        .withColumn("start", F.expr("instr(kinds, run) - 1"))
+        .withColumns(
+            {
+                "x1": median(F.expr("get(words, start).x")) - MARGIN,
+                # Of two middle values the lower is taken, so negating takes the outer one here too.
+                "x2": MARGIN - median(-right_end),
+            }
+        )
+        .where(_kinds(inside).rlike("^DF*$"))
+        .groupBy(*PAGE, "x1", "x2")
+        .agg(
+            (F.min("top") - MARGIN).alias("y1"),
+            (F.max("bottom") + MARGIN).alias("y2"),
+            F.count("*").alias("line_count"),
+        )
     )
-    regions = lines.groupBy(*PAGE).agg(
-        (F.median("left") - MARGIN).alias("x1"),
-        (F.median("right") + MARGIN).alias("x2"),
-        (F.min("top") - MARGIN).alias("y1"),
-        (F.max("bottom") + MARGIN).alias("y2"),
-        F.count("*").alias("line_count"),
-    )
-    return regions.where(F.isnotnull("x2") & (F.col("line_count") >= MIN_TABLE_LINES))
 
 
 def report_region_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a table rectangle for each page whose template entry is missing or unreadable.
 
     The columns are those of a template entry, with the table's ``line_count`` and the ``reason``
-    why the page needed one. Pages on which no table is found give no row.
+    why the page needed one. A page without a table has no edges, and says so as its ``outcome``.
     """
     reports = read_landed(spark, data_dir, "flight_reports")
-    words = read_landed(spark, data_dir, "report_words").dropna()
+    words = read_landed(spark, data_dir, "report_words")
     regions = page_regions(reports, "template_json")
-    proposals = propose_regions(lookup(words, regions, PAGE, spread_by="y", how="left_anti"))
-    return proposals.join(unreadable_templates(reports), "report_id", "left").selectExpr(
-        *proposals.columns,
-        "x2 - x1 AS width",
-        "y2 - y1 AS height",
-        "coalesce(reason, 'page_not_in_template') AS reason",
+    uncovered = checkpoint(lookup(words, regions, PAGE, spread_by="y", how="left_anti"))
+    pages = uncovered.select(*PAGE).distinct()
+    reasons = unreadable_templates(reports).select("report_id", "reason")
+    return (
+        lookup(pages, reasons, ["report_id"], spread_by="page_no")
+        .join(propose_regions(uncovered.dropna()), list(PAGE), "left")
+        .selectExpr(
+            "* EXCEPT (reason, line_count)",
+            "coalesce(line_count, 0) AS line_count",
+            "x2 - x1 AS width",
+            "y2 - y1 AS height",
+            "coalesce(reason, 'page_not_in_template') AS reason",
+            "if(line_count IS NULL, 'no_dated_line', 'proposed') AS outcome",
+        )
     )
+
+
+def _kinds(words: Column) -> Column:
+    """Spell a line's words as D for a date, F for a figure and T for other text.
+
+    A word that holds a date and figures is a D.
+    """
+
+    def kind(placed: Column) -> Column:
+        first_token = F.substring_index(F.trim(placed["word"]), " ", 1)
+        is_date = parse_date(first_token, DATE_LAYOUT).isNotNull()
+        return F.when(is_date, "D").when(placed["word"].rlike(FIGURE), "F").otherwise("T")
+
+    return F.array_join(F.transform(words, kind), "")

@@ -9,6 +9,7 @@ from airside.concurrency import run_together
 from airside.functions.dates import parse_date
 from airside.functions.text import null_non_numeric
 from airside.operators.duplicates import latest_per_key
+from airside.operators.joins import lookup
 from airside.operators.projections import keep_parsed
 from airside.plans.flights.repair import DATE_LAYOUT, DAY, repair_days
 from airside.sources import printed_pages
@@ -55,7 +56,10 @@ def daily_flights(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     reports = read_landed(spark, data_dir, "flight_reports")
-    lines = region_table_extract(spark, data_dir).join(reports.drop("template_json"), "report_id")
+    words = read_landed(spark, data_dir, "report_words")
+    lines = region_table_extract(spark, data_dir).transform(
+        lookup, reports.drop("template_json"), ["report_id"], "flight_date", "inner", words
+    )
     days = latest_per_key(lines, DAY, ["published_at", *PAGE, "line_no"])
     staged, _ = run_together(
         spark,

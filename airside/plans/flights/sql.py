@@ -219,6 +219,19 @@ SELECT company_name,
     (sum(flights) FILTER (year(month_end) = 2021))::BIGINT AS flights_2021
 FROM ({FLIGHT_TOTALS}) GROUP BY ALL"""
 
+REPORT_FLIGHT_TOTALS = f"""
+WITH printed AS (
+    SELECT company_name, last_day(flight_date) AS month_end, sum(flights)::BIGINT AS total,
+        'daily' AS feed, coalesce(sum(flights) FILTER (imputed), 0)::BIGINT AS imputed_flights
+    FROM ({DAILY_FLIGHTS}) WHERE year(flight_date) >= 2019 GROUP BY ALL HAVING total > 0)
+SELECT * RENAME (total AS flights),
+    (sum(total) OVER (PARTITION BY company_name, year(month_end)))::BIGINT AS year_flights
+FROM (
+    FROM printed
+    UNION ALL SELECT company_name, month_end, monthly_flights, 'monthly', 0
+    FROM ({FLIGHTS_BY_FEED}) ANTI JOIN printed USING (company_name, month_end)
+    WHERE monthly_flights > 0)"""
+
 FLIGHT_SOURCE_RECONCILE = f"""
 WITH months AS ({FLIGHTS_BY_FEED})
 SELECT *, daily_flights - monthly_flights AS difference,

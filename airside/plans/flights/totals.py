@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airside.concurrency import run_together
+from airside.operators.aggregates import monthly_sum
 from airside.operators.joins import stack
 from airside.operators.reshape import pivot_years
 from airside.plans.flights.repair import load_repaired_months
-from airside.plans.traffic.amounts import CATEGORIES, is_group_total, load_traffic
+from airside.plans.flights.reports import daily_flights
+from airside.plans.traffic.amounts import CATEGORIES, is_group_total, load_traffic, monthly_traffic
 from airside.sources.warehouse import Warehouse
 
 COMPANY_MONTH = ("company_name", "month_end")
@@ -77,6 +81,28 @@ def flight_totals_yearly(
     return yearly_flights(load_flight_totals(spark, data_dir), years)
 
 
+def report_flight_totals(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Total the flights of printed reports and workbooks per company, month and year.
+
+    Both sources are staged first, and the table ``agg_report_flights`` is built from those.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    staging = (partial(job, spark, data_dir, warehouse) for job in (daily_flights, monthly_traffic))
+    daily, traffic = run_together(spark, *staging)
+    filled_in = daily.where("imputed").withColumnRenamed("flights", "imputed_flights")
+    imputed = monthly_sum(filled_in, ["company_name"], "flight_date", ["imputed_flights"])
+    year = Window.partitionBy("company_name", F.year("month_end"))
+    totals = (
+        total_flights(daily, traffic)
+        .join(imputed, list(COMPANY_MONTH), "left")
+        .fillna(0, "imputed_flights")
+        .withColumn("year_flights", F.sum("flights").over(year))
+    )
+    return warehouse.replace_table("agg_report_flights", totals)
+
+
 def flight_source_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the daily feed with the workbook, month by month, for companies that have both."""
     months = flights_by_feed(load_repaired_months(spark, data_dir), load_traffic(spark, data_dir))

@@ -19,12 +19,16 @@ from airside.plans.traffic.amounts import checked_workbooks, current_amounts
 from airside.sources.landing import read_landed
 
 
-def with_new_cases(months: DataFrame, cases: DataFrame, whole_month: bool = False) -> DataFrame:
-    """Add the country's new cases on each month's last day, or over the ``whole_month``."""
+def with_country_figures(months: DataFrame, figures: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Add each row's figures by country and month. A country is hot if many companies are in it."""
+    return lookup(months, figures, ["country", "month_end"], "company_name", keyed_like=watchlist)
+
+
+def new_cases(cases: DataFrame, whole_month: bool = False) -> DataFrame:
+    """Give each country's new cases on each month's last day, or over the ``whole_month``."""
     if not whole_month:
         cases = cases.where("case_date = last_day(case_date)")
-    per_month = monthly_sum(cases, ["country"], "case_date", ["new_cases"])
-    return lookup(months, per_month, ["country", "month_end"], spread_by="company_name")
+    return monthly_sum(cases, ["country"], "case_date", ["new_cases"])
 
 
 def load_watched_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +42,8 @@ def flights_vs_covid(spark: SparkSession, data_dir: str, whole_month: bool = Fal
     """Put each company's monthly flights beside its country's new cases on the month's last day."""
     countries = read_landed(spark, data_dir, "watchlist").select("company_name", "country")
     months = load_flight_totals(spark, data_dir).join(countries, "company_name", "left")
-    return with_new_cases(months, load_clean_cases(spark, data_dir), whole_month).select(
+    cases = new_cases(load_clean_cases(spark, data_dir), whole_month)
+    return with_country_figures(months, cases, countries).select(
         "company_name", "month_end", "flights", "country", "new_cases"
     )
 
@@ -46,7 +51,8 @@ def flights_vs_covid(spark: SparkSession, data_dir: str, whole_month: bool = Fal
 def price_vs_covid(spark: SparkSession, data_dir: str, whole_month: bool = False) -> DataFrame:
     """Put each watched company's monthly price beside the new cases on the month's last day."""
     months = load_watched_prices(spark, data_dir)
-    return with_new_cases(months, load_clean_cases(spark, data_dir), whole_month).select(
+    cases = new_cases(load_clean_cases(spark, data_dir), whole_month)
+    return with_country_figures(months, cases, read_landed(spark, data_dir, "watchlist")).select(
         "company_name", "ticker", "country", "month_end", "share_price", "new_cases"
     )
 

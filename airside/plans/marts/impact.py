@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.operators.aggregates import correlation, least_squares
-from airside.operators.joins import as_of_join, lookup
+from airside.operators.joins import as_of_join
 from airside.plans.cases.cleaning import load_clean_cases
 from airside.plans.cases.summaries import monthly_cases
 from airside.plans.companies.environment import co2_totals, load_indicators
 from airside.plans.flights.repair import load_repaired_flights
 from airside.plans.flights.totals import COMPANY_MONTH, load_flight_totals
-from airside.plans.marts.charts import load_watched_prices
+from airside.plans.marts.charts import load_watched_prices, with_country_figures
 from airside.plans.prices.cleaning import load_clean_prices
 from airside.plans.prices.summaries import daily_closes
 from airside.sources.landing import read_landed
+from airside.storage import checkpoint
 
 MIN_CORRELATED_MONTHS = 3
 MIN_FITTED_DAYS = 30
@@ -48,7 +49,7 @@ def monthly_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = load_watched_prices(spark, data_dir).select(*COMPANY_MONTH, "share_price")
     months = flights.join(prices, list(COMPANY_MONTH), "full").join(watchlist, "company_name")
     cases = monthly_cases(load_clean_cases(spark, data_dir))
-    return lookup(months, cases, ["country", "month_end"], spread_by="company_name").selectExpr(
+    return with_country_figures(months, cases, watchlist).selectExpr(
         *COMPANY_MONTH,
         "flights",
         "share_price",
@@ -70,7 +71,7 @@ def covid_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_impact_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align each watched company's daily flights with that day's cases and its last known close."""
-    days = load_watched_days(spark, data_dir)
+    days = checkpoint(load_watched_days(spark, data_dir))
     closes = daily_closes(load_clean_prices(spark, data_dir))
     priced = as_of_join(days, closes, ["ticker"], "flight_date", "price_date")
     return with_daily_cases(priced, load_clean_cases(spark, data_dir)).select(

@@ -113,15 +113,13 @@ def ingest_run_all(
     data_dir: str,
     warehouse: Warehouse | None = None,
     run_id: str | None = None,
-    restart_after: int | None = 1,
 ) -> DataFrame:
     """Run the three document ingestions and account for their tables as read back.
 
-    Pass the ``run_id`` of a failed run to resume it. The run stops and resumes once by itself after
-    ``restart_after`` tables, so that resuming is exercised every time; None turns that off.
+    Pass the ``run_id`` of a failed run to resume it.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    _run_to_the_end(partial(ingest, warehouse, data_dir), run_id, restart_after)
+    ingest(warehouse, data_dir, run_id or uuid.uuid4().hex)
     accounts = (
         warehouse.read(name).agg(
             F.lit(name).alias("table_name"),
@@ -141,15 +139,13 @@ def mart_refresh(
     data_dir: str,
     warehouse: Warehouse | None = None,
     run_id: str | None = None,
-    restart_after: int | None = 2,
 ) -> DataFrame:
     """Rebuild the staged tables and the four marts, and account for the marts as read back.
 
-    Pass the ``run_id`` of a failed run to resume it. The run stops and resumes once by itself after
-    ``restart_after`` marts, so that resuming is exercised every time; None turns that off.
+    Pass the ``run_id`` of a failed run to resume it.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    _run_to_the_end(partial(refresh_marts, warehouse, data_dir), run_id, restart_after)
+    refresh_marts(warehouse, data_dir, run_id or uuid.uuid4().hex)
     accounts = (
         warehouse.read(name).agg(
             F.lit(name).alias("table_name"),
@@ -160,12 +156,3 @@ def mart_refresh(
         for name, output in MARTS.items()
     )
     return stack(*accounts)
-
-
-def _run_to_the_end(
-    run: Callable[..., list[str]], run_id: str | None, restart_after: int | None
-) -> None:
-    run_id = run_id or uuid.uuid4().hex
-    if restart_after is not None:
-        run(run_id, limit=restart_after)
-    run(run_id)

@@ -29,6 +29,17 @@ LINK_KEYS = {
     "co2": "company_name",
 }
 
+# The staged table for each field of CleanTables, in that order, and how to do without it.
+LOADERS = {
+    "airport": load_directory,
+    "esg_ratings": load_ratings,
+    "airport_env_ind": load_indicators,
+    "share_prices": load_plausible_quotes,
+    "covid": load_clean_cases,
+    "repaired_flights": load_repaired_months,
+    "monthly_traffic": load_traffic,
+}
+
 
 @dataclass(frozen=True)
 class CleanTables:
@@ -46,18 +57,17 @@ class CleanTables:
     traffic: DataFrame
 
 
-def load_clean_tables(spark: SparkSession, data_dir: str) -> CleanTables:
-    """Clean all landed sources without staging them."""
-    loaders = (
-        load_directory,
-        load_ratings,
-        load_indicators,
-        load_plausible_quotes,
-        load_clean_cases,
-        load_repaired_months,
-        load_traffic,
-    )
-    return CleanTables(*run_together(spark, *(partial(load, spark, data_dir) for load in loaders)))
+def load_clean_tables(
+    spark: SparkSession, data_dir: str, staged_in: Warehouse | None = None
+) -> CleanTables:
+    """Clean the landed sources without staging them, but read those that are already staged."""
+
+    def load(name: str) -> DataFrame:
+        if staged_in and staged_in.has_table(name):
+            return staged_in.read(name)
+        return LOADERS[name](spark, data_dir)
+
+    return CleanTables(*run_together(spark, *(partial(load, name) for name in LOADERS)))
 
 
 def linked_sources(tables: CleanTables) -> dict[str, DataFrame]:
@@ -74,7 +84,7 @@ def linked_sources(tables: CleanTables) -> dict[str, DataFrame]:
 def summarise_companies(tables: CleanTables) -> DataFrame:
     """Add every source's figures to the directory rows whose ticker has prices.
 
-    Many rows may share a country, a ticker or a name, so all three joins are salted.
+    Many rows may share a country, a ticker or a name, so the hot keys of all three are salted.
     """
     sources = linked_sources(tables)
     by_name = (
@@ -83,22 +93,29 @@ def summarise_companies(tables: CleanTables) -> DataFrame:
         .join(sources["co2"], "company_name", "full")
     )
     figures = [name for source in sources.values() for name in source.columns[1:]]
+    add = partial(lookup, spread_by="listing", keyed_like=tables.directory)
     return (
         tables.directory.withColumn("listing", F.hash("*"))
-        .transform(lookup, sources["prices"], ["ticker"], spread_by="listing", how="inner")
-        .transform(lookup, sources["cases"], ["country"], spread_by="listing")
-        .transform(lookup, by_name, ["company_name"], spread_by="listing")
+        .transform(add, sources["prices"], ["ticker"], how="inner")
+        .transform(add, sources["cases"], ["country"])
+        .transform(add, by_name, ["company_name"])
         .select(*tables.directory.columns, *figures)
     )
 
 
 def airport_summary(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    use_staged: bool = True,
 ) -> DataFrame:
-    """Join the directory with ratings, prices, cases, flights and CO2: ``agg_airport_summary``."""
+    """Join the directory with ratings, prices, cases, flights and CO2: ``agg_airport_summary``.
+
+    A source that the warehouse has staged is read from there, unless ``use_staged`` is off.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    summary = summarise_companies(load_clean_tables(spark, data_dir))
-    return warehouse.replace_table("agg_airport_summary", summary)
+    tables = load_clean_tables(spark, data_dir, warehouse if use_staged else None)
+    return warehouse.replace_table("agg_airport_summary", summarise_companies(tables))
 
 
 def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

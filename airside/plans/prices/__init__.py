@@ -2,7 +2,8 @@
 
 from airside.plans.prices.audits import price_limit_check, price_repair_log
 from airside.plans.prices.cleaning import share_price_clean
-from airside.plans.prices.history import price_history_extract
+from airside.plans.prices.dividends import dividend_returns
+from airside.plans.prices.history import price_history_extract, quote_pages_clean
 from airside.plans.prices.inspection import (
     box_stats,
     csv_sink,
@@ -23,11 +24,13 @@ from airside.plans.prices.summaries import (
 __all__ = [
     "box_stats",
     "csv_sink",
+    "dividend_returns",
     "drop_rows_by_id",
     "head_rows",
     "price_history_extract",
     "price_limit_check",
     "price_repair_log",
+    "quote_pages_clean",
     "rows_containing",
     "rows_with_nulls",
     "share_price_change",

@@ -1,6 +1,6 @@
 """Account for what the price cleaning changes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airside.functions.numbers import row_mean
@@ -13,10 +13,11 @@ from airside.plans.prices.cleaning import (
     clean_prices,
     typed_quotes,
 )
+from airside.plans.prices.summaries import daily_closes
 from airside.sources.landing import read_landed
 
-# Slipped decimal points are rare. With more closes above the limit than this, the share is dear.
-MAX_SLIP_SHARE = 0.05
+# A decimal point slips on single days. A share above the limit on this many in a row is dear.
+MIN_DEAR_DAYS = 5
 
 
 def price_repair_log(spark: SparkSession, data_dir: str, limit: float = PRICE_LIMIT) -> DataFrame:
@@ -44,18 +45,29 @@ def price_repair_log(spark: SparkSession, data_dir: str, limit: float = PRICE_LI
     )
 
 
-def price_limit_check(spark: SparkSession, data_dir: str, limit: float = PRICE_LIMIT) -> DataFrame:
+def price_limit_check(
+    spark: SparkSession, data_dir: str, limit: float = PRICE_LIMIT, min_days: int = MIN_DEAR_DAYS
+) -> DataFrame:
     """List the tickers with closes above the limit, and mark the shares that really cost that much.
 
-    The cleaning replaces every such close, so a marked ticker's cleaned prices are not to be used.
+    A day's last scraped close counts, and a share is dear if ``min_days`` in a row are above. The
+    cleaning replaces every such close, so a marked ticker's cleaned prices are not to be used.
     """
     quotes = typed_quotes(checked_quotes(read_landed(spark, data_dir, "price_rows")))
+    above = is_above("close_price", limit)
+    # There is one close per day, so the calendar bounds this window.
+    run = F.count_if(~above).over(Window.partitionBy("ticker").orderBy("price_date"))
     return (
-        quotes.groupBy("ticker")
+        daily_closes(quotes)
+        .withColumn("run", run)
+        .groupBy("ticker", "run")
+        .agg(F.count("*").alias("days"), F.count_if(above).alias("days_above"))
+        .groupBy("ticker")
         .agg(
-            F.count("close_price").alias("close_count"),
-            F.count_if(is_above("close_price", limit)).alias("above_count"),
+            F.sum("days").alias("close_count"),
+            F.sum("days_above").alias("above_count"),
+            F.max("days_above").alias("longest_run"),
         )
         .where("above_count > 0")
-        .withColumn("is_dear", F.col("above_count") > MAX_SLIP_SHARE * F.col("close_count"))
+        .withColumn("is_dear", F.col("longest_run") >= min_days)
     )

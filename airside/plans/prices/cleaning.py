@@ -44,6 +44,11 @@ def checked_quotes(scraped: DataFrame) -> DataFrame:
     return quotes.withColumn("reason", reason)
 
 
+def rejected_quotes(checked: DataFrame) -> DataFrame:
+    """List the checked quotes that cannot be read."""
+    return checked.where("reason IS NOT NULL").drop("quote_date")
+
+
 def typed_quotes(checked: DataFrame) -> DataFrame:
     """Keep the readable quotes, with a date and numbers in place of their text."""
     # Later joins would add these null checks to only one of the two branches that read the quotes,
@@ -98,5 +103,4 @@ def share_price_clean(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     checked = checked_quotes(read_landed(spark, data_dir, "price_rows"))
-    rejected = checked.where("reason IS NOT NULL").drop("quote_date")
-    return warehouse.stage("share_prices", clean_prices(checked, limit), rejected)
+    return warehouse.stage("share_prices", clean_prices(checked, limit), rejected_quotes(checked))

@@ -1,10 +1,16 @@
-"""Raw price rows from landed quote pages."""
+"""Price rows from landed quote pages."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.text import strip_thousands
-from airside.plans.prices.cleaning import CELLS
+from airside.plans.prices.cleaning import (
+    CELLS,
+    PRICE_LIMIT,
+    checked_quotes,
+    clean_prices,
+    rejected_quotes,
+)
 from airside.sources.landing import of_kind, read_landed
 from airside.sources.warehouse import Warehouse
 from airside.sources.web_pages import body_rows, cell_at, read_tables, table_inside
@@ -31,3 +37,20 @@ def price_history_extract(
     rows = checkpoint(history_rows(read_landed(spark, data_dir, "landed_pages")))
     warehouse.snapshot("source", "price_history", rows)
     return rows
+
+
+def quote_pages_clean(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    limit: float = PRICE_LIMIT,
+) -> DataFrame:
+    """Extract the quote pages' prices and clean all pages of a ticker as one history.
+
+    Writes the source snapshot, stages ``page_share_prices`` and quarantines unreadable quotes.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    checked = checked_quotes(price_history_extract(spark, data_dir, warehouse))
+    in_order = checked.withColumn("row_id", F.struct("page_id", "row_idx"))
+    cleaned = clean_prices(in_order, limit).selectExpr("row_id.*", "* EXCEPT (row_id)")
+    return warehouse.stage("page_share_prices", cleaned, rejected_quotes(checked))

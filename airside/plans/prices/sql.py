@@ -1,4 +1,7 @@
-"""What the price jobs return, in DuckDB SQL, for the tests to compare them with."""
+"""What the price jobs return, in DuckDB SQL, for the tests to compare them with.
+
+SQL cannot read web pages, so the rows of quote pages come from the view ``staged_history``.
+"""
 
 TRADED = "open_price, high_price, low_price, close_price"
 PRICES = f"{TRADED}, adj_close"
@@ -63,10 +66,17 @@ JOIN ({SCRAPED_CELLS}) USING (row_id)
 WHERE cell_idx BETWEEN 1 AND 5 AND repair IS NOT NULL"""
 
 PRICE_LIMIT_CHECK = f"""
-SELECT ticker, count(close_price) AS close_count,
-    count(*) FILTER (round(close_price, 6) > 500) AS above_count,
-    20 * above_count > close_count AS is_dear
-FROM ({TYPED_QUOTES}) GROUP BY ticker HAVING above_count > 0"""
+WITH days AS (
+    SELECT ticker, round(arg_max(close_price, row_id), 6) > 500 AS is_above,
+        row_number() OVER (PARTITION BY ticker ORDER BY price_date) AS day_no
+    FROM ({TYPED_QUOTES}) WHERE close_price IS NOT NULL GROUP BY ticker, price_date),
+runs AS (
+    SELECT *, day_no - max(if(is_above, 0, day_no)) OVER (PARTITION BY ticker ORDER BY day_no)
+        AS run
+    FROM days)
+SELECT ticker, count(*) AS close_count, count(*) FILTER (is_above) AS above_count,
+    max(run) AS longest_run, longest_run >= 5 AS is_dear
+FROM runs GROUP BY ticker HAVING above_count > 0"""
 
 SHARE_PRICE_SUMMARY = f"""
 SELECT ticker, last_day(price_date) AS month_end, avg(close_price) AS share_price,
@@ -100,6 +110,35 @@ SELECT *, trough_price / nullif(base_price, 0) - 1 AS trough_change,
             AND round(close_price, 6) >= round(base_price, 6)) AS recovery_date
 FROM bases JOIN later USING (ticker)"""
 
+QUOTE_PAGES_CLEAN = f"""
+WITH price_rows AS (
+    SELECT *, row_number() OVER (ORDER BY page_id, row_idx) AS row_id FROM staged_history)
+SELECT page_id, row_idx, cleaned.* EXCLUDE (row_id)
+FROM ({SHARE_PRICE_CLEAN}) cleaned JOIN price_rows USING (row_id)"""
+
+DIVIDEND_RETURNS = f"""
+WITH notices AS (
+    SELECT row_id, try_cast(split_part(arg_min(cell_text, cell_idx), ' ', 1) AS DOUBLE) AS amount
+    FROM ({SCRAPED_CELLS})
+    WHERE cell_idx BETWEEN 1 AND 5 AND regexp_full_match(cell_text, {DECIMAL} || ' Dividend')
+    GROUP BY ALL),
+payments AS (
+    SELECT ticker, {PRICE_DATE} AS day, arg_max(amount, row_id) AS amount
+    FROM notices JOIN price_rows USING (row_id) WHERE day IS NOT NULL GROUP BY ALL),
+paid AS (
+    SELECT ticker, year(day)::INT AS report_year, count(*) AS n, sum(amount) AS amount
+    FROM payments GROUP BY ALL),
+closed AS (
+    SELECT ticker, year(price_date)::INT AS report_year, arg_max(close_price, price_date) AS close
+    FROM ({DAILY_CLOSES}) GROUP BY ALL),
+years AS (
+    SELECT ticker, report_year, coalesce(n, 0) AS payment_count,
+        coalesce(amount, 0) AS dividend_total, close AS last_close
+    FROM paid FULL JOIN closed USING (ticker, report_year))
+SELECT y.*, dividend_total / nullif(last_close, 0) AS dividend_yield,
+    (last_close + dividend_total) / nullif(c.close, 0) AS return_factor
+FROM years y LEFT JOIN closed c ON c.ticker = y.ticker AND c.report_year = y.report_year - 1"""
+
 NUMBERED_ROWS = """
 SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY row_id) - 1 AS row_pos FROM price_rows"""
 

@@ -1,6 +1,7 @@
 """Single steps that join or stack tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airside.operators import joins
 from airside.operators.projections import nan_to_null, select_existing
@@ -31,15 +32,19 @@ def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every ticker's monthly price beside the focus countries' cases at the month's end."""
     months = monthly_prices(load_plausible_quotes(spark, data_dir))
     cases = focus_cases(load_clean_cases(spark, data_dir))
-    days = cases.withColumnRenamed("case_date", "month_end")
-    return joins.lookup(months, days, ["month_end"], spread_by="ticker")
+    days = cases.where("case_date = last_day(case_date)")
+    # There is at most one row per month, so the calendar bounds this broadcast.
+    month_ends = F.broadcast(days.withColumnRenamed("case_date", "month_end"))
+    return months.join(month_ends, "month_end", "left")
 
 
 def lookup_override(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the country corrections to the watchlist, keeping the old value beside the new."""
     watchlist = read_landed(spark, data_dir, "watchlist")
     corrections = _country_corrections(spark, data_dir)
-    return joins.lookup_override(watchlist, corrections, ["company_name"], "country", "old_country")
+    return joins.lookup_override(
+        watchlist, corrections, ["company_name"], "country", "old_country", spread_by="ticker"
+    )
 
 
 def patch_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,15 +24,19 @@ from airside.sources.workbooks import range_cells, read_ranges
 def html_table_select(
     spark: SparkSession, data_dir: str, class_name: str = RESULT_TABLE_CLASS
 ) -> DataFrame:
-    """List the cells of each search page's first table with a class, under their headings."""
+    """List the cells of each search page's first table with a class, under their headings.
+
+    A short row is padded to the headings, and a cell beyond them has none.
+    """
     tables = web_pages.read_tables(_pages(spark, data_dir, "search"))
     return (
         tables.withColumn("rows", web_pages.table_with_class(class_name))
         .withColumn("headings", F.get("rows", 0)["cells"])
         .select("*", F.posexplode("rows.cells").alias("row_idx", "cells"))
         .where("row_idx > 0")
-        .select("*", F.posexplode("headings").alias("col_idx", "heading"))
-        .withColumn("cell_text", strip_thousands(web_pages.cell_at("cells", F.col("col_idx"))))
+        .select("*", F.posexplode(F.arrays_zip("headings", "cells")).alias("col_idx", "pair"))
+        .withColumn("heading", F.col("pair.headings"))
+        .withColumn("cell_text", strip_thousands(null_if_empty(F.col("pair.cells"))))
         .select("page_id", "row_idx", "col_idx", "heading", "cell_text")
     )
 

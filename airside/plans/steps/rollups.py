@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from airside.operators import aggregates, reshape
 from airside.plans.cases.cleaning import MEASURES, dated_cases, load_case_feed
 from airside.plans.flights.repair import COUNTS, SERIES, dated_flights
-from airside.plans.flights.totals import YEARS
 from airside.sources.landing import read_landed
 
 
@@ -40,9 +39,9 @@ def group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each airport's reported departures into one column per year."""
+    """Total each airport's reported departures into one column for each year of the feed."""
     days = dated_flights(read_landed(spark, data_dir, "flight_days"))
-    return reshape.pivot_years(days, SERIES, "flight_date", "departures", YEARS, "departures_")
+    return reshape.pivot_years(days, SERIES, "flight_date", "departures", None, "departures_")
 
 
 def melt(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,9 +75,11 @@ SELECT company_name, airport, avg(departures) AS mean_departures,
     max(departures) AS max_departures, min(departures) AS min_departures
 FROM flight_days GROUP BY ALL"""
 PIVOT_YEARS = f"""
-SELECT company_name, airport,
-    {each("2019, 2020, 2021", "sum(if(year(flight_date) = #, n, NULL))::BIGINT AS departures_#")}
-FROM (SELECT *, departures AS n FROM ({flights.DATED_FLIGHTS})) GROUP BY ALL"""
+FROM (
+    PIVOT (
+        SELECT company_name, airport, departures, 'departures_' || year(flight_date) AS heading
+        FROM ({flights.DATED_FLIGHTS}))
+    ON heading USING sum(departures)::BIGINT)"""
 MELT = f"""
 SELECT row_id, location_name, unnest(['total_cases', 'new_cases', 'stringency_index']) AS measure,
     unnest([total_cases, new_cases, stringency_index]) AS amount

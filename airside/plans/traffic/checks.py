@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airside.operators import reshape
-from airside.operators.faults import every, inject_duplicates, inject_nulls, inject_spikes
+from airside.operators.faults import every, inject_duplicates, inject_nulls, inject_spikes, recovery
 from airside.plans.traffic.amounts import AMOUNT_KEY, CATEGORIES, is_group_total, load_traffic
 from airside.sources.warehouse import Warehouse
 from airside.storage import checkpoint
@@ -55,6 +55,22 @@ def traffic_group_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dirty_amounts(amounts: DataFrame, copy_where: Column | None = None) -> DataFrame:
+    """Add copies of the selected rows, by default those of April 2020, then spikes and nulls."""
+    if copy_where is None:
+        copy_where = F.col("month_start") == COPIED_MONTH
+    in_order = Window.partitionBy("company_name").orderBy(
+        "is_copy", "month_start", "airport", "category", "amount"
+    )
+    return (
+        inject_duplicates(amounts, copy_where)
+        .withColumn("row_pos", F.row_number().over(in_order).cast("bigint") - 1)
+        .transform(inject_spikes, "amount", 5, every(40, "row_pos"))
+        .transform(inject_nulls, "amount", every(24, "row_pos"))
+        .selectExpr("company_name", "row_pos", "* EXCEPT (company_name, row_pos)")
+    )
+
+
 def traffic_dirty(
     spark: SparkSession,
     data_dir: str,
@@ -66,17 +82,26 @@ def traffic_dirty(
     ``copy_where`` selects the rows to copy, by default those of April 2020.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    if copy_where is None:
-        copy_where = F.col("month_start") == COPIED_MONTH
-    in_order = Window.partitionBy("company_name").orderBy(
-        "is_copy", "month_start", "airport", "category", "amount"
-    )
-    dirty = checkpoint(
-        inject_duplicates(load_traffic(spark, data_dir), copy_where)
-        .withColumn("row_pos", F.row_number().over(in_order).cast("bigint") - 1)
-        .transform(inject_spikes, "amount", 5, every(40, "row_pos"))
-        .transform(inject_nulls, "amount", every(24, "row_pos"))
-        .selectExpr("company_name", "row_pos", "* EXCEPT (company_name, row_pos)")
-    )
+    dirty = checkpoint(dirty_amounts(load_traffic(spark, data_dir), copy_where))
     warehouse.snapshot("dirty", "monthly_traffic", dirty)
     return dirty
+
+
+def traffic_dirty_clean(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    copy_where: Column | None = None,
+) -> DataFrame:
+    """Dirty the amounts, clean them and show which come out intact, damaged or lost.
+
+    Cleaning drops copies and null amounts, so spikes remain. Writes the dirty snapshot, and stages
+    the cleaned amounts as ``traffic_recleaned``.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    amounts = checkpoint(load_traffic(spark, data_dir))
+    dirty = dirty_amounts(amounts, copy_where)
+    warehouse.snapshot("dirty", "monthly_traffic", dirty)
+    compared = checkpoint(recovery(amounts, dirty.dropna(subset="amount"), ["amount"]))
+    warehouse.stage("traffic_recleaned", compared.where("status != 'lost'").select(amounts.columns))
+    return compared

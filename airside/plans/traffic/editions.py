@@ -35,8 +35,8 @@ def merge_editions(warehouse: Warehouse, workbooks: DataFrame) -> DataFrame:
     log.append(amounts.join(logged, "workbook_id", "left_anti"))
 
     companies = accepted.select("company_name").distinct()
-    merged = _across_editions(log.read()).transform(
-        lookup, companies, ["company_name"], spread_by="month_start", how="left_semi"
+    merged = _across_editions(
+        lookup(log.read(), companies, ["company_name"], spread_by="month_start", how="left_semi")
     )
     table = warehouse.keyed_table("merged_traffic", merged.schema, AMOUNT_KEY)
     table.upsert(merged)

@@ -43,3 +43,13 @@ numbered AS (
 SELECT company_name, row_pos, airport, category, month_start,
     CASE WHEN row_pos % 24 != 0 THEN amount * if(row_pos % 40 = 0, 5, 1) END AS amount, is_copy
 FROM numbered"""
+
+TRAFFIC_DIRTY_CLEAN = f"""
+SELECT company_name, airport, category, month_start, min(amount) AS amount,
+    CASE WHEN bool_and(is_dirty) THEN 'damaged' WHEN bool_or(is_dirty) THEN 'intact' ELSE 'lost' END
+        AS status,
+    count(*) FILTER (is_dirty) AS dirty_rows
+FROM (
+    SELECT *, false AS is_dirty FROM staged_traffic
+    UNION ALL BY NAME SELECT *, true AS is_dirty FROM ({TRAFFIC_DIRTY}) WHERE amount IS NOT NULL)
+GROUP BY company_name, airport, category, month_start, round(amount, 6)"""

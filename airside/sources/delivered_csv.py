@@ -58,7 +58,7 @@ def records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     return rows.withColumn("fits_header", F.size("fields").eqNullSafe(F.size("header")))
 
 
-def field(name: str) -> Column:
+def field(name: Column | str) -> Column:
     """Return a record's field under the first column with exactly this name.
 
     It is null if the file lacks the column, or if the field is empty or ``NA``.

@@ -1,20 +1,21 @@
 """Parquet tables that take changes in numbered batches instead of being rewritten.
 
-A batch is a folder that counts once Spark has marked it complete. A failed write therefore leaves
-the table as it was, and writing a batch again under its number does not double its rows.
+A batch is a folder that counts once its marker exists. A failed write therefore leaves the table as
+it was, and a batch that is offered again under its number is not written twice.
 """
 
-import re
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from airside import storage
+from airside.functions.names import columns
 from airside.operators.duplicates import latest_per_key
 from airside.operators.joins import patch_rows
-from airside.storage import find_paths
 
 # A keyed table is written out whole after this many batches, which bounds the cost of a read.
 BATCHES_PER_COMPACTION = 20
@@ -24,83 +25,142 @@ _DELETED = "_deleted"
 
 
 @dataclass(frozen=True)
-class BatchTable:
-    """A table that grows by whole batches."""
+class Markers:
+    """Empty files in a folder, which mark the steps 0, 1 and so on as complete, in that order."""
 
     spark: SparkSession
     path: str
-    schema: StructType
 
-    def batches(self) -> list[int]:
-        """List the numbers of the complete batches in rising order."""
-        markers = find_paths(self.spark, f"{self.path}/batch=*/_SUCCESS")
-        return sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+    def count(self) -> int:
+        """Count the complete steps. This searches the markers, and so never lists them all."""
+        limit = 1
+        while not self._is_missing(limit - 1):
+            limit *= 2
+        return bisect_left(range(limit - 1), True, limit // 2, key=self._is_missing)
+
+    def mark(self, step: int) -> None:
+        """Mark a step as complete."""
+        storage.touch(self.spark, f"{self.path}/{step}")
+
+    def _is_missing(self, step: int) -> bool:
+        return not storage.exists(self.spark, f"{self.path}/{step}")
+
+
+class NumberedFolders:
+    """The Parquet folders ``<label>=0``, ``<label>=1`` and so on, without gaps."""
+
+    def __init__(self, spark: SparkSession, path: str, label: str):
+        self.path, self._label = path, label
+        self._markers = Markers(spark, f"{path}/_complete")
+
+    def count(self) -> int:
+        """Count the complete folders."""
+        return self._markers.count()
+
+    def write(self, writer: DataFrameWriter, number: int | None = None) -> int:
+        """Write the given or else the next folder, unless it is complete, and return its number."""
+        count = self.count()
+        number = count if number is None else number
+        if number > count:
+            raise ValueError(f"Cannot write {self.folder(number)} before {self.folder(count)}")
+        if number == count:
+            writer.parquet(self.folder(number), mode="overwrite")
+            self._markers.mark(number)
+        return number
+
+    def folder(self, number: int) -> str:
+        """Locate a folder."""
+        return f"{self.path}/{self._label}={number}"
+
+
+class BatchTable:
+    """A table that grows by whole batches, each split into folders by ``partition_by``."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+    ):
+        self.schema = schema
+        self._spark, self._partition_by = spark, list(partition_by)
+        self._folders = NumberedFolders(spark, path, "batch")
+
+    def batch_count(self) -> int:
+        """Count the complete batches, which is the number of the next."""
+        return self._folders.count()
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Write the given or else the next batch, and return its rows as stored."""
-        batch = _next_batch(self.batches()) if batch is None else batch
-        rows.select(self.schema.names).write.parquet(self._folder(batch), mode="overwrite")
-        return self.read([batch])
+        """Write the given or else the next batch, and return its rows as they were first stored."""
+        rows = rows.select(columns(self.schema.names))
+        if self._partition_by:
+            rows = rows.hint("rebalance", *self._partition_by)
+        return self.read([self._folders.write(rows.write.partitionBy(self._partition_by), batch)])
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """Read the given or else all batches."""
-        batches = self.batches() if batches is None else batches
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
-
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/batch={batch}"
+        batches = range(self.batch_count()) if batches is None else batches
+        reader = self._spark.read.schema(self.schema)
+        if batches and self._partition_by:
+            reader = reader.option("basePath", self._folders.path)
+        stored = reader.parquet(*map(self._folders.folder, batches))
+        return stored.select(columns(self.schema.names))
 
 
 class KeyedTable:
-    """A table with one row per non-null key, where a merge writes only the rows it changes."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+    """A table with one row per non-null key, where a merge writes only the rows it changes.
+
+    ``partition_by`` names keys by which reads can skip the rest of the table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+    ):
         self.keys = list(keys)
         stored = StructType(
             [*schema, StructField(_DELETED, BooleanType()), StructField(_BATCH, LongType())]
         )
-        self._changes = BatchTable(spark, f"{path}/changes", stored)
-        self._compacted = BatchTable(spark, f"{path}/compacted", stored)
+        self._changes = BatchTable(spark, f"{path}/changes", stored, partition_by)
+        self._compacted = BatchTable(spark, f"{path}/compacted", stored, partition_by)
 
-    def exists(self) -> bool:
-        """Tell whether anything has been written yet."""
-        return bool(self._changes.batches())
+    def batch_count(self) -> int:
+        """Count the merges so far, which is the number of the next."""
+        return self._changes.batch_count()
 
     def upsert(
         self, rows: DataFrame, batch: int | None = None, delete_where: Column | None = None
     ) -> DataFrame:
         """Insert or replace rows, one per key, or delete the keys that meet ``delete_where``.
 
-        Returns the given rows as stored, so that follow-up work need not compute them again.
+        Returns the batch's rows as stored, so that follow-up work need not compute them again.
         """
-        batch = _next_batch(self._changes.batches()) if batch is None else batch
+        batch = self.batch_count() if batch is None else batch
         flags = {
             _DELETED: F.lit(False) if delete_where is None else delete_where.eqNullSafe(True),
             _BATCH: F.lit(batch).cast("bigint"),
         }
         written = self._changes.append(rows.withColumns(flags), batch)
-        if batch - max(self._compacted.batches(), default=0) >= BATCHES_PER_COMPACTION:
-            self._compacted.append(self._current(), batch)
+        if batch + 1 >= (self._compacted.batch_count() + 1) * BATCHES_PER_COMPACTION:
+            self._compacted.append(self._current(F.lit(True)))
         return written.drop(*flags)
 
-    def read(self) -> DataFrame:
-        """Read the current row of every key."""
-        return self._current().drop(_DELETED, _BATCH)
+    def read(self, where: Column | None = None) -> DataFrame:
+        """Read the current row of every key, or of the keys that meet a condition."""
+        return self._current(F.lit(True) if where is None else where).drop(_DELETED, _BATCH)
 
-    def _current(self) -> DataFrame:
-        rows, later = self._layers()
+    def _current(self, where: Column) -> DataFrame:
+        whole, later = self._layers()
+        rows = whole.where(where)
         if later:
-            changes = latest_per_key(self._changes.read(later), self.keys, [_BATCH])
+            changes = latest_per_key(self._changes.read(later).where(where), self.keys, [_BATCH])
             rows = patch_rows(rows, changes, self.keys)
         return rows.where(~F.col(_DELETED)).select(self._changes.schema.names)
 
-    def _layers(self) -> tuple[DataFrame, list[int]]:
+    def _layers(self) -> tuple[DataFrame, range]:
         """Return the newest whole copy of the table, and the batches that came after it."""
-        batches = self._changes.batches()
-        if compacted := self._compacted.batches()[-1:]:
-            return self._compacted.read(compacted), [n for n in batches if n > compacted[0]]
+        batches = range(self.batch_count())
+        if copies := self._compacted.batch_count():
+            return self._compacted.read([copies - 1]), batches[copies * BATCHES_PER_COMPACTION :]
         return self._changes.read(batches[:1]), batches[1:]
-
-
-def _next_batch(batches: Sequence[int]) -> int:
-    return max(batches, default=-1) + 1

@@ -45,15 +45,16 @@ def words_inside(words: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
-def page_lines(words: DataFrame, width: int) -> DataFrame:
-    """Return one row per line: ``line_no`` from 0, ``top``, ``bottom`` and its first ``words``.
+def page_lines(words: DataFrame, width: int | None = None) -> DataFrame:
+    """Return one row per line: ``line_no`` from 0, ``top``, ``bottom`` and its ``words``.
 
-    A repeated word counts once. No line can break inside a strip as high as the line gap, so each
-    strip is reduced to its leading words first, and only the strips of a page meet in one task.
+    A repeated word counts once. No line can break inside a strip as high as the line gap, so where
+    only the first ``width`` words are wanted, each strip is cut down before a page's strips meet.
     """
 
     def leading(placed_words: Column) -> Column:
-        return F.slice(F.sort_array(placed_words), 1, width).alias("words")
+        in_order = F.sort_array(placed_words)
+        return (in_order if width is None else F.slice(in_order, 1, width)).alias("words")
 
     placed = F.expr("if(trim(word) != '', struct(x, y, word), NULL)")
     strips = words.groupBy(*PAGE, F.floor(F.col("y") / LINE_GAP)).agg(

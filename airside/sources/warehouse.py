@@ -13,7 +13,7 @@ from airside import storage
 from airside.concurrency import run_together
 from airside.sources.database import Database
 from airside.sources.files import export_sorted, read_csv, write_csv
-from airside.sources.incremental import BatchTable, KeyedTable
+from airside.sources.incremental import BatchTable, KeyedTable, NumberedFolders
 
 log = logging.getLogger(__name__)
 
@@ -52,8 +52,15 @@ class Warehouse:
         return stored
 
     def read(self, name: str, area: str = "tables") -> DataFrame:
-        """Read a replaced table, or the rows under that name in another area."""
-        return self.spark.read.parquet(self.path(area, name))
+        """Read a replaced table's newest version, or the rows under that name in another area."""
+        versions = self._versions(area, name)
+        if not (count := versions.count()):
+            raise FileNotFoundError(f"Nothing has been written to {versions.path}")
+        return self.spark.read.parquet(versions.folder(count - 1))
+
+    def has_table(self, name: str) -> bool:
+        """Tell whether a replaced table has been written."""
+        return self._versions("tables", name).count() > 0
 
     def stage(self, name: str, df: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
         """Replace a cleaned table and its staged snapshot, and quarantine what was rejected."""
@@ -89,14 +96,20 @@ class Warehouse:
         """Replace a sorted export and return it with each row's ``sort_pos``."""
         return export_sorted(df, order_by, self.path("exports", name), mode="overwrite")
 
-    def batch_table(self, name: str, schema: StructType, area: str = "tables") -> BatchTable:
+    def batch_table(self, name: str, schema: StructType | str, area: str = "tables") -> BatchTable:
         """Open a table that is appended to batch by batch."""
-        return BatchTable(self.spark, self.path(area, name), schema)
-
-    def keyed_table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
+        return BatchTable(self.spark, self.path(area, name), _parsed(schema))
+
+    def keyed_table(
+        self,
+        name: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+    ) -> KeyedTable:
         """Open a table that is kept current by key."""
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return KeyedTable(self.spark, self.path("tables", name), schema, keys)
+        path = self.path("tables", name)
+        return KeyedTable(self.spark, path, _parsed(schema), keys, partition_by)
 
     def run_steps(
         self, run_id: str, steps: Mapping[str, Callable[[], object]], limit: int | None = None
@@ -114,18 +127,22 @@ class Warehouse:
         pending = [
             name
             for name in steps
-            if not storage.find_paths(self.spark, self.path("runs", run_id, name))
+            if not storage.exists(self.spark, self.path("runs", run_id, name))
         ][:limit]
         log.info("Run %s: starting %s", run_id, ", ".join(pending) or "nothing")
         run_together(self.spark, *(partial(run, name) for name in pending))
         return pending
 
     def _store(self, area: str, name: str, df: DataFrame) -> DataFrame:
-        path = self.path(area, name)
-        if storage.find_paths(self.spark, path):
-            # Spark clears the folder before it computes the rows. Computing them first keeps the
-            # old table if the job fails, and lets the new one be derived from it.
-            df = storage.checkpoint(df)
-        df.write.parquet(path, mode="overwrite")
-        log.info("Replaced %s", path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        """Write a new version beside the old one, which stays current until the new is complete."""
+        versions = self._versions(area, name)
+        folder = versions.folder(versions.write(df.write))
+        log.info("Wrote %s", folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
+
+    def _versions(self, area: str, name: str) -> NumberedFolders:
+        return NumberedFolders(self.spark, self.path(area, name), "version")
+
+
+def _parsed(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -51,10 +51,10 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def find_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """List the paths that match a glob, on any file system that Spark can read."""
-    file_system, path = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path exists, on any file system that Spark can read."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.exists(resolved)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -64,5 +64,5 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

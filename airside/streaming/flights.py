@@ -52,18 +52,20 @@ def stream_monthly_flights(
 ) -> DataFrame:
     """Keep reported flights per company and month current, as table ``live_monthly_flights``.
 
-    Spikes stay and gaps are not filled. Each batch totals anew only the months that it touched.
+    Spikes stay and gaps are not filled. A batch reads and totals only the months that it touched.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     parts = month_parts(stream_landed(spark, data_dir, "flight_days"))
-    per_airport = warehouse.keyed_table("live_month_parts", parts.schema, MONTH_PART)
+    per_airport = warehouse.keyed_table("live_month_parts", parts.schema, MONTH_PART, ["month_end"])
     per_company = warehouse.keyed_table(
         "live_monthly_flights", parts.drop("airport", "part").schema, COMPANY_MONTH
     )
 
     def write(changed: DataFrame, batch: int) -> None:
         touched = per_airport.upsert(changed, batch).select(*COMPANY_MONTH).distinct()
-        totals = group_sum(per_airport.read(), COMPANY_MONTH, MONTH_FIGURES)
+        (months,) = touched.agg(F.collect_set("month_end")).first()
+        stored = per_airport.read(where=F.col("month_end").isin(months))
+        totals = group_sum(stored, COMPANY_MONTH, MONTH_FIGURES)
         per_company.upsert(totals.join(touched, list(COMPANY_MONTH), "left_semi"), batch)
 
     catch_up(parts, warehouse, "live_monthly_flights", write)

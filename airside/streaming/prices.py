@@ -17,8 +17,11 @@ from airside.plans.prices.cleaning import CELLS, is_notice
 from airside.sources.delivered_csv import with_header
 from airside.sources.landing import of_kind, stream_landed
 from airside.sources.warehouse import Warehouse
+from airside.storage import checkpoint
 from airside.streaming.sinks import append_stream, catch_up
 
+_DELIVERIES = "digest string, file_name string, file_id bigint, deliveries bigint, is_new boolean"
+
 
 def first_sightings(quotes: DataFrame) -> DataFrame:
     """Pass each distinct row of a stream on once, in the batch that first holds it.
@@ -64,20 +67,22 @@ def stream_csv_ingest(
     """Load share price files as they land, each distinct file once, and account for them by name.
 
     Records go to the table or the quarantine ``live_delivered_prices``. The table
-    ``live_deliveries`` holds a digest of every delivery, by which a repeated one is recognised.
+    ``live_deliveries`` holds a digest of every distinct file, by which a repeat is recognised.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     files = of_kind(stream_landed(spark, data_dir, "landed_files"), "share_price")
     checked = checked_price_records(with_header(files))
     name = "live_delivered_prices"
-    deliveries = warehouse.batch_table("live_deliveries", _distinct_files(files).schema)
+    deliveries = warehouse.keyed_table("live_deliveries", _DELIVERIES, ["digest"])
     accepted = warehouse.batch_table(name, accepted_price_records(checked).schema)
     rejected = warehouse.batch_table(name, rejected_records(checked).schema, "quarantine")
+    kept = dict.fromkeys([*accepted.schema.names, *rejected.schema.names])
 
     def write(landed: DataFrame, batch: int) -> None:
-        earlier = deliveries.read([number for number in deliveries.batches() if number < batch])
-        new = deliveries.append(_distinct_files(landed), batch).join(earlier, "digest", "left_anti")
-        new_records = checked_price_records(with_header(landed.join(new, "file_id", "left_semi")))
+        counted = _with_earlier(_distinct_files(landed), deliveries.read())
+        new = deliveries.upsert(counted, batch).where("is_new")
+        new_files = landed.join(new, "file_id", "left_semi")
+        new_records = checkpoint(checked_price_records(with_header(new_files)).select(*kept))
         accepted.append(accepted_price_records(new_records), batch)
         rejected.append(rejected_records(new_records), batch)
 
@@ -93,6 +98,18 @@ def _distinct_files(landed: DataFrame) -> DataFrame:
     )
 
 
+def _with_earlier(files: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add the earlier deliveries of each file, which keeps the id under which it was loaded."""
+    seen = earlier.selectExpr("digest", "file_id AS loaded_as", "deliveries AS times_seen")
+    return files.join(seen, "digest", "left").selectExpr(
+        "digest",
+        "file_name",
+        "coalesce(loaded_as, file_id) AS file_id",
+        "deliveries + coalesce(times_seen, 0) AS deliveries",
+        "times_seen IS NULL AS is_new",
+    )
+
+
 def _account_by_name(deliveries: DataFrame, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
     loaded = accepted.groupBy("file_id").agg(
         F.count("*").alias("accepted"),

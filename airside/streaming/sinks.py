@@ -1,8 +1,8 @@
 """Run streams into the warehouse so that a restart neither loses nor doubles rows.
 
 Spark records each batch's input under the stream's name before it runs the batch, and replays an
-unfinished batch under the same number. Every sink here overwrites that number's folder, so a replay
-has no further effect.
+unfinished batch under the same number. Every sink here takes a number only once, so a replay has no
+further effect.
 """
 
 import logging

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airside.operators import joins
 from tests.support.compare import assert_same_rows
+from tests.support.plans import rows_made_by
 
 
 def test_merge_keeps_differently_named_keys_and_marks_clashes(spark):
@@ -37,6 +38,27 @@ def test_hot_key_is_joined_by_many_tasks(spark, many_partitions, add_size):
     assert sum(shares) == 6000 and max(shares) < 2400
 
 
+def test_lookup_copies_only_the_rows_of_hot_keys(spark, many_partitions):
+    rows = spark.range(9000).selectExpr("id", "if(id < 6000, 0, id) AS key")
+    joined = joins.lookup(rows, spark.range(9000).toDF("key"), ["key"], "id")
+    assert rows_made_by("Generate", joined) == [8999 + joins.SALTS]
+
+
+def test_null_keys_are_spread_and_match_nothing(spark, many_partitions):
+    rows = spark.range(900).selectExpr("id", "nullif(id, id) AS key")
+    joined = joins.lookup(rows, rows.toDF("value", "key"), ["key"], "id")
+    tasks = joined.groupBy("value", F.spark_partition_id()).count().collect()
+    assert all(value is None and count < 400 for value, _, count in tasks)
+
+
+def test_ancient_row_adds_one_row_to_an_as_of_join(spark):
+    history = spark.sql("VALUES (1, DATE '0202-10-05'), (1, DATE '2020-02-01') AS t(key, since)")
+    days = spark.sql("VALUES (1, DATE '2020-01-01') AS t(key, day)")
+    joined = joins.as_of_join(days, history, ["key"], "day", "since").selectExpr("year(since)")
+    assert rows_made_by("Generate", joined) == []
+    assert_same_rows(joined, [(202,)])
+
+
 def test_group_stats_cover_null_keys_and_the_whole_table(spark):
     rows = spark.sql("VALUES (1, NULL), (3, NULL), (8, 'a') AS t(id, key)")
     mean = {"mean": F.avg("id")}

@@ -19,12 +19,15 @@ STAGED_TABLES = {
     "esg_ratings": "esg_ratings",
     "covid_clean": "covid",
     "environment_indicators": "airport_env_ind",
+    "quote_pages_clean": "page_share_prices",
 }
 MARTS = {
     "flight_totals": "agg_flights",
     "covid_summary": "agg_covid",
     "share_price_summary": "agg_share_price",
     "airport_summary": "agg_airport_summary",
+    "report_flight_totals": "agg_report_flights",
+    "profile_history": "airport_history",
 }
 
 
@@ -69,6 +72,8 @@ def test_earlier_layers_are_kept_as_snapshots(job, layer, name, outcome, spark):
         ("manifest_load", "delivered_records", {"wrong_field_count"}),
         ("csv_scan", "delivered_prices", {"wrong_field_count", "bad_price_date", "bad_open_price"}),
         ("covid_source_select", "covid_files", {"empty_file", "missing_columns"}),
+        ("covid_files_clean", "covid_from_files", {"empty_file", "no_location", "bad_date"}),
+        ("quote_pages_clean", "page_share_prices", {"bad_date", "bad_price"}),
         ("environment_indicators", "airport_env_ind", {"missing_table", "wrong_row_count"}),
     ],
 )
@@ -102,6 +107,21 @@ def test_kept_and_dropped_rows_make_up_the_feed(feed, kept, dropped, outcome, ex
     assert_same_rows(ids, expected.tables[feed].select(["row_id"]))
 
 
+@pytest.mark.parametrize(
+    ("job", "name", "staged"),
+    [
+        ("directory_dirty_clean", "airport_recleaned", "status != 'lost'"),
+        ("traffic_dirty_clean", "traffic_recleaned", "status != 'lost'"),
+        ("covid_files_clean", "covid_from_files", "NOT is_sparse"),
+    ],
+)
+def test_job_stages_a_part_of_what_it_returns(job, name, staged, outcome, spark):
+    table, warehouse = outcome(job)
+    stored = warehouse.read(name)
+    assert 0 < stored.count() < table.num_rows
+    assert_same_rows(stored, spark.createDataFrame(table).where(staged).select(stored.columns))
+
+
 def test_chart_rows_come_in_month_order(outcome):
     months = outcome("focus_chart_table").table["month_end"].to_pylist()
     assert months == sorted(months)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from airside import storage
 from airside.sources import incremental
 from airside.sources.database import Database
 from tests.support.compare import assert_same_rows
@@ -26,17 +27,53 @@ def test_table_outlives_a_failed_replacement_and_can_be_derived_from_itself(spar
     assert_same_rows(warehouse.read("numbers"), [(1,), (2,)])
 
 
+def test_replacement_is_written_once_beside_the_old_version(spark, warehouse, monkeypatch):
+    old = warehouse.replace_table("numbers", spark.range(1))
+    monkeypatch.delattr(storage, "checkpoint")
+    warehouse.replace_table("numbers", spark.range(1, 2))
+    assert_same_rows(old.union(warehouse.read("numbers")), [(0,), (1,)])
+
+
+def test_tables_do_not_depend_on_success_files(spark, warehouse):
+    setting = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    table = warehouse.keyed_table("numbers", "id bigint", ["id"])
+    spark.conf.set(setting, "false")
+    try:
+        table.upsert(spark.range(2))
+    finally:
+        spark.conf.unset(setting)
+    assert not list(Path(warehouse.root).rglob("_SUCCESS"))
+    assert_same_rows(table.read(), [(0,), (1,)])
+
+
+def test_batch_is_taken_once_and_only_in_turn(spark, warehouse):
+    table = warehouse.batch_table("numbers", "id bigint")
+    table.append(spark.range(1), batch=0)
+    assert_same_rows(table.append(spark.range(9), batch=0), [(0,)])
+    with pytest.raises(ValueError, match="before"):
+        table.append(spark.range(1), batch=2)
+
+
 def test_replaced_table_is_also_replaced_in_the_database(spark, warehouse):
     mirrored = replace(warehouse, database=Database.embedded(spark))
     mirrored.replace_table("things", spark.range(9))
     rows = [(1, " Zelbrück ", 0.1), (10**12, "", None), (None, None, nan)]
     mirrored.replace_table("things", spark.createDataFrame(rows, "n long, name string, x double"))
-    for split_by in ("n", "name"):
+    for split_by, connections in {"n": 8, "name": 2}.items():
         stored = mirrored.database.read_table("things", split_by)
-        assert stored.rdd.getNumPartitions() == 8
+        assert stored.rdd.getNumPartitions() == connections
         assert_same_rows(stored, [*rows[:2], (None, None, None)])
 
 
+def test_text_keys_of_equal_length_are_spread_over_all_connections(spark):
+    keys = spark.range(800).selectExpr("concat(1000 + id, \"'\", repeat('é', 2000)) AS name")
+    database = Database.embedded(spark)
+    database.replace_table("things", keys)
+    stored = database.read_table("things", "name")
+    assert_same_rows(stored.groupBy(F.spark_partition_id()).count(), [(n, 100) for n in range(8)])
+    assert_same_rows(stored, keys)
+
+
 def test_load_that_inserted_rows_twice_is_repeated(spark, monkeypatch):
     write = DataFrameWriter.jdbc
 
@@ -67,7 +104,7 @@ def test_keyed_table_survives_replays_failures_and_compaction(spark, warehouse,
         return spark.sql(f"SELECT key, int(value) AS value FROM VALUES {values} AS t(key, value)")
 
     table = warehouse.keyed_table("things", rows("(1, 1)").schema, ["key"])
-    assert not table.exists() and table.read().isEmpty()
+    assert table.batch_count() == 0 and table.read().isEmpty()
     table.upsert(rows("(1, 10), (2, 20), (3, 30)"))
     table.upsert(rows("(1, 11), (2, NULL)"), delete_where=F.isnull("value"))
     assert_same_rows(table.read(), [(1, 11), (3, 30)])

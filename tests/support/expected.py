@@ -6,38 +6,22 @@ from functools import cached_property
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from airside.jobs import PACKAGES
 from airside.sources.landing import SCHEMAS
 from tests.support import plain_files, plain_pages, plain_workbooks
 from tests.support.compare import assert_same_rows
+from tests.support.schemas import COLUMNS
 
-# The views that stand in for documents in SQL, with the job that defines each and its columns.
+# The views that stand in for documents in SQL, and the job that defines each.
 _STAGED = {
-    "staged_directory": (
-        plain_pages.company_directory,
-        """company_name text, ticker text, profile text, industry text, address1 text,
-        address2 text, address3 text, country text, phone_prefix text, phone text, website text""",
-    ),
-    "staged_profiles": (
-        plain_pages.profile_extract,
-        """page_id bigint, symbol text, company_name text, ticker text, profile text,
-        industry text, address1 text, address2 text, country text, phone text, website text""",
-    ),
-    "staged_ratings": (
-        plain_pages.esg_ratings,
-        """company_name text, esg_score double, percentile_text text, risk_level text,
-        environment_score double, social_score double, governance_score double, origin text""",
-    ),
-    "staged_indicators": (
-        plain_pages.environment_indicators,
-        """company_name text, topic text, row_idx int, indicator text, unit text,
-        y2017 text, y2018 text, y2019 text, y2020 text""",
-    ),
-    "staged_traffic": (
-        plain_workbooks.monthly_traffic,
-        "company_name text, airport text, category text, month_start date, amount double",
-    ),
+    "staged_directory": "company_directory",
+    "staged_history": "price_history_extract",
+    "staged_indicators": "environment_indicators",
+    "staged_profiles": "profile_extract",
+    "staged_ratings": "esg_ratings",
+    "staged_traffic": "monthly_traffic",
 }
 _DOCUMENT_INPUTS = (
     "landed_pages",
@@ -76,9 +60,10 @@ class Expected:
         for name, table in self.tables.items():
             database.register("incoming", table)
             database.execute(f"CREATE TABLE {name} AS FROM incoming")
-        for name, (job, schema) in _STAGED.items():
-            database.execute(f"CREATE TABLE {name} ({schema})")
-            if columns := {f"c{at}": cells for at, cells in enumerate(zip(*job(self.records)))}:
+        for name, job in _STAGED.items():
+            database.execute(f"CREATE TABLE {name} ({COLUMNS[job]})")
+            rows = BRUTE_FORCE[job](self.records)
+            if columns := {f"c{at}": cells for at, cells in enumerate(zip(*rows))}:
                 database.register("incoming", pa.table(columns))
                 database.execute(f"INSERT INTO {name} FROM incoming")
         return database
@@ -89,6 +74,9 @@ class Expected:
     def check(self, job, actual):
         """Compare a job's result, as an Arrow table, with its SQL or its brute-force version."""
         if job in BRUTE_FORCE:
+            fields = from_arrow_schema(actual.schema)
+            declared = [[field.name, field.dataType.simpleString()] for field in fields]
+            assert declared == [field.split() for field in COLUMNS[job].split(",")]
             assert_same_rows(actual, BRUTE_FORCE[job](self.records))
             return
         wanted = self.query(SQL[job])

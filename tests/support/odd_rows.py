@@ -83,6 +83,12 @@ def _price_rows():
         ("DEAR.XA", "Jan 2, 2020", "800", "810", None, "805", "805", "1"),
         ("ZERO.XA", "Jan 2, 2019", "0", "0", "0", "0", "0", "1"),
         ("ZERO.XA", "Jan 2, 2020", "1", "1", "1", "1", "1", "1"),
+        ("ODD.XA", "Jun 1, 2020", "9 Dividend", None, None, None, None, None),
+        ("ODD.XA", "2020-06-01", "1. Dividend", "0.5 Dividend", "7 Dividend", None, None, None),
+        ("ODD.XA", "Jun 31, 2020", "9 Dividend", None, None, None, None, None),
+        ("ODD.XA", "Jun 2, 2020", "9  Dividend", None, None, None, None, "9 Dividend"),
+        ("ZERO.XA", "Jun 3, 2019", *["1 Dividend"] * 6),
+        ("ZERO.XA", "Jun 3, 2022", *["-1 Dividend"] * 6),
         ("Close", "Jan 2, 2020", "1", "1", "1", "1", "1", "1"),
     ]
     return [(*row, EARLY) for row in rows]
@@ -196,6 +202,7 @@ def _landed_files():
     files = [
         ("covid", "UTF-8", (cases + case_records).encode("utf-8-sig")),
         ("covid", "ISO-8859-1", (cases + ' 1 ,Zür\\,"",,,,,').encode("latin-1")),
+        ("covid", "UTF-8", (cases + "1,,,2020-01-01,1,1,1,\n7,Odd,,02.01.2020,,,,").encode()),
         ("covid", "utf8", cases.encode()),
         ("covid", "UTF-8", b"location,date\na,b\n"),
         ("covid", "UTF-8", b"\n\r\n"),
@@ -208,6 +215,7 @@ def _landed_files():
         ("airport", "UTF-8", b',a.b,`c`,source_file_id\n0,5" pipe,-1,x\n'),
         ("airport_env_ind", "UTF-8", b"2020,Airport\n1.5,Odd AG\n-,NA\n1,2,3\n"),
         ("rating_matrix", "UTF-8", ratings),
+        ("rating_matrix", "UTF-8", b"attribute,Twice,Twice\nlevel,Low,High\n"),
         ("rating_matrix", "UTF-8", b"attribute,Only a header\n"),
         ("rating_matrix", "UTF-8", b"A,B\nlevel,Low\n"),
         ("unknown", "UTF-8", b'one\n""\n \n7\n'),

@@ -4,7 +4,10 @@ import csv
 import io
 import re
 from collections import defaultdict
-from datetime import date
+from contextlib import suppress
+from datetime import date, datetime
+
+from airside.plans.cases.cleaning import AGGREGATE_LOCATIONS
 
 
 def decimal(text):
@@ -69,6 +72,35 @@ def covid_source_select(tables):
                 yield file["file_id"], *values[:3], *map(decimal, values[3:6]), values[6]
 
 
+def _case_date(text):
+    for layout in ("%Y-%m-%d", "%Y.%m.%d", "%d.%m.%Y"):
+        with suppress(TypeError, ValueError):
+            if (day := datetime.strptime(text, layout).date()).strftime(layout) == text:
+                return day
+    return None
+
+
+def covid_files_clean(tables):
+    files = sorted(tables["landed_files"], key=lambda file: (file["landed_at"], file["file_id"]))
+    countries = defaultdict(list)
+    for file_id, country, *values in covid_source_select({"landed_files": files}):
+        if country and country not in AGGREGATE_LOCATIONS:
+            countries[country].append((file_id, tuple(values)))
+    for country, rows in countries.items():
+        count = sum(values[2] is not None for _, values in rows)
+        seen, days, known = set(), {}, [None] * 3
+        for file_id, values in rows:
+            if values not in seen and (day := _case_date(values[1])):
+                days[day] = file_id, *values
+            seen.add(values)
+        for day, (file_id, continent, _, total, new, stringency, people) in sorted(days.items()):
+            people = float(people) if re.fullmatch("[0-9]+", people or "") else None
+            given = (total, stringency, people)
+            known = [old if value is None else value for old, value in zip(known, given)]
+            figures = known[0], new or 0.0, known[1], known[2], known[2] and known[2] / 1e6
+            yield country, continent, day, *figures, file_id, count, count < 400
+
+
 def csv_type_infer(tables):
     for file, header, rows, _ in _files(tables):
         for at, name in enumerate(header):
@@ -103,7 +135,7 @@ def transpose_records(tables):
     for file, header, rows, _ in _files(tables, "rating_matrix"):
         key = header.index("attribute") if "attribute" in header else len(header)
         for at, company in enumerate(header):
-            if at > key and company:
+            if at > key and company and header.index(company) == at:
                 value = {row[key]: row[at] for row in rows}.get
                 parts = (value(f"{p}_Risk_Score") for p in ("Environment", "Social", "Governance"))
                 texts = value("percentile"), value("level")

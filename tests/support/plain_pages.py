@@ -1,7 +1,7 @@
 """The page jobs in plain Python, on a tree built by the standard library's HTML parser."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
 from xml.etree.ElementTree import Element, SubElement
 
@@ -115,8 +115,8 @@ def html_table_cells(tables):
 def html_table_select(tables):
     for page_id, headings, rows in _result_tables(tables):
         for row_idx, cells in enumerate(rows, start=1):
-            for col_idx, heading in headings.items():
-                yield page_id, row_idx, col_idx, heading, _without_thousands(cells.get(col_idx))
+            for at in range(max([*headings, *cells], default=-1) + 1):
+                yield page_id, row_idx, at, headings.get(at), _without_thousands(cells.get(at))
 
 
 def html_table_match(tables):
@@ -209,18 +209,29 @@ def directory_dirty(tables):
             yield symbol, name, None if country == "Ostarne" else ticker, *rest, is_copy
 
 
-def company_directory(tables):
+def _corrected(tables, records):
     fixes = defaultdict(dict, {fix["company_name"]: fix for fix in tables["company_fixes"]})
-    rows = set()
-    for name, *unchanged, country, phone, website in _listed_records(tables).values():
+    for name, *unchanged, country, phone, website in records:
         name = fixes[name].get("new_name") or name
         prefix, *rest = phone.split(".") if phone else [None]
         number = "".join(rest) if rest else None
         corrected = fixes[name].get("new_country")
         place = (country, corrected) if corrected else (None, country)
         if not fixes[name].get("is_dropped"):
-            rows.add((name, *unchanged, *place, prefix, number, website))
-    return rows
+            yield name, *unchanged, *place, prefix, number, website
+
+
+def company_directory(tables):
+    return set(_corrected(tables, _listed_records(tables).values()))
+
+
+def directory_dirty_clean(tables):
+    original = company_directory(tables)
+    cleaned = Counter(_corrected(tables, (row[1:-1] for row in directory_dirty(tables))))
+    for record, count in cleaned.items():
+        yield *record, "intact" if record in original else "damaged", count
+    for record in original.difference(cleaned):
+        yield *record, "lost", 0
 
 
 def esg_ratings(tables):
