@@ -98,8 +98,8 @@ def _seeds(texts: DataFrame, owner: Column) -> DataFrame:
     positions = F.when(n_words >= _SHORTEST, F.sequence(F.lit(0), n_words - _SHORTEST))
 
     def seed(mask: str) -> Column:
-        kept = [f"get(words, position + {_REACH + at})" for at, bit in enumerate(mask) if bit == "1"]
-        return F.expr(f"xxhash64({int(mask, 2)}, {', '.join(kept)})")
+        places = (F.col("position") + at for at, bit in enumerate(mask, _REACH) if bit == "1")
+        return F.xxhash64(F.lit(int(mask, 2)), *(F.get("words", place) for place in places))
 
     return (
         texts.select(owner, padded.alias("words"))

@@ -156,7 +156,7 @@ def fit_positive_unlabelled(
             return prior * as_good
         return prior * as_good + mix_as_bad - prior * as_bad
 
-    # A first ranking gives a first prior. The model for that prior ranks better, and gives the next.
+    # A first ranking gives a first prior. Its model ranks better, and gives the next.
     weights = _descend(telling_apart, np.zeros(positives.shape[1]))
     for _ in range(2):
         prior = estimate_prior(positives @ weights, unlabelled @ weights)

@@ -171,7 +171,7 @@ def _pairs(token: Column) -> Column:
 
 
 def _transitions(counts: Counter) -> list[float]:
-    """Turn counts of pairs into P(second | first), which backs off to the characters' frequencies."""
+    """Turn counts of pairs into P(second | first), backing off to the characters' frequencies."""
     places = range(len(ALPHABET))
     rows = [[counts[first * len(places) + second] for second in places] for first in places]
     overall = _shares([sum(column) + 1 for column in zip(*rows)])

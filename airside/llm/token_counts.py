@@ -67,10 +67,11 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
     rows = histogram.withColumn("context_limit", F.explode(literal_array(limits, "bigint")))
     return (
         rows.unionByName(asked, allowMissingColumns=True)
+        .withColumn("is_cut", F.expr("n_tokens > context_limit"))
         .groupBy("context_limit")
         .agg(
-            F.expr("max(if(n_tokens > context_limit, docs_longer + n_docs, 0)) AS docs_cut"),
-            F.expr("max(if(n_tokens > context_limit, tokens_longer + n_docs * n_tokens, 0)) AS held"),
+            F.expr("max(if(is_cut, docs_longer + n_docs, 0)) AS docs_cut"),
+            F.expr("max(if(is_cut, tokens_longer + n_docs * n_tokens, 0)) AS held"),
             F.expr("coalesce(max(total_tokens), 0) AS total_tokens"),
         )
         .withColumn("tokens_cut", F.expr("held - context_limit * docs_cut"))

@@ -79,7 +79,7 @@ class WordEncoder(TextEncoder):
         return _joined(halves, np.arange(0, len(halves) + 1, 2))
 
     def _encode_letters(self, words: pa.Array) -> pa.ListArray:
-        """Encode many runs of letters in one text, and part them again at the ids that end words."""
+        """Encode many runs of letters in one text, and part them at the ids that end words."""
         listed = words.to_pylist()
         starts = range(0, len(listed), _WORDS_PER_CALL)
         texts = (" ".join(listed[start : start + _WORDS_PER_CALL]) for start in starts)
