@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airside.llm.byte_bpe import encode_documents
 from airside.llm.corpus import is_held_out, labelled_texts, read_table, tokenizer_file
 from airside.llm.decontamination import flag_contamination
+from airside.llm.fingerprints import with_fingerprints
 from airside.llm.language import identify_languages, train_dictionaries
 from airside.llm.minhash import MinHash
 from airside.llm.near_duplicates import near_duplicate_groups
@@ -71,6 +72,12 @@ def near_duplicates(spark: SparkSession, data_dir: str, percent: int = 85) -> Da
     return near_duplicate_groups(docs, MinHash(percent))
 
 
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint each document, to measure later how much of it another text holds."""
+    docs = use_all_cores(read_table(spark, data_dir, "documents"))
+    return with_fingerprints(docs).select("doc_id", "fingerprint")
+
+
 def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
     """Learn quality from the documents labelled as good, but for the held-out ones."""
     labels = read_table(docs.sparkSession, data_dir, "labels").where(~is_held_out())
@@ -139,6 +146,20 @@ def token_file_index(
     )
 
 
+REPORTS = (
+    secret_spans,
+    token_histogram,
+    near_duplicates,
+    fingerprints,
+    quality_scores,
+    benchmark_leaks,
+    toxicity_scores,
+    languages,
+    bpe_round_trip,
+    token_file_index,
+)
+
+
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airside.concurrency import run_together
 from airside.llm import queries
+from airside.llm.__main__ import main
 from airside.llm.byte_bpe import encode_documents
 from airside.llm.corpus import tokenizer_file
 from airside.llm.decontamination import flag_contamination
@@ -24,18 +25,6 @@ from tests.support.compare import as_tuples
 
 RANKS = tokenizer_file(queries.BYTE_BPE_RANKS)
 
-REPORTS = [
-    queries.secret_spans,
-    queries.token_histogram,
-    queries.near_duplicates,
-    queries.quality_scores,
-    queries.benchmark_leaks,
-    queries.toxicity_scores,
-    queries.languages,
-    queries.bpe_round_trip,
-    queries.token_file_index,
-]
-
 CLASHING = """
     key rank count words position seed around n_words slot bits document features tokens pos col
     is_marked sketch digest signature band result _result ____result a.b score secrets n_tokens
@@ -72,11 +61,12 @@ def test_reports_run_on_tables_without_any_value(spark, tmp_path, size):
     def run(report):
         return len(report(spark, folder).collect())
 
-    assert set(run_together(spark, *(partial(run, report) for report in REPORTS))) == {size}
+    assert set(run_together(spark, *(partial(run, report) for report in queries.REPORTS))) == {size}
 
 
-def test_empty_table_has_no_fingerprints(frame):
-    assert with_fingerprints(frame([])).collect() == []
+def test_report_is_saved_from_the_command_line(spark, tmp_path):
+    main(["fingerprints", write_corpus(tmp_path, [(1, None)]), str(tmp_path / "report")])
+    assert as_tuples(spark.read.parquet(str(tmp_path / "report"))) == [(1, "")]
 
 
 @pytest.mark.parametrize("name", OPERATORS)
