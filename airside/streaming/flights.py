@@ -68,7 +68,7 @@ def stream_monthly_flights(
         totals = group_sum(stored, COMPANY_MONTH, MONTH_FIGURES)
         per_company.upsert(totals.join(touched, list(COMPANY_MONTH), "left_semi"), batch)
 
-    catch_up(parts, warehouse, "live_monthly_flights", write)
+    catch_up(parts, warehouse, "live_monthly_flights", write, per_airport)
     return per_company.read()
 
 

@@ -86,7 +86,7 @@ def stream_csv_ingest(
         accepted.append(accepted_price_records(new_records), batch)
         rejected.append(rejected_records(new_records), batch)
 
-    catch_up(files, warehouse, name, write)
+    catch_up(files, warehouse, name, write, deliveries)
     return _account_by_name(deliveries.read(), accepted.read(), rejected.read())
 
 

@@ -17,15 +17,27 @@ log = logging.getLogger(__name__)
 
 
 def catch_up(
-    stream: DataFrame, warehouse: Warehouse, name: str, write: Callable[[DataFrame, int], object]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    write: Callable[[DataFrame, int], object],
+    first_table: BatchTable | KeyedTable,
 ) -> None:
     """Hand ``write`` the new or changed rows of every batch that has landed since the last call.
 
     The stream stops at the end of the backlog it started with. That can take long, so it is then
-    resumed from its checkpoint for the files that have landed in the meantime.
+    resumed from its checkpoint for the files that have landed in the meantime. ``first_table`` is
+    the one to which ``write`` passes a batch first.
     """
+
+    def take(rows: DataFrame, batch: int) -> None:
+        if batch < first_table.batch_count():
+            # The table will not ask for these rows again, but only computing them saves the state.
+            rows.write.save(format="noop", mode="append")
+        write(rows, batch)
+
     writer = (
-        stream.writeStream.foreachBatch(write)
+        stream.writeStream.foreachBatch(take)
         .outputMode("update")
         .option("checkpointLocation", warehouse.path("streams", name))
         .trigger(availableNow=True)
@@ -44,7 +56,7 @@ def append_stream(
 ) -> BatchTable:
     """Catch up on a stream, appending its rows to a table."""
     table = warehouse.batch_table(name, stream.schema, area)
-    catch_up(stream, warehouse, name, table.append)
+    catch_up(stream, warehouse, name, table.append, table)
     return table
 
 
@@ -53,5 +65,5 @@ def upsert_stream(
 ) -> KeyedTable:
     """Catch up on a stream that is aggregated by ``keys``, keeping a table of its rows current."""
     table = warehouse.keyed_table(name, stream.schema, keys)
-    catch_up(stream, warehouse, name, table.upsert)
+    catch_up(stream, warehouse, name, table.upsert, table)
     return table

@@ -184,6 +184,7 @@ def _landed_pages():
     )
     yield "history", "ODD.XB", EARLY, "<div><table><tr><td>decoy</table></div>" + prices
     yield "history", "ODD.XB", EARLY, "<section><table><tr><td>no div</table></section>"
+    yield "history", "ODD.XB", EARLY, "<section><div>" + html_table([["Oct 2, 2021", "1e3"]])
     scope = ["CO2 emissions, scope 1", "", "1,000", "", "n/a", "", "2.5"]
     yield "env_single", "Odd AG", EARLY, html_table([["heading"], *[scope] * 16])
     yield "env_single", "Odd AG", LATE, html_table([["heading"], *[scope] * 17])
@@ -203,6 +204,7 @@ def _landed_files():
         ("covid", "UTF-8", (cases + case_records).encode("utf-8-sig")),
         ("covid", "ISO-8859-1", (cases + ' 1 ,Zür\\,"",,,,,').encode("latin-1")),
         ("covid", "UTF-8", (cases + "1,,,2020-01-01,1,1,1,\n7,Odd,,02.01.2020,,,,").encode()),
+        ("covid", "UTF-8", (cases + "1,Enough,,2020-01-01,1,1,1,\n" * 400).encode()),
         ("covid", "utf8", cases.encode()),
         ("covid", "UTF-8", b"location,date\na,b\n"),
         ("covid", "UTF-8", b"\n\r\n"),
