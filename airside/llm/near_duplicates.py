@@ -9,9 +9,11 @@
    that are still apart, and tries the documents that pass.
 
 Buckets are cut into blocks of bounded load, and a task holds at most two blocks at a time. Pairs
-exist only within a task, which returns no more rows than it was given.
+exist only within a task, which returns at most two rows for each that it was given.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from airside.functions.names import columns
 from airside.llm.batches import per_group, per_text
 from airside.llm.corpus import spare_name, whole_text
 from airside.llm.minhash import MinHash
+from airside.operators.aggregates import total
 from airside.operators.components import connected_components
 from airside.operators.joins import fan_out, fits_broadcast, lookup, lookup_stored, with_group_stats
 from airside.storage import materialize
@@ -28,7 +31,10 @@ from airside.storage import materialize
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 1_000_000
 
-SHORTCUT_PASSES = 2
+# Shortcut passes go on while each cuts the pairs of blocks in the last pass by this factor or more.
+SHORTCUT_GAIN = 2
+
+_MEMBER = ("bucket", "band", "doc_id", "component", "signature", "load")
 
 
 def near_duplicate_groups(docs: DataFrame, scheme: MinHash | None = None) -> DataFrame:
@@ -85,15 +91,12 @@ def _bucket_members(sketches: DataFrame, scheme: MinHash) -> DataFrame:
     sets = materialize(sketches.groupBy("digest").agg(*firsts).drop("digest"), "sets")
     rows = F.substring("signature", F.col("band") * scheme.band_rows + 1, scheme.band_rows)
     bands = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(scheme.bands - 1))))
-    members = bands.select("doc_id", "band", F.xxhash64("band", rows).alias("bucket"))
-    shared = with_group_stats(
-        members, ["bucket"], {"size": F.count("*")}, "doc_id", having=F.col("size") > 1
-    )
     load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS)).alias("load")
-    described = shared.join(sets, "doc_id").select(
-        "bucket", "band", "doc_id", F.col("doc_id").alias("component"), "signature", load
-    )
-    return materialize(described, "members")
+    members = bands.select(F.xxhash64("band", rows).alias("bucket"), "band", "doc_id", load)
+    stats = {"size": F.count("*"), "blocks": _blocks(F.sum("load"))}
+    shared = with_group_stats(members, ["bucket"], stats, "doc_id", having=F.col("size") > 1)
+    described = shared.join(sets, "doc_id").withColumn("component", F.col("doc_id"))
+    return materialize(described.select(*_MEMBER, "blocks"), "members")
 
 
 def _merge_passes(members: DataFrame, texts: DataFrame, scheme: MinHash) -> list[DataFrame]:
@@ -102,18 +105,22 @@ def _merge_passes(members: DataFrame, texts: DataFrame, scheme: MinHash) -> list
     texts = lookup_stored(texts, candidates, ["doc_id"], "text", "left_semi")
     texts = materialize(texts.distinct(), "texts")
     passes = []
-    for propose in [*[_closest_partners] * SHORTCUT_PASSES, _all_partners]:
-        members = materialize(_in_open_buckets(members), "members")
-        if members.isEmpty():
-            break
-        trials = materialize(propose(members, scheme), "trials")
-        merged = materialize(connected_components(_confirm(trials, texts, scheme)), "merged")
-        passes.append(merged)
-        members = (
-            lookup_stored(members, merged.toDF("component", "merged_into"), ["component"], "doc_id")
-            .withColumn("component", F.coalesce("merged_into", "component"))
-            .select("bucket", "band", "doc_id", "component", "signature", "load")
+
+    def merge(trials: DataFrame) -> DataFrame:
+        edges = _confirm(materialize(trials, "trials"), texts, scheme)
+        passes.append(materialize(connected_components(edges), "merged"))
+        return passes[-1].toDF("component", "merged_into")
+
+    before = after = math.inf
+    while 0 < after <= before / SHORTCUT_GAIN:
+        merged = merge(_closest_partners(members, scheme))
+        relabelled = lookup_stored(members, merged, ["component"], "doc_id").withColumn(
+            "component", F.coalesce("merged_into", "component")
         )
+        members = materialize(_in_open_buckets(relabelled.select(*_MEMBER)), "members")
+        before, (after,) = after, members.agg(total(F.col("other_blocks") - 1)).first()
+    if not members.isEmpty():
+        merge(_all_partners(members, scheme))
     return passes
 
 
@@ -122,9 +129,9 @@ def _in_open_buckets(members: DataFrame) -> DataFrame:
     parts = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("load", "component"))["component"].alias("main"),
-        F.ceil(F.max("load") / BLOCK_SHINGLES).alias("main_blocks"),
-        F.ceil((F.sum("load") - F.max("load")) / BLOCK_SHINGLES).alias("other_blocks"),
-        F.ceil(F.sum("load") / BLOCK_SHINGLES).alias("blocks"),
+        _blocks(F.max("load")).alias("main_blocks"),
+        _blocks(F.sum("load") - F.max("load")).alias("other_blocks"),
+        _blocks(F.sum("load")).alias("blocks"),
     )
     return fan_out(members, buckets.where("other_blocks > 0"), ["bucket"], "doc_id")
 
@@ -137,19 +144,23 @@ def _closest_partners(members: DataFrame, scheme: MinHash) -> DataFrame:
         is_below = doc_id < doc_id[:, None]
         sides = np.concatenate([agreement * is_below, agreement * ~is_below])
         best = sides.max(axis=1).astype(np.int64)
-        found = best > 0
-        return np.tile(doc_id, 2)[found], doc_id[sides.argmax(axis=1)][found], best[found]
+        ours, theirs = np.flatnonzero(best) % len(doc_id), sides.argmax(axis=1)[best > 0]
+        return best[best > 0], doc_id[ours], component[ours], doc_id[theirs], component[theirs]
 
     block = F.xxhash64("bucket", _block_among("blocks")).alias("block")
     blocks = members.select(block, "doc_id", "component", "signature")
+    offers = per_group(
+        blocks, "block", closest, "agreement", "doc_id", "component", "partner", "its_component"
+    )
+    partner = F.expr("struct(partner AS doc_id, its_component AS component)")
+    best = F.max_by(partner, F.struct("agreement", "partner"))
     pairs = (
-        per_group(blocks, "block", closest, "doc_id", "partner", "agreement")
-        .groupBy("doc_id", F.expr("partner < doc_id"))
-        .agg(F.max(F.struct("agreement", "partner"))["partner"].alias("partner"))
-        .select(F.sort_array(F.array("doc_id", "partner")).alias("pair"))
+        offers.groupBy("doc_id", "component", F.expr("partner < doc_id"))
+        .agg(F.sort_array(F.array(F.struct("doc_id", "component"), best)).alias("pair"))
+        .select("pair")
         .distinct()
     )
-    return pairs.select(F.xxhash64("pair").alias("trial"), F.explode("pair").alias("doc_id"))
+    return pairs.select(F.xxhash64("pair").alias("trial"), F.inline("pair"))
 
 
 def _all_partners(members: DataFrame, scheme: MinHash) -> DataFrame:
@@ -160,7 +171,7 @@ def _all_partners(members: DataFrame, scheme: MinHash) -> DataFrame:
 
     def having_partners(trial, band, doc_id, component, signature):
         found = scheme.verified_pairs(signature, component, band[0]).any(axis=1)
-        return trial[found], doc_id[found]
+        return trial[found], doc_id[found], component[found]
 
     is_main = F.expr("component = main")
     block = F.when(is_main, F.col("other_blocks") + _block_among("main_blocks"))
@@ -172,19 +183,19 @@ def _all_partners(members: DataFrame, scheme: MinHash) -> DataFrame:
         .withColumn("trial", F.expr("xxhash64(bucket, least(block, met), greatest(block, met))"))
         .select("trial", "band", "doc_id", "component", "signature")
     )
-    return per_group(tiles, "trial", having_partners, "trial", "doc_id")
+    return per_group(tiles, "trial", having_partners, "trial", "doc_id", "component")
 
 
 def _confirm(trials: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
-    """Compare the full sets within each trial, and give edges that span what is linked there."""
+    """Compare the full sets within each trial, and give edges that span the linked components."""
 
-    def spanning_edges(doc_id, text, **_):
-        roots = doc_id.copy()
+    def spanning_edges(component, text, **_):
+        roots = component.copy()
         for is_linked in scheme.links(text):
-            joined = roots[is_linked]
+            joined = np.unique(roots[is_linked])
             if len(joined) > 1:
-                roots[np.isin(roots, joined)] = joined.min()
-        return doc_id[roots != doc_id], roots[roots != doc_id]
+                roots[np.isin(roots, joined)] = joined[0]
+        return component[roots != component], roots[roots != component]
 
     if fits_broadcast(trials):
         tried = texts.join(F.broadcast(trials), "doc_id")
@@ -193,5 +204,9 @@ def _confirm(trials: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
     return per_group(tried, "trial", spanning_edges, "node", "neighbour")
 
 
+def _blocks(load: Column) -> Column:
+    return F.ceil(load / BLOCK_SHINGLES)
+
+
 def _block_among(blocks: str) -> Column:
     return F.pmod(F.xxhash64("bucket", "doc_id"), F.col(blocks))
