@@ -5,7 +5,9 @@
    in more than one component.
 3. In a shortcut pass, a document is only tried against the two most alike that it meets in an open
    bucket. This joins even a huge group of near copies at linear cost, and closes most buckets.
-4. The last pass leaves nothing out: it verifies the signatures of all members of an open bucket
+4. A bucket that is still crowded holds different documents around a common passage. Those with too
+   many shingles of their own to be linked there are proved so by counting, and leave it.
+5. The last pass leaves nothing out: it verifies the signatures of all members of an open bucket
    that are still apart, and tries the documents that pass.
 
 Buckets are cut into blocks of bounded load, and a task holds at most two blocks at a time. Pairs
@@ -31,7 +33,10 @@ from airside.storage import materialize
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 1_000_000
 
-# Shortcut passes go on while each cuts the pairs of blocks in the last pass by this factor or more.
+# A bucket is crowded if each document would meet more blocks than this in the last pass.
+CROWDED_BLOCKS = 4
+
+# Shortcut passes go on while each cuts the meetings in crowded buckets by this factor or more.
 SHORTCUT_GAIN = 2
 
 _MEMBER = ("bucket", "band", "doc_id", "component", "signature", "load")
@@ -117,23 +122,57 @@ def _merge_passes(members: DataFrame, texts: DataFrame, scheme: MinHash) -> list
         relabelled = lookup_stored(members, merged, ["component"], "doc_id").withColumn(
             "component", F.coalesce("merged_into", "component")
         )
-        members = materialize(_in_open_buckets(relabelled.select(*_MEMBER)), "members")
-        before, (after,) = after, members.agg(total(F.col("other_blocks") - 1)).first()
+        members = _in_open_buckets(relabelled, F.col("component"))
+        before, (after,) = after, members.where(_is_crowded()).agg(total("other_blocks")).first()
+    if after:
+        members = _thin_out_crowds(members, texts, scheme)
     if not members.isEmpty():
         merge(_all_partners(members, scheme))
     return passes
 
 
-def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """Keep the open buckets; add their ``main`` component, its blocks and those of the rest."""
-    parts = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
+def _in_open_buckets(members: DataFrame, side: Column) -> DataFrame:
+    """Keep the buckets with more than one ``side``, within which no link is left to find.
+
+    Adds the bucket's ``main`` side, its blocks and those of the rest.
+    """
+    members = members.select(*_MEMBER, side.alias("side"))
+    parts = members.groupBy("bucket", "side").agg(F.sum("load").alias("load"))
     buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("load", "component"))["component"].alias("main"),
+        F.max(F.struct("load", "side"))["side"].alias("main"),
         _blocks(F.max("load")).alias("main_blocks"),
         _blocks(F.sum("load") - F.max("load")).alias("other_blocks"),
         _blocks(F.sum("load")).alias("blocks"),
     )
-    return fan_out(members, buckets.where("other_blocks > 0"), ["bucket"], "doc_id")
+    still_open = buckets.where("other_blocks > 0")
+    return materialize(fan_out(members, still_open, ["bucket"], "doc_id"), "members")
+
+
+def _thin_out_crowds(members: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
+    """Rule out links in crowded buckets by the shingles that no other component there has.
+
+    Two linked sets may together have only so many such shingles for each one that they share. A
+    document that alone exceeds this allowance leaves the crowd. Those that use over half of it
+    cannot be linked with each other, and become one side.
+    """
+    is_crowded = _is_crowded()
+    crowd = members.where(is_crowded).select("doc_id", "component").distinct()
+    hashes = per_text(lambda text: scheme.shingles(text).view("i8"), "array<long>", whole_text())
+    sets = texts.join(crowd, "doc_id").select("doc_id", "component", hashes.alias("shingles"))
+    described = sets.selectExpr("*", "xxhash64(shingles) AS version", "size(shingles) AS size")
+    held = materialize(described, "sets").withColumn("shingle", F.explode("shingles"))
+    is_own = {"is_own": F.min("component") == F.max("component")}
+    own, percent = F.count_if("is_own"), scheme.percent
+    limits = (
+        with_group_stats(held, ["shingle"], is_own, "doc_id")
+        .groupBy("doc_id", "version", "size")
+        .agg((percent * own).alias("used"), ((100 - percent) * (F.col("size") - own)).alias("free"))
+        .groupBy("doc_id")
+        .agg(F.expr("every(used > free) AS is_apart"), F.expr("every(2 * used > free) AS is_loose"))
+    )
+    staying = members.join(limits, "doc_id", "left").where(~(is_crowded & F.col("is_apart")))
+    is_loose = is_crowded & F.expr("is_loose AND component != main")
+    return _in_open_buckets(materialize(staying, "members"), F.when(~is_loose, F.col("component")))
 
 
 def _closest_partners(members: DataFrame, scheme: MinHash) -> DataFrame:
@@ -166,14 +205,14 @@ def _closest_partners(members: DataFrame, scheme: MinHash) -> DataFrame:
 def _all_partners(members: DataFrame, scheme: MinHash) -> DataFrame:
     """Make a trial of each two blocks of a bucket, less the documents that can have no link there.
 
-    The blocks of the bucket's main component need not meet each other.
+    The blocks of the bucket's main side need not meet each other.
     """
 
     def having_partners(trial, band, doc_id, component, signature):
         found = scheme.verified_pairs(signature, component, band[0]).any(axis=1)
         return trial[found], doc_id[found], component[found]
 
-    is_main = F.expr("component = main")
+    is_main = F.expr("side <=> main")
     block = F.when(is_main, F.col("other_blocks") + _block_among("main_blocks"))
     meets = F.col("other_blocks") + F.when(is_main, 0).otherwise(F.col("main_blocks"))
     tiles = (
@@ -204,6 +243,10 @@ def _confirm(trials: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
     return per_group(tried, "trial", spanning_edges, "node", "neighbour")
 
 
+def _is_crowded() -> Column:
+    return F.col("other_blocks") > CROWDED_BLOCKS
+
+
 def _blocks(load: Column) -> Column:
     return F.ceil(load / BLOCK_SHINGLES)
 

@@ -74,6 +74,26 @@ def test_no_link_is_lost_when_buckets_span_many_blocks(frame, monkeypatch, short
     assert_same_rows(near_duplicate_groups(frame(rows)), expected)
 
 
+def test_crowd_around_one_passage_costs_no_more_rows_than_its_size(frame, monkeypatch):
+    def recording(members, scheme):
+        met_blocks.append(members.selectExpr("max(other_blocks)").first()[0])
+        return all_partners(members, scheme)
+
+    def around_passage(doc_id, own_words):
+        return doc_id, " ".join(words("passage", 104) + [f"{doc_id}.{n}" for n in range(own_words)])
+
+    all_partners, met_blocks = near_duplicates._all_partners, []
+    monkeypatch.setattr(near_duplicates, "_all_partners", recording)
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(near_duplicates, "CROWDED_BLOCKS", 1)
+    # With 100 shared shingles, two texts are linked if they have 25 of their own between them.
+    rows = [around_passage(n, 13 + n % 20) for n in range(100)] + [around_passage(100, 12)]
+    expected = brute_force(rows, 80)
+    assert sum(not kept for *_, kept in expected) == 5
+    assert_same_rows(near_duplicate_groups(frame(rows)), expected)
+    assert met_blocks == [1]
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(frame):
     rows = [(3, "same"), (2, "Same"), (2, "Same"), (4, None), (5, None), (None, "same"), (6, "b")]
     docs = frame([*rows, (6, "a")]).selectExpr("doc_id", "text", "1 AS kept", "2 AS `component.id`")
