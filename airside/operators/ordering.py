@@ -20,6 +20,9 @@ from airside.storage import checkpoint
 # Blocks are dealt to tasks by hash, so a task needs several of them to get an even share.
 BLOCKS_PER_TASK = 8
 
+# The bounds of the blocks are taken from a sample of this many ids for each.
+SAMPLES_PER_BLOCK = 20
+
 # The summaries of 2 ** SUMMARY_BITS blocks make one block of the next level.
 SUMMARY_BITS = 12
 
@@ -60,7 +63,9 @@ def id_bounds(df: DataFrame, id_column: str) -> list[int]:
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = 1 << (BLOCKS_PER_TASK * tasks - 1).bit_length()
     shares = literal_array((block / blocks for block in range(1, blocks)), "double")
-    (bounds,) = df.agg(F.percentile_approx(column(id_column), shares, 4 * blocks)).first()
+    wanted = SAMPLES_PER_BLOCK * blocks
+    sample = df.select(column(id_column)).sample(wanted / max(wanted, df.count()), seed=0)
+    (bounds,) = sample.agg(F.percentile_approx(column(id_column), shares, wanted)).first()
     return bounds or []
 
 
