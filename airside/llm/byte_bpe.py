@@ -7,7 +7,7 @@ which is what byte-level BPE does. Decoding maps the pieces' characters back to
 
 import base64
 from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -95,6 +95,11 @@ class ByteBpe(dict):
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
 
 
+def shared_codec(spark: SparkSession, ranks_path: str | Path) -> Callable[[], ByteBpe]:
+    """Send a rank file's model to the executors, and return how a task gets its codec."""
+    return per_worker(spark, ByteBpe, sentencepiece_model(read_ranks(ranks_path)))
+
+
 def encode_documents(
     docs: DataFrame, ranks_path: str | Path, pattern: str = SPLIT_PATTERN, decode: bool = False
 ) -> DataFrame:
@@ -102,7 +107,7 @@ def encode_documents(
 
     With ``decode``, the ids are turned back into the bytes ``decoded`` in the same pass.
     """
-    codec = per_worker(docs.sparkSession, ByteBpe, sentencepiece_model(read_ranks(ranks_path)))
+    codec = shared_codec(docs.sparkSession, ranks_path)
 
     def encode_slice(texts: pa.Array) -> pa.Array:
         ids = codec().encode(texts, pattern)
@@ -118,7 +123,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str | Path) -> DataFrame:
 
     A null list, or one with a null id, gives null. An id outside the vocabulary is an error.
     """
-    codec = per_worker(encoded.sparkSession, ByteBpe, sentencepiece_model(read_ranks(ranks_path)))
+    codec = shared_codec(encoded.sparkSession, ranks_path)
 
     @F.arrow_udf("binary")
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

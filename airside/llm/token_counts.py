@@ -3,15 +3,15 @@
 The histogram is exact, and small: n distinct lengths take at least n * (n - 1) / 2 tokens.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from pathlib import Path
 
-import tiktoken
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.llm.batches import per_text, per_worker
-from airside.llm.byte_bpe import SPLIT_PATTERN, read_ranks
+from airside.llm.batches import per_slice
+from airside.llm.byte_bpe import SPLIT_PATTERN, shared_codec
 from airside.llm.corpus import whole_text
 from airside.operators.ordering import by_id, totals_before
 from airside.sources.literals import literal_array, literal_table
@@ -22,13 +22,12 @@ def with_token_counts(
     docs: DataFrame, ranks_path: str | Path, pattern: str = SPLIT_PATTERN
 ) -> DataFrame:
     """Add each text's ``n_tokens`` under a byte-level BPE rank file, without special tokens."""
+    codec = shared_codec(docs.sparkSession, ranks_path)
 
-    def build(ranks: Mapping[bytes, int]) -> tiktoken.Encoding:
-        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    def count(texts: pa.Array) -> pa.Array:
+        return codec().encode(texts, pattern).value_lengths().cast(pa.int64())
 
-    encoding = per_worker(docs.sparkSession, build, read_ranks(ranks_path))
-    count = per_text(lambda text: len(encoding().encode_ordinary(text)), "bigint", whole_text())
-    return docs.withColumn("n_tokens", count)
+    return docs.withColumn("n_tokens", per_slice(count, "bigint", whole_text()))
 
 
 def length_histogram(counted: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from tests.support.compare import as_tuples, assert_same_rows
 ASSIGN = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = {"assign": (ASSIGN, 12), "access": ("(AKIA[A-Z0-9]+)", 18), "hex": ("([0-9a-f]+)", 16)}
 PIECES = [
-    *"password PassWd secret ſecret toKen toKen api_key APIKEY = : \" ' AKIA . 😀 é".split(),
+    *"password PassWd secret ſecret toKen to\u212aen api_key APIKEY = : \" ' AKIA . 😀 é".split(),
     *(" ", "\n", "abcdef01", "0123456789ab", "QWERTY1", "x-y_z/+"),
 ]
 
@@ -82,8 +82,8 @@ def test_model_learns_from_given_samples(spark, frame):
 
 def test_overlapping_finds_are_redacted_as_one(frame, model):
     cases = {
-        "😀 token = 'x.0123456789abcdef0.y'﻿": "😀 token = '<SECRET>'﻿",
-        "0123456789abcdef﻿😀AKIAQWERTYUIOP12345": "<SECRET>﻿😀<SECRET>",
+        "😀 token = 'x.0123456789abcdef0.y'\ufeff": "😀 token = '<SECRET>'\ufeff",
+        "0123456789abcdef\ufeff😀AKIAQWERTYUIOP12345": "<SECRET>\ufeff😀<SECRET>",
         "token = short": "token = short",
         "": "",
         None: None,

@@ -18,7 +18,8 @@ from tests.support.compare import as_tuples, assert_same_rows
 DEFINITION = tokenizer_file(queries.WORD_BPE).read_text(encoding="utf-8")
 TOKENIZER = Tokenizer.from_str(DEFINITION)
 ENCODER = word_bpe.load_encoder(DEFINITION)
-PIECES = [*"ab The É ß × J 's ' . ,) 12 <|endoftext|> <|ENDOFTEXT|> Σ İ".split(), *" \n\x1c\xa0̌"]
+PIECES = "ab The É ß × J 's ' . ,) 12 <|endoftext|> <|ENDOFTEXT|> Σ İ".split()
+PIECES += list(" \n\x1c\xa0\u030c")
 DRAW = np.random.default_rng(0)
 
 

@@ -42,7 +42,8 @@ ODD_ROWS = [
     (9002, "Sent twice, word for word."),
     (9003, "One id"),
     (9003, "with two texts"),
-    (9004, "﻿É́ ǅ İ ß ΟΔΟΣ 漢字かな 👩‍👩‍👧 \x00\x1c\x85   ▁<unk> it's <|endoftext|>"),
+    (9004, "\ufeffÉ\u0301 ǅ İ ß ΟΔΟΣ 漢字かな 👩\u200d👩\u200d👧"),
+    (9008, "\x00\x1c\x85\u00a0\u2028 ▁<unk> it's <|endoftext|>"),
     (9005, prose("long", 200_000)),
     (9006, "x" * 30_000),
     (9007, "1234 5678 ... !!!"),
