@@ -14,12 +14,21 @@ from pyspark.sql.types import DataType
 
 from airside.llm.corpus import spare_name
 
+# Spark's own batches of 64 MB exist several times over, on both sides of a Python worker.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 # Texts are worked on in slices of about this many bytes, or one by one if they are longer.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 T = TypeVar("T")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the size of the session's Arrow batches, unless its owner has chosen one."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut an array of non-null texts into consecutive runs of about ``size`` bytes."""
     filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
@@ -37,9 +46,10 @@ def per_slice(compute: Callable[..., pa.Array], result_type: str, *texts: Column
     """Apply a function of Arrow arrays to slices of non-null text columns."""
 
     def compute_batch(*arrays: pa.Array) -> pa.Array:
-        parts = list(text_slices(arrays[0])) or [slice(0, 0)]
+        parts = text_slices(arrays[0])
         return pa.concat_arrays([compute(*(array[part] for array in arrays)) for part in parts])
 
+    use_small_batches(SparkSession.active())
     # The results are deterministic; the flag keeps Spark from computing them again for a filter.
     return F.arrow_udf(compute_batch, result_type).asNondeterministic()(*texts)
 
@@ -83,6 +93,7 @@ def per_group(
         if unfinished:
             yield from compute_groups(pa.Table.from_batches(unfinished))
 
+    use_small_batches(rows.sparkSession)
     schema = ", ".join(f"{name} bigint" for name in results)
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(compute_batches, schema)
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from airside.llm.batches import per_worker, text_slices
+from airside.llm.batches import per_worker, text_slices, use_small_batches
 from airside.llm.corpus import whole_text
 from airside.llm.range_coder import decode_block, encode_block
 from airside.llm.word_bpe import load_encoder
@@ -53,16 +53,16 @@ def write_token_files(
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, offset = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for part in text_slices(batch["text"], BLOCK_TEXT_BYTES):
-                encoded = encoder().encode(batch["text"][part])
-                lengths = pc.list_value_length(encoded).to_numpy()
-                ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths), end_id)
-                doc_ids = batch["doc_id"][part].to_pylist()
-                block = (shard, offset, doc_ids, lengths + 1, len(ids), encode_block(ids))
-                yield pa.record_batch([[value] for value in block], BLOCKS)
-                offset += len(ids)
-
+        for rows in _rows_by_block(batches):
+            encoded = encoder().encode(rows["text"])
+            lengths = pc.list_value_length(encoded).to_numpy()
+            ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths), end_id)
+            doc_ids = rows["doc_id"].to_pylist()
+            block = (shard, offset, doc_ids, lengths + 1, len(ids), encode_block(ids))
+            yield pa.record_batch([[value] for value in block], BLOCKS)
+            offset += len(ids)
+
+    use_small_batches(docs.sparkSession)
     order = [F.col("doc_id"), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     shards = texts.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -98,5 +98,19 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 }
             )
 
+    use_small_batches(spark)
     schema = "doc_id bigint, start bigint, n_tokens bigint, packed_ids binary"
     return blocks.mapInArrow(decode_blocks, schema)
+
+
+def _rows_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup rows into the size of a block, whatever size of batch they come in."""
+    parts = []
+    for batch in batches:
+        for part in text_slices(batch["text"], BLOCK_TEXT_BYTES // 4):
+            parts.append(batch[part])
+            if sum(rows.nbytes for rows in parts) >= BLOCK_TEXT_BYTES:
+                yield pa.concat_batches(parts)
+                parts = []
+    if parts:
+        yield pa.concat_batches(parts)
