@@ -9,19 +9,20 @@ contexts, so a passage that is copied many times is evidence just once.
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airside.storage import materialize
 
-DISCOUNT = 0.75
+# A token is a number of TOKEN_BITS bits, so an n-gram is one long, with its last token lowest.
+ORDER = 3
+TOKEN_BITS = 21
 
-# The token that stands before the start of a text.
-START = 0
+DISCOUNT = 0.75
 
 # Of an n-gram's contexts, the marked share follows a beta distribution: this one for the rare
 # n-gram that is telling, and otherwise one around the overall share, with this concentration.
@@ -48,75 +49,76 @@ class KneserNeyPair:
         overall = (marked + 1) / (marked + ordinary + 2)
         self._uniform = 1 / (len(tables[0]) + 1)
         self._orders = []
-        shorter, shares = pd.Index([], np.uint64), np.array([overall])
+        shorter, shares = pd.Index([], np.int64), np.array([overall])
         for length, table in enumerate(tables, 1):
-            tokens = table[_token_names(length)].to_numpy()
-            share = shares[shorter.get_indexer(_keys(tokens[:, 1:]))]
-            if length < len(tables) and marked and ordinary:
+            share = shares[shorter.get_indexer(table["ngram"] & _mask(length - 1))]
+            if length < ORDER and marked and ordinary:
                 share = _own_share(table["marked"], table["ordinary"], share, overall)
             factors = np.column_stack([share / overall, (1 - share) / (1 - overall)])
-            self._orders.append(_discounted(tokens, table, factors))
+            self._orders.append(_discounted(table, factors))
             shorter, shares = self._orders[-1].ngrams, np.append(share, overall)
 
-    def log_chances(self, tokens: np.ndarray) -> np.ndarray:
-        """Give the log-chance in marked and in ordinary text of each token with a full context."""
-        windows = sliding_window_view(tokens, len(self._orders))
-        chances = np.full((len(windows), 2), self._uniform)
+    def log_chances(self, ngrams: np.ndarray) -> np.ndarray:
+        """Give the log-chance of each n-gram's last token in marked and in ordinary text."""
+        chances = np.full((len(ngrams), 2), self._uniform)
         for length, order in enumerate(self._orders, 1):
-            contexts = order.contexts.get_indexer(_keys(windows[:, -length:-1]))
-            chances *= order.backoff_mass.take(contexts, axis=0)
-            ngrams = order.ngrams.get_indexer(_keys(windows[:, -length:]))
-            chances += order.own_mass.take(ngrams, axis=0)
+            ends = ngrams & _mask(length)
+            chances *= order.backoff_mass.take(order.contexts.get_indexer(ends >> TOKEN_BITS), 0)
+            chances += order.own_mass.take(order.ngrams.get_indexer(ends), 0)
         return np.log(chances)
 
 
-def count_ngrams(texts: DataFrame, order: int, max_ngrams: int) -> list[pd.DataFrame]:
-    """Count the n-grams in arrays of ``tokens`` whose class is the boolean ``is_marked``.
+def as_ngrams(tokens: np.ndarray) -> np.ndarray:
+    """Give the n-gram that ends in each token of a text. Before its start stand zeros."""
+    ngrams = tokens.copy()
+    for back in range(1, ORDER):
+        ngrams[back:] |= tokens[:-back] << (back * TOKEN_BITS)
+    return ngrams
+
 
-    Returns a table per length, shortest first, with the ``max_ngrams`` commonest. The ``count`` of
-    the longest is of occurrences, that of the others is of distinct tokens before them, as are
-    ``marked`` and ``ordinary``. ``total`` sums the counts of the n-gram's context, with those of
-    the n-grams left out, whose mass thus goes to the backoff.
+def count_ngrams(texts: DataFrame, max_ngrams: int) -> list[pd.DataFrame]:
+    """Count the arrays of ``ngrams`` whose class is the boolean ``is_marked``.
+
+    Returns a table per length, shortest first, cut off at the count that leaves ``max_ngrams`` at
+    most. The ``count`` of the longest is of occurrences, that of the others is of distinct tokens
+    before them, as are ``marked`` and ``ordinary``. ``total`` sums the counts of the n-gram's
+    context, with those below the cutoff, whose mass thus goes to the backoff.
     """
-    tokens = [
-        f"coalesce(get(tokens, pos - {back}), {START}) AS {name}"
-        for back, name in enumerate(reversed(_token_names(order)))
-    ]
-    longer = texts.select("*", F.posexplode("tokens")).selectExpr(
-        *tokens, "int(is_marked) AS marked", "int(NOT is_marked) AS ordinary"
+    longer = texts.selectExpr(
+        "explode(ngrams) AS ngram", "int(is_marked) AS marked", "int(NOT is_marked) AS ordinary"
     )
     tables = []
-    for length in range(order, 0, -1):
-        names = _token_names(length)
-        counted = longer.groupBy(names).agg(
+    for length in range(ORDER, 0, -1):
+        counted = longer.groupBy(F.col("ngram").bitwiseAND(_mask(length)).alias("ngram")).agg(
             F.count("*").alias("count"),
             *(F.count_if(F.col(kind) > 0).alias(kind) for kind in ("marked", "ordinary")),
         )
         longer = materialize(counted, "ngrams")
-        keyed = longer.withColumn("context", F.xxhash64(F.lit(length), *names[:-1]))
-        commonest = materialize(keyed.orderBy(F.desc("count"), *names).limit(max_ngrams), "ngrams")
-        needed = keyed.join(F.broadcast(commonest.select("context")), "context", "left_semi")
-        totals = needed.groupBy("context").agg(F.sum("count").alias("total"))
-        tables.insert(0, commonest.join(totals, "context").toArrow().to_pandas())
+        tables.insert(0, _commonest(longer, max_ngrams))
     return tables
 
 
-def _token_names(length: int) -> list[str]:
-    return [f"back_{back}" for back in reversed(range(length))]
+def _commonest(counted: DataFrame, max_ngrams: int) -> pd.DataFrame:
+    # There are few distinct counts: n of them take n * (n + 1) / 2 tokens or more.
+    by_count = sorted(counted.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+    as_common = zip(by_count, accumulate(ngrams for _, ngrams in by_count))
+    cutoff = next((count for (count, _), ngrams in as_common if ngrams > max_ngrams), 0)
+
+    keyed = counted.withColumn("context", F.shiftright("ngram", TOKEN_BITS))
+    kept = keyed.where(F.col("count") > cutoff)
+    needed = keyed.join(F.broadcast(kept.select("context").distinct()), "context", "left_semi")
+    totals = needed.groupBy("context").agg(F.sum("count").alias("total"))
+    return kept.join(F.broadcast(totals), "context").toArrow().sort_by("ngram").to_pandas()
 
 
-def _keys(tokens: np.ndarray) -> np.ndarray:
-    """Hash each row of tokens to 64 bits."""
-    keys = np.zeros(len(tokens), np.uint64)
-    for column in tokens.T:
-        keys = (keys + column.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    return keys
+def _mask(length: int) -> int:
+    return (1 << (length * TOKEN_BITS)) - 1
 
 
 def _own_share(
     marked: pd.Series, ordinary: pd.Series, inherited: np.ndarray, overall: float
 ) -> np.ndarray:
-    """Move from the inherited share to the observed one, by the chance that an n-gram is telling."""
+    """Move from the inherited share to the observed one by the chance that an n-gram is telling."""
     hits, misses = marked.to_numpy(), ordinary.to_numpy()
     neutral = (NEUTRAL_CONCENTRATION * overall, NEUTRAL_CONCENTRATION * (1 - overall))
     evidence = [
@@ -133,10 +135,10 @@ def _log_beta(alpha: np.ndarray | float, beta: np.ndarray | float) -> np.ndarray
     return log_gamma(alpha) + log_gamma(beta) - log_gamma(alpha + beta)
 
 
-def _discounted(tokens: np.ndarray, table: pd.DataFrame, factors: np.ndarray) -> _Order:
+def _discounted(table: pd.DataFrame, factors: np.ndarray) -> _Order:
     """Scale the shared counts by each model's factors, and hand the discounts to the backoff."""
     counts, totals = table[["count"]].to_numpy(), table[["total"]].to_numpy()
-    context_of, contexts = pd.factorize(_keys(tokens[:, :-1]))
+    context_of, contexts = pd.factorize(table["context"])
 
     def per_context(values: np.ndarray) -> np.ndarray:
         return np.column_stack([np.bincount(context_of, one, len(contexts)) for one in values.T])
@@ -144,8 +146,8 @@ def _discounted(tokens: np.ndarray, table: pd.DataFrame, factors: np.ndarray) ->
     scaled_totals = totals + per_context(counts * (factors - 1))[context_of]
     own_mass = (counts - DISCOUNT) * factors / scaled_totals
     return _Order(
-        pd.Index(_keys(tokens)),
+        pd.Index(table["ngram"]),
         np.vstack([own_mass, [0, 0]]),
-        pd.Index(contexts),
+        contexts,
         np.vstack([1 - per_context(own_mass), [1, 1]]),
     )

@@ -13,16 +13,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from airside.llm.batches import per_slice, per_text, per_worker, with_fields
 from airside.llm.corpus import whole_text
-from airside.llm.kneser_ney import START, KneserNeyPair, count_ngrams
+from airside.llm.kneser_ney import TOKEN_BITS, KneserNeyPair, as_ngrams, count_ngrams
 from airside.storage import materialize
 
-ORDER = 3
-
 # The model keeps at most so many n-grams of each length.
 MAX_NGRAMS = 200_000
 
@@ -42,10 +39,11 @@ class ToxicityModel:
     prior_log_odds: float
 
 
-def tokenize(text: str) -> np.ndarray:
-    """Hash each piece of a text's words to 32 bits."""
+def text_ngrams(text: str) -> np.ndarray:
+    """Hash each piece of a text's words to a token, and give the n-gram that it ends."""
     pieces = _PIECE.findall(f" {text.lower()}".encode().translate(_TO_SPACES).decode())
-    return np.fromiter(map(xxh32_intdigest, pieces), np.uint32, len(pieces)).view(np.int32)
+    hashes = np.fromiter(map(xxh32_intdigest, pieces), np.int64, len(pieces))
+    return as_ngrams(hashes >> (32 - TOKEN_BITS))
 
 
 def train_toxicity_model(labelled: DataFrame, max_ngrams: int = MAX_NGRAMS) -> ToxicityModel:
@@ -53,31 +51,29 @@ def train_toxicity_model(labelled: DataFrame, max_ngrams: int = MAX_NGRAMS) -> T
 
     Unless both classes have texts, the two models are equal and every text gets the prior.
     """
-    tokens = per_text(tokenize, "array<int>", whole_text()).alias("tokens")
-    classed = labelled.where("toxic IN (0, 1)").select(tokens, F.expr("toxic = 1 AS is_marked"))
-    texts = materialize(classed, "tokens")
+    ngrams = per_text(text_ngrams, "array<bigint>", whole_text()).alias("ngrams")
+    classed = labelled.where("toxic IN (0, 1)").selectExpr("text", "toxic = 1 AS is_marked")
+    texts = materialize(classed, "labelled")
     sizes = dict(texts.groupBy("is_marked").count().collect())
     # Toxic text is taken to be rare until the labels say otherwise.
     odds = (sizes.get(True, 0) + 1) / (sizes.get(False, 0) + 9)
-    return ToxicityModel(count_ngrams(texts, ORDER, max_ngrams), math.log(odds))
+    counts = count_ngrams(texts.select(ngrams, "is_marked"), max_ngrams)
+    return ToxicityModel(counts, math.log(odds))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``log_ratio``, the toxic less the ordinary log-likelihood per token, and a ``score``.
 
-    The score, from 0 to 1, is the prior updated by that ratio. A text without words keeps the prior.
+    The score, from 0 to 1, is the prior updated by that ratio. A text without words keeps it.
     """
     models = per_worker(docs.sparkSession, KneserNeyPair, model.ngrams)
-    lead_in, prior = np.full(len(model.ngrams) - 1, START, np.int32), model.prior_log_odds
+    prior = model.prior_log_odds
 
     def score_slice(texts: pa.Array) -> pa.Array:
-        tokens = [tokenize(text) for text in texts.to_pylist()]
-        lengths = np.array([len(text) for text in tokens], np.int64)
-        joined = [part for text in tokens for part in (lead_in, text)]
-        toxic, ordinary = models().log_chances(np.concatenate([*joined, lead_in, lead_in])).T
-        ends = np.cumsum(lengths + len(lead_in)) - len(lead_in)
-        ratios = toxic - ordinary
-        totals = np.array([ratios[end - length : end].sum() for end, length in zip(ends, lengths)])
+        ngrams = [text_ngrams(text) for text in texts.to_pylist()]
+        lengths = np.array([len(text) for text in ngrams])
+        toxic, ordinary = models().log_chances(np.concatenate(ngrams)).T
+        totals = np.bincount(np.arange(len(ngrams)).repeat(lengths), toxic - ordinary, len(ngrams))
         log_odds = prior + totals * EVIDENCE_TOKENS / (lengths + EVIDENCE_TOKENS)
         fields = [totals / np.maximum(lengths, 1), 0.5 + 0.5 * np.tanh(log_odds / 2)]
         return pa.StructArray.from_arrays(fields, ["log_ratio", "score"])
