@@ -7,13 +7,14 @@ from airside.llm.byte_bpe import encode_documents
 from airside.llm.corpus import is_held_out, labelled_texts, read_table, tokenizer_file
 from airside.llm.decontamination import flag_contamination
 from airside.llm.fingerprints import with_fingerprints
-from airside.llm.language import identify_languages, train_dictionaries
+from airside.llm.language import PASSAGES, identify_languages, train_dictionaries
 from airside.llm.minhash import MinHash
 from airside.llm.near_duplicates import near_duplicate_groups
 from airside.llm.quality import MAX_POSITIVES, QualityModel, score_quality, train_quality_model
 from airside.llm.secret_scan import (
     MODELLED,
     RULES,
+    SAMPLED_TEXTS,
     find_secrets,
     samples_from_corpus,
     train_secret_model,
@@ -35,10 +36,12 @@ MIN_TOXICITY = 0.3
 MAX_TOXICITY_LABELS = 15_000
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def secret_spans(
+    spark: SparkSession, data_dir: str, sampled_texts: int = SAMPLED_TEXTS
+) -> DataFrame:
     """Locate each document's secrets, with a count per pattern and a digest of those finds."""
     docs = read_table(spark, data_dir, "documents")
-    model = train_secret_model(samples_from_corpus(docs))
+    model = train_secret_model(samples_from_corpus(docs, sampled_texts))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda find: find["kind"].isin(*kinds))
@@ -78,17 +81,21 @@ def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_fingerprints(docs).select("doc_id", "fingerprint")
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
+def quality_model(
+    docs: DataFrame, data_dir: str, max_positives: int = MAX_POSITIVES
+) -> QualityModel:
     """Learn quality from the documents labelled as good, but for the held-out ones."""
     labels = read_table(docs.sparkSession, data_dir, "labels").where(~is_held_out())
-    trusted = labelled_texts(docs, labels.where("quality = 1"), "quality", MAX_POSITIVES)
-    return train_quality_model(trusted, use_all_cores(docs))
+    trusted = labelled_texts(docs, labels.where("quality = 1"), "quality", max_positives)
+    return train_quality_model(trusted, use_all_cores(docs), max_positives)
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scores(
+    spark: SparkSession, data_dir: str, max_positives: int = MAX_POSITIVES
+) -> DataFrame:
     """Score each document's quality, and predict its label."""
     docs = read_table(spark, data_dir, "documents")
-    scored = score_quality(use_all_cores(docs), quality_model(docs, data_dir))
+    scored = score_quality(use_all_cores(docs), quality_model(docs, data_dir, max_positives))
     return _predictions(scored, MIN_QUALITY)
 
 
@@ -99,18 +106,20 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", "n_items")
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, max_labels: int = MAX_TOXICITY_LABELS
+) -> DataFrame:
     """Score each document's toxicity, and predict its label."""
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    model = train_toxicity_model(labelled_texts(docs, labels, "toxic", MAX_TOXICITY_LABELS))
+    model = train_toxicity_model(labelled_texts(docs, labels, "toxic", max_labels))
     return _predictions(score_toxicity(use_all_cores(docs), model), MIN_TOXICITY)
 
 
-def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def languages(spark: SparkSession, data_dir: str, passages: int = PASSAGES) -> DataFrame:
     """Name each document's likeliest language, and mark the calls that are too close to trust."""
     docs = read_table(spark, data_dir, "documents")
-    dictionaries = train_dictionaries(docs.where(~is_held_out()))
+    dictionaries = train_dictionaries(docs.where(~is_held_out()), passages)
     return identify_languages(use_all_cores(docs), dictionaries).select(
         "doc_id",
         is_held_out().alias("held_out"),

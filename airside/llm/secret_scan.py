@@ -49,6 +49,9 @@ ALPHABET = string.ascii_letters + string.digits + "+/_-="
 # This share of each model is uniform, so that no single unseen pair of characters decides.
 UNIFORM_SHARE = 0.03
 
+# Without labelled samples, they are derived from at most so many texts.
+SAMPLED_TEXTS = 300
+
 
 @dataclass(frozen=True)
 class SecretModel:
@@ -82,14 +85,14 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
     return SecretModel([round(math.log(random / ordinary), 3) for random, ordinary in chances])
 
 
-def samples_from_corpus(docs: DataFrame, max_documents: int = 300) -> DataFrame:
-    """Label training samples without a labeller, from up to ``max_documents`` texts.
+def samples_from_corpus(docs: DataFrame, sampled_texts: int = SAMPLED_TEXTS) -> DataFrame:
+    """Label training samples without a labeller, from up to ``sampled_texts`` texts.
 
     Three words in a row, joined in one of the usual styles, are an ordinary identifier in the
     corpus's own languages. Their hash, in one of the usual encodings, is a random string.
     """
     phrase = F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]++(?: [a-z]++){2}\b"), 0)
-    phrases = sample_texts(docs, max_documents).select(F.explode(phrase).alias("words")).distinct()
+    phrases = sample_texts(docs, sampled_texts).select(F.explode(phrase).alias("words")).distinct()
     words = F.col("words")
     number = F.pmod(F.hash(words), 2030).cast("string")
     identifiers = [
