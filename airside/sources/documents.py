@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from airside.storage import file_size
+
 # Documents are decoded this many at a time, which bounds a worker's memory.
 DOCUMENTS_PER_BATCH = 256
 
+# Files with more than this for each core have enough row groups for Spark to split them.
+SMALL_BYTES_PER_CORE = 128 << 20
+
 
 def decode_documents(
     documents: DataFrame, content: str, decode: Callable[[Any], Any], result: str
@@ -35,8 +40,11 @@ def decode_documents(
 
 
 def use_all_cores(documents: DataFrame) -> DataFrame:
-    """Spread documents that lie in a few files, as decoding costs far more than moving them."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    if documents.isStreaming or not 0 < len(documents.inputFiles()) < cores:
+    """Spread documents from a few small files, as decoding costs far more than moving them."""
+    spark = documents.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = [] if documents.isStreaming else documents.inputFiles()
+    if not 0 < len(files) < cores:
         return documents
-    return documents.repartition(cores)
+    is_small = sum(file_size(spark, file) for file in files) <= cores * SMALL_BYTES_PER_CORE
+    return documents.repartition(cores) if is_small else documents

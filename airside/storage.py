@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +58,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """Give the bytes of a file, as named by a DataFrame's ``inputFiles``."""
+    file_system, path = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(path).getLen()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is already there."""
     file_system, marker = _resolve(spark, path)

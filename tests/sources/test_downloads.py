@@ -1,9 +1,13 @@
 """Files in a folder reach the document readers. They are made up for the tests."""
 
+import pytest
+
+from airside.sources import documents
 from airside.sources.files import read_downloads
+from airside.sources.landing import read_landed
 from airside.sources.web_pages import table_cells
 from airside.sources.workbooks import SheetRanges, range_cells, read_ranges
-from tests.support.builders import html_table, traffic_workbook
+from tests.support.builders import html_table, land, traffic_workbook
 from tests.support.compare import assert_same_rows
 
 
@@ -21,3 +25,12 @@ def test_downloaded_workbooks_and_pages_can_be_read(spark, tmp_path):
     files = read_downloads(spark, str(tmp_path), "*.html")
     pages = files.selectExpr("file_name", "string(file_bytes) AS html")
     assert_same_rows(table_cells(pages, "file_name"), [("b.html", 0, 0, 0, False, "Zelbrück")])
+
+
+@pytest.mark.parametrize(("small_bytes", "is_spread"), [(10**6, True), (1, False)])
+def test_only_small_files_are_spread_over_the_cores(
+    spark, tmp_path, monkeypatch, small_bytes, is_spread
+):
+    monkeypatch.setattr(documents, "SMALL_BYTES_PER_CORE", small_bytes)
+    pages = read_landed(spark, land(tmp_path / "50% of them", "landed_pages", []), "landed_pages")
+    assert (documents.use_all_cores(pages) is not pages) == is_spread
