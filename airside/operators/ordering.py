@@ -81,6 +81,14 @@ def with_block(df: DataFrame, id_column: str, bounds: Sequence[int], name: str)
     return df
 
 
+def repartition_by_id(df: DataFrame, id_column: str) -> DataFrame:
+    """Deal rows into ascending ranges of ids. Only the ids are read to find the ranges."""
+    bounds = id_bounds(df, id_column)
+    ranges = max(1, (len(bounds) + 1) // BLOCKS_PER_TASK)
+    place = F.expr(f"int({_BLOCK} DIV {BLOCKS_PER_TASK})")
+    return with_block(df, id_column, bounds, _BLOCK).repartitionById(ranges, place).drop(_BLOCK)
+
+
 def by_id(
     df: DataFrame, id_column: str, *then_by: str, spread_like: DataFrame | None = None
 ) -> OrderedRows:
