@@ -27,8 +27,12 @@ MAX_ID = (1 << 20) - 1
 # Not a power of two, or the ids of one step would compete for the same lines of the CPU's cache.
 LANE_LENGTH = 400
 
+# The model has mostly settled after the early steps, and then learns from every few steps only.
+_EARLY_STEPS = 64
+_LATE_STRIDE = 4
+
 _WEIGHT_BITS = 8
-_PAIR_BITS = 18
+_PAIR_BITS = 17
 _WORD = np.uint64(32)
 _LEAST_RANGE = np.uint64(1 << 32)
 
@@ -47,7 +51,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     lanes, steps = _shape(len(ids))
     by_lane = np.pad(ids, (0, lanes * steps - len(ids)), "edge").reshape(lanes, steps)
 
-    model, coder = _Model(np.count_nonzero(in_use), lanes, steps), _Encoder(lanes, steps)
+    model, coder = _Model(np.count_nonzero(in_use), lanes), _Encoder(lanes, steps)
     for step in by_lane.T:
         coder.narrow(*model.observe(symbol_of.take(step)), model.total_bits)
     lengths, words = coder.finish()
@@ -71,11 +75,13 @@ def decode_block(block: bytes) -> np.ndarray:
     lengths = np.frombuffer(body, "<u2", lanes, bitmap_size)
     words = np.frombuffer(body, "<u4", offset=bitmap_size + lengths.nbytes)
 
-    model, coder = _Model(len(alphabet), lanes, steps), _Decoder(lengths, words)
-    for _ in range(steps):
-        step = model.symbols_at(coder.targets(model.total_bits))
-        coder.narrow(*model.observe(step))
-    ids = alphabet[model.history].T.ravel()[:count]
+    model, coder = _Model(len(alphabet), lanes), _Decoder(lengths, words)
+    by_step = np.empty((steps, lanes), "<u4")
+    for step in by_step:
+        symbols = model.symbols_at(coder.targets(model.total_bits))
+        coder.narrow(*model.observe(symbols))
+        step[:] = alphabet.take(symbols)
+    ids = by_step.T.ravel()[:count]
     if zlib.crc32(ids) != checksum:
         raise CorruptBlockError("The decoded ids do not match their checksum")
     return ids
@@ -109,11 +115,9 @@ class _Model:
     # How sure the orders are: two leads, and whether they name the same symbol.
     _SITUATIONS = 4 * 4 * 2
 
-    def __init__(self, alphabet_size: int, lanes: int, steps: int):
+    def __init__(self, alphabet_size: int, lanes: int):
         self._order0_bits = min(int(alphabet_size - 1).bit_length() + 4, 30 - _WEIGHT_BITS)
         self.total_bits = np.uint64(self._order0_bits + _WEIGHT_BITS)
-        self.history = np.empty((steps, lanes), np.int32)
-        self._outcomes = np.empty((steps, lanes), np.uint8)
         self._step = self._learned = 0
         self._counts = np.zeros(alphabet_size, np.int64)
         self._hits = np.zeros(self._SITUATIONS * 4, np.int64)
@@ -130,10 +134,12 @@ class _Model:
         starts += self._w1 * (first < symbols) + self._w2 * (second < symbols)
         sizes = self._w0 * self._frequencies.take(symbols) + self._w1 * hit1 + self._w2 * hit2
 
-        self._first.count(symbols, hit1)
-        self._second.count(symbols, hit2)
-        self.history[self._step] = symbols
-        self._outcomes[self._step] = (self._situations << 2) + (2 * hit2.view(np.uint8) + hit1)
+        if self._step < _EARLY_STEPS or self._step % _LATE_STRIDE == 0:
+            self._first.count(symbols, hit1)
+            self._second.count(symbols, hit2)
+            outcomes = (self._situations << 2) + (2 * hit2.view(np.uint8) + hit1)
+            self._hits += np.bincount(outcomes, minlength=len(self._hits))
+            np.add.at(self._counts, symbols, 1)
         self._step += 1
         if self._step > 1.5 * self._learned:
             self._learn()
@@ -161,12 +167,8 @@ class _Model:
         self._w0, self._w1, self._w2 = self._weights.take(self._situations, axis=1)
 
     def _learn(self) -> None:
-        """Bring the order-0 frequencies and the weights up to date with the recent steps."""
-        recent = slice(self._learned, self._step)
+        """Bring the order-0 frequencies and the weights up to date with what has been counted."""
         self._learned = self._step
-        self._counts += np.bincount(self.history[recent].ravel(), minlength=len(self._counts))
-        self._hits += np.bincount(self._outcomes[recent].ravel(), minlength=len(self._hits))
-
         spare = (1 << self._order0_bits) - len(self._counts)
         smoothed = 8 * self._counts + 1
         self._frequencies = (1 + smoothed * spare // smoothed.sum()).astype(np.int32)

@@ -24,6 +24,7 @@ from airside.llm.batches import per_worker, text_slices, use_small_batches
 from airside.llm.corpus import whole_text
 from airside.llm.range_coder import decode_block, encode_block
 from airside.llm.word_bpe import load_encoder
+from airside.operators.ordering import repartition_by_id
 
 BLOCKS = pa.schema(
     {
@@ -37,7 +38,7 @@ BLOCKS = pa.schema(
 )
 
 # A block holds the documents of about this much text.
-BLOCK_TEXT_BYTES = 6 << 20
+BLOCK_TEXT_BYTES = 16 << 20
 
 
 def write_token_files(
@@ -45,8 +46,8 @@ def write_token_files(
 ) -> None:
     """Encode each text by a tokenizers JSON file, append ``end_id`` and write to a new folder.
 
-    Null ids come first, and rows that share an id follow the hash of their text. An empty or null
-    text is its end id alone.
+    Null ids come first, and rows that share an id are ordered by text. An empty or null text is
+    its end id alone.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encoder = per_worker(docs.sparkSession, load_encoder, definition)
@@ -63,9 +64,8 @@ def write_token_files(
             offset += len(ids)
 
     use_small_batches(docs.sparkSession)
-    order = [F.col("doc_id"), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    shards = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    shards = repartition_by_id(texts, "doc_id").sortWithinPartitions("doc_id", "text")
     blocks = shards.mapInArrow(encode_shard, from_arrow_schema(BLOCKS))
     # Rows are megabytes each, so the size of a row group must be checked after every one.
     layout = {"parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}

@@ -8,7 +8,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 # A worker remembers encoded strings up to about this size, for letters and for the rest each.
 MEMO_BYTES = 64 << 20
@@ -33,6 +33,9 @@ _IDS = pa.list_(pa.int32())
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _WORDS_PER_CALL = 256
 
+# A byte-level vocabulary spells bytes as in Latin-1, but for these three in small Latin letters.
+_UNPRINTABLE_BYTES = {"\x9f": "Ł", "\xa0": "ł", "\xad": "Ń"}
+
 
 class TextEncoder:
     """Encode whole texts, without special tokens, truncation or padding."""
@@ -43,10 +46,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return pa.array(map(self._ids, texts.to_pylist()), _IDS)
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return pa.array((_ids(self._tokenizer, text) for text in texts.to_pylist()), _IDS)
 
 
 class WordEncoder(TextEncoder):
@@ -60,6 +60,9 @@ class WordEncoder(TextEncoder):
         suffix, vocabulary = self._tokenizer.model.end_of_word_suffix, self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        # Lower-case letters between spaces need only the model, once their bytes are spelled out.
+        self._bare = Tokenizer(self._tokenizer.model)
+        self._bare.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
         self._letters, self._others = _Memo(self._encode_letters), _Memo(super().encode)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -80,10 +83,10 @@ class WordEncoder(TextEncoder):
 
     def _encode_letters(self, words: pa.Array) -> pa.ListArray:
         """Encode many runs of letters in one text, and part them at the ids that end words."""
-        listed = words.to_pylist()
-        starts = range(0, len(listed), _WORDS_PER_CALL)
-        texts = (" ".join(listed[start : start + _WORDS_PER_CALL]) for start in starts)
-        ids = np.fromiter(chain.from_iterable(map(self._ids, texts)), np.int32)
+        cuts = pa.array([*range(0, len(words), _WORDS_PER_CALL), len(words)], pa.int32())
+        texts = pc.binary_join(pa.ListArray.from_arrays(cuts, words), " ").to_pylist()
+        encoded = (_ids(self._bare, _spell_bytes(text)) for text in texts)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         offsets = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
@@ -126,6 +129,17 @@ class _Memo:
         return self._ids.take(places[coded.indices.to_numpy()])
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _spell_bytes(letters: str) -> str:
+    spelled = letters.encode().decode("latin-1")
+    for byte, stand_in in _UNPRINTABLE_BYTES.items():
+        spelled = spelled.replace(byte, stand_in)
+    return spelled
+
+
 def _joined(lists: pa.ListArray, cuts: pa.Array | np.ndarray) -> pa.ListArray:
     """Join the lists between each two cuts into one."""
     return pa.ListArray.from_arrays(lists.offsets.take(cuts), lists.values)

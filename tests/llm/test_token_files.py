@@ -75,6 +75,7 @@ def test_ids_out_of_range_are_refused(ids):
 @settings(database=None, deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(st.text() | st.lists(st.sampled_from(PIECES)).map("".join), max_size=4))
 @example(["", " ", ""])
+@example([" ".join(f"a{chr(code)} {chr(code)}." for code in range(0x80, 0x180))])
 def test_remembered_words_give_the_ids_of_the_whole_text(texts):
     assert isinstance(ENCODER, word_bpe.WordEncoder)
     encoded = ENCODER.encode(pa.array(["skipped", *texts])[1:])
