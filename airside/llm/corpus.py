@@ -7,6 +7,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airside.storage import materialize
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -42,27 +44,24 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
 
 
-def lowest_hashes(df: DataFrame, value: str, size: int, per: Sequence[str] = ()) -> DataFrame:
-    """Draw up to ``size`` distinct values of a column, or as many for each group of ``per``.
-
-    The draw depends on the values alone, and not on their order, partitioning or repetition.
-    """
-    values = df.select(*per, value).distinct()
-    order = [F.xxhash64(value), value]
-    if not per:
-        return values.orderBy(*order).limit(size)
-    rank = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
-    return values.withColumn("rank", rank).where(F.col("rank") <= size).drop("rank")
-
-
 def sample_texts(docs: DataFrame, size: int, per: Sequence[str] = ()) -> DataFrame:
     """Draw up to ``size`` distinct whole texts, or as many for each of a few groups of ``per``.
 
-    The draw is made among hashes, so only the chosen texts are shuffled.
+    Those with the lowest hashes are drawn, whatever their order, partitioning or repetition. An
+    estimate of their number tells how low that is, so few more than the drawn ones are shuffled.
     """
-    hashed = docs.select(*per, whole_text().alias("text")).withColumn("key", F.xxhash64("text"))
-    chosen = F.broadcast(lowest_hashes(hashed, "key", size, per))
-    return hashed.join(chosen, [*per, "key"], "left_semi").drop("key").distinct()
+    texts = docs.select(*per, whole_text().alias("text")).withColumn("key", F.xxhash64("text"))
+    counts = texts.groupBy(*per).agg(F.approx_count_distinct("key").alias("n_texts"))
+    if per:
+        texts = texts.join(F.broadcast(counts), list(per))
+    else:
+        texts = texts.withColumn("n_texts", counts.scalar())
+    expected_rank = (F.col("key") / 2.0**64 + 0.5) * F.col("n_texts")
+    likely = materialize(texts.where(expected_rank <= 1.5 * size + 20).distinct(), "sample")
+
+    rank = F.row_number().over(Window.partitionBy(*per, "n_texts").orderBy("key"))
+    drawn = likely.select(*per, "key", rank.alias("rank")).where(F.col("rank") <= size)
+    return likely.join(F.broadcast(drawn), [*per, "key"], "left_semi").select(*per, "text")
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
@@ -74,4 +73,4 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, size: int) ->
     listed = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = F.broadcast(listed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size))
     texts = docs.select("doc_id", whole_text().alias("text"))
-    return texts.join(chosen, "doc_id").select("text", label).distinct()
+    return materialize(texts.join(chosen, "doc_id").select("text", label).distinct(), "labelled")

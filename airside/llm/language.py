@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airside.llm.batches import per_text, per_worker, with_fields
-from airside.llm.corpus import lowest_hashes, sample_texts, whole_text
+from airside.llm.corpus import sample_texts, whole_text
 
 UNDETERMINED = "und"
 
@@ -47,7 +47,7 @@ def train_dictionaries(labelled: DataFrame, passages: int = PASSAGES) -> dict[st
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_LENGTH}}}"), 0)
     offered = sample_texts(usable, passages, ["lang"]).select("lang", F.explode(cut).alias("text"))
     chosen = defaultdict(list)
-    for lang, passage in lowest_hashes(offered, "text", passages, ["lang"]).collect():
+    for lang, passage in sample_texts(offered, passages, ["lang"]).collect():
         chosen[lang].append(passage)
     return {lang: _letters(" ".join(sorted(chosen[lang]))) for lang in languages if lang in chosen}
 

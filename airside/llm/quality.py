@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airside.llm.batches import per_text
-from airside.llm.corpus import lowest_hashes, whole_text
+from airside.llm.corpus import sample_texts, whole_text
 
 # At most so many trusted texts are learnt from. All unlabelled text is, in shards of this size.
 MAX_POSITIVES = 10_000
@@ -100,7 +100,7 @@ def train_quality_model(
     positives; the shards' results are averaged. Copies count once, and texts without words not at
     all. If either side has no texts, nothing speaks against any text, and the model accepts all.
     """
-    trusted = _matrix(lowest_hashes(_features(positives), "features", max_positives).toArrow())
+    trusted = _matrix(_features(sample_texts(positives, max_positives)).toArrow())
     zeros = np.zeros(len(FEATURES))
     accept_all = QualityModel(zeros, zeros + 1, np.append(zeros, np.inf), prior=1.0)
     if not len(trusted):

@@ -18,7 +18,6 @@ from xxhash import xxh32_intdigest
 from airside.llm.batches import per_slice, per_text, per_worker, with_fields
 from airside.llm.corpus import whole_text
 from airside.llm.kneser_ney import TOKEN_BITS, KneserNeyPair, as_ngrams, count_ngrams
-from airside.storage import materialize
 
 # The model keeps at most so many n-grams of each length.
 MAX_NGRAMS = 200_000
@@ -52,8 +51,7 @@ def train_toxicity_model(labelled: DataFrame, max_ngrams: int = MAX_NGRAMS) -> T
     Unless both classes have texts, the two models are equal and every text gets the prior.
     """
     ngrams = per_text(text_ngrams, "array<bigint>", whole_text()).alias("ngrams")
-    classed = labelled.where("toxic IN (0, 1)").selectExpr("text", "toxic = 1 AS is_marked")
-    texts = materialize(classed, "labelled")
+    texts = labelled.where("toxic IN (0, 1)").selectExpr("text", "toxic = 1 AS is_marked")
     sizes = dict(texts.groupBy("is_marked").count().collect())
     # Toxic text is taken to be rare until the labels say otherwise.
     odds = (sizes.get(True, 0) + 1) / (sizes.get(False, 0) + 9)
