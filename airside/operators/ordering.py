@@ -69,16 +69,15 @@ def id_bounds(df: DataFrame, id_column: str) -> list[int]:
     return bounds or []
 
 
-def with_block(df: DataFrame, id_column: str, bounds: Sequence[int], name: str) -> DataFrame:
+def with_block(df: DataFrame, id_column: str, bounds: list[int], name: str) -> DataFrame:
     """Add how many of the :func:`id_bounds` a row's id has reached, by binary search."""
-    df = df.withColumn(name, F.lit(0))
+    df = df.withColumns({_POSITION: column(id_column), _BLOCK: F.lit(0)})
     step = (len(bounds) + 1) // 2
     while step:
-        pivot = literal_array(bounds[step - 1 :: 2 * step], "bigint")[column(name)]
-        has_reached = F.when(column(id_column) >= pivot, 1).otherwise(0)
-        df = df.withColumn(name, 2 * column(name) + has_reached)
+        pivot = f"from_json('{bounds[step - 1 :: 2 * step]}', 'array<bigint>')[{_BLOCK}]"
+        df = df.withColumn(_BLOCK, F.expr(f"2 * {_BLOCK} + if({_POSITION} >= {pivot}, 1, 0)"))
         step //= 2
-    return df
+    return df.drop(_POSITION).withColumnRenamed(_BLOCK, name)
 
 
 def repartition_by_id(df: DataFrame, id_column: str) -> DataFrame:
