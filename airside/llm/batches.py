@@ -73,14 +73,25 @@ def per_group(
     for each of ``results``. Groups share batches, which makes a small one cheap.
     """
 
-    def compute_groups(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        values = {name: table[name].to_numpy() for name in table.column_names}
-        found = [
+    def compute_each(**values: np.ndarray) -> Iterable[np.ndarray]:
+        found = (
             compute(**{name: array[group] for name, array in values.items()})
             for group in runs(values[key])
-        ]
-        if found:
-            yield pa.record_batch([np.concatenate(parts) for parts in zip(*found)], list(results))
+        )
+        return map(np.concatenate, zip(*found))
+
+    return per_groups(rows, key, compute_each, *results)
+
+
+def per_groups(
+    rows: DataFrame, key: str, compute: Callable[..., Iterable[np.ndarray]], *results: str
+) -> DataFrame:
+    """Like :func:`per_group`, but hand over a batch of whole groups at a time, in key order."""
+
+    def compute_groups(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        if table.num_rows:
+            found = compute(**{name: table[name].to_numpy() for name in table.column_names})
+            yield pa.record_batch(list(found), list(results))
 
     def compute_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []

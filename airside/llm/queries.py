@@ -1,4 +1,4 @@
-"""Reports that apply one operator each to the whole ``documents`` table of a folder."""
+"""Reports that apply one operator each to all the documents or embeddings of a folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from airside.llm.corpus import is_held_out, labelled_texts, read_table, tokenize
 from airside.llm.decontamination import flag_contamination
 from airside.llm.fingerprints import with_fingerprints
 from airside.llm.language import PASSAGES, identify_languages, train_dictionaries
+from airside.llm.manifest import write_manifest
 from airside.llm.minhash import MinHash
 from airside.llm.near_duplicates import near_duplicate_groups
 from airside.llm.quality import MAX_POSITIVES, QualityModel, score_quality, train_quality_model
@@ -19,10 +20,13 @@ from airside.llm.secret_scan import (
     samples_from_corpus,
     train_secret_model,
 )
+from airside.llm.simhash import simhash_groups
 from airside.llm.token_counts import length_histogram, with_token_counts
 from airside.llm.token_files import read_token_files, write_token_files
 from airside.llm.toxicity import score_toxicity, train_toxicity_model
+from airside.llm.whitening import fit_whitening, whiten
 from airside.sources.documents import use_all_cores
+from airside.sources.literals import literal_array
 from airside.storage import new_folder
 
 BYTE_BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -155,6 +159,36 @@ def token_file_index(
     )
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """Give each embedding's whitened value on the leading components, and what they explain."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    model = fit_whitening(vectors, components)
+    values = whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened"))
+    return values.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.centre.count).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        F.col("col").alias("whitened"),
+        literal_array(model.explained, "double")[F.col("pos")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def simhash_duplicates(
+    spark: SparkSession, data_dir: str, max_bits: int = 2, shingle_words: int = 3
+) -> DataFrame:
+    """Give each document's SimHash, and name the group of those that differ in a few bits."""
+    docs = use_all_cores(read_table(spark, data_dir, "documents"))
+    groups = simhash_groups(docs, max_bits, shingle_words)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the documents' Merkle manifest to a new folder, and give each one's proof."""
+    return write_manifest(read_table(spark, data_dir, "documents"), folder).proofs()
+
+
 REPORTS = (
     secret_spans,
     token_histogram,
@@ -166,6 +200,9 @@ REPORTS = (
     languages,
     bpe_round_trip,
     token_file_index,
+    whitened_embeddings,
+    simhash_duplicates,
+    manifest_proofs,
 )
 
 

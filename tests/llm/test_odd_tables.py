@@ -13,9 +13,11 @@ from airside.llm.corpus import tokenizer_file
 from airside.llm.decontamination import flag_contamination
 from airside.llm.fingerprints import with_fingerprints
 from airside.llm.language import identify_languages, train_dictionaries
+from airside.llm.manifest import write_manifest
 from airside.llm.near_duplicates import near_duplicate_groups
 from airside.llm.quality import score_quality, train_quality_model
 from airside.llm.secret_scan import find_secrets, samples_from_corpus, train_secret_model
+from airside.llm.simhash import simhash_groups
 from airside.llm.token_counts import with_token_counts
 from airside.llm.token_files import read_token_files, write_token_files
 from airside.llm.toxicity import score_toxicity, train_toxicity_model
@@ -29,6 +31,7 @@ CLASHING = """
     key rank count words position seed around n_words slot bits document features tokens pos col
     is_marked sketch digest signature band result _result ____result a.b score secrets n_tokens
     fingerprint contaminated n_items log_ratio best_lang margin token_ids kept component_id start
+    cell distances root first leaf tree index n_leaves proof _rows _salt _block _metadata
 """.split()
 
 
@@ -51,17 +54,21 @@ OPERATORS = {
     "languages": lambda docs: identify_languages(docs, train_dictionaries(docs)),
     "byte_bpe": lambda docs: encode_documents(docs, RANKS),
     "token_files": through_token_files,
+    "simhash": simhash_groups,
+    "manifest": lambda docs: write_manifest(docs).verify(docs).select("doc_id", "verified"),
 }
 
 
 @pytest.mark.parametrize("size", [0, 1], ids=["empty", "nulls"])
 def test_reports_run_on_tables_without_any_value(spark, tmp_path, size):
-    folder = write_corpus(tmp_path, *[[(None,)] * size] * 3)
+    folder = write_corpus(tmp_path, *[[(None,)] * size] * 4)
 
     def run(report):
         return len(report(spark, folder).collect())
 
-    assert set(run_together(spark, *(partial(run, report) for report in queries.REPORTS))) == {size}
+    counts = run_together(spark, *(partial(run, report) for report in queries.REPORTS))
+    # A row without a vector cannot be whitened.
+    assert counts == [size * (report != queries.whitened_embeddings) for report in queries.REPORTS]
 
 
 def test_report_is_saved_from_the_command_line(spark, tmp_path):

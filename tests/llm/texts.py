@@ -18,6 +18,7 @@ DOCUMENTS = pa.schema(
 )
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
+EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
 
 
 def words(seed, count, syllables=SYLLABLES):
@@ -55,9 +56,10 @@ def table(rows, schema=DOCUMENTS):
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
-def write_corpus(folder, documents, labels=(), benchmark=()):
+def write_corpus(folder, documents, labels=(), benchmark=(), embeddings=()):
     folder.mkdir(exist_ok=True)
     pq.write_table(table(documents), folder / "documents.parquet")
     pq.write_table(table(labels, LABELS), folder / "labels.parquet")
     pq.write_table(table(benchmark, BENCHMARK), folder / "benchmark.parquet")
+    pq.write_table(table(embeddings, EMBEDDINGS), folder / "embeddings.parquet")
     return str(folder)
