@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airside.functions.names import column, columns
+from airside.functions.names import column, columns, spare_name
 
 # A key's rows are spread over this many salts, which the bits of one long can track.
 SALTS = 64
@@ -20,14 +20,17 @@ HOT_KEYS_PER_TASK = 2
 # A table of fixed-width rows is broadcast up to this many of them.
 BROADCAST_ROWS = 500_000
 
-_SALT = "_salt"
-
 
 def stack(*tables: DataFrame, widen: bool = False) -> DataFrame:
     """Append tables by column name. With ``widen``, a column that a table lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=widen), tables)
 
 
+def key_pairs(on: Sequence[str] | Mapping[str, str]) -> dict[str, str]:
+    """Map each left key of a join to its right key, given either that or the shared names."""
+    return dict(on) if isinstance(on, Mapping) else {key: key for key in on}
+
+
 def merge(
     left: DataFrame,
     right: DataFrame,
@@ -35,15 +38,15 @@ def merge(
     how: str = "left",
     null_safe: bool = False,
 ) -> DataFrame:
-    """Join two tables (``left`` or ``inner``) and keep all columns under distinct names.
+    """Join two tables (``left``, ``inner`` or ``full``) and keep all columns under distinct names.
 
     ``on`` lists the shared keys or maps left keys to right ones. A key with one name appears once;
     other clashing columns get ``_x`` and ``_y``. Null keys match only with ``null_safe``.
     """
-    if how not in ("left", "inner"):
+    if how not in ("left", "inner", "full"):
         raise ValueError(f"Unsupported join type: {how}")
-    pairs = dict(on) if isinstance(on, Mapping) else {key: key for key in on}
-    shared = {key: f"_right_{key}" for key, other in pairs.items() if key == other}
+    pairs = key_pairs(on)
+    shared = {key: spare_name(f"right_{key}", left, right) for key in pairs if key == pairs[key]}
     clashes = set(left.columns).intersection(right.columns).difference(shared)
     left_names = {name: f"{name}_x" for name in clashes}
     right_names = {name: f"{name}_y" for name in clashes} | shared
@@ -54,6 +57,9 @@ def merge(
     joined = left.withColumnsRenamed(left_names).join(
         right.withColumnsRenamed(right_names), conditions, how
     )
+    if how == "full":
+        either = {key: F.coalesce(column(key), column(other)) for key, other in shared.items()}
+        joined = joined.withColumns(either)
     return joined.drop(*shared.values())
 
 
@@ -77,23 +83,37 @@ def lookup(
     too. Finding the hot keys reads ``df`` once more, or else ``keyed_like``: a cheaper table with
     some or all of the key columns, in which the same values are hot.
     """
+    salt = spare_name("salt", df, table)
+    salted, copies = with_salts(df, table, keys, spread_by, salt, keyed_like)
+    return salted.join(copies, [*keys, salt], how).drop(salt)
+
+
+def with_salts(
+    df: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    name: str,
+    keyed_like: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a :func:`lookup`, which meet on the keys and a salt called ``name``."""
     guide = df if keyed_like is None else keyed_like
     known = [key for key in keys if key in guide.columns]
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = spare_name("rows", df, table)
     hot = F.broadcast(
         guide.groupBy(columns(known))
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") >= HOT_KEY_ROWS)
-        .orderBy(F.desc("_rows"), *columns(known))
+        .agg(F.count("*").alias(rows))
+        .where(F.col(rows) >= HOT_KEY_ROWS)
+        .orderBy(F.desc(rows), *columns(known))
         .limit(HOT_KEYS_PER_TASK * tasks)
     )
-    is_hot = F.isnotnull("_rows")
+    is_hot = F.isnotnull(rows)
     is_spread = reduce(or_, (key.isNull() for key in columns(keys)), is_hot)
     salt = F.when(is_spread, _salt(spread_by)).otherwise(0)
     salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
-    salted = df.join(hot, known, "left").withColumn(_SALT, salt).drop("_rows")
-    copies = table.join(hot, known, "left").withColumn(_SALT, salts).drop("_rows")
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+    salted = df.join(hot, known, "left").withColumn(name, salt).drop(rows)
+    return salted, table.join(hot, known, "left").withColumn(name, salts).drop(rows)
 
 
 def lookup_stored(
@@ -110,9 +130,10 @@ def fan_out(df: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: s
 
     ``df`` is read twice, so that the details are copied only to the salts that their key uses.
     """
-    salted = df.withColumn(_SALT, _salt(spread_by))
-    copies = details.join(salted.select(columns([*keys, _SALT])).distinct(), list(keys))
-    return salted.join(copies, [*keys, _SALT]).drop(_SALT)
+    salt = spare_name("salt", df, details)
+    salted = df.withColumn(salt, _salt(spread_by))
+    copies = details.join(salted.select(columns([*keys, salt])).distinct(), list(keys))
+    return salted.join(copies, [*keys, salt]).drop(salt)
 
 
 def with_group_stats(
@@ -128,21 +149,22 @@ def with_group_stats(
     from ``spread_by``. Null keys form a group, and no keys mean the whole table. ``having`` keeps
     only the rows of the groups that meet it.
     """
-    salted = df.withColumn(_SALT, _salt(spread_by))
+    salt = spare_name("salt", df)
+    salted = df.withColumn(salt, _salt(spread_by))
     groups = salted.groupBy(columns(keys)).agg(
         *(value.alias(name) for name, value in stats.items()),
-        F.expr(f"bit_or(shiftleft(1L, {_SALT})) AS _salts"),
+        F.expr(f"bit_or(shiftleft(1L, {salt})) AS _salts"),
     )
     copies = (
-        groups.withColumn(_SALT, F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-        .where(f"getbit(_salts, {_SALT}) = 1")
+        groups.withColumn(salt, F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+        .where(f"getbit(_salts, {salt}) = 1")
         .drop("_salts")
     )
     if having is None:
-        return merge(salted, copies, [*keys, _SALT], null_safe=True).drop(_SALT)
+        return merge(salted, copies, [*keys, salt], null_safe=True).drop(salt)
     # Without the hint, Spark may take the rows for the smaller side and broadcast them.
     copies = copies.where(having).hint("merge")
-    return merge(salted, copies, [*keys, _SALT], "inner", null_safe=True).drop(_SALT)
+    return merge(salted, copies, [*keys, salt], "inner", null_safe=True).drop(salt)
 
 
 def lookup_override(

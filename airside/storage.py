@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,16 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def is_parquet_scan(df: DataFrame) -> bool:
+    """Tell whether each row is one row of a Parquet file, so that its file and index identify it."""
+    plan = df._jdf.queryExecution().analyzed()
+    if plan.metadataOutput().isEmpty():
+        return False
+    while plan.nodeName() in ("Project", "Filter", "Repartition", "SubqueryAlias"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and str(plan.relation()).lower() == "parquet"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a path exists, on any file system that Spark can read."""
     file_system, resolved = _resolve(spark, path)
@@ -70,6 +81,31 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(marker)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    file_system, target = _resolve(spark, path)
+    draft = target.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, target):
+        raise OSError(f"Could not create {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Read a small file, or give None if there is none."""
+    file_system, source = _resolve(spark, path)
+    if not file_system.exists(source):
+        return None
+    with closing(file_system.open(source)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """Spell a path out with its file system and from the root."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.makeQualified(resolved).toString()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

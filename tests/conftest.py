@@ -56,6 +56,7 @@ def many_partitions(spark):
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     }
     before = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():

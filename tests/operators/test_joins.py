@@ -44,6 +44,17 @@ def test_lookup_copies_only_the_rows_of_hot_keys(spark, many_partitions):
     assert rows_made_by("Generate", joined) == [8999 + joins.SALTS]
 
 
+def test_columns_named_like_working_ones_are_carried_along(spark):
+    rows = spark.sql("SELECT 1 AS key, 'a' AS _rows, 'b' AS _SALT, 'c' AS __salt")
+    table = spark.sql("SELECT 1 AS key, 2 AS value")
+    for joined in (
+        joins.lookup(rows, table, ["key"], "_rows"),
+        joins.fan_out(rows, table, ["key"], "_rows"),
+        joins.with_group_stats(rows, ["key"], {"value": F.sum("key") * 2}, "_rows"),
+    ):
+        assert_same_rows(joined, [(1, "a", "b", "c", 2)])
+
+
 def test_null_keys_are_spread_and_match_nothing(spark, many_partitions):
     rows = spark.range(900).selectExpr("id", "nullif(id, id) AS key")
     joined = joins.lookup(rows, rows.toDF("value", "key"), ["key"], "id")
