@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.names import column, columns
 from airside.functions.text import null_if_missing
+from airside.operators.deletion_vectors import DeletionVectors
 from airside.operators.joins import with_group_stats
 from airside.operators.projections import compute_once
 
@@ -34,8 +35,11 @@ def missing_cells(cells: Sequence[str]) -> Column:
 
 
 def drop_rows_by_id(df: DataFrame, listed: DataFrame, id_column: str) -> DataFrame:
-    """Drop the rows whose id occurs in another table, however often it does."""
-    return df.join(listed.select(column(id_column)), id_column, "left_anti")
+    """Drop the rows whose id occurs in another table, however often it does.
+
+    Only the ids are shuffled, and the rows stay where they are.
+    """
+    return DeletionVectors.of_listed(df, listed, [id_column]).remaining()
 
 
 def coverage(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -10,7 +10,6 @@ from airside.operators.projections import keep_parsed
 from airside.plans.prices.cleaning import CELLS, NOTICE_WORDS, PRICES
 from airside.sources.landing import read_landed
 from airside.sources.warehouse import Warehouse
-from airside.storage import checkpoint
 
 NOTICE_PATTERN = "|".join(NOTICE_WORDS)
 
@@ -69,7 +68,7 @@ def drop_rows_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     findings = filters.rows_containing(scraped, CELLS, NOTICE_PATTERN).unionByName(
         filters.rows_with_nulls(scraped, CELLS)
     )
-    remaining = filters.drop_rows_by_id(scraped, checkpoint(findings.select("row_id")), "row_id")
+    remaining = filters.drop_rows_by_id(scraped, findings, "row_id")
     in_order = by_id(remaining, "row_id", spread_like=scraped)
     numbered = with_ordinals(in_order, {"row_pos": ["ticker"]})
     return numbered.select("row_id", "ticker", "row_pos", *CELLS)
