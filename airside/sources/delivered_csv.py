@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from airside.functions.text import null_if_missing
 from airside.operators.projections import compute_once
+from airside.sources import split_csv
+from airside.storage import checkpoint
 
 LATIN_1 = "ISO-8859-1"
 
-# The quantifiers are possessive, so matching takes linear time and no stack on long fields.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+# A file of more bytes than this is cut into pieces of about that length, which are read side by side.
+PIECE_LENGTH = 1 << 20
+
+_FIELD, _RECORD = split_csv.field_pattern(), split_csv.record_pattern()
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -48,13 +50,17 @@ def records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     A row has the ``record`` as written, its ``record_no`` from 0, its ``fields``, and
     ``fits_header``, which is false if it has more or fewer fields than the header. With
     ``keep_empty_files``, a file without records gives one row with a null record.
+
+    Large files are shared out among tasks, except in a stream; pass its batches to have that there.
     """
-    lines = files.withColumn("lines", F.regexp_extract_all("text", F.lit(_RECORD), 0)).drop("text")
-    explode = F.posexplode_outer if keep_empty_files else F.posexplode
-    below_header = explode(F.slice("lines", 2, F.size("lines"))).alias("record_no", "record")
-    rows = compute_once(
-        lines.select("*", below_header).drop("lines"), "fields", _split_fields(F.col("record"))
-    )
+    has_records = F.col("text").rlike(rf"\A(?:\r?\n)*+{_RECORD}(?:\r?\n)++(?s:.)")
+    is_large = ((F.octet_length("text") > PIECE_LENGTH) & has_records).eqNullSafe(True)
+    if files.isStreaming or files.where(is_large).isEmpty():
+        rows = _read_whole(files, keep_empty_files)
+    else:
+        rows = _read_whole(files.where(~is_large), keep_empty_files)
+        rows = rows.unionByName(_read_in_pieces(files.where(is_large)))
+    rows = compute_once(rows, "fields", _split_fields(F.col("record")))
     return rows.withColumn("fits_header", F.size("fields").eqNullSafe(F.size("header")))
 
 
@@ -67,9 +73,30 @@ def field(name: Column | str) -> Column:
     return null_if_missing(F.get("fields", position))
 
 
+def _read_whole(files: DataFrame, keep_empty_files: bool) -> DataFrame:
+    lines = files.withColumn("lines", F.regexp_extract_all("text", F.lit(_RECORD), 0)).drop("text")
+    explode = F.posexplode_outer if keep_empty_files else F.posexplode
+    below_header = explode(F.slice("lines", 2, F.size("lines"))).alias("record_no", "record")
+    return lines.select("*", below_header).drop("lines")
+
+
+def _read_in_pieces(files: DataFrame) -> DataFrame:
+    numbered = checkpoint(files.withColumn("file", F.monotonically_increasing_id()))
+    cut = split_csv.cut_into_pieces(F.col("whole"), PIECE_LENGTH)
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = (
+        numbered.withColumnRenamed("text", "whole")
+        .select("*", F.posexplode(cut).alias("piece", "text"))
+        .drop("whole")
+        .repartition(tasks, "file", "piece")
+    )
+    below_header = split_csv.split_records(pieces).where("record_no > 0").drop("file")
+    return below_header.withColumn("record_no", F.expr("int(record_no - 1)"))
+
+
 def _split_fields(record: Column) -> Column:
     def unquote(text: Column) -> Column:
-        inner = F.regexp_replace(text, rf'\A"({_QUOTED_TEXT})"?', "$1")
+        inner = F.regexp_replace(text, rf'\A"({split_csv.QUOTED_TEXT})"?', "$1")
         undoubled = F.replace(inner, F.lit('""'), F.lit('"'))
         return F.when(text.startswith('"'), undoubled).otherwise(text)
 

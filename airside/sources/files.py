@@ -1,11 +1,18 @@
 """Read and write folders of files: downloads, CSV and sorted exports."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airside.functions.names import column
+from airside.sources.split_csv import split_records
+from airside.storage import new_folder
+
 _CSV_FORMAT = {
     "header": True,
     "escape": '"',
@@ -13,6 +20,18 @@ _CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The options of Spark's CSV source under which a file can be cut into pieces.
+_SPLITTABLE = {
+    "dateFormat",
+    "encoding",
+    "locale",
+    "nanValue",
+    "nullValue",
+    "sep",
+    "timestampFormat",
+    "timestampNTZFormat",
+}
+
 
 def read_downloads(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
     """Read downloaded files as the table that the document readers take, one row per file.
@@ -40,10 +59,23 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with a header, inferring the types if no schema is given.
 
-    Further options of Spark's CSV source, such as ``encoding``, are passed on.
+    Each file is shared out among tasks, even if it has line breaks within quotes. Further options of
+    Spark's CSV source, such as ``encoding`` or ``sep``, are honoured. With one that changes how quotes
+    or lines are read, or with UTF-16 or UTF-32, Spark's own reader takes over, at one task per file.
     """
-    reader = spark.read.options(**{**_CSV_FORMAT, "multiLine": True, **options})
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    settings = _CSV_FORMAT | options
+    whole_files = spark.read.options(**{"multiLine": True, **settings})
+    encoding, separator = options.get("encoding", "UTF-8"), options.get("sep", ",")
+    if options.keys() - _SPLITTABLE or "\n".encode(encoding) != b"\n" or len(separator) > 1:
+        return whole_files.csv(path, schema=schema, inferSchema=schema is None)
+
+    records = split_records(_pieces(spark, path, encoding), separator).where("record_no > 0")
+
+    def parsed(fields: StructType | str) -> DataFrame:
+        declared = fields if isinstance(fields, str) else fields.toDDL()
+        return records.select(F.inline(F.array(F.from_csv("record", declared, settings))))
+
+    return parsed(schema or _inferred(parsed(whole_files.csv(path).schema), settings))
 
 
 def export_sorted(
@@ -74,3 +106,31 @@ def export_sorted(
         .selectExpr("_offset + _index AS sort_pos", "*")
         .drop("_file", "_index", "_offset")
     )
+
+
+def _pieces(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    """Read files by byte ranges, and pack each range's lines into pieces without a shuffle."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(filter(len, batches)):
+            files, starts, lines = batch.columns
+            differs = (pc.not_equal(key[1:], key[:-1]) for key in (files, starts))
+            changes = (at + 1 for at in pc.indices_nonzero(pc.or_(*differs)).to_pylist())
+            for first, stop in pairwise([0, *changes, len(batch)]):
+                text = b"\n".join([*lines[first:stop].to_pylist(), b""]).decode(encoding, "replace")
+                piece = [starts[first].as_py(), number]
+                yield pa.record_batch({"file": [files[first]], "piece": [piece], "text": [text]})
+
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start", "binary(value) AS line"
+    )
+    return lines.mapInArrow(pack, "file string, piece array<bigint>, text string")
+
+
+def _inferred(texts: DataFrame, settings: Mapping[str, object]) -> StructType:
+    """Have Spark infer the types of text columns, from a copy that has one line per row."""
+    flat = (F.translate(column(name), "\r\n", "??").alias(name) for name in texts.columns)
+    spark, folder = texts.sparkSession, new_folder(texts.sparkSession, "csv-lines")
+    numbered = texts.select(*flat).toDF(*(f"c{at}" for at in range(len(texts.columns))))
+    numbered.write.options(**settings).csv(folder)
+    return spark.read.options(**settings).csv(folder, inferSchema=True).toDF(*texts.columns).schema
