@@ -2,26 +2,36 @@
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import IntegralType
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegralType, MapType, StringType, StructType
 
+from airside.functions.names import column, spare_name
 from airside.operators.projections import nan_to_null
-from airside.storage import is_local
+from airside.storage import checkpoint, is_local
 
 log = logging.getLogger(__name__)
 
-LOAD_ATTEMPTS = 3
+# The ranges that connections read are cut from a sample of about this many keys for each.
+SAMPLES_PER_CONNECTION = 500
 
 _BATCHING = {"batchsize": "10000", "fetchsize": "10000"}
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC connection. ``options`` go to Spark's JDBC source, ``user`` and ``password`` too."""
+    """A JDBC connection. ``options`` go to Spark's JDBC source, ``user`` and ``password`` too.
+
+    The SQL is that of MySQL, MariaDB or Derby where the URL names one, and else that of PostgreSQL.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
@@ -40,67 +50,153 @@ class Database:
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
     def replace_table(self, name: str, df: DataFrame) -> None:
-        """Drop the table, create it anew from the schema and fill it. NaN is stored as null.
+        """Replace a table's definition and rows. NaN is stored as null, and nested values as JSON.
 
-        A task whose executor is lost just after it has committed runs again and inserts its rows
-        twice. The rows are therefore counted, and such a load is repeated.
+        The rows go to a staging table, which takes the old table's place in one step once it is
+        complete. Until then, and if anything fails, readers see the old table.
         """
-        properties = {"numPartitions": str(self.max_connections), **_BATCHING, **self.options}
-        for _ in range(LOAD_ATTEMPTS):
-            nan_to_null(df).write.jdbc(self.url, name, mode="overwrite", properties=properties)
-            if self._select("COUNT(*) AS n", name) == (df.count(),):
-                return
-            log.warning("The load of table %s left the wrong number of rows", name)
-        raise RuntimeError(f"Gave up loading table {name} after {LOAD_ATTEMPTS} attempts")
+        nested = (ArrayType, MapType, StructType)
+        as_json = {f.name: F.to_json(column(f.name)) for f in df.schema if type(f.dataType) in nested}
+        parts = checkpoint(nan_to_null(df).withColumns(as_json).repartition(self.max_connections))
+        staging = _sibling(name)
+        try:
+            self._load(staging, parts)
+            self._swap(staging, name)
+        finally:
+            if self.has_table(staging):
+                self._execute(f"DROP TABLE {staging}")
+
+    def has_table(self, name: str) -> bool:
+        """Tell whether a table can be read."""
+        with self._transaction() as statement:
+            try:
+                return statement.execute(f"SELECT 1 FROM {name} WHERE 1 = 0")
+            except Py4JJavaError:
+                return False
 
     def read_table(self, name: str, split_by: str) -> DataFrame:
-        """Read a whole table over several connections, which share out the rows by a column.
+        """Read a whole table over several connections, each a range of an integer or text column.
 
-        An integer column is cut into ranges of equal width. A text column is cut at its quantiles,
-        which the database itself finds, so the ranges hold under its collation.
+        The ranges are the quantiles of a sample, so they are even however the keys are spaced. The
+        database draws and sorts it in one query, which makes them hold under its own collation.
         """
-        key = self._quoted(split_by)
-        if isinstance(self._read(name).schema[split_by].dataType, IntegralType):
-            low, high = self._select(f"MIN({key}) AS lo, MAX({key}) AS hi", name)
-            bounds = {"lowerBound": low or 0, "upperBound": high or 0}
-            return self._read(name, column=split_by, numPartitions=self.max_connections, **bounds)
-        return self._read(name, predicates=self._text_ranges(name, key))
+        key, kind = self._quoted(split_by), self._read(name).schema[split_by].dataType
+        if not isinstance(kind, IntegralType | StringType):
+            raise TypeError(f"Cannot share out rows by {split_by}, a {kind.simpleString()}")
+        if self._is_derby and isinstance(kind, StringType):
+            # Derby holds text as CLOBs, which cannot be compared.
+            key = f"CAST({key} AS VARCHAR(1000))"
+        if not (cuts := self._cuts(name, key)):
+            return self._read(name)
+        inner = (f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts))
+        ranges = [f"{key} IS NULL OR {key} < {cuts[0]}", *inner, f"{key} >= {cuts[-1]}"]
+        return self._read(name, predicates=ranges)
 
     def read_tables(self, manifest: Mapping[str, str]) -> dict[str, DataFrame]:
         """Read every table of a manifest, which maps its name to the column to split it by."""
         return {name: self.read_table(name, split_by) for name, split_by in manifest.items()}
 
-    def _text_ranges(self, table: str, key: str) -> list[str]:
-        if self.url.startswith("jdbc:derby"):
-            # Derby holds text as CLOBs, which cannot be compared.
-            key = f"CAST({key} AS VARCHAR(1000))"
-        present = f"{table} WHERE {key} IS NOT NULL"
-        (count,) = self._select("COUNT(*) AS n", present)
-        offsets = {part * count // self.max_connections for part in range(self.max_connections)}
-        one_row = "LIMIT 1 OFFSET {}" if self._is_mysql else "OFFSET {} ROWS FETCH NEXT 1 ROW ONLY"
-        rows = (f"{present} ORDER BY 1 {one_row.format(n)}" for n in sorted(offsets - {0}))
-        cuts = [self._literal(*self._select(f"{key} AS cut", row)) for row in rows]
-        if not cuts:
-            return ["1 = 1"]
-        inner = (f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts))
-        return [f"{key} IS NULL OR {key} < {cuts[0]}", *inner, f"{key} >= {cuts[-1]}"]
+    def _load(self, table: str, parts: DataFrame) -> None:
+        """Create a table that holds each of some fixed partitions exactly once.
+
+        A task that is run again after it has committed inserts its rows a second time. Rows are
+        therefore tagged with their partition and attempt, and one complete attempt of each is kept.
+        """
+        n_parts, tag = self.max_connections, "load" + spare_name("attempt", parts)
+
+        @F.arrow_udf("bigint")
+        def attempt(part: pa.Array) -> pa.Array:
+            task = TaskContext.get()
+            return pa.repeat(task.taskAttemptId() * n_parts + task.partitionId(), len(part))
+
+        tagged = parts.withColumn(tag, attempt(F.spark_partition_id()))
+        properties = _BATCHING | self.options | {"numPartitions": str(n_parts)}
+        tagged.write.jdbc(self.url, table, mode="errorifexists", properties=properties)
+
+        tag = self._quoted(tag)
+        sizes = dict(parts.groupBy(F.spark_partition_id()).count().collect())
+        loaded = self._fetch(f"SELECT {tag}, COUNT(*) AS n FROM {table} GROUP BY {tag}")
+        kept = {value % n_parts: value for value, rows in loaded if rows == sizes[value % n_parts]}
+        if kept.keys() != sizes.keys():
+            raise RuntimeError(f"Partitions {sorted(sizes.keys() - kept)} did not arrive whole")
+        surplus = [value for value, _ in loaded if value not in kept.values()]
+        if surplus:
+            log.warning("Removing the rows of %d repeated task attempts", len(surplus))
+            self._execute(f"DELETE FROM {table} WHERE {tag} IN ({', '.join(map(str, surplus))})")
+        self._execute(f"ALTER TABLE {table} DROP COLUMN {tag}")
+
+    def _swap(self, staging: str, name: str) -> None:
+        is_taken, plain_name = self.has_table(name), name.rpartition(".")[2]
+        if self._is_mysql:
+            # MySQL commits every definition by itself, but renames several tables at once.
+            retired = _sibling(name)
+            self._execute(f"RENAME TABLE {f'{name} TO {retired}, ' * is_taken}{staging} TO {name}")
+            self._execute(f"DROP TABLE IF EXISTS {retired}")
+            return
+        rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+        self._execute(*[f"DROP TABLE {name}"] * is_taken, rename.format(staging, plain_name))
+
+    def _cuts(self, table: str, key: str) -> list[str]:
+        n_parts = self.max_connections
+        wanted, draw = SAMPLES_PER_CONNECTION * n_parts, "RAND()" if self._is_mysql else "RANDOM()"
+        # The limit is far beyond the sample's size. Without one, a subquery's order may be ignored.
+        limit = f"LIMIT {2 * wanted}" if self._is_mysql else f"FETCH FIRST {2 * wanted} ROWS ONLY"
+        sample = self._fetch(
+            f"""SELECT {key} AS cut FROM {table} WHERE {key} IS NOT NULL
+            AND {draw} * (SELECT COUNT(*) FROM {table}) < {wanted} ORDER BY 1 {limit}"""
+        )
+        places = sorted({part * len(sample) // n_parts for part in range(n_parts)} - {0})
+        return [self._literal(cut) for (cut,) in dict.fromkeys(sample[place] for place in places)]
 
     def _read(self, table: str, **split) -> DataFrame:
         return self.spark.read.jdbc(self.url, table, properties=_BATCHING | self.options, **split)
 
-    def _select(self, aggregates: str, table: str) -> Row:
-        return self._read(f"(SELECT {aggregates} FROM {table}) totals").first()
+    def _fetch(self, query: str) -> list[tuple]:
+        return self._read(f"({query}) fetched").collect()
+
+    def _execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
+        with self._transaction() as statement:
+            for sql in statements:
+                statement.execute(sql)
+            statement.getConnection().commit()
+
+    @contextmanager
+    def _transaction(self) -> Iterator:
+        """Open a JDBC statement. Whatever is not committed through it is rolled back."""
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": "none"})
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection.createStatement()
+            finally:
+                connection.rollback()
 
     @property
     def _is_mysql(self) -> bool:
         return self.url.startswith(("jdbc:mysql", "jdbc:mariadb"))
 
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby")
+
     def _quoted(self, name: str) -> str:
         quote = "`" if self._is_mysql else '"'
         return quote + name.replace(quote, quote * 2) + quote
 
-    def _literal(self, text: str) -> str:
+    def _literal(self, value: str | int) -> str:
+        if isinstance(value, int):
+            return str(value)
         # In MySQL, the meaning of a backslash depends on a server setting.
         if self._is_mysql:
-            return f"_utf8mb4 X'{text.encode().hex()}'"
-        return "'" + text.replace("'", "''") + "'"
+            return f"_utf8mb4 X'{value.encode().hex()}'"
+        return "'" + value.replace("'", "''") + "'"
+
+
+def _sibling(table: str) -> str:
+    """Name an unused table in the same schema."""
+    schema, dot, _ = table.rpartition(".")
+    return f"{schema}{dot}staging_{uuid.uuid4().hex}"
