@@ -12,6 +12,7 @@ from typing import Any
 
 from airside.jobs import JOBS
 from airside.session import build_session
+from airside.sources.buckets import Buckets
 from airside.sources.database import Database
 from airside.sources.warehouse import Warehouse
 
@@ -39,7 +40,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.jdbc_url:
         options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
         database = Database(spark, args.jdbc_url, options)
-    warehouse = Warehouse(spark, args.warehouse or Warehouse.scratch(spark).root, database)
+    root = args.warehouse or Warehouse.scratch(spark).root
+    warehouse = Warehouse(spark, root, database, dict(args.buckets))
     offered = {"warehouse": warehouse, "database": database, "run_id": args.run_id}
     parameters |= {name: value for name, value in offered.items() if value and name in accepted}
 
@@ -59,6 +61,13 @@ def _parameter(setting: str) -> tuple[str, Any]:
     return name, text
 
 
+def _buckets(setting: str) -> tuple[str, Buckets]:
+    """Read ``table=count:key,key``."""
+    table, layout = setting.split("=", 1)
+    count, keys = layout.split(":", 1)
+    return table, Buckets(keys.split(","), int(count))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="airside", description="Run a warehouse job.")
     parser.add_argument("job", nargs="?", choices=JOBS, metavar="job", help="omit to list the jobs")
@@ -73,6 +82,14 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="a parameter of the job, such as limit=600, since=2021-07-01 or years=[2020,2021]",
     )
+    parser.add_argument(
+        "--buckets",
+        type=_buckets,
+        action="append",
+        default=[],
+        metavar="TABLE=COUNT:KEYS",
+        help="write a table in buckets for later joins, such as covid=512:country,case_date",
+    )
     parser.add_argument("--run-id", help="name of a multi-step run, to resume it after a failure")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--jdbc-url", help="SQL database that also receives the replaced tables")

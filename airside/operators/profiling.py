@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airside.functions.names import column, columns
@@ -21,6 +21,37 @@ MIN_COUNTERS, MAX_COUNTERS = 10_000, 1_000_000
 # A value of the wanted share has as many rows as this many counters stand for.
 COUNTERS_PER_SHARE = 15
 
+PROFILE = """column_name string, col_idx int, data_type string, row_count bigint,
+    non_null_count bigint, null_count bigint"""
+
+
+class ProfileObserver:
+    """Gathers what :func:`profile_table` tells while ``rows`` are written, with no scan of its own."""
+
+    def __init__(self, df: DataFrame):
+        self._types, self._observation = df.dtypes, Observation()
+        values = (
+            F.nanvl(column(name), F.lit(None)) if kind in ("float", "double") else column(name)
+            for name, kind in self._types
+        )
+        counts = (F.count(value).alias(str(at)) for at, value in enumerate(values))
+        self.rows = df.observe(self._observation, F.count("*").alias("rows"), *counts)
+
+    def profile(self) -> list[dict]:
+        """Wait for the first action on ``rows``, and give a ``PROFILE`` record for each column."""
+        counts = self._observation.get
+        return [
+            {
+                "column_name": name,
+                "col_idx": at,
+                "data_type": kind.removesuffix("_ntz"),
+                "row_count": counts["rows"],
+                "non_null_count": counts[str(at)],
+                "null_count": counts["rows"] - counts[str(at)],
+            }
+            for at, (name, kind) in enumerate(self._types)
+        ]
+
 
 def profile_table(df: DataFrame) -> DataFrame:
     """Give each column's position, type and counts of values and nulls. NaN counts as null."""

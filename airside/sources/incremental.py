@@ -5,10 +5,11 @@ it was, and a batch that is offered again under its number is not written twice.
 """
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -57,14 +58,17 @@ class NumberedFolders:
         """Count the complete folders."""
         return self._markers.count()
 
-    def write(self, writer: DataFrameWriter, number: int | None = None) -> int:
-        """Write the given or else the next folder, unless it is complete, and return its number."""
+    def write(self, save: Callable[[str], None], number: int | None = None) -> int:
+        """Fill the given or else the next folder, unless it is complete, and return its number.
+
+        ``save`` takes the folder, and must overwrite what a failed attempt has left there.
+        """
         count = self.count()
         number = count if number is None else number
         if number > count:
             raise ValueError(f"Cannot write {self.folder(number)} before {self.folder(count)}")
         if number == count:
-            writer.parquet(self.folder(number), mode="overwrite")
+            save(self.folder(number))
             self._markers.mark(number)
         return number
 
@@ -92,7 +96,8 @@ class BatchTable:
         rows = rows.select(columns(self.schema.names))
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
-        return self.read([self._folders.write(rows.write.partitionBy(self._partition_by), batch)])
+        save = partial(rows.write.partitionBy(self._partition_by).parquet, mode="overwrite")
+        return self.read([self._folders.write(save, batch)])
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """Read the given or else all batches."""

@@ -1,19 +1,24 @@
 """The folder that jobs write their tables, snapshots and rejected rows to."""
 
+import json
 import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from airside import storage
 from airside.concurrency import run_together
+from airside.operators.profiling import PROFILE, ProfileObserver, profile_table
+from airside.sources.buckets import Buckets
 from airside.sources.database import Database
 from airside.sources.files import export_sorted, read_csv, write_csv
 from airside.sources.incremental import BatchTable, KeyedTable, NumberedFolders
+from airside.sources.literals import literal_table
 
 log = logging.getLogger(__name__)
 
@@ -23,14 +28,16 @@ class Warehouse:
     """A root folder with one area per kind of output.
 
     ``tables`` holds Parquet tables, ``snapshots`` CSV copies by layer, ``quarantine`` rejected
-    input with the reason, ``reports`` findings, ``exports`` sorted files, and ``streams`` and
-    ``runs`` the progress of jobs that can be resumed. With a ``database``, every replaced table is
-    also replaced there.
+    input with the reason, ``reports`` findings, ``exports`` sorted files, ``lineage`` the files
+    behind each staged table, and ``streams`` and ``runs`` the progress of jobs that can be resumed.
+    With a ``database``, every replaced table is also replaced there. A table that is named in
+    ``buckets`` is written in those, and any later reader finds it so.
     """
 
     spark: SparkSession
     root: str
     database: Database | None = None
+    buckets: Mapping[str, Buckets] = field(default_factory=dict)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -44,23 +51,50 @@ class Warehouse:
                 raise ValueError(f"Not a plain name: {name!r}")
         return "/".join([self.root.rstrip("/"), *names])
 
-    def replace_table(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a table and return it as stored."""
-        stored = self._store("tables", name, df)
+    def replace_table(self, name: str, df: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+        """Replace a table, noting its profile as it is written, and return it as stored."""
+        buckets = buckets or self.buckets.get(name)
+        # In the stage that writes, a task that is run again is still counted only once.
+        observer = ProfileObserver(buckets.arrange(df) if buckets else df)
+        stored = self._store("tables", name, observer.rows, buckets)
+        self.write_note(name, "profile", observer.profile())
         if self.database:
             self.database.replace_table(name, stored)
         return stored
 
     def read(self, name: str, area: str = "tables") -> DataFrame:
         """Read a replaced table's newest version, or the rows under that name in another area."""
-        versions = self._versions(area, name)
-        if not (count := versions.count()):
-            raise FileNotFoundError(f"Nothing has been written to {versions.path}")
-        return self.spark.read.parquet(versions.folder(count - 1))
+        folder = self._newest(name, area)
+        if layout := self._read_json(folder, "buckets"):
+            return Buckets(**layout).read(self.spark, folder)
+        return self.spark.read.parquet(folder)
 
     def has_table(self, name: str) -> bool:
         """Tell whether a replaced table has been written."""
-        return self._versions("tables", name).count() > 0
+        return self.version(name) is not None
+
+    def version(self, name: str) -> int | None:
+        """Give the number of a replaced table's newest version, if it has any."""
+        count = self._versions("tables", name).count()
+        return count - 1 if count else None
+
+    def profile(self, name: str) -> DataFrame:
+        """Give a table's columns, types and null counts. It is scanned only if none were noted."""
+        noted = self.read_note(name, "profile")
+        return literal_table(self.spark, noted, PROFILE) if noted else profile_table(self.read(name))
+
+    def row_count(self, name: str) -> int:
+        """Count a table's rows, from its profile if that was noted."""
+        noted = self.read_note(name, "profile")
+        return noted[0]["row_count"] if noted else self.read(name).count()
+
+    def write_note(self, name: str, topic: str, value: Any) -> None:
+        """Keep a small JSON value with a table's newest version. The next starts without it."""
+        self._write_json(self._newest(name), topic, value)
+
+    def read_note(self, name: str, topic: str) -> Any:
+        """Give what was noted on a topic for a table's newest version, or else None."""
+        return self._read_json(self._newest(name), topic)
 
     def stage(self, name: str, df: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
         """Replace a cleaned table and its staged snapshot, and quarantine what was rejected."""
@@ -133,13 +167,37 @@ class Warehouse:
         run_together(self.spark, *(partial(run, name) for name in pending))
         return pending
 
-    def _store(self, area: str, name: str, df: DataFrame) -> DataFrame:
+    def _store(
+        self, area: str, name: str, df: DataFrame, buckets: Buckets | None = None
+    ) -> DataFrame:
         """Write a new version beside the old one, which stays current until the new is complete."""
+
+        def save(folder: str) -> None:
+            if buckets:
+                buckets.write(df, folder)
+                self._write_json(folder, "buckets", asdict(buckets))
+            else:
+                df.write.parquet(folder, mode="overwrite")
+
         versions = self._versions(area, name)
-        folder = versions.folder(versions.write(df.write))
+        folder = versions.folder(versions.write(save))
         log.info("Wrote %s", folder)
+        if buckets:
+            return buckets.read(self.spark, folder)
         return self.spark.read.schema(df.schema).parquet(folder)
 
+    def _newest(self, name: str, area: str = "tables") -> str:
+        versions = self._versions(area, name)
+        if not (count := versions.count()):
+            raise FileNotFoundError(f"Nothing has been written to {versions.path}")
+        return versions.folder(count - 1)
+
+    def _write_json(self, folder: str, topic: str, value: Any) -> None:
+        storage.write_text(self.spark, f"{folder}/_{topic}.json", json.dumps(value, indent=1))
+
+    def _read_json(self, folder: str, topic: str) -> Any:
+        return json.loads(storage.read_text(self.spark, f"{folder}/_{topic}.json") or "null")
+
     def _versions(self, area: str, name: str) -> NumberedFolders:
         return NumberedFolders(self.spark, self.path(area, name), "version")
 

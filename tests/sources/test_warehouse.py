@@ -1,15 +1,14 @@
-from dataclasses import replace
-from math import nan
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from airside import storage
+from airside.operators.profiling import profile_table
 from airside.sources import incremental
-from airside.sources.database import Database
+from airside.sources.buckets import Buckets
+from airside.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows
 
 
@@ -54,38 +53,23 @@ def test_batch_is_taken_once_and_only_in_turn(spark, warehouse):
         table.append(spark.range(1), batch=2)
 
 
-def test_replaced_table_is_also_replaced_in_the_database(spark, warehouse):
-    mirrored = replace(warehouse, database=Database.embedded(spark))
-    mirrored.replace_table("things", spark.range(9))
-    rows = [(1, " Zelbrück ", 0.1), (10**12, "", None), (None, None, nan)]
-    mirrored.replace_table("things", spark.createDataFrame(rows, "n long, name string, x double"))
-    for split_by, connections in {"n": 8, "name": 2}.items():
-        stored = mirrored.database.read_table("things", split_by)
-        assert stored.rdd.getNumPartitions() == connections
-        assert_same_rows(stored, [*rows[:2], (None, None, None)])
+@pytest.mark.parametrize("buckets", [None, Buckets(["id"], 3)], ids=["plain", "bucketed"])
+@pytest.mark.parametrize("kept", ["id < 40", "id < 0", "false"])
+def test_profile_is_gathered_by_the_write(spark, warehouse, kept, buckets):
+    rows = spark.range(99).where(kept).distinct().selectExpr(
+        "id", "array(1, NULL, double('nan'))[int(id % 3)] AS `a.b`", "string(NULL) AS rows"
+    )
+    stored = warehouse.replace_table("things", rows, buckets)
+    noted, scanned = warehouse.profile("things"), profile_table(stored)
+    assert noted.inputFiles() == [] and noted.dtypes == scanned.dtypes
+    assert_same_rows(noted, scanned)
 
 
-def test_text_keys_of_equal_length_are_spread_over_all_connections(spark):
-    keys = spark.range(800).selectExpr("concat(1000 + id, \"'\", repeat('é', 2000)) AS name")
-    database = Database.embedded(spark)
-    database.replace_table("things", keys)
-    stored = database.read_table("things", "name")
-    assert_same_rows(stored.groupBy(F.spark_partition_id()).count(), [(n, 100) for n in range(8)])
-    assert_same_rows(stored, keys)
-
-
-def test_load_that_inserted_rows_twice_is_repeated(spark, monkeypatch):
-    write = DataFrameWriter.jdbc
-
-    def write_twice_once(writer, url, table, mode, properties):
-        monkeypatch.undo()
-        write(writer, url, table, mode, properties)
-        write(writer, url, table, "append", properties)
-
-    database = Database.embedded(spark)
-    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_once)
-    database.replace_table("numbers", spark.range(3))
-    assert_same_rows(database.read_table("numbers", "id"), [(0,), (1,), (2,)])
+def test_table_whose_profile_was_not_noted_is_scanned(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(Warehouse, "write_note", lambda *_: None)
+    warehouse.replace_table("numbers", spark.range(3))
+    assert warehouse.row_count("numbers") == 3
+    assert_same_rows(warehouse.profile("numbers"), [("id", 0, "bigint", 3, 3, 0)])
 
 
 def test_exported_files_hold_the_rows_in_name_order(spark, warehouse, many_partitions):

@@ -18,7 +18,8 @@ def test_every_job_is_listed_with_a_description(capsys):
 def test_job_writes_to_the_given_warehouse_and_output(spark, sample_dir, warehouse, tmp_path):
     output = str(tmp_path / "result")
     folders = ["--data", str(sample_dir), "--warehouse", warehouse.root, "--output", output]
-    main(["esg_ratings", *folders])
+    main(["esg_ratings", *folders, "--buckets", "esg_ratings=2:company_name"])
+    assert warehouse.read_note("esg_ratings", "buckets") == {"keys": ["company_name"], "count": 2}
     assert_same_rows(spark.read.parquet(output), warehouse.read("esg_ratings"))
 
 
