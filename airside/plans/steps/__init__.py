@@ -5,6 +5,7 @@ from airside.plans.steps.combination import (
     inner_join,
     left_join,
     lookup_override,
+    outer_join,
     patch_rows,
     union_all,
     union_widen,
@@ -103,6 +104,7 @@ __all__ = [
     "monthly_mean",
     "monthly_sum",
     "null_non_numeric",
+    "outer_join",
     "parse_date",
     "parse_date_any",
     "patch_rows",

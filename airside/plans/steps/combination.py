@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from airside.operators import joins
 from airside.operators.projections import nan_to_null, select_existing
+from airside.operators.tiled_joins import tiled_merge
 from airside.plans.cases.cleaning import load_clean_cases
 from airside.plans.cases.summaries import focus_cases
 from airside.plans.prices.cleaning import load_plausible_quotes
 from airside.plans.prices.summaries import monthly_prices, price_statistics
+from airside.sources.buckets import Buckets
 from airside.sources.landing import read_landed
+from airside.sources.warehouse import Warehouse
 
 HAND_KEPT_TABLES = ("watchlist", "company_fixes", "manual_ratings")
 CATALOGUE_COLUMNS = ("company_name", "airport", "report_id", "workbook_id")
@@ -18,14 +21,30 @@ CATALOGUE_COLUMNS = ("company_name", "airport", "report_id", "workbook_id")
 def left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every watched company with each of its hand-entered ratings, if it has any."""
     entries = nan_to_null(read_landed(spark, data_dir, "manual_ratings")).drop("entered_at")
-    return joins.merge(read_landed(spark, data_dir, "watchlist"), entries, ["company_name"])
+    return tiled_merge(read_landed(spark, data_dir, "watchlist"), entries, ["company_name"])
 
 
-def inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the watched companies whose ticker has prices, with its price statistics."""
+def outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each company's printed reports beside its workbooks, and keep those that have no other."""
+    reports = read_landed(spark, data_dir, "flight_reports").drop("template_json")
+    workbooks = read_landed(spark, data_dir, "traffic_workbooks").drop("file_bytes")
+    return tiled_merge(reports, workbooks, ["company_name"], "full")
+
+
+def inner_join(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """List the watched companies whose ticker has prices, with its price statistics.
+
+    Stores the tables ``watched_companies`` and ``price_statistics`` in the same buckets, by ticker and
+    a salt that spreads a hot one. Whoever joins them on those two, as this does, shuffles nothing.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
     statistics = price_statistics(load_plausible_quotes(spark, data_dir))
     watchlist = read_landed(spark, data_dir, "watchlist")
-    return joins.lookup(watchlist, statistics, ["ticker"], spread_by="company_name", how="inner")
+    watchlist, statistics = joins.with_salts(watchlist, statistics, ["ticker"], "company_name", "salt")
+    buckets = Buckets(["ticker", "salt"], int(spark.conf.get("spark.sql.shuffle.partitions")))
+    watchlist = warehouse.replace_table("watched_companies", watchlist, buckets)
+    statistics = warehouse.replace_table("price_statistics", statistics, buckets)
+    return watchlist.join(statistics.hint("merge"), buckets.keys).drop("salt")
 
 
 def align_series(spark: SparkSession, data_dir: str) -> DataFrame:

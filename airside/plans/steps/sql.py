@@ -37,6 +37,10 @@ DROP_SPARSE_GROUPS = f"""
 DISTINCT_ROWS = f"SELECT min(row_id) AS row_id, {cases.CONTENT} FROM ({CASE_ROWS}) GROUP BY ALL"
 
 LEFT_JOIN = f"SELECT * FROM watchlist LEFT JOIN ({ENTRIES}) USING (company_name)"
+OUTER_JOIN = """
+SELECT report_id, company_name, airport, r.published_at AS published_at_x, workbook_id,
+    w.published_at AS published_at_y
+FROM flight_reports r FULL JOIN traffic_workbooks w USING (company_name)"""
 INNER_JOIN = f"""
 SELECT ticker, * EXCLUDE (ticker)
 FROM watchlist JOIN ({prices.SHARE_PRICE_SUMMARY_STATS}) USING (ticker)"""
