@@ -2,7 +2,13 @@
 
 from airside.plans.deliveries.cleaning import covid_files_clean
 from airside.plans.deliveries.drift import csv_type_infer, select_existing
-from airside.plans.deliveries.loading import jdbc_replace, jdbc_scan, manifest_load
+from airside.plans.deliveries.loading import (
+    delivered_columns,
+    heading_history,
+    jdbc_replace,
+    jdbc_scan,
+    manifest_load,
+)
 from airside.plans.deliveries.readers import (
     covid_source_select,
     csv_scan,
@@ -15,6 +21,8 @@ __all__ = [
     "covid_source_select",
     "csv_scan",
     "csv_type_infer",
+    "delivered_columns",
+    "heading_history",
     "jdbc_replace",
     "jdbc_scan",
     "manifest_load",

@@ -1,15 +1,15 @@
 """Unusual input is neither cut nor refused. All pages, files and rows are made up for the tests."""
 
-import json
-
 import pytest
 
 from airside.jobs import JOBS
 from airside.operators.profiling import frequent_values
+from airside.sources.open_tables import OpenTable
 from tests.support.builders import html_table, land, profile_page, rating_page
-from tests.support.compare import as_tuples, assert_same_rows
+from tests.support.compare import assert_same_rows
 from tests.support.odd_rows import EARLY
 
+LAYOUT = [("source_file_id", "bigint"), ("record_no", "bigint"), ("cells", "map<string,string>")]
 ICON = "<svg><title/><style/></svg>"
 HIDDEN_TABLES = "<iframe><table><td>a</table></iframe><template><table><td>b</table></template>"
 
@@ -96,8 +96,23 @@ def test_file_with_very_many_headings_loads_beside_sound_ones(spark, warehouse,
         profile.drop("table_name"),
         [("name", 3, 1, 1, 2), *((heading, 3, 1, 1, 6) for heading in headings)],
     )
-    stored = dict(as_tuples(warehouse.read("things").select("source_file_id", "other_cells")))
-    assert json.loads(stored[0])["h10000"] == "h10000" and stored[1] is None
+    table = OpenTable(warehouse, "things")
+    assert_same_rows(
+        table.read(["h10000", "name"]), [(0, 0, "h10000", None), (1, 0, None, "ab"), (2, 0, None, None)]
+    )
+    assert warehouse.read("things").dtypes == LAYOUT
+
+
+def test_any_heading_is_read_by_its_exact_name(spark, warehouse, tmp_path):
+    content = b',x,X,x,a.b,"it\'s ""`",cells\n0,1,2,3,4,5,6\n'
+    landing = land(tmp_path / "landing", "landed_files", [(7, "kind", "f", "UTF-8", EARLY, content)])
+    JOBS["manifest_load"](spark, landing, warehouse, {"kind": "things"})
+    table = OpenTable(warehouse, "things")
+    named = table.read({"small": "x", "large": "X", "dotted": "a.b", "odd": "it's \"`", "c": "cells"})
+    assert_same_rows(named, [(7, 0, "1", "2", "4", "5", "6")])
+    assert warehouse.read("things").dtypes == LAYOUT
+    with pytest.raises(KeyError, match="y"):
+        table.read(["x", "y"])
 
 
 def test_small_share_is_honoured_or_refused(spark):

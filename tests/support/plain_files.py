@@ -14,14 +14,17 @@ def decimal(text):
     return float(text) if text and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text) else None
 
 
+def _lines(file):
+    charset = "latin-1" if file["file_charset"] == "ISO-8859-1" else "utf-8-sig"
+    text = (file["file_bytes"] or b"").decode(charset)
+    return list(filter(None, csv.reader(io.StringIO(text, newline=""))))
+
+
 def _files(tables, *kinds):
     """List the files of some kinds with their header, fitting records and number of misfits."""
     for file in tables["landed_files"]:
         if not kinds or file["file_kind"] in kinds:
-            charset = "latin-1" if file["file_charset"] == "ISO-8859-1" else "utf-8-sig"
-            text = (file["file_bytes"] or b"").decode(charset)
-            lines = list(filter(None, csv.reader(io.StringIO(text, newline=""))))
-            header, *rows = lines or [[]]
+            header, *rows = _lines(file) or [[]]
             fitting = [
                 [None if value in ("", "NA") else value for value in row]
                 for row in rows
@@ -151,3 +154,24 @@ def manifest_load(tables):
             values = [cell for cell in cells if cell is not None]
             longest = max(map(len, values), default=None)
             yield f"delivered_{kind}", name, len(cells), len(values), len(set(values)), longest
+
+
+def heading_history(tables):
+    sightings = defaultdict(list)
+    for file, header, *_ in _files(tables, "covid", "share_price", "airport", "airport_env_ind"):
+        for name in set(header) - {""}:
+            table = f"delivered_{file['file_kind']}"
+            sightings[table, name].append((file["landed_at"], header.index(name)))
+    for key, seen in sightings.items():
+        times, positions = zip(*seen)
+        yield *key, len(seen), min(times), max(times), min(positions), max(positions)
+
+
+def delivered_columns(tables):
+    for file in tables["landed_files"]:
+        if file["file_kind"] == "airport":
+            header, *rows = _lines(file) or [[]]
+            for record_no, row in enumerate(rows):
+                if len(row) == len(header):
+                    cells = _pick(header, row, ["company_name", "ticker", "country"])
+                    yield file["file_id"], record_no, *(None if c in ("", "NA") else c for c in cells)

@@ -24,11 +24,16 @@ COLUMNS = {
         high_price double, low_price double, close_price double, adj_close double""",
     "csv_type_infer": """file_id bigint, col_idx int, column_name string, non_null_count bigint,
         null_count bigint, inferred_type string""",
+    "delivered_columns": """source_file_id bigint, record_no bigint, company_name string,
+        ticker string, country string""",
     "directory_dirty": f"symbol string, {_PROFILE}, is_copy boolean",
     "directory_dirty_clean": f"{_DIRECTORY}, status string, dirty_rows bigint",
     "environment_indicators": """company_name string, topic string, row_idx int, indicator string,
         unit string, y2017 string, y2018 string, y2019 string, y2020 string""",
     "esg_ratings": f"{_RATING}, origin string",
+    "heading_history": """table_name string, column_name string, file_count bigint,
+        first_landed_at timestamp_ntz, last_landed_at timestamp_ntz, min_position int,
+        max_position int""",
     "html_record_extract": "page_id bigint, company_name string, ticker string, website string",
     "html_repeated_extract": "page_id bigint, position int, score_text string, is_own boolean",
     "html_table_cells": """page_id bigint, table_idx int, row_idx int, col_idx int,
