@@ -11,6 +11,7 @@ from airside.operators.imputation import fill_series_forward
 from airside.operators.ordering import by_id, forward_fill
 from airside.operators.projections import keep_parsed, nan_to_null
 from airside.sources.landing import read_landed
+from airside.sources.lineage import stages
 from airside.sources.warehouse import Warehouse
 from airside.storage import checkpoint
 
@@ -109,11 +110,12 @@ def load_case_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return nan_to_null(read_landed(spark, data_dir, "case_counts"))
 
 
-def load_clean_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_clean_cases(spark: SparkSession, data_dir: str, min_totals: int = MIN_TOTALS) -> DataFrame:
     """Clean the landed feed."""
-    return clean_cases(load_case_feed(spark, data_dir))
+    return clean_cases(load_case_feed(spark, data_dir), min_totals)
 
 
+@stages("covid", sources=["case_counts"])
 def covid_clean(
     spark: SparkSession,
     data_dir: str,

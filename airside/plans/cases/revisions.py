@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airside.operators.joins import fits_broadcast
 from airside.operators.projections import nan_to_null
 from airside.plans.cases.cleaning import MEASURES, dated_cases
 from airside.sources.incremental import KeyedTable
@@ -15,7 +16,8 @@ from airside.storage import checkpoint
 KEY = ("location_name", "case_date")
 LAST_FULL_LOAD = date(2021, 7, 1)
 
-_FILE = ("file_path", "file_size", "file_modification_time")
+_MODIFIED = "file_modification_time"
+_FILE = ("file_path", "file_size", _MODIFIED)
 _VERSIONS = ("latest", "baseline")
 
 
@@ -59,11 +61,16 @@ def case_revision_upsert(
     table = warehouse.keyed_table("current_cases", first_load.schema, KEY)
     table.upsert(first_load, batch=0)
 
-    files = feed.select(*(f"_metadata.{name}" for name in _FILE)).distinct()
+    placed = feed.select("*", *(f"_metadata.{name}" for name in _FILE))
+    files = placed.select(*_FILE).distinct()
     merged_files = warehouse.keyed_table("merged_case_files", files.schema, ["file_path"])
     new_files = checkpoint(files.join(merged_files.read(), list(_FILE), "left_anti"))
-    if paths := [path for (path,) in new_files.select("file_path").collect()]:
-        new_rows = feed.where(F.col("_metadata.file_path").isin(paths))
+    (oldest,) = new_files.agg(F.min(F.unix_micros(_MODIFIED))).first()
+    if oldest is not None:
+        # The filter keeps Spark from opening older files, and the join picks among the rest.
+        recent = placed.where(F.unix_micros(_MODIFIED) >= oldest)
+        listed = F.broadcast(new_files) if fits_broadcast(new_files) else new_files
+        new_rows = recent.join(listed, list(_FILE), "left_semi")
         merge_revisions(table, winning_rows(new_rows, since))
         merged_files.upsert(new_files)
 

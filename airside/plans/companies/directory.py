@@ -12,6 +12,7 @@ from airside.operators.faults import inject_duplicates, inject_nulls, recovery
 from airside.operators.joins import lookup, lookup_override
 from airside.plans.focus import FOCUS
 from airside.sources.landing import of_kind, read_landed
+from airside.sources.lineage import stages
 from airside.sources.warehouse import Warehouse
 from airside.sources.web_pages import Field, cell_at, read_records, read_tables, table_with_class
 from airside.storage import checkpoint
@@ -135,6 +136,7 @@ def profile_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_records(read_landed(spark, data_dir, "landed_pages")).drop("fetched_at")
 
 
+@stages("airport", sources=["landed_pages", "company_fixes"])
 def company_directory(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

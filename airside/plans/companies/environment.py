@@ -15,6 +15,7 @@ from airside.operators.projections import compute_once
 from airside.operators.quantiles import exact_medians
 from airside.plans.companies.directory import FETCH_ORDER
 from airside.sources.landing import of_kind, read_landed
+from airside.sources.lineage import stages
 from airside.sources.literals import literal_table
 from airside.sources.warehouse import Warehouse
 from airside.sources.web_pages import body_rows, cell_at, read_tables, table_with_cell
@@ -119,6 +120,7 @@ def load_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicator_rows(checked_pages(read_landed(spark, data_dir, "landed_pages")))
 
 
+@stages("airport_env_ind", sources=["landed_pages"])
 def environment_indicators(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from airside.operators.ordering import value_ranks
 from airside.operators.projections import nan_to_null
 from airside.plans.companies.directory import FETCH_ORDER, load_directory
 from airside.sources.landing import of_kind, read_landed
+from airside.sources.lineage import stages
 from airside.sources.warehouse import Warehouse
 from airside.sources.web_pages import Field, read_records
 from airside.storage import checkpoint
@@ -54,6 +55,7 @@ def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_ratings(pages, read_landed(spark, data_dir, "manual_ratings"))
 
 
+@stages("esg_ratings", sources=["landed_pages", "manual_ratings"])
 def esg_ratings(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -66,7 +68,8 @@ def esg_peer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each company's score within its industry and overall. Equal scores share a rank."""
     listings = load_directory(spark, data_dir).select("company_name", "industry").distinct()
     scores = load_ratings(spark, data_dir).select("company_name", "esg_score")
-    rated = checkpoint(listings.join(scores, "company_name").dropna())
+    scored = lookup(checkpoint(listings), scores, ["company_name"], "industry", "inner")
+    rated = checkpoint(scored.dropna())
     peers = {"peer_count": F.count("*"), "peer_mean": F.avg("esg_score")}
     peer_ranks = value_ranks(rated, "esg_score", "peer_rank", ["industry"])
     overall_ranks = value_ranks(rated, "esg_score", "overall_rank")

@@ -15,6 +15,7 @@ from airside.operators.duplicates import latest_per_key
 from airside.operators.outliers import clip_until_stable, sigma_filter, sigma_verdicts
 from airside.operators.projections import keep_parsed
 from airside.sources.landing import read_landed
+from airside.sources.lineage import stages
 from airside.sources.warehouse import Warehouse
 
 SERIES = ("company_name", "airport")
@@ -63,6 +64,7 @@ def load_repaired_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.selectExpr(*DAY, "departures + arrivals AS flights")
 
 
+@stages("repaired_flights", sources=["flight_days"])
 def daily_flights_repair(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

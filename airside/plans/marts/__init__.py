@@ -8,7 +8,8 @@ from airside.plans.marts.impact import (
     flights_covid_regression,
     monthly_impact,
 )
-from airside.plans.marts.runs import ingest_run_all, mart_refresh
+from airside.plans.marts.lockdowns import lockdown_impact
+from airside.plans.marts.runs import ingest_run_all, mart_refresh, warehouse_catch_up
 from airside.plans.marts.summary import airport_summary, join_key_audit
 
 __all__ = [
@@ -21,7 +22,9 @@ __all__ = [
     "focus_chart_table",
     "ingest_run_all",
     "join_key_audit",
+    "lockdown_impact",
     "mart_refresh",
     "monthly_impact",
     "price_vs_covid",
+    "warehouse_catch_up",
 ]

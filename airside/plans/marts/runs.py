@@ -1,4 +1,4 @@
-"""The two entry points that run several jobs, and can be started again after a stop."""
+"""The entry points that run several jobs, and can be started again after a stop."""
 
 import uuid
 from collections.abc import Callable
@@ -8,27 +8,26 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airside.concurrency import run_together
 from airside.operators.joins import stack
-from airside.plans.cases.cleaning import covid_clean
+from airside.plans.cases.cleaning import MIN_TOTALS
 from airside.plans.cases.summaries import focus_cases
 from airside.plans.companies.directory import company_directory
-from airside.plans.companies.environment import environment_indicators
-from airside.plans.companies.ratings import esg_ratings
-from airside.plans.flights.repair import daily_flights_repair
 from airside.plans.flights.reports import daily_flights
 from airside.plans.flights.totals import total_flights
 from airside.plans.focus import FOCUS, case_columns
-from airside.plans.marts.summary import CleanTables, summarise_companies
-from airside.plans.prices.cleaning import share_price_clean
+from airside.plans.marts.summary import STAGING_JOBS, SUMMARY
+from airside.plans.prices.cleaning import PRICE_LIMIT
 from airside.plans.prices.summaries import monthly_prices
 from airside.plans.traffic.amounts import monthly_traffic
+from airside.sources.lineage import Derived
 from airside.sources.warehouse import Warehouse
 
 
 class Output(NamedTuple):
     """How a run builds a table, and the date and measures by which it accounts for it."""
 
-    build: Callable[..., DataFrame]
+    build: Callable[..., DataFrame] | Derived
     date: str | None = None
     measures: tuple[str, ...] = ()
 
@@ -51,28 +50,26 @@ INGESTED_TABLES = {
     "monthly_traffic": Output(monthly_traffic, "month_start", ("amount",)),
 }
 
-# The jobs that stage the fields of CleanTables, in that order.
-STAGING_JOBS = {
-    "airport": company_directory,
-    "esg_ratings": esg_ratings,
-    "airport_env_ind": environment_indicators,
-    "share_prices": share_price_clean,
-    "covid": covid_clean,
-    "repaired_flights": daily_flights_repair,
-    "monthly_traffic": monthly_traffic,
-}
-
 MARTS = {
-    "agg_airport_summary": Output(summarise_companies, None, ("mean_share_price",)),
-    "agg_share_price": Output(
-        lambda staged: monthly_prices(staged.prices), "month_end", ("share_price",)
-    ),
-    "agg_covid": Output(
-        lambda staged: focus_cases(staged.cases), "case_date", tuple(case_columns(FOCUS))
-    ),
-    "agg_flights": Output(
-        lambda staged: total_flights(staged.flights, staged.traffic), "month_end", ("flights",)
-    ),
+    output.build.table: output
+    for output in (
+        Output(SUMMARY, None, ("mean_share_price",)),
+        Output(
+            Derived("agg_share_price", monthly_prices, reads=["share_prices"]),
+            "month_end",
+            ("share_price",),
+        ),
+        Output(
+            Derived("agg_covid", focus_cases, reads=["covid"]),
+            "case_date",
+            tuple(case_columns(FOCUS)),
+        ),
+        Output(
+            Derived("agg_flights", total_flights, reads=["repaired_flights", "monthly_traffic"]),
+            "month_end",
+            ("flights",),
+        ),
+    )
 }
 
 
@@ -95,17 +92,10 @@ def refresh_marts(
 
     Skips what the run has already written, stops after ``limit`` marts and names those it built.
     """
-    staging = {
-        name: partial(job, warehouse.spark, data_dir, warehouse)
-        for name, job in STAGING_JOBS.items()
-    }
+    staging = {job.table: partial(job, warehouse.spark, data_dir, warehouse) for job in STAGING_JOBS}
     warehouse.run_steps(run_id, staging)
-    staged = CleanTables(*map(warehouse.read, STAGING_JOBS))
-
-    def replace(name: str) -> None:
-        warehouse.replace_table(name, MARTS[name].build(staged))
-
-    return warehouse.run_steps(run_id, {name: partial(replace, name) for name in MARTS}, limit)
+    marts = {name: partial(output.build.rebuild, warehouse) for name, output in MARTS.items()}
+    return warehouse.run_steps(run_id, marts, limit)
 
 
 def ingest_run_all(
@@ -156,3 +146,35 @@ def mart_refresh(
         for name, output in MARTS.items()
     )
     return stack(*accounts)
+
+
+def warehouse_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    limit: float = PRICE_LIMIT,
+    min_totals: int = MIN_TOTALS,
+) -> DataFrame:
+    """Rebuild only the staged tables and marts whose files or parameters have changed.
+
+    Nobody has to say what changed, and a failed run is simply started again. The report ``catch_up``
+    tells for each table, as read back, whether it was rebuilt and why, its rows and a mart's total.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    reasons = stage_outdated(STAGING_JOBS, warehouse, data_dir, limit=limit, min_totals=min_totals)
+    marts = (partial(output.build.catch_up, warehouse) for output in MARTS.values())
+    reasons |= zip(MARTS, run_together(spark, *marts))
+
+    def account(name: str) -> DataFrame:
+        total = F.zeroifnull(MARTS[name].total()) if name in MARTS else F.lit(None).cast("double")
+        return warehouse.read(name).agg(
+            F.lit(name).alias("table_name"),
+            F.lit(bool(reasons.get(name))).alias("rebuilt"),
+            F.count("*").alias("row_count"),
+            total.alias("total"),
+            F.lit(reasons.get(name)).cast("string").alias("reason"),
+        )
+
+    names = [*(job.table for job in STAGING_JOBS), *MARTS]
+    accounts = run_together(spark, *(partial(account, name) for name in names))
+    return warehouse.report("catch_up", stack(*accounts))

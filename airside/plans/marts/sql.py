@@ -11,7 +11,12 @@ from airside.plans.flights.sql import (
     FLIGHT_TOTALS,
     FLIGHT_TOTALS_YEARLY,
 )
-from airside.plans.prices.sql import DAILY_CLOSES, SHARE_PRICE_SUMMARY, SHARE_PRICE_SUMMARY_STATS
+from airside.plans.prices.sql import (
+    DAILY_CLOSES,
+    SHARE_PRICE_CLEAN,
+    SHARE_PRICE_SUMMARY,
+    SHARE_PRICE_SUMMARY_STATS,
+)
 
 AIRPORT_SUMMARY = f"""
 FROM staged_directory
@@ -158,3 +163,42 @@ FROM ({COVID_SUMMARY})
 UNION ALL
 SELECT 'agg_flights', count(*), min(month_end), max(month_end), coalesce(sum(flights), 0)
 FROM ({FLIGHT_TOTALS})"""
+
+# The first refresh of an empty warehouse.
+WAREHOUSE_CATCH_UP = f"""
+SELECT table_name, true AS rebuilt, row_count, total, 'absent' AS reason
+FROM (
+    SELECT table_name, row_count, total FROM ({MART_REFRESH})
+    UNION ALL SELECT 'airport', count(*), NULL FROM staged_directory
+    UNION ALL SELECT 'esg_ratings', count(*), NULL FROM staged_ratings
+    UNION ALL SELECT 'airport_env_ind', count(*), NULL FROM staged_indicators
+    UNION ALL SELECT 'share_prices', count(*), NULL FROM ({SHARE_PRICE_CLEAN})
+    UNION ALL SELECT 'covid', count(*), NULL FROM ({COVID_CLEAN})
+    UNION ALL SELECT 'repaired_flights', count(*), NULL FROM ({DAILY_FLIGHTS_REPAIR})
+    UNION ALL SELECT 'monthly_traffic', count(*), NULL FROM staged_traffic)"""
+
+LOCKDOWN_IMPACT = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY country ORDER BY case_date) AS day_no
+    FROM ({COVID_CLEAN})),
+strict_days AS (
+    SELECT *, day_no - row_number() OVER (PARTITION BY country ORDER BY case_date) AS run
+    FROM numbered WHERE stringency_index >= 60),
+lockdowns AS (
+    SELECT country, min(case_date) AS start_date, max(case_date) AS end_date,
+        sum(new_cases) AS new_cases
+    FROM strict_days GROUP BY country, run),
+totals AS MATERIALIZED (
+    SELECT company_name AS operator, flight_date, sum(flights) AS flights
+    FROM ({DAILY_FLIGHTS_REPAIR}) GROUP BY ALL),
+closes AS MATERIALIZED (SELECT ticker AS share, price_date, close_price FROM ({SHARE_PRICE_CLEAN}))
+SELECT company_name, country, start_date, end_date, new_cases,
+    (SELECT avg(flights) FROM totals WHERE operator = company_name
+        AND flight_date BETWEEN start_date - 28 AND start_date - 1) AS flights_before,
+    (SELECT avg(flights) FROM totals WHERE operator = company_name
+        AND flight_date BETWEEN start_date AND end_date) AS flights_during,
+    (SELECT avg(close_price) FROM closes WHERE share = ticker
+        AND price_date BETWEEN start_date - 28 AND start_date - 1) AS price_before,
+    (SELECT avg(close_price) FROM closes WHERE share = ticker
+        AND price_date BETWEEN start_date AND end_date) AS price_during
+FROM watchlist JOIN lockdowns USING (country)"""

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from airside.concurrency import run_together
 from airside.operators.joins import lookup, stack
-from airside.plans.cases.cleaning import load_clean_cases
+from airside.plans.cases.cleaning import MIN_TOTALS, covid_clean, load_clean_cases
 from airside.plans.cases.summaries import yearly_cases
-from airside.plans.companies.directory import load_directory
-from airside.plans.companies.environment import co2_totals, load_indicators
-from airside.plans.companies.ratings import load_ratings
-from airside.plans.flights.repair import load_repaired_months
+from airside.plans.companies.directory import company_directory, load_directory
+from airside.plans.companies.environment import co2_totals, environment_indicators, load_indicators
+from airside.plans.companies.ratings import esg_ratings, load_ratings
+from airside.plans.flights.repair import daily_flights_repair, load_repaired_months
 from airside.plans.flights.totals import total_flights, yearly_flights
-from airside.plans.prices.cleaning import load_plausible_quotes
+from airside.plans.prices.cleaning import PRICE_LIMIT, load_plausible_quotes, share_price_clean
 from airside.plans.prices.summaries import price_statistics
-from airside.plans.traffic.amounts import load_traffic
+from airside.plans.traffic.amounts import load_traffic, monthly_traffic
+from airside.sources.lineage import Derived, stage_outdated
 from airside.sources.warehouse import Warehouse
 
 # The directory column on which each source joins the summary.
@@ -29,16 +30,16 @@ LINK_KEYS = {
     "co2": "company_name",
 }
 
-# The staged table for each field of CleanTables, in that order, and how to do without it.
-LOADERS = {
-    "airport": load_directory,
-    "esg_ratings": load_ratings,
-    "airport_env_ind": load_indicators,
-    "share_prices": load_plausible_quotes,
-    "covid": load_clean_cases,
-    "repaired_flights": load_repaired_months,
-    "monthly_traffic": load_traffic,
-}
+# The jobs that stage the fields of CleanTables, in that order.
+STAGING_JOBS = (
+    company_directory,
+    esg_ratings,
+    environment_indicators,
+    share_price_clean,
+    covid_clean,
+    daily_flights_repair,
+    monthly_traffic,
+)
 
 
 @dataclass(frozen=True)
@@ -58,16 +59,19 @@ class CleanTables:
 
 
 def load_clean_tables(
-    spark: SparkSession, data_dir: str, staged_in: Warehouse | None = None
+    spark: SparkSession, data_dir: str, limit: float = PRICE_LIMIT, min_totals: int = MIN_TOTALS
 ) -> CleanTables:
-    """Clean the landed sources without staging them, but read those that are already staged."""
-
-    def load(name: str) -> DataFrame:
-        if staged_in and staged_in.has_table(name):
-            return staged_in.read(name)
-        return LOADERS[name](spark, data_dir)
-
-    return CleanTables(*run_together(spark, *(partial(load, name) for name in LOADERS)))
+    """Clean the landed sources as far as the marts need, without staging them."""
+    loaders = (
+        load_directory,
+        load_ratings,
+        load_indicators,
+        partial(load_plausible_quotes, limit=limit),
+        partial(load_clean_cases, min_totals=min_totals),
+        load_repaired_months,
+        load_traffic,
+    )
+    return CleanTables(*run_together(spark, *(partial(load, spark, data_dir) for load in loaders)))
 
 
 def linked_sources(tables: CleanTables) -> dict[str, DataFrame]:
@@ -103,19 +107,32 @@ def summarise_companies(tables: CleanTables) -> DataFrame:
     )
 
 
+SUMMARY = Derived(
+    "agg_airport_summary",
+    lambda *staged: summarise_companies(CleanTables(*staged)),
+    reads=[job.table for job in STAGING_JOBS],
+)
+
+
 def airport_summary(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
     use_staged: bool = True,
+    limit: float = PRICE_LIMIT,
+    min_totals: int = MIN_TOTALS,
 ) -> DataFrame:
     """Join the directory with ratings, prices, cases, flights and CO2: ``agg_airport_summary``.
 
-    A source that the warehouse has staged is read from there, unless ``use_staged`` is off.
+    A given warehouse has its outdated staged tables rebuilt first, and the others are reused. Without
+    one, or with ``use_staged`` off, the summary is computed straight from the landed sources.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
-    tables = load_clean_tables(spark, data_dir, warehouse if use_staged else None)
-    return warehouse.replace_table("agg_airport_summary", summarise_companies(tables))
+    if warehouse and use_staged:
+        stage_outdated(STAGING_JOBS, warehouse, data_dir, limit=limit, min_totals=min_totals)
+        SUMMARY.catch_up(warehouse)
+        return warehouse.read(SUMMARY.table)
+    summary = summarise_companies(load_clean_tables(spark, data_dir, limit, min_totals))
+    return (warehouse or Warehouse.scratch(spark)).replace_table(SUMMARY.table, summary)
 
 
 def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

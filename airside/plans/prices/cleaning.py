@@ -11,6 +11,7 @@ from airside.operators.imputation import impute_column_mean, impute_row_mean
 from airside.operators.outliers import mask_above
 from airside.operators.projections import compute_once
 from airside.sources.landing import read_landed
+from airside.sources.lineage import stages
 from airside.sources.warehouse import Warehouse
 
 TRADED_PRICES = ("open_price", "high_price", "low_price", "close_price")
@@ -81,9 +82,11 @@ def clean_prices(checked: DataFrame, limit: float = PRICE_LIMIT) -> DataFrame:
     return filled.withColumn("average", row_mean(PRICES))
 
 
-def load_plausible_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_plausible_quotes(
+    spark: SparkSession, data_dir: str, limit: float = PRICE_LIMIT
+) -> DataFrame:
     """Clean the landed price rows as far as the summaries need, which spares them a join."""
-    return plausible_quotes(checked_quotes(read_landed(spark, data_dir, "price_rows")))
+    return plausible_quotes(checked_quotes(read_landed(spark, data_dir, "price_rows")), limit)
 
 
 def load_clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +94,7 @@ def load_clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_prices(checked_quotes(read_landed(spark, data_dir, "price_rows")))
 
 
+@stages("share_prices", sources=["price_rows"])
 def share_price_clean(
     spark: SparkSession,
     data_dir: str,

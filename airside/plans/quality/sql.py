@@ -1,8 +1,11 @@
 """What the feed checks return, in DuckDB SQL, for the tests to compare them with."""
 
+from airside.plans.cases import sql as cases
 from airside.plans.cases.sql import CASE_DATE, CASE_FEED, POPULATION_DIGITS
+from airside.plans.flights import sql as flights
 from airside.plans.flights.sql import short_date
-from airside.plans.prices.sql import DECIMAL, PRICE_DATE, SCRAPED_CELLS
+from airside.plans.prices import sql as prices
+from airside.plans.prices.sql import DECIMAL, PRICE_DATE, SCRAPED_CELLS, each
 
 
 def _column_counts(table: str, rows: str) -> str:
@@ -45,3 +48,59 @@ WITH invalid(table_name, column_name, bad_text, row_id) AS (
     WHERE {POPULATION_DIGITS} IS NULL)
 SELECT table_name, column_name, bad_text, count(*) AS row_count, min(row_id) AS first_row_id
 FROM invalid WHERE bad_text NOT IN ('', 'NA') GROUP BY ALL"""
+
+
+def _staged_profile(table: str, rows: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, column_name, col_idx,
+        replace(lower(column_type), 'varchar', 'string') AS data_type,
+        row_count, non_null_count, row_count - non_null_count AS null_count
+    FROM (SELECT *, (row_number() OVER () - 1)::INT AS col_idx FROM (DESCRIBE {rows}))
+    JOIN (UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM ({rows}))
+        ON COLUMNS(* EXCLUDE (row_count)) INTO NAME column_name VALUE non_null_count)
+    USING (column_name)"""
+
+
+STAGED_PROFILE = f"""
+{_staged_profile("repaired_flights", flights.DAILY_FLIGHTS_REPAIR)}
+UNION ALL {_staged_profile("share_prices", prices.SHARE_PRICE_CLEAN)}
+UNION ALL {_staged_profile("covid", cases.COVID_CLEAN)}"""
+
+ROW_FATES = f"""
+SELECT 'flight_days' AS table_name, f.company_name AS entity,
+    CASE WHEN reason IS NULL THEN 'kept' WHEN reason = 'bad_date' THEN 'unreadable'
+        WHEN reason = 'superseded' THEN 'repeated' ELSE 'implausible' END AS fate
+FROM flight_days f LEFT JOIN ({flights.SIGMA_FILTER_REJECTS}) USING (row_id)
+UNION ALL
+SELECT 'price_rows', ticker,
+    CASE WHEN row_id NOT IN (SELECT row_id FROM ({prices.QUOTE_TEXTS})) THEN 'excluded'
+        WHEN row_id NOT IN (SELECT row_id FROM ({prices.TYPED_QUOTES})) THEN 'unreadable'
+        WHEN row_id NOT IN (SELECT row_id FROM ({prices.SHARE_PRICE_CLEAN})) THEN 'repeated'
+        ELSE 'kept' END
+FROM price_rows
+UNION ALL
+SELECT 'case_counts', location_name,
+    CASE WHEN coalesce(is_sparse, true) THEN 'excluded' WHEN copy_no > 0 THEN 'repeated'
+        WHEN day IS NULL THEN 'unreadable'
+        WHEN row_id < max(row_id) FILTER (copy_no IS NULL) OVER (PARTITION BY location_name, day)
+        THEN 'repeated' ELSE 'kept' END
+FROM (SELECT row_id, location_name, {CASE_DATE} AS day FROM case_counts)
+LEFT JOIN ({cases.COVERAGE_BY_GROUP}) USING (location_name)
+LEFT JOIN (SELECT row_id, copy_no FROM ({cases.DUPLICATE_ROWS})) USING (row_id)"""
+
+_NULL = "(# IS NULL)::INT"
+
+STAGING_LEDGER = f"""
+WITH staged(table_name, entity, is_added, nulls) AS (
+    SELECT 'flight_days', company_name, imputed, {each("departures, arrivals", _NULL, " + ")}
+    FROM ({flights.DAILY_FLIGHTS_REPAIR})
+    UNION ALL SELECT 'price_rows', ticker, false, {each(prices.PRICES, _NULL, " + ")}
+    FROM ({prices.SHARE_PRICE_CLEAN})
+    UNION ALL SELECT 'case_counts', country, false,
+        {each("total_cases, stringency_index, population", _NULL, " + ")}
+    FROM ({cases.COVID_CLEAN}))
+SELECT table_name, entity, count(fate) AS input_rows,
+    {each("excluded, unreadable, repeated, implausible, kept", "count(*) FILTER (fate = '#') #_rows")},
+    count(*) FILTER (is_added) AS added_rows, count(is_added) AS staged_rows,
+    coalesce(sum(nulls), 0)::BIGINT AS null_cells
+FROM (FROM ({ROW_FATES}) UNION ALL BY NAME FROM staged) GROUP BY ALL"""

@@ -12,6 +12,7 @@ from airside.functions.text import null_if_empty
 from airside.operators.duplicates import latest_per_key
 from airside.operators.reshape import block_header_to_column
 from airside.sources.landing import read_landed
+from airside.sources.lineage import stages
 from airside.sources.warehouse import Warehouse
 from airside.sources.workbooks import SheetRanges, range_cells, range_rows, read_ranges
 from airside.storage import checkpoint
@@ -92,6 +93,7 @@ def load_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_amounts(checked_workbooks(read_landed(spark, data_dir, "traffic_workbooks")))
 
 
+@stages("monthly_traffic", sources=["traffic_workbooks"])
 def monthly_traffic(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

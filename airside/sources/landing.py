@@ -38,9 +38,14 @@ SCHEMAS = {
 FILES_PER_BATCH = 1000
 
 
+def landed_path(data_dir: str, table: str) -> str:
+    """Locate a landed table's file or folder."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet`` under its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(SCHEMAS[table]).parquet(landed_path(data_dir, table))
 
 
 def stream_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

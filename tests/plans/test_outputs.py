@@ -28,6 +28,7 @@ MARTS = {
     "airport_summary": "agg_airport_summary",
     "report_flight_totals": "agg_report_flights",
     "profile_history": "airport_history",
+    "staging_ledger": "staging_ledger",
 }
 
 
