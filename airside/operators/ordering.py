@@ -6,6 +6,7 @@ one extra row. The summaries are an ordered table again, and are treated the sam
 block holds them. The number of blocks follows that of the shuffle partitions, and not the ids.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -164,7 +165,11 @@ def _accumulate(
     """Replace each scope's column by its fold from the first row up to the offset ``last_row``."""
     rows = ordered.rows.withColumn(_IS_ROW, F.lit(True))
     if ordered.last_block > 0:
-        carried = [_carried_into_blocks(ordered, name, keys, fold) for name, keys in scopes.items()]
+        # Columns with the same keys are summarised together, in one scan.
+        by_keys = defaultdict(list)
+        for name, keys in scopes.items():
+            by_keys[tuple(keys)].append(name)
+        carried = (_carried_into_blocks(ordered, by_keys[keys], keys, fold) for keys in by_keys)
         rows = stack(rows, *carried, widen=True)
     folded = {
         name: fold.running(column(name)).over(
@@ -180,13 +185,13 @@ def _accumulate(
 
 
 def _carried_into_blocks(
-    ordered: OrderedRows, name: str, keys: Sequence[str], fold: _Fold
+    ordered: OrderedRows, names: Sequence[str], keys: Sequence[str], fold: _Fold
 ) -> DataFrame:
     """Give, per block and key, the fold of that key's rows in all earlier blocks."""
     summaries = ordered.rows.groupBy(F.col(_BLOCK).alias(_POSITION), *columns(keys)).agg(
-        fold.per_block(column(name), F.struct(*ordered.order_by)).alias(name)
+        *(fold.per_block(column(name), F.struct(*ordered.order_by)).alias(name) for name in names)
     )
     blocks = summaries.withColumn(_BLOCK, F.shiftright(_POSITION, SUMMARY_BITS))
     in_order = OrderedRows(blocks, [F.col(_POSITION)], ordered.last_block >> SUMMARY_BITS)
-    carried = _accumulate(in_order, {name: keys}, fold, last_row=-1)
+    carried = _accumulate(in_order, dict.fromkeys(names, keys), fold, last_row=-1)
     return carried.withColumnRenamed(_POSITION, _BLOCK)
