@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from airside.llm.corpus import spare_name
+from airside.functions.names import spare_name
 
 # Spark's own batches of 64 MB exist several times over, on both sides of a Python worker.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
@@ -124,7 +124,7 @@ def per_worker(spark: SparkSession, build: Callable[[Any], T], source: Any) -> C
 
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing any columns with their names."""
-    spare = spare_name(docs, "result")
+    spare = spare_name("result", docs)
     packed = docs.withColumn(spare, result)
     names = packed.schema[spare].dataType.names
     return packed.withColumns({name: F.col(spare)[name] for name in names}).drop(spare)

@@ -19,12 +19,24 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
+from airside.functions.names import quoted
 from airside.llm.batches import per_slice, per_worker, with_fields
 from airside.llm.corpus import whole_text
 
 # The pre-tokens of the rank files: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that came after Unicode 16, which the rank files' own library takes for signs.
+NEWER_CHARACTERS = """
+0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = "[" + regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), NEWER_CHARACTERS) + "]"
+
 # A worker remembers the ids of this many pre-tokens, of at most this many characters each.
 CACHED_PIECES = 500_000
 CACHED_LENGTH = 32
@@ -83,8 +95,16 @@ class ByteBpe(dict):
 
     def encode(self, texts: pa.Array, pattern: str = SPLIT_PATTERN) -> pa.ListArray:
         """Encode each match of ``pattern`` on its own, and join the ids of each text."""
-        split = regex.compile(pattern).findall
-        packed = (b"".join(map(self.__getitem__, split(text))) for text in texts.to_pylist())
+        compiled = regex.compile(pattern)
+
+        def split(text: str, has_newer: bool) -> list[str]:
+            if not has_newer:
+                return compiled.findall(text)
+            masked = regex.sub(_NEWER, "\N{REPLACEMENT CHARACTER}", text)
+            return [text[match.start() : match.end()] for match in compiled.finditer(masked)]
+
+        parts = map(split, texts.to_pylist(), pc.match_substring_regex(texts, _NEWER).to_pylist())
+        packed = (b"".join(map(self.__getitem__, pre_tokens)) for pre_tokens in parts)
         return pa.array([np.frombuffer(ids, np.int32) for ids in packed], pa.list_(pa.int32()))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -101,20 +121,23 @@ def shared_codec(spark: SparkSession, ranks_path: str | Path) -> Callable[[], By
 
 
 def encode_documents(
-    docs: DataFrame, ranks_path: str | Path, pattern: str = SPLIT_PATTERN, decode: bool = False
+    docs: DataFrame,
+    ranks_path: str | Path,
+    pattern: str = SPLIT_PATTERN,
+    decode_as: str | None = None,
 ) -> DataFrame:
     """Add each text's ``token_ids``. There are no special tokens, and an empty text has no ids.
 
-    With ``decode``, the ids are turned back into the bytes ``decoded`` in the same pass.
+    With ``decode_as``, the ids are turned back into bytes under that name in the same pass.
     """
     codec = shared_codec(docs.sparkSession, ranks_path)
 
     def encode_slice(texts: pa.Array) -> pa.Array:
         ids = codec().encode(texts, pattern)
-        fields = {"token_ids": ids} | ({"decoded": codec().decode(ids)} if decode else {})
+        fields = {"token_ids": ids} | ({decode_as: codec().decode(ids)} if decode_as else {})
         return pa.StructArray.from_arrays(fields.values(), fields.keys())
 
-    result_type = "token_ids array<int>" + (", decoded binary" if decode else "")
+    result_type = "token_ids array<int>" + (f", {quoted(decode_as)} binary" if decode_as else "")
     return with_fields(docs, per_slice(encode_slice, result_type, whole_text()))
 
 

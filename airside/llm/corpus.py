@@ -35,9 +35,9 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def spare_name(docs: DataFrame, name: str) -> str:
-    """Name a working column so that it cannot clash with the caller's."""
-    return "_" * max(map(len, docs.columns)) + name
+def document_key() -> Column:
+    """Identify a ``document`` by its id and a hash of its text, as ids may be null or repeated."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
 
 
 def is_held_out() -> Column:

@@ -1,24 +1,36 @@
 """Find benchmark passages in training documents, with Spark's own functions only.
 
-Texts are read as lower-case words of letters and digits. A document overlaps a benchmark item if,
-laid side by side, they agree in 13 of 16 words in a row. An item under 16 words must be there as a
-whole, with two words changed from a length of 12, one from 9 and none from 7. Shorter items would
-match by chance and are not looked for.
+Texts are read as lower-case words of letters and digits; in scripts without spaces, each character is a
+word. A document overlaps a benchmark item if, laid side by side, they agree in 13 of 16 words in a row.
+An item under 16 words must be there as a whole, with two words changed from a length of 12, one from 9
+and none below that.
 
 Each position is hashed under three masks that ignore some of the words. However the changed words
-of an overlap lie, one mask steps around them all, so joining on the hashes misses no overlap. Each
-hit is then verified on the words around it.
+of an overlap lie, one mask steps around them all, so joining on the hashes misses no overlap. An
+item too short for the masks is hashed whole. Each hit is then verified on the words around it.
 """
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.llm.corpus import spare_name, whole_text
+from airside.functions.names import spare_name
+from airside.llm.corpus import document_key, whole_text
 from airside.llm.spans import let
+from airside.operators.deletion_vectors import DeletionVectors
 from airside.operators.joins import lookup, lookup_stored
 from airside.storage import materialize
 
-WORD = r"[\p{L}\p{N}]+"
+log = logging.getLogger(__name__)
+
+# The blocks of Thai, Lao, Myanmar, Khmer, kana and Han.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\x{20000}-\x{3ffff}"
+WORD = rf"[\p{{L}}\p{{N}}&&[^{UNSPACED}]]+|[\p{{L}}\p{{N}}]"
+
+# An item with fewer words than this, such as "True", would be found in clean text by chance.
+MIN_WORDS = 3
 
 # The spaced seeds (1: hashed, 0: ignored), and the changed words they tolerate from each length on.
 MASKS = ("1011111", "11101011", "1100100111")
@@ -33,23 +45,20 @@ _SHORTEST = min(TOLERANCE)
 _REACH = _WINDOW - _SHORTEST
 
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """List each document and benchmark item (``item_id``, ``text``) that overlap.
 
     ``document`` holds the ``doc_id`` and a hash of the text, so null and repeated ids stay apart
     and repeated rows are listed once. ``first_word`` is the document's word, from 0, of the first
-    verified hit, and ``equal_words`` the most that agree within one window.
+    verified hit, and ``equal_words`` the most that agree within one window. Items under ``min_words``
+    are not looked for; a warning counts them, and :func:`unsearched_items` lists them.
     """
-    tests = materialize(_seeds(benchmark, F.col("item_id").alias("item_id")), "benchmark-seeds")
-    bloom = tests.groupBy(_slot().alias("slot")).agg(F.bit_or(_bits()).alias("bits"))
-    passing = (
-        _seeds(docs, _document().alias("document"))
-        .join(F.broadcast(bloom), _slot() == F.col("slot"))
-        .where(F.col("bits").bitwiseAND(_bits()) == _bits())
-        .selectExpr("document", "position", "seed", "around")
-    )
-    items = tests.select("seed", "item_id", F.col("around").alias("expected"), _needed())
-    hits = lookup(materialize(passing, "seed-hits"), items, ["seed"], "document", "inner")
+    lengths = dict(benchmark.groupBy(F.least(F.size(_words()), F.lit(_SHORTEST))).count().collect())
+    masks = [*MASKS, *("1" * n for n in sorted(lengths) if max(1, min_words) <= n < _SHORTEST)]
+    if min(lengths, default=min_words) < min_words:
+        unsearched = unsearched_items(benchmark, min_words).count()
+        log.warning("%d benchmark items are too short to be looked for", unsearched)
+    hits = _hits(docs, benchmark.where(F.size(_words()) >= min_words), masks)
     return (
         hits.withColumn("equal_words", _equal_words(F.col("around"), F.col("expected")))
         .groupBy("document", "item_id")
@@ -61,41 +70,59 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-def flag_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def unsearched_items(benchmark: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Keep the benchmark items that have too few words to be looked for."""
+    return benchmark.where(F.size(_words()) < max(1, min_words))
+
+
+def flag_contamination(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Add whether each text is ``contaminated``, and ``n_items``, the items that it overlaps.
 
     Null and empty texts are clean, as is every text if the benchmark is empty. Items that share
     an id, null included, count as one.
     """
-    counted = _with_item_counts(docs, benchmark, "n_items")
-    return counted.withColumn("contaminated", F.col("n_items") > 0)
+    key, count = spare_name("document", docs), spare_name("overlaps", docs)
+    overlaps = find_overlaps(docs, benchmark, min_words).groupBy(F.col("document").alias(key))
+    leaks = materialize(overlaps.agg(F.count("*").alias(count)), "leaks")
+    joined = lookup_stored(docs.withColumn(key, document_key()), leaks, [key], "doc_id")
+    flags = {"n_items": F.zeroifnull(count), "contaminated": F.isnotnull(count)}
+    return joined.withColumns(flags).drop(key, count)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Keep the rows that :func:`flag_contamination` finds clean, with their columns unchanged."""
-    count = spare_name(docs, "items")
-    return _with_item_counts(docs, benchmark, count).where(F.col(count) == 0).drop(count)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Keep the rows that :func:`flag_contamination` finds clean, unchanged and unshuffled."""
+    overlaps = find_overlaps(docs, benchmark, min_words)
+    return DeletionVectors.of_listed(docs, overlaps, [document_key()]).remaining()
 
 
-def _with_item_counts(docs: DataFrame, benchmark: DataFrame, name: str) -> DataFrame:
-    key, count = spare_name(docs, "document"), spare_name(docs, "overlaps")
-    overlaps = find_overlaps(docs, benchmark).groupBy(F.col("document").alias(key))
-    leaks = materialize(overlaps.agg(F.count("*").alias(count)), "leaks")
-    joined = lookup_stored(docs.withColumn(key, _document()), leaks, [key], "doc_id")
-    return joined.withColumn(name, F.coalesce(count, F.lit(0))).drop(key, count)
+def _hits(docs: DataFrame, benchmark: DataFrame, masks: Sequence[str]) -> DataFrame:
+    """Join equal seeds. Where a text repeats itself, only its distinct surroundings take part."""
+    fits = F.expr(f"position + width <= n_words AND (width >= {_SHORTEST} OR width = n_words)")
+    seeded = _seeds(benchmark, F.col("item_id"), masks).where(fits)
+    items = seeded.select("seed", "item_id", F.col("around").alias("expected"), _needed())
+    items = materialize(items.distinct(), "benchmark-seeds")
+    bloom = items.groupBy(_slot().alias("slot")).agg(F.bit_or(_bits()).alias("bits"))
+    passing = (
+        _seeds(docs, document_key(), masks)
+        .join(F.broadcast(bloom), _slot() == F.col("slot"))
+        .where(F.col("bits").bitwiseAND(_bits()) == _bits())
+        .groupBy("document", "seed", "around")
+        .agg(F.min("position").alias("position"))
+        .withColumn("spread", F.hash("document", "around"))
+    )
+    return lookup(materialize(passing, "seed-hits"), items, ["seed"], "spread", "inner")
 
 
-def _document() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0)
 
 
-def _seeds(texts: DataFrame, owner: Column) -> DataFrame:
+def _seeds(texts: DataFrame, owner: Column, masks: Sequence[str]) -> DataFrame:
     """Give each ``position``'s ``seed`` under each mask, with the hashed words ``around`` it."""
-    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0)
     margin = F.array_repeat(F.lit(None).cast("int"), _REACH)
-    padded = F.concat(margin, F.transform(words, lambda word: F.hash(word)), margin)
-    n_words = F.size("words") - 2 * _REACH
-    positions = F.when(n_words >= _SHORTEST, F.sequence(F.lit(0), n_words - _SHORTEST))
+    padded = F.concat(margin, F.transform(_words(), lambda word: F.hash(word)), margin)
+    n_words, widths = F.size("words") - 2 * _REACH, list(map(len, masks))
+    positions = F.when(n_words >= min(widths), F.sequence(F.lit(0), n_words - min(widths)))
 
     def seed(mask: str) -> Column:
         places = (F.col("position") + at for at, bit in enumerate(mask, _REACH) if bit == "1")
@@ -104,9 +131,9 @@ def _seeds(texts: DataFrame, owner: Column) -> DataFrame:
     return (
         texts.select(owner, padded.alias("words"))
         .withColumn("position", F.explode(positions))
-        .withColumn("seed", F.explode(F.array(*map(seed, MASKS))))
+        .select("*", F.posexplode(F.array(*map(seed, masks))).alias("mask", "seed"))
         .withColumn("around", F.slice("words", F.col("position") + 1, _REACH + _WINDOW))
-        .withColumn("n_words", n_words)
+        .withColumns({"n_words": n_words, "width": F.lit(widths)[F.col("mask")]})
         .drop("words")
     )
 
@@ -124,7 +151,7 @@ def _needed() -> Column:
     """Give the words that must agree within a window, for an item of ``n_words``."""
     length = F.least("n_words", F.lit(_WINDOW))
     changed = F.greatest(*(F.when(length >= least, most) for least, most in TOLERANCE.items()))
-    return (length - changed).alias("needed")
+    return (length - F.zeroifnull(changed)).alias("needed")
 
 
 def _equal_words(ours: Column, theirs: Column) -> Column:

@@ -1,15 +1,14 @@
-"""Two interpolated Kneser-Ney models, of marked and of ordinary text, over shared counts.
+"""Two interpolated Kneser-Ney models, of marked and of ordinary text, that share their rare counts.
 
-Models that are counted apart differ on every rare n-gram by chance alone, and that noise drowns the
-few expressions that matter. So the counts are pooled, and each n-gram's count is dealt out to the
-two models in the proportion of the shorter n-gram that it backs off to. It gets a proportion of its
-own only as far as its continuation counts show that it belongs to marked text. These count distinct
-contexts, so a passage that is copied many times is evidence just once.
+Each class has its own counts at every order: occurrences at the highest, and distinct preceding tokens
+below it. Models on those alone differ on every rare n-gram by chance, and that noise drowns the few
+expressions that matter. So a class keeps its own count of an n-gram as far as that is shown to belong to
+marked text. For the rest both counts are pooled, and shared out like those of the n-gram that it backs
+off to. The evidence is in distinct contexts, so a passage that is copied many times counts just once.
 """
 
 import math
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -30,6 +29,9 @@ TELLING_RATE = 0.002
 TELLING_SHAPE = (6.0, 0.5)
 NEUTRAL_CONCENTRATION = 20.0
 
+CLASSES = ["marked", "ordinary"]
+_EVIDENCE = [f"{kind}_contexts" for kind in CLASSES]
+
 
 @dataclass(frozen=True)
 class _Order:
@@ -42,21 +44,26 @@ class _Order:
 
 
 class KneserNeyPair:
-    """Both models, from the tables of :func:`count_ngrams`."""
+    """Both models, from the tables of :func:`count_ngrams`.
+
+    With a ``telling_rate`` of 1 nothing is shared, and they are the textbook models of each class.
+    """
 
-    def __init__(self, tables: list[pd.DataFrame]):
-        marked, ordinary = tables[0][["marked", "ordinary"]].sum()
-        overall = (marked + 1) / (marked + ordinary + 2)
+    def __init__(self, tables: list[pd.DataFrame], telling_rate: float = TELLING_RATE):
+        sizes = tables[0][CLASSES].sum().to_numpy()
+        overall = ((sizes + 1) / (sizes.sum() + 2)).astype(np.float32)
         self._uniform = 1 / (len(tables[0]) + 1)
         self._orders = []
-        shorter, shares = pd.Index([], np.int64), np.array([overall])
+        shorter, shares = pd.Index([0]), overall[None]
         for length, table in enumerate(tables, 1):
-            share = shares[shorter.get_indexer(table["ngram"] & _mask(length - 1))]
-            if length < ORDER and marked and ordinary:
-                share = _own_share(table["marked"], table["ordinary"], share, overall)
-            factors = np.column_stack([share / overall, (1 - share) / (1 - overall)])
-            self._orders.append(_discounted(table, factors))
-            shorter, shares = self._orders[-1].ngrams, np.append(share, overall)
+            own = table[CLASSES].to_numpy(np.float32)
+            pooled = own.sum(axis=1, keepdims=True)
+            trust = _trust(table, float(overall[0]), telling_rate * all(sizes))
+            shared = (1 - trust) * shares[shorter.get_indexer(table["ngram"] & _mask(length - 1))]
+            counts = trust * own + shared * pooled
+            discounts = trust * np.minimum(own, DISCOUNT) + shared * DISCOUNT
+            self._orders.append(_normalised(pd.Index(table["ngram"]), counts, discounts))
+            shorter, shares = self._orders[-1].ngrams, counts / pooled
 
     def log_chances(self, ngrams: np.ndarray) -> np.ndarray:
         """Give the log-chance of each n-gram's last token in marked and in ordinary text."""
@@ -76,78 +83,65 @@ def as_ngrams(tokens: np.ndarray) -> np.ndarray:
     return ngrams
 
 
-def count_ngrams(texts: DataFrame, max_ngrams: int) -> list[pd.DataFrame]:
-    """Count the arrays of ``ngrams`` whose class is the boolean ``is_marked``.
+def count_ngrams(texts: DataFrame) -> list[pd.DataFrame]:
+    """Count every n-gram in the arrays ``ngrams``, whose class is the boolean ``is_marked``.
 
-    Returns a table per length, shortest first, cut off at the count that leaves ``max_ngrams`` at
-    most. The ``count`` of the longest is of occurrences, that of the others is of distinct tokens
-    before them, as are ``marked`` and ``ordinary``. ``total`` sums the counts of the n-gram's
-    context, with those below the cutoff, whose mass thus goes to the backoff.
+    Returns a table per length, shortest first, with each class's count and distinct contexts. None
+    has more rows than the texts have tokens, so the caller must bound those.
     """
-    longer = texts.selectExpr(
-        "explode(ngrams) AS ngram", "int(is_marked) AS marked", "int(NOT is_marked) AS ordinary"
+    # The context of one of the longest n-grams is the token before it and the token after.
+    around = [F.expr(f"get(ngrams, pos + {step}) & {_mask(1)}") for step in (-ORDER, 1)]
+    places = texts.select("*", F.posexplode("ngrams").alias("pos", "ngram"))
+    longer = places.groupBy("ngram", F.hash(*around)).agg(
+        F.count_if("is_marked").alias("marked"), F.count_if(~F.col("is_marked")).alias("ordinary")
     )
     tables = []
     for length in range(ORDER, 0, -1):
+        contexts = [F.count_if(F.col(kind) > 0) for kind in CLASSES]
+        counts = [F.sum(kind) for kind in CLASSES] if length == ORDER else contexts
         counted = longer.groupBy(F.col("ngram").bitwiseAND(_mask(length)).alias("ngram")).agg(
-            F.count("*").alias("count"),
-            *(F.count_if(F.col(kind) > 0).alias(kind) for kind in ("marked", "ordinary")),
+            *(n.cast("int").alias(name) for name, n in zip(CLASSES + _EVIDENCE, counts + contexts))
         )
         longer = materialize(counted, "ngrams")
-        tables.insert(0, _commonest(longer, max_ngrams))
+        table = longer.toArrow().sort_by("ngram").to_pandas()
+        small = {name: pd.to_numeric(table[name], downcast="integer") for name in table.columns[1:]}
+        tables.insert(0, table.assign(**small))
     return tables
 
 
-def _commonest(counted: DataFrame, max_ngrams: int) -> pd.DataFrame:
-    # There are few distinct counts: n of them take n * (n + 1) / 2 tokens or more.
-    by_count = sorted(counted.groupBy("count").agg(F.count("*")).collect(), reverse=True)
-    as_common = zip(by_count, accumulate(ngrams for _, ngrams in by_count))
-    cutoff = next((count for (count, _), ngrams in as_common if ngrams > max_ngrams), 0)
-
-    keyed = counted.withColumn("context", F.shiftright("ngram", TOKEN_BITS))
-    kept = keyed.where(F.col("count") > cutoff)
-    needed = keyed.join(F.broadcast(kept.select("context").distinct()), "context", "left_semi")
-    totals = needed.groupBy("context").agg(F.sum("count").alias("total"))
-    return kept.join(F.broadcast(totals), "context").toArrow().sort_by("ngram").to_pandas()
-
-
 def _mask(length: int) -> int:
     return (1 << (length * TOKEN_BITS)) - 1
 
 
-def _own_share(
-    marked: pd.Series, ordinary: pd.Series, inherited: np.ndarray, overall: float
-) -> np.ndarray:
-    """Move from the inherited share to the observed one by the chance that an n-gram is telling."""
-    hits, misses = marked.to_numpy(), ordinary.to_numpy()
+def _trust(table: pd.DataFrame, overall: float, telling_rate: float) -> np.ndarray:
+    """Give the chance that each n-gram is telling, from its numbers of contexts in either class."""
     neutral = (NEUTRAL_CONCENTRATION * overall, NEUTRAL_CONCENTRATION * (1 - overall))
-    evidence = [
-        _log_beta(alpha + hits, beta + misses) - _log_beta(alpha, beta)
-        for alpha, beta in (TELLING_SHAPE, neutral)
-    ]
-    is_telling = 0.5 + 0.5 * np.tanh((evidence[0] - evidence[1] + math.log(TELLING_RATE)) / 2)
-    observed = (hits + TELLING_SHAPE[0]) / (hits + misses + sum(TELLING_SHAPE))
-    return inherited + is_telling * (observed - inherited)
-
-
-def _log_beta(alpha: np.ndarray | float, beta: np.ndarray | float) -> np.ndarray:
-    log_gamma = np.vectorize(math.lgamma, otypes=[float])
-    return log_gamma(alpha) + log_gamma(beta) - log_gamma(alpha + beta)
-
-
-def _discounted(table: pd.DataFrame, factors: np.ndarray) -> _Order:
-    """Scale the shared counts by each model's factors, and hand the discounts to the backoff."""
-    counts, totals = table[["count"]].to_numpy(), table[["total"]].to_numpy()
-    context_of, contexts = pd.factorize(table["context"])
-
-    def per_context(values: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.bincount(context_of, one, len(contexts)) for one in values.T])
-
-    scaled_totals = totals + per_context(counts * (factors - 1))[context_of]
-    own_mass = (counts - DISCOUNT) * factors / scaled_totals
-    return _Order(
-        pd.Index(table["ngram"]),
-        np.vstack([own_mass, [0, 0]]),
-        contexts,
-        np.vstack([1 - per_context(own_mass), [1, 1]]),
-    )
+
+    def chance(hits: int, misses: int) -> float:
+        if_telling, if_neutral = (
+            _log_beta(alpha + hits, beta + misses) - _log_beta(alpha, beta)
+            for alpha, beta in (TELLING_SHAPE, neutral)
+        )
+        return telling_rate / (telling_rate + (1 - telling_rate) * math.exp(if_neutral - if_telling))
+
+    hits, misses = (table[name].to_numpy(np.int64) for name in _EVIDENCE)
+    which, distinct = pd.factorize(hits << 32 | misses)
+    chances = [chance(*divmod(pair, 1 << 32)) for pair in distinct.tolist()]
+    return np.array(chances, np.float32)[which, None]
+
+
+def _log_beta(alpha: float, beta: float) -> float:
+    return math.lgamma(alpha) + math.lgamma(beta) - math.lgamma(alpha + beta)
+
+
+def _normalised(ngrams: pd.Index, counts: np.ndarray, discounts: np.ndarray) -> _Order:
+    """Turn each class's counts into chances within their context, whose discounts go to its backoff."""
+    context_of, contexts = pd.factorize(ngrams.to_numpy() >> TOKEN_BITS)
+    own_mass = np.zeros((len(ngrams) + 1, 2), np.float32)
+    backoff_mass = np.ones((len(contexts) + 1, 2), np.float32)
+    for kind, (count, discount) in enumerate(zip(counts.T, discounts.T)):
+        totals = np.bincount(context_of, count).astype(float)
+        scale = np.divide(1, totals, out=np.zeros_like(totals), where=totals > 0)
+        own_mass[:-1, kind] = (count - discount) * scale[context_of]
+        backoff_mass[:-1, kind] = np.bincount(context_of, discount) * scale + (totals == 0)
+    return _Order(ngrams, own_mass, pd.Index(contexts), backoff_mass)

@@ -4,6 +4,7 @@ Each language gets a zstandard dictionary of raw passages from its labelled text
 of its words in its own language's dictionary, and so comes out smallest there.
 """
 
+import logging
 import math
 import string
 from collections import defaultdict
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from airside.llm.batches import per_text, per_worker, with_fields
 from airside.llm.corpus import sample_texts, whole_text
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 # These bound the model: so many languages, each with so many passages of so many characters.
@@ -33,17 +36,20 @@ _NO_LETTERS = (string.digits + string.punctuation).encode()
 _TO_SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 
 
-def train_dictionaries(labelled: DataFrame, passages: int = PASSAGES) -> dict[str, bytes]:
+def train_dictionaries(
+    labelled: DataFrame, passages: int = PASSAGES, max_languages: int = MAX_LANGUAGES
+) -> dict[str, bytes]:
     """Build a dictionary per ``lang`` from up to ``passages`` passages of as many of its texts.
 
-    Rows without a language or without a letter teach nothing, and copies count once. The most
-    common language comes first.
+    Rows without a language or without a letter teach nothing, and copies count once. The most common
+    language comes first. Tags beyond the ``max_languages`` commonest are not learnt, with a warning.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = labelled.groupBy("lang").count().dropna().orderBy(F.desc("count"), "lang")
-    languages = [lang for lang, _ in counts.take(MAX_LANGUAGES + 1)]
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang names more than {MAX_LANGUAGES} languages")
+    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    languages = [lang for lang, _ in counts.take(max_languages + 1)]
+    if len(languages) > max_languages:
+        log.warning("Not learning %r and any rarer tags, as max_languages is reached", languages.pop())
+        usable = usable.where(F.col("lang").isin(languages))
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_LENGTH}}}"), 0)
     offered = sample_texts(usable, passages, ["lang"]).select("lang", F.explode(cut).alias("text"))
     chosen = defaultdict(list)

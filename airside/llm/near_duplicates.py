@@ -20,12 +20,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.functions.names import columns
+from airside.functions.names import columns, spare_name
 from airside.llm.batches import per_group, per_text
-from airside.llm.corpus import spare_name, whole_text
+from airside.llm.corpus import whole_text
 from airside.llm.minhash import MinHash
 from airside.operators.aggregates import total
 from airside.operators.components import connected_components
+from airside.operators.deletion_vectors import DeletionVectors
 from airside.operators.joins import fan_out, fits_broadcast, lookup, lookup_stored, with_group_stats
 from airside.storage import materialize
 
@@ -78,16 +79,16 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash | None = None) -> Data
 
     Of rows that share the kept id, the one with the least text stays. Rows without id all stay.
     """
-    stays, row = spare_name(docs, "stays"), spare_name(docs, "row")
-    by_id = near_duplicate_groups(docs, scheme).groupBy("doc_id")
-    verdicts = by_id.agg(F.max("kept").alias(stays), F.count("*").alias("n_rows"))
-    exceptions = materialize(verdicts.where(f"NOT {stays} OR n_rows > 1").drop("n_rows"), "drops")
-    judged = lookup_stored(docs, exceptions, ["doc_id"], "text")
-    kept = judged.where(F.isnull(stays)).select(columns(docs.columns))
-    if exceptions.where(stays).isEmpty():
-        return kept
+    by_id = near_duplicate_groups(docs, scheme).dropna(subset="doc_id").groupBy("doc_id")
+    verdicts = by_id.agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
+    exceptions = materialize(verdicts.where("NOT kept OR n_rows > 1"), "drops")
+    vectors = DeletionVectors.of_listed(docs, exceptions, ["doc_id"])
+    if exceptions.where("kept").isEmpty():
+        return vectors.remaining()
+    repeated = DeletionVectors.of_listed(vectors.table, exceptions.where("kept"), ["doc_id"])
+    row = spare_name("row", docs)
     least = F.min_by(F.struct(columns(docs.columns)), whole_text()).alias(row)
-    return kept.union(judged.where(stays).groupBy("doc_id").agg(least).select(f"{row}.*"))
+    return vectors.remaining().union(repeated.deleted().groupBy("doc_id").agg(least).select(f"{row}.*"))
 
 
 def _bucket_members(sketches: DataFrame, scheme: MinHash) -> DataFrame:
@@ -106,9 +107,8 @@ def _bucket_members(sketches: DataFrame, scheme: MinHash) -> DataFrame:
 
 def _merge_passes(members: DataFrame, texts: DataFrame, scheme: MinHash) -> list[DataFrame]:
     """Give, for each pass, the components that it merged and what they became."""
-    candidates = materialize(members.select("doc_id").distinct(), "candidates")
-    texts = lookup_stored(texts, candidates, ["doc_id"], "text", "left_semi")
-    texts = materialize(texts.distinct(), "texts")
+    candidates = DeletionVectors.of_listed(texts, members, ["doc_id"]).deleted()
+    texts = materialize(candidates.distinct(), "texts")
     passes = []
 
     def merge(trials: DataFrame) -> DataFrame:

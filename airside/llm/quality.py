@@ -11,24 +11,28 @@ where the mix holds only good ones (Garg et al., "Mixture Proportion Estimation
 import math
 import string
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.llm.batches import per_text
-from airside.llm.corpus import sample_texts, whole_text
+from airside.functions.names import spare_name
+from airside.llm.batches import per_text, use_small_batches
+from airside.llm.corpus import document_key, sample_texts, whole_text
+from airside.operators.deletion_vectors import DeletionVectors
+from airside.storage import materialize
 
 # At most so many trusted texts are learnt from. All unlabelled text is, in shards of this size.
 MAX_POSITIVES = 10_000
 SHARD_DOCUMENTS = 20_000
 
-# Signs of boilerplate, spam and broken extraction, in no particular language.
+# Signs of boilerplate, spam and broken extraction, in no particular language. The last is learnt: how
+# little the trusted texts lead one to expect each letter after the one before it.
 FEATURES = (
     "symbols",
     "capitals",
@@ -40,6 +44,7 @@ FEATURES = (
     "sentence_length",
     "repeated_lines",
     "redundancy",
+    "strange_spelling",
 )
 
 _SYMBOLS = list(b"!#$%&*+<=>@[\\]^_`{|}~")
@@ -48,6 +53,8 @@ _DIGITS = list(string.digits.encode())
 _STOPS = list(b".!?\n")
 _NO_LETTERS = (string.digits + string.punctuation).encode()
 
+_IS_LETTER = np.array([byte >= 128 or chr(byte).isalpha() for byte in range(256)])
+
 _STEPS = 300
 _LEARNING_RATE = 0.1
 _RIDGE = 3e-3
@@ -57,21 +64,25 @@ _RIDGE = 3e-3
 class QualityModel:
     """A logistic model of how far a text's features lie from those of the trusted texts."""
 
+    surprise: np.ndarray
     centre: np.ndarray
     spread: np.ndarray
     weights: np.ndarray
     prior: float
 
-    def score(self, text: str) -> float:
-        """Give the chance that a text is good. One without words is not."""
-        if not text or text.isspace():
-            return 0.0
-        inputs = _inputs(text_features(text)[None], self.centre, self.spread)
-        return float(_sigmoid(inputs @ self.weights)[0])
+    def score(self, features: Column) -> Column:
+        """Give the chance that a text with these features is good. One without any is not."""
+        *slopes, log_odds = self.weights.tolist()
+        for at, (slope, centre, spread) in enumerate(zip(slopes, self.centre, self.spread)):
+            beyond = (features[at] - float(centre)) / float(spread) - 1
+            log_odds += slope * F.log1p(F.greatest(beyond, F.lit(0.0)))
+        return F.when(features.isNull(), 0.0).otherwise(0.5 + 0.5 * F.tanh(log_odds / 2))
 
 
-def text_features(text: str) -> np.ndarray:
-    """Measure the ``FEATURES``. Their shares are damped, as a few words prove little."""
+def text_features(text: str, surprise: np.ndarray) -> np.ndarray | None:
+    """Measure the ``FEATURES`` of a text with words. They are damped, as a few prove little."""
+    if not text or text.isspace():
+        return None
     data = text.encode()
     words, lines = data.lower().split(), data.splitlines()
     counts = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
@@ -87,6 +98,7 @@ def text_features(text: str) -> np.ndarray:
         n_words / (n_words + 100 * (counts[_STOPS].sum() + 2)),
         (sum(map(len, lines)) - sum(map(len, set(lines)))) / n_bytes,
         max(0.0, 1 - 3 * len(zstandard.compress(data, 1)) / n_bytes),
+        surprise.take(_byte_pairs(data)).sum() / n_bytes,
     ]
     return np.sqrt(shares)
 
@@ -100,38 +112,31 @@ def train_quality_model(
     positives; the shards' results are averaged. Copies count once, and texts without words not at
     all. If either side has no texts, nothing speaks against any text, and the model accepts all.
     """
-    trusted = _matrix(_features(sample_texts(positives, max_positives)).toArrow())
-    zeros = np.zeros(len(FEATURES))
-    accept_all = QualityModel(zeros, zeros + 1, np.append(zeros, np.inf), prior=1.0)
-    if not len(trusted):
-        return accept_all
-    centre, spread = trusted.mean(axis=0), trusted.std(axis=0) + 0.02
-    shared = positives.sparkSession.sparkContext.broadcast(_inputs(trusted, centre, spread))
-
-    def fit_shard(shard: pa.Table) -> pa.Table:
-        weights, prior = fit_positive_unlabelled(
-            shared.value, _inputs(_matrix(shard), centre, spread)
-        )
-        return pa.table({"size": [shard.num_rows], "fitted": [np.append(weights, prior)]})
-
-    shards = max(1, math.ceil(unlabelled.count() / SHARD_DOCUMENTS))
-    averages = (
-        _features(unlabelled)
-        .distinct()
-        .withColumn("shard", F.pmod(F.xxhash64("features"), shards))
-        .groupBy("shard")
-        .applyInArrow(fit_shard, "size bigint, fitted array<double>")
-        .select("size", F.posexplode("fitted"))
-        .groupBy("pos")
-        .agg(F.expr("sum(size * col) / sum(size)"))
-    )
-    fitted = [value for _, value in sorted(averages.collect())]
-    return QualityModel(centre, spread, np.array(fitted[:-1]), fitted[-1]) if fitted else accept_all
+    return _train(positives, unlabelled, max_positives)[0]
 
 
 def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
     """Add the chance that each text is good, from 0 to 1. A text without words scores 0."""
-    return docs.withColumn(name, per_text(model.score, "double", whole_text()))
+    features = spare_name("features", docs)
+    measured = docs.withColumn(features, _features(model.surprise))
+    return measured.withColumn(name, model.score(F.col(features))).drop(features)
+
+
+def score_corpus(
+    positives: DataFrame, docs: DataFrame, max_positives: int = MAX_POSITIVES
+) -> DataFrame:
+    """Train with the documents as the unlabelled texts, and give each ``document`` its ``score``.
+
+    This is :func:`train_quality_model` and :func:`score_quality`, but measures each text only once.
+    """
+    model, measured = _train(positives, docs, max_positives, document_key())
+    return measured.select("document", model.score(F.col("features")).alias("score"))
+
+
+def drop_poor_documents(positives: DataFrame, docs: DataFrame, min_score: float) -> DataFrame:
+    """Keep the rows that :func:`score_corpus` gives ``min_score`` or more, unchanged and unshuffled."""
+    poor = score_corpus(positives, docs).where(F.col("score") < min_score)
+    return DeletionVectors.of_listed(docs, poor, [document_key()]).remaining()
 
 
 def fit_positive_unlabelled(
@@ -174,6 +179,70 @@ def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -
     return float(min(1.0, mix[best] / positives[best]))
 
 
+def _train(
+    positives: DataFrame, unlabelled: DataFrame, max_positives: int, *keys: Column
+) -> tuple[QualityModel, DataFrame]:
+    """Give the model, and the unlabelled rows' ``keys`` and ``features`` as it has stored them."""
+    sample = sample_texts(positives, max_positives)
+    surprise = _letter_surprise(sample)
+    trusted = _matrix(sample.select(_features(surprise)).toArrow())
+    measured = materialize(unlabelled.select(*keys, _features(surprise)), "features")
+    zeros = np.zeros(len(FEATURES))
+    model = QualityModel(surprise, zeros, zeros + 1, np.append(zeros, np.inf), prior=1.0)
+    if len(trusted):
+        centre, spread = trusted.mean(axis=0), trusted.std(axis=0) + 0.02
+        if fitted := _fit_shards(trusted, measured, centre, spread):
+            model = QualityModel(surprise, centre, spread, np.array(fitted[:-1]), fitted[-1])
+    return model, measured
+
+
+def _fit_shards(
+    trusted: np.ndarray, measured: DataFrame, centre: np.ndarray, spread: np.ndarray
+) -> list[float]:
+    """Give the weights and then the prior, each averaged over shards of the unlabelled features."""
+    shared = measured.sparkSession.sparkContext.broadcast(_inputs(trusted, centre, spread))
+
+    def fit_shard(shard: pa.Table) -> pa.Table:
+        weights, prior = fit_positive_unlabelled(
+            shared.value, _inputs(_matrix(shard), centre, spread)
+        )
+        return pa.table({"size": [shard.num_rows], "fitted": [np.append(weights, prior)]})
+
+    shards = max(1, math.ceil(measured.count() / SHARD_DOCUMENTS))
+    averages = (
+        measured.select("features")
+        .dropna()
+        .distinct()
+        .withColumn("shard", F.pmod(F.xxhash64("features"), shards))
+        .groupBy("shard")
+        .applyInArrow(fit_shard, "size bigint, fitted array<double>")
+        .select("size", F.posexplode("fitted"))
+        .groupBy("pos")
+        .agg(F.expr("sum(size * col) / sum(size)"))
+    )
+    return [value for _, value in sorted(averages.collect())]
+
+
+def _letter_surprise(texts: DataFrame) -> np.ndarray:
+    """Give, for each two letters, the information in the second as a share of a byte's eight bits."""
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = np.bincount(_byte_pairs(" ".join(batch["text"].to_pylist()).encode()))
+            yield pa.record_batch({"pair": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    use_small_batches(texts.sparkSession)
+    counted = texts.mapInArrow(count_pairs, "pair bigint, count bigint").groupBy("pair").sum("count")
+    counts = 1 + np.bincount(*map(np.array, counted.toArrow()), 256 * 256).reshape(256, 256)
+    bits = np.log2(counts[:, _IS_LETTER].sum(axis=1, keepdims=True) / counts)
+    return (bits / 8 * np.outer(_IS_LETTER, _IS_LETTER)).astype(np.float32).ravel()
+
+
+def _byte_pairs(data: bytes) -> np.ndarray:
+    codes = np.frombuffer(data.lower(), np.uint8).astype(np.uint16)
+    return codes[:-1] << 8 | codes[1:]
+
+
 def _descend(gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:
     """Follow a gradient by Adam's rule. The last weight is the intercept.
 
@@ -190,9 +259,9 @@ def _descend(gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray)
     return weights
 
 
-def _features(docs: DataFrame) -> DataFrame:
-    measured = per_text(text_features, "array<double>", whole_text())
-    return docs.where(F.col("text").rlike(r"\S")).select(measured.alias("features"))
+def _features(surprise: np.ndarray) -> Column:
+    measured = per_text(lambda text: text_features(text, surprise), "array<double>", whole_text())
+    return measured.alias("features")
 
 
 def _matrix(table: pa.Table) -> np.ndarray:

@@ -5,25 +5,19 @@ from pyspark.sql import functions as F
 
 from airside.llm.byte_bpe import encode_documents
 from airside.llm.corpus import is_held_out, labelled_texts, read_table, tokenizer_file
-from airside.llm.decontamination import flag_contamination
+from airside.llm.decontamination import MIN_WORDS, flag_contamination
 from airside.llm.fingerprints import with_fingerprints
-from airside.llm.language import PASSAGES, identify_languages, train_dictionaries
+from airside.llm.language import MAX_LANGUAGES, PASSAGES, identify_languages, train_dictionaries
 from airside.llm.manifest import write_manifest
 from airside.llm.minhash import MinHash
 from airside.llm.near_duplicates import near_duplicate_groups
-from airside.llm.quality import MAX_POSITIVES, QualityModel, score_quality, train_quality_model
-from airside.llm.secret_scan import (
-    MODELLED,
-    RULES,
-    SAMPLED_TEXTS,
-    find_secrets,
-    samples_from_corpus,
-    train_secret_model,
-)
+from airside.llm.quality import MAX_POSITIVES, score_corpus
+from airside.llm.secret_samples import samples_from_corpus
+from airside.llm.secret_scan import MODELLED, RULES, find_secrets, train_secret_model
 from airside.llm.simhash import simhash_groups
 from airside.llm.token_counts import length_histogram, with_token_counts
 from airside.llm.token_files import read_token_files, write_token_files
-from airside.llm.toxicity import score_toxicity, train_toxicity_model
+from airside.llm.toxicity import MAX_CHARACTERS, score_toxicity, train_toxicity_model
 from airside.llm.whitening import fit_whitening, whiten
 from airside.sources.documents import use_all_cores
 from airside.sources.literals import literal_array
@@ -40,12 +34,10 @@ MIN_TOXICITY = 0.3
 MAX_TOXICITY_LABELS = 15_000
 
 
-def secret_spans(
-    spark: SparkSession, data_dir: str, sampled_texts: int = SAMPLED_TEXTS
-) -> DataFrame:
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate each document's secrets, with a count per pattern and a digest of those finds."""
-    docs = read_table(spark, data_dir, "documents")
-    model = train_secret_model(samples_from_corpus(docs, sampled_texts))
+    docs = use_all_cores(read_table(spark, data_dir, "documents"))
+    model = train_secret_model(samples_from_corpus(docs))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda find: find["kind"].isin(*kinds))
@@ -57,7 +49,7 @@ def secret_spans(
         return F.array_join(labels, ",")
 
     by_pattern = [rule.kind for rule in RULES]
-    return find_secrets(use_all_cores(docs), model).select(
+    return find_secrets(docs, model).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in by_pattern),
         F.sha2(listed(*by_pattern), 256).alias("base_sha256"),
@@ -85,13 +77,10 @@ def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_fingerprints(docs).select("doc_id", "fingerprint")
 
 
-def quality_model(
-    docs: DataFrame, data_dir: str, max_positives: int = MAX_POSITIVES
-) -> QualityModel:
-    """Learn quality from the documents labelled as good, but for the held-out ones."""
+def trusted_texts(docs: DataFrame, data_dir: str, max_positives: int = MAX_POSITIVES) -> DataFrame:
+    """Draw texts of the documents that are labelled as good, but for the held-out ones."""
     labels = read_table(docs.sparkSession, data_dir, "labels").where(~is_held_out())
-    trusted = labelled_texts(docs, labels.where("quality = 1"), "quality", max_positives)
-    return train_quality_model(trusted, use_all_cores(docs), max_positives)
+    return labelled_texts(docs, labels.where("quality = 1"), "quality", max_positives)
 
 
 def quality_scores(
@@ -99,31 +88,37 @@ def quality_scores(
 ) -> DataFrame:
     """Score each document's quality, and predict its label."""
     docs = read_table(spark, data_dir, "documents")
-    scored = score_quality(use_all_cores(docs), quality_model(docs, data_dir, max_positives))
-    return _predictions(scored, MIN_QUALITY)
+    trusted = trusted_texts(docs, data_dir, max_positives)
+    scored = score_corpus(trusted, use_all_cores(docs), max_positives)
+    return _predictions(scored.select("document.doc_id", "score"), MIN_QUALITY)
 
 
-def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_leaks(spark: SparkSession, data_dir: str, min_words: int = MIN_WORDS) -> DataFrame:
     """Tell for each document whether it holds a passage of the ``benchmark`` table."""
     docs = use_all_cores(read_table(spark, data_dir, "documents"))
-    flagged = flag_contamination(docs, read_table(spark, data_dir, "benchmark"))
+    flagged = flag_contamination(docs, read_table(spark, data_dir, "benchmark"), min_words)
     return flagged.select("doc_id", "contaminated", "n_items")
 
 
 def toxicity_scores(
-    spark: SparkSession, data_dir: str, max_labels: int = MAX_TOXICITY_LABELS
+    spark: SparkSession,
+    data_dir: str,
+    max_labels: int = MAX_TOXICITY_LABELS,
+    max_characters: int = MAX_CHARACTERS,
 ) -> DataFrame:
     """Score each document's toxicity, and predict its label."""
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    model = train_toxicity_model(labelled_texts(docs, labels, "toxic", max_labels))
+    model = train_toxicity_model(labelled_texts(docs, labels, "toxic", max_labels), max_characters)
     return _predictions(score_toxicity(use_all_cores(docs), model), MIN_TOXICITY)
 
 
-def languages(spark: SparkSession, data_dir: str, passages: int = PASSAGES) -> DataFrame:
+def languages(
+    spark: SparkSession, data_dir: str, passages: int = PASSAGES, max_languages: int = MAX_LANGUAGES
+) -> DataFrame:
     """Name each document's likeliest language, and mark the calls that are too close to trust."""
     docs = read_table(spark, data_dir, "documents")
-    dictionaries = train_dictionaries(docs.where(~is_held_out()), passages)
+    dictionaries = train_dictionaries(docs.where(~is_held_out()), passages, max_languages)
     return identify_languages(use_all_cores(docs), dictionaries).select(
         "doc_id",
         is_held_out().alias("held_out"),
@@ -138,7 +133,8 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode each document, and give digests of the ids and of the decoded bytes."""
     docs = use_all_cores(read_table(spark, data_dir, "documents"))
-    encoded = encode_documents(docs, tokenizer_file(BYTE_BPE_RANKS, tokenizer_dir), decode=True)
+    ranks = tokenizer_file(BYTE_BPE_RANKS, tokenizer_dir)
+    encoded = encode_documents(docs, ranks, decode_as="decoded")
     return encoded.selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",

@@ -7,14 +7,14 @@ it clearly better.
 
 import math
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.llm.corpus import sample_texts, whole_text
+from airside.llm.corpus import whole_text
 from airside.llm.spans import find_spans, let, replace_spans
 from airside.sources.literals import literal_array
 
@@ -49,8 +49,9 @@ ALPHABET = string.ascii_letters + string.digits + "+/_-="
 # This share of each model is uniform, so that no single unseen pair of characters decides.
 UNIFORM_SHARE = 0.03
 
-# Without labelled samples, they are derived from at most so many texts.
-SAMPLED_TEXTS = 300
+# The samples of one origin and class weigh at most as much as this many pairs of characters, so that
+# a corpus's many words do not drown the few examples of identifiers.
+ORIGIN_WEIGHT = 100_000
 
 
 @dataclass(frozen=True)
@@ -60,60 +61,45 @@ class SecretModel:
     log_ratios: Sequence[float]
 
     def mean_log_ratio(self, token: Column) -> Column:
-        """Give the log-likelihood ratio per step of a token of two or more modelled characters."""
+        """Give the log-likelihood ratio per step of a modelled token, without its padding."""
         table = literal_array(self.log_ratios, "double")
-        total = F.aggregate(_pairs(token), F.lit(0.0), lambda total, pair: total + table[pair])
-        return total / (F.length(token) - 1)
+
+        def mean(places: Column) -> Column:
+            seconds = F.slice(places, 2, F.size(places))
+            ratios = F.transform(seconds, lambda second, at: table[_pair(places[at], second)])
+            return F.aggregate(ratios, F.lit(0.0), lambda total, one: total + one) / F.size(seconds)
+
+        return let(F.transform(F.split(F.rtrim(token, F.lit("=")), ""), _place), mean)
 
 
 def train_secret_model(samples: DataFrame) -> SecretModel:
-    """Fit both models to the strings in ``sample``, as labelled by the boolean ``is_random``.
+    """Fit both models to all the strings in ``sample``, as labelled by the boolean ``is_random``.
 
-    Nulls and characters outside the alphabet are passed over. Without samples the models are
-    equal, and find nothing.
+    An optional column names each sample's ``origin``, of which there must be few. Nulls and characters
+    outside the alphabet are passed over. A class without samples is an error, as nothing could be found.
     """
+    origin = F.col("origin") if "origin" in samples.columns else F.lit("").alias("origin")
     tokens = F.regexp_extract_all("sample", F.lit(r"[A-Za-z0-9+/_=-]{2,}"), 0)
     pairs = (
         samples.where("is_random IS NOT NULL")
-        .select("is_random", F.explode(tokens).alias("token"))
-        .select("is_random", F.explode(_pairs(F.col("token"))).alias("pair"))
+        .select("is_random", origin, F.explode(tokens).alias("token"))
+        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("token") - 1)))
+        .groupBy("is_random", "origin", F.expr("substring(token, at, 2)"))
+        .count()
     )
+    by_origin = defaultdict(Counter)
+    for is_random, name, pair, count in pairs.collect():
+        by_origin[is_random, name][_pair(*map(ALPHABET.index, pair))] = count
     counts = {True: Counter(), False: Counter()}
-    for is_random, pair, count in pairs.groupBy("is_random", "pair").count().collect():
-        counts[is_random][pair] = count
+    for (is_random, _), own in by_origin.items():
+        weight = min(1, ORIGIN_WEIGHT / own.total())
+        counts[is_random].update({pair: weight * count for pair, count in own.items()})
+    if not all(counts.values()):
+        raise ValueError("The secret models need both random and ordinary samples")
     chances = zip(_transitions(counts[True]), _transitions(counts[False]))
     return SecretModel([round(math.log(random / ordinary), 3) for random, ordinary in chances])
 
 
-def samples_from_corpus(docs: DataFrame, sampled_texts: int = SAMPLED_TEXTS) -> DataFrame:
-    """Label training samples without a labeller, from up to ``sampled_texts`` texts.
-
-    Three words in a row, joined in one of the usual styles, are an ordinary identifier in the
-    corpus's own languages. Their hash, in one of the usual encodings, is a random string.
-    """
-    phrase = F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]++(?: [a-z]++){2}\b"), 0)
-    phrases = sample_texts(docs, sampled_texts).select(F.explode(phrase).alias("words")).distinct()
-    words = F.col("words")
-    number = F.pmod(F.hash(words), 2030).cast("string")
-    identifiers = [
-        *(F.translate(words, " ", joint) for joint in ("", "_", "-", "/")),
-        *(F.translate(F.upper(words), " ", joint) for joint in ("", "_")),
-        *(F.translate(F.initcap(words), " ", joint) for joint in ("", "-")),
-        F.translate(F.concat_ws(" ", words, number), " ", "_"),
-    ]
-    digest = F.sha1(words)
-    encoded = F.base64(F.unhex(digest))
-    plain = F.translate(encoded, "+/=", "")
-    url_safe = F.translate(encoded, "+/=", "-_")
-    randoms = [digest, F.upper(digest), encoded, url_safe, plain, F.upper(plain), F.lower(plain)]
-
-    def one_of(styles: list[Column], is_random: bool) -> Column:
-        sample = F.array(styles)[F.pmod(F.xxhash64(words), len(styles)).cast("int")]
-        return F.struct(sample.alias("sample"), F.lit(is_random).alias("is_random"))
-
-    return phrases.select(F.inline(F.array(one_of(identifiers, False), one_of(randoms, True))))
-
-
 def find_secrets(
     docs: DataFrame, model: SecretModel, min_log_ratio: float = 0.5, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
@@ -162,15 +148,13 @@ def _secrets(model: SecretModel, min_log_ratio: float, rules: Sequence[Rule]) ->
     return let(whole_text(), all_finds)
 
 
-def _pairs(token: Column) -> Column:
-    """Number each pair of neighbouring characters by their places in the alphabet."""
+def _place(character: Column) -> Column:
+    return literal_array((ALPHABET.find(chr(code)) for code in range(128)), "int")[F.ascii(character)]
 
-    def neighbours(places: Column) -> Column:
-        seconds = F.slice(places, 2, F.size(places))
-        return F.transform(seconds, lambda second, at: places[at] * len(ALPHABET) + second)
 
-    place_of_code = literal_array((ALPHABET.find(chr(code)) for code in range(128)), "int")
-    return let(F.transform(F.split(token, ""), lambda one: place_of_code[F.ascii(one)]), neighbours)
+def _pair(first: Column | int, second: Column | int) -> Column | int:
+    """Number two neighbouring characters by their places in the alphabet."""
+    return first * len(ALPHABET) + second
 
 
 def _transitions(counts: Counter) -> list[float]:

@@ -13,14 +13,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from airside.llm.batches import per_slice, per_text, per_worker, with_fields
 from airside.llm.corpus import whole_text
 from airside.llm.kneser_ney import TOKEN_BITS, KneserNeyPair, as_ngrams, count_ngrams
+from airside.operators.joins import lookup_stored
+from airside.operators.ordering import by_id, totals_before
+from airside.storage import materialize
 
-# The model keeps at most so many n-grams of each length.
-MAX_NGRAMS = 200_000
+# Each class is learnt from whole texts of at most so many characters together, which bounds the model.
+MAX_CHARACTERS = 4_000_000
 
 # However long a text is, its evidence weighs no more than that of so many tokens.
 EVIDENCE_TOKENS = 300
@@ -45,18 +49,26 @@ def text_ngrams(text: str) -> np.ndarray:
     return as_ngrams(hashes >> (32 - TOKEN_BITS))
 
 
-def train_toxicity_model(labelled: DataFrame, max_ngrams: int = MAX_NGRAMS) -> ToxicityModel:
-    """Count the n-grams of all texts whose label ``toxic`` is 1 or 0.
+def train_toxicity_model(labelled: DataFrame, max_characters: int = MAX_CHARACTERS) -> ToxicityModel:
+    """Count every n-gram in a sample of the texts whose label ``toxic`` is 1 or 0.
 
-    Unless both classes have texts, the two models are equal and every text gets the prior.
+    Each class gives distinct texts, by their hashes, while they fit ``max_characters``. The prior is
+    from all the texts. Unless both classes have some, the models are equal and each text gets the prior.
     """
-    ngrams = per_text(text_ngrams, "array<bigint>", whole_text()).alias("ngrams")
-    texts = labelled.where("toxic IN (0, 1)").selectExpr("text", "toxic = 1 AS is_marked")
+    known = labelled.where("toxic IN (0, 1)")
+    distinct = known.select(whole_text().alias("text"), F.expr("toxic = 1 AS is_marked")).distinct()
+    described = distinct.selectExpr("*", "xxhash64(text) AS key", "bigint(length(text)) AS size")
+    texts = materialize(described, "labelled")
     sizes = dict(texts.groupBy("is_marked").count().collect())
     # Toxic text is taken to be rare until the labels say otherwise.
     odds = (sizes.get(True, 0) + 1) / (sizes.get(False, 0) + 9)
-    counts = count_ngrams(texts.select(ngrams, "is_marked"), max_ngrams)
-    return ToxicityModel(counts, math.log(odds))
+
+    offered = texts.where(F.col("size") <= max_characters).drop("text")
+    used = totals_before(by_id(offered.selectExpr("*", "size AS used"), "key"), {"used": ["is_marked"]})
+    fitting = materialize(used.where(F.expr("used + size") <= max_characters), "sample")
+    sample = lookup_stored(texts, fitting, ["is_marked", "key"], "key", "left_semi")
+    ngrams = per_text(text_ngrams, "array<bigint>", F.col("text")).alias("ngrams")
+    return ToxicityModel(count_ngrams(sample.select(ngrams, "is_marked")), math.log(odds))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

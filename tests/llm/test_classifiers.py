@@ -1,18 +1,24 @@
 """The insults here are made up for the tests."""
 
 import math
+import random
+import string
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import zstandard
 
 from airside.llm import queries
 from airside.llm.kneser_ney import TOKEN_BITS, KneserNeyPair
-from airside.llm.language import identify_languages, train_dictionaries
+from airside.llm.language import LEVEL, identify_languages, train_dictionaries
 from airside.llm.quality import (
     estimate_prior,
     fit_positive_unlabelled,
+    score_corpus,
     score_quality,
+    text_features,
     train_quality_model,
 )
 from airside.llm.toxicity import score_toxicity, text_ngrams, train_toxicity_model
@@ -75,18 +81,33 @@ def test_shards_agree_on_junk_that_no_label_names(frame, monkeypatch):
     assert score_quality(unlabelled, model).where("int(score >= 0.7) != doc_id").isEmpty()
 
 
+def test_random_letters_are_rejected_and_scores_follow_the_plain_formula(frame):
+    draw = random.Random(1)
+    letters = ["".join(draw.choices(string.ascii_lowercase, k=2)) for _ in range(5000)]
+    rows = [(n, prose(n, 240)) for n in range(300)]
+    rows += [(-n, prose(n, 240, letters)) for n in range(1, 41)]
+    trusted = frame([(0, prose(f"trusted {n}", 240)) for n in range(100)])
+    model, expected = train_quality_model(trusted, frame(rows)), []
+    for doc_id, text in rows:
+        beyond = (text_features(text, model.surprise) - model.centre) / model.spread - 1
+        log_odds = model.weights @ [*np.log1p(beyond.clip(0)), 1]
+        expected.append((doc_id, 1 / (1 + math.exp(-log_odds))))
+    assert all((score >= 0.7) == (doc_id >= 0) for doc_id, score in expected)
+    assert_same_rows(score_corpus(trusted, frame(rows)).select("document.doc_id", "score"), expected)
+
+
 def test_without_trusted_texts_all_but_empty_ones_are_accepted(frame):
     docs = frame([(1, "any text"), (2, " "), (3, None)])
     scored = score_quality(docs, train_quality_model(frame([(4, None)]), docs))
     assert_same_rows(scored.select("doc_id", "score"), [(1, 1), (2, 0), (3, 0)])
 
 
-@pytest.mark.parametrize("max_ngrams", [300, 100_000])
-def test_both_language_models_sum_to_one_and_tell_insults_apart(spark, frame, max_ngrams):
+@pytest.mark.parametrize("max_characters", [30_000, 1_000_000])
+def test_both_language_models_sum_to_one_and_tell_insults_apart(spark, frame, max_characters):
     rows = [(with_insults(n, "grobnik"), 1) for n in range(20)] + [(None, 1), ("grobnik", None)]
     rows += [(prose(n), 0) for n in range(20, 200)]
     labelled = spark.createDataFrame(rows, "text string, toxic int")
-    model = train_toxicity_model(labelled, max_ngrams)
+    model = train_toxicity_model(labelled, max_characters)
 
     pair, vocabulary = KneserNeyPair(model.ngrams), np.append(model.ngrams[0]["ngram"], 12345)
     for context in [0, text_ngrams(rows[0][0])[5] >> TOKEN_BITS, 7]:
@@ -100,6 +121,54 @@ def test_both_language_models_sum_to_one_and_tell_insults_apart(spark, frame, ma
     assert_same_rows(scored.where("text IS NULL").select("log_ratio", "score"), [(0, prior)])
 
 
+def plain_kneser_ney(texts, vocabulary):
+    """Give the textbook interpolated trigram model of some texts, from dictionaries."""
+    counts, orders = Counter(gram for text in texts for gram in trigrams(text)), []
+    for _ in range(3):
+        orders.insert(0, following := defaultdict(Counter))
+        for gram, count in counts.items():
+            following[gram[:-1]][gram[-1]] = count
+        counts = Counter(gram[1:] for gram in counts)
+
+    def chance(gram):
+        result = 1 / (vocabulary + 1)
+        for length, following in enumerate(orders):
+            if seen := following[gram[2 - length : 2]]:
+                result = (max(seen[gram[2]] - 0.75, 0) + 0.75 * len(seen) * result) / seen.total()
+        return result
+
+    return chance
+
+
+def trigrams(text):
+    tokens = [None, None, *text.split()]
+    return list(zip(tokens, tokens[1:], tokens[2:]))
+
+
+def in_filler(seed, *phrases):
+    """Set phrases among words that are short enough to be one token each."""
+    filler = [" ".join(word[:4] for word in words(f"{seed} {at}", 9)) for at in range(3)]
+    return " ".join(part for pair in zip(filler, [*phrases, "end"]) for part in pair)
+
+
+def test_models_keep_every_ngram_and_tell_classes_that_differ_in_trigrams_only(spark, frame):
+    toxic = [in_filler(n, "you are trash", "bins are great") for n in range(200)]
+    ordinary = [in_filler(-n, "you are great", "bins are trash") for n in range(1, 801)]
+    rows = [(text, int(texts is toxic)) for texts in (toxic, ordinary) for text in texts]
+    model = train_toxicity_model(spark.createDataFrame(rows, "text string, toxic int"))
+    distinct = [{gram[-n:] for text, _ in rows for gram in trigrams(text)} for n in (1, 2, 3)]
+    assert list(map(len, model.ngrams)) == list(map(len, distinct))
+
+    new = [(1, in_filler("new", "you are trash")), (0, in_filler("new", "you are great"))]
+    assert score_toxicity(frame(new), model).where("abs(score - doc_id) > 0.2").isEmpty()
+
+    plain = [plain_kneser_ney(texts, len(distinct[0])) for texts in (toxic, ordinary)]
+    text = f"{new[0][1]} novel {ordinary[0]}"
+    unshared = KneserNeyPair(model.ngrams, telling_rate=1).log_chances(text_ngrams(text))
+    expected = np.log([[chance(gram) for chance in plain] for gram in trigrams(text)])
+    assert unshared == pytest.approx(expected, abs=1e-5)
+
+
 def test_held_out_languages_are_predicted_but_never_read(spark, sample, tmp_path):
     hidden = [(*row[:2], "leak") if is_held_out(row[0]) else row for row in sample["documents"]]
     rows = as_tuples(queries.languages(spark, write_corpus(tmp_path, hidden)))
@@ -124,3 +193,32 @@ def test_narrow_margin_is_rejected_and_a_tie_goes_to_the_commonest_language(fram
     )
     alone = identify_languages(new, {"zz": dictionaries["zz"]}).where("accepted_lang = 'zz'")
     assert_same_rows(alone.select("doc_id"), [(0,)])
+
+
+def test_language_is_the_one_whose_dictionary_compresses_best(frame):
+    kinds = {"aa": {"syllables": OTHER_SYLLABLES}, "zz": {}}
+    rows = [(n, prose(n, **kind), lang) for lang, kind in kinds.items() for n in range(30)]
+    dictionaries = train_dictionaries(frame(rows))
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        LEVEL, source_size=2048, dict_size=100_000, min_match=4
+    )
+
+    def size(text, lang):
+        raw = zstandard.ZstdCompressionDict(dictionaries[lang], zstandard.DICT_TYPE_RAWCONTENT)
+        raw.precompute_compress(compression_params=settings)
+        compressor = zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
+        return len(compressor.compress(f" {text} ".encode()))
+
+    blends = [" ".join(words(-n, n) + words(-n, 40 - n, OTHER_SYLLABLES)) for n in range(41)]
+    ranked = [sorted((size(text, lang), lang) for lang in kinds) for text in blends]
+    assert_same_rows(
+        identify_languages(frame(enumerate(blends)), dictionaries)["doc_id", "best_lang", "margin"],
+        [(n, best[1], 1 - best[0] / second[0]) for n, (best, second) in enumerate(ranked)],
+    )
+
+
+def test_stray_tags_do_not_keep_a_language_from_being_learnt(frame, caplog):
+    rows = [(n, prose(n), "zz") for n in range(9)] + [(n, "", f"tag {n}") for n in range(800)]
+    assert list(train_dictionaries(frame(rows))) == ["zz"]
+    assert list(train_dictionaries(frame([*rows, (0, "Text", "aa")]), max_languages=1)) == ["zz"]
+    assert "Not learning 'aa'" in caplog.text

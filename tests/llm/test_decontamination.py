@@ -5,13 +5,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from airside.llm import queries
+from airside.llm import decontamination, queries
 from airside.llm.decontamination import (
     MASKS,
     TOLERANCE,
     drop_contaminated,
     find_overlaps,
     flag_contamination,
+    unsearched_items,
 )
 from airside.operators import joins
 from tests.llm.texts import BENCHMARK, ODD_ROWS, prose, words
@@ -25,7 +26,7 @@ def split(text):
 def overlaps(text, item):
     """Try the item at every offset, and every window of 16 words there."""
     ours, theirs = split(text), split(item)
-    if len(theirs) < 7 or not ours:
+    if len(theirs) < 3 or not ours:
         return False
     length = min(len(theirs), 16)
     needed = length - (length >= 9) - (length >= 12) - (length >= 16)
@@ -43,7 +44,7 @@ def test_some_mask_steps_around_any_changed_words(length, changes):
 
 def test_overlaps_are_those_of_a_full_comparison(frame):
     draw = random.Random(4)
-    items = [words(length, length) for length in (5, 7, 8, 9, 11, 12, 15, 16, 17, 30)]
+    items = [words(length, length) for length in (2, 3, 5, 6, 7, 8, 9, 11, 12, 15, 16, 17, 30)]
     rows = []
     for doc_id in range(300):
         passage = draw.choice(items)[draw.choice([0, 0, 1, 3, 15]) :]
@@ -78,3 +79,23 @@ def test_odd_rows_are_judged_each_by_its_own_text(frame, monkeypatch, broadcast_
 
 def test_empty_benchmark_leaves_every_document_clean(frame):
     assert drop_contaminated(frame([(1, prose(1))]), frame([], BENCHMARK)).count() == 1
+
+
+def test_short_and_unspaced_items_are_found_and_the_shortest_reported(frame, caplog):
+    items = ["What is the capital of Australia?", "澳大利亚的首都是哪座城市？", "True", "?", None]
+    texts = ["So what is the capital of Australia", "请问澳大利亚的首都是哪个城市呢", "True.", "首都"]
+    docs, benchmark = frame(enumerate(texts)), frame(enumerate(items), BENCHMARK)
+
+    def found(**options):
+        return find_overlaps(docs, benchmark, **options).select("document.doc_id", "item_id")
+
+    assert_same_rows(found(), [(0, 0), (1, 1)])
+    assert "3 benchmark items are too short" in caplog.text
+    assert_same_rows(unsearched_items(benchmark).select("item_id"), zip([2, 3, 4]))
+    assert_same_rows(found(min_words=1), [(0, 0), (1, 1), (2, 2)])
+
+
+def test_repetitive_texts_join_only_their_distinct_surroundings(frame):
+    docs, benchmark = frame([(1, "0 " * 2000)]), frame([(1, "0 " * 200)], BENCHMARK)
+    assert decontamination._hits(docs, benchmark, MASKS).count() < len(MASKS) * 20**2
+    assert_same_rows(find_overlaps(docs, benchmark).select("first_word", "equal_words"), [(0, 16)])

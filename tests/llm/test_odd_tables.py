@@ -16,7 +16,8 @@ from airside.llm.language import identify_languages, train_dictionaries
 from airside.llm.manifest import write_manifest
 from airside.llm.near_duplicates import near_duplicate_groups
 from airside.llm.quality import score_quality, train_quality_model
-from airside.llm.secret_scan import find_secrets, samples_from_corpus, train_secret_model
+from airside.llm.secret_samples import samples_from_corpus
+from airside.llm.secret_scan import find_secrets, train_secret_model
 from airside.llm.simhash import simhash_groups
 from airside.llm.token_counts import with_token_counts
 from airside.llm.token_files import read_token_files, write_token_files

@@ -1,12 +1,14 @@
 """The credential here is made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from airside.llm.corpus import read_table
+from airside.operators import deletion_vectors, joins
 from airside.storage import materialize
 from tests.llm.test_byte_bpe import TIKTOKEN
-from tests.llm.texts import prose, words, write_corpus
+from tests.llm.texts import ODD_ROWS, prose, words, write_corpus
 from tests.support.compare import assert_same_rows
 
 ITEM = prose("item", 24)
@@ -45,3 +47,37 @@ def test_each_stage_removes_just_what_it_is_for(spark, tmp_path):
 def test_pipeline_runs_without_labels_or_benchmark(spark, tmp_path, rows, kept):
     encoded = corpus_pipeline.run(spark, write_corpus(tmp_path, rows))
     assert_same_rows(encoded.select("doc_id"), kept)
+
+
+def test_odd_rows_and_clashing_columns_pass_the_plans_for_large_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(deletion_vectors, "WAVE_VECTORS", 1)
+    own = dict.fromkeys("_rows _salt _place _metadata decoded document a.b".split(), F.lit("theirs"))
+    folder = write_corpus(tmp_path, [*ODD_ROWS, *LEAKS], benchmark=[(1, ITEM)])
+    docs = read_table(spark, folder, "documents").withColumns(own)
+    for name, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, folder), name)
+    assert_same_rows(
+        docs.drop("lang", "source", "n_chars", "token_ids", "n_tokens"),
+        [(doc_id, *["theirs"] * len(own), True) for doc_id in [None, *range(9002, 9009)]],
+    )
+
+
+def test_stopped_run_resumes_at_its_stage_unless_the_sources_changed(spark, tmp_path, monkeypatch):
+    def stage(name):
+        def apply(spark, docs, folder):
+            started.append(name)
+            if started == ["a", "b"]:
+                raise OSError("crash staged by the test")
+            return docs
+
+        return name, apply
+
+    started, kept = [], str(tmp_path / "stages")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, "abc")))
+    folder = write_corpus(tmp_path / "corpus", CLEAN[:1])
+    with pytest.raises(OSError, match="staged"):
+        corpus_pipeline.run(spark, folder, kept)
+    assert corpus_pipeline.run(spark, folder, kept).count() == 1 and started == list("abbc")
+    write_corpus(tmp_path / "corpus", CLEAN[:2])
+    assert corpus_pipeline.run(spark, folder, kept).count() == 2 and started == list("abbcabc")

@@ -2,19 +2,19 @@
 
 import base64
 import hashlib
+import math
 import random
 import re
+from collections import Counter
+from itertools import pairwise
+from statistics import mean
 
 import pytest
 
 from airside.llm import queries
 from airside.llm.corpus import read_table
-from airside.llm.secret_scan import (
-    find_secrets,
-    redact_secrets,
-    samples_from_corpus,
-    train_secret_model,
-)
+from airside.llm.secret_samples import samples_from_corpus
+from airside.llm.secret_scan import ALPHABET, find_secrets, redact_secrets, train_secret_model
 from tests.llm.texts import words, write_corpus
 from tests.support.compare import as_tuples, assert_same_rows
 
@@ -80,6 +80,58 @@ def test_model_learns_from_given_samples(spark, frame):
     assert_same_rows(found, [(2, "random", 2, 22)])
 
 
+def test_modelled_spans_are_those_of_two_plain_markov_chains(spark, frame):
+    def chain(tokens):
+        pairs = Counter(pair for token in tokens for pair in pairwise(token))
+        firsts, seconds = (Counter(pair[at] for pair in pairs.elements()) for at in (0, 1))
+        size, total = len(ALPHABET), pairs.total()
+
+        def chance(a, b):
+            overall = (seconds[b] + 1) / (total + size)
+            return 0.97 * (pairs[a, b] + size * overall) / (firsts[a] + size) + 0.03 / size
+
+        return chance
+
+    classes = {True: random_tokens(1, 200), False: ["-".join(words(n, 4)) for n in range(200)]}
+    as_random, as_ordinary = map(chain, classes.values())
+    blends = [token[: n % 27] + "".join(words(n, 3)) for n, token in enumerate(random_tokens(2, 400))]
+    rows = [(n, f"é {blends[n]}== and {blends[-n]}.") for n in range(200)]
+    expected = [
+        (doc_id, *match.span())
+        for doc_id, text in rows
+        for match in re.finditer("([A-Za-z0-9+/_-]{16,})={0,2}", text)
+        if mean(math.log(as_random(*at) / as_ordinary(*at)) for at in pairwise(match[1])) >= 0.5
+    ]
+    samples = [(token, is_random) for is_random, tokens in classes.items() for token in tokens]
+    model = train_secret_model(spark.createDataFrame(samples, "sample string, is_random boolean"))
+    found = find_secrets(frame(rows), model).selectExpr("doc_id", "inline(secrets)")
+    assert 10 < len(expected) < 390
+    assert_same_rows(found.where("kind = 'random'").drop("kind"), expected)
+
+
+def test_rules_blanks_and_identifiers_are_left_alone(frame, model):
+    clean = [
+        "Results\n--------------------",
+        "|----------------|------------------|\n+------+-----------+",
+        "Sign here: ________________________ or xxxxxxxxxxxxxxxxxx",
+        "XMLHttpRequestUpload PKCS8EncodedKeySpec ConcurrentSkipListMap getElementsByTagName",
+        "TLS_ECDHE_RSA_WITH_AES_128_GCM_SHA256 x86_64-unknown-linux-gnu IMG_20210105_123456",
+        "https://example.org/guides/getting-started/installing_on_windows",
+    ]
+    assert_same_rows(redact_secrets(frame(enumerate(clean)), model).select("text"), zip(clean))
+
+
+def test_key_is_found_in_a_corpus_without_latin_words(frame):
+    docs = frame([(1, f"Это ключ: {random_tokens(3, 1)[0]}"), (2, "Здесь ничего нет")])
+    found = find_secrets(docs, train_secret_model(samples_from_corpus(docs)))
+    assert_same_rows(found.selectExpr("doc_id", "explode(secrets.kind)"), [(1, "random")])
+
+
+def test_class_without_samples_is_refused(spark):
+    with pytest.raises(ValueError, match="both"):
+        train_secret_model(spark.sql("SELECT 'name' AS sample, false AS is_random"))
+
+
 def test_overlapping_finds_are_redacted_as_one(frame, model):
     cases = {
         "😀 token = 'x.0123456789abcdef0.y'\ufeff": "😀 token = '<SECRET>'\ufeff",
