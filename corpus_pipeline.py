@@ -2,63 +2,93 @@
 
 The stages drop poor documents, near copies and documents that leak a benchmark, then redact secrets
 and encode what is left. Each takes the session, its predecessor's documents and the folder that
-holds the ``labels`` and ``benchmark`` tables.
+holds the ``labels`` and ``benchmark`` tables. The three that drop documents do so by deletion vectors,
+so the texts that stay are not shuffled for it, however many go.
 
-Usage: ``spark-submit corpus_pipeline.py <data folder> <new output folder>``
+Usage: ``spark-submit corpus_pipeline.py <data folder> <new output folder> [--stages <folder>]``
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airside.functions.names import spare_name
 from airside.llm.byte_bpe import encode_documents
-from airside.llm.corpus import read_table, spare_name, tokenizer_file, whole_text
+from airside.llm.corpus import read_table, tokenizer_file, whole_text
 from airside.llm.decontamination import drop_contaminated
 from airside.llm.near_duplicates import drop_near_duplicates
-from airside.llm.quality import score_quality
-from airside.llm.queries import BYTE_BPE_RANKS, MIN_QUALITY, quality_model
-from airside.llm.secret_scan import redact_secrets, samples_from_corpus, train_secret_model
+from airside.llm.quality import drop_poor_documents
+from airside.llm.queries import BYTE_BPE_RANKS, MIN_QUALITY, trusted_texts
+from airside.llm.secret_samples import samples_from_corpus
+from airside.llm.secret_scan import redact_secrets, train_secret_model
 from airside.session import build_session
 from airside.sources.documents import use_all_cores
-from airside.storage import materialize
+from airside.sources.lineage import list_sources, source_digests, why_outdated
+from airside.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+SOURCES = ("documents", "labels", "benchmark")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects, which includes the empty ones."""
-    score = spare_name(docs, "score")
-    scored = score_quality(use_all_cores(docs), quality_model(docs, sf_dir), score)
-    return scored.where(F.col(score) >= MIN_QUALITY).drop(score)
+    """Drop the documents that the quality classifier rejects.
+
+    Null and empty texts go. Any other is scored whole, with or without id, and stays if it just ties
+    the threshold. Repeated rows share their fate, and without trusted texts all stay. No rows give no
+    rows, and all columns come through unchanged, whatever their names.
+    """
+    return drop_poor_documents(trusted_texts(docs, sf_dir), use_all_cores(docs), MIN_QUALITY)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles are 80% alike or more."""
+    """Keep the first document of each group whose five-word shingles are 80% alike or more.
+
+    Texts are compared whole. Null and empty ones are like no other, and rows without id all stay. Of
+    rows with one id, repeated ones too, that with the least text stays. No rows give no rows, and all
+    columns come through unchanged, whatever their names.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Each row is judged by its own whole text, whether its id is null or repeated, and null and empty
+    texts stay. No rows give no rows, and all columns come through unchanged, whatever their names.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder, and bring ``n_chars`` up to date where there were any."""
+    """Replace secrets by a placeholder, and bring ``n_chars`` up to date where there were any.
+
+    Each row gives one row, repeated or not. Texts are scanned whole, and null and empty ones stay as
+    they are, as do all other columns, whatever their names.
+    """
     model = train_secret_model(samples_from_corpus(docs))
-    original = spare_name(docs, "original")
+    original = spare_name("original", docs)
     redacted = redact_secrets(docs.withColumn(original, F.col("text")), model)
     n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", n_chars).drop(original)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, and tell whether decoding ``restores_text``."""
-    encoded = encode_documents(docs, tokenizer_file(BYTE_BPE_RANKS), decode=True)
+    """Replace each text by its ``token_ids`` and ``n_tokens``, and tell if decoding ``restores_text``.
+
+    Each row gives one row, repeated or not. Texts are encoded whole, and null and empty ones have no
+    ids. Columns with those three names are replaced, and all others come through unchanged.
+    """
+    decoded = spare_name("decoded", docs)
+    encoded = encode_documents(docs, tokenizer_file(BYTE_BPE_RANKS), decode_as=decoded)
     return encoded.withColumns(
         {
             "n_tokens": F.size("token_ids").cast("bigint"),
-            "restores_text": F.col("decoded") == whole_text().cast("binary"),
+            "restores_text": F.col(decoded) == whole_text().cast("binary"),
         }
-    ).drop("text", "decoded")
+    ).drop("text", decoded)
 
 
 STAGES = [
@@ -70,11 +100,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents``, storing each result in ``folder`` or the shared one.
+
+    Given the folder of a stopped run, this goes on with its first unfinished stage. If the source
+    files have changed since, it starts again from the first.
+    """
+    warehouse = Warehouse(spark, folder) if folder else Warehouse.scratch(spark)
+    inputs = source_digests(list_sources(spark, sf_dir, SOURCES))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        if why_outdated(warehouse, name, inputs):
+            warehouse.replace_table(name, stage(spark, docs, sf_dir))
+            warehouse.write_note(name, "inputs", inputs)
+        log.info("Stage %s left %d documents", name, warehouse.row_count(name))
+        docs = warehouse.read(name)
     return docs
 
 
@@ -82,5 +122,8 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder with the documents, labels and benchmark tables")
     parser.add_argument("output", help="new folder for the encoded documents")
+    parser.add_argument("--stages", help="folder for the stages' results; reuse it to resume a run")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.parquet(arguments.output)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    run(build_session(), arguments.data, arguments.stages).write.parquet(arguments.output)
