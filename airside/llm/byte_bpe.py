@@ -26,7 +26,8 @@ from airside.llm.corpus import whole_text
 # The pre-tokens of the rank files: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The letters and digits that came after Unicode 16, which the rank files' own library takes for signs.
+# The letters and digits that came after Unicode 16, which the rank files' own library takes for
+# signs.
 NEWER_CHARACTERS = """
 0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
 107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F

@@ -1,9 +1,9 @@
 """Find benchmark passages in training documents, with Spark's own functions only.
 
-Texts are read as lower-case words of letters and digits; in scripts without spaces, each character is a
-word. A document overlaps a benchmark item if, laid side by side, they agree in 13 of 16 words in a row.
-An item under 16 words must be there as a whole, with two words changed from a length of 12, one from 9
-and none below that.
+Texts are read as lower-case words of letters and digits; in scripts without spaces, each character
+is a word. A document overlaps a benchmark item if, laid side by side, they agree in 13 of 16 words
+in a row. An item under 16 words must be there as a whole, with two words changed from a length of
+12, one from 9 and none below that.
 
 Each position is hashed under three masks that ignore some of the words. However the changed words
 of an overlap lie, one mask steps around them all, so joining on the hashes misses no overlap. An
@@ -50,8 +50,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WO
 
     ``document`` holds the ``doc_id`` and a hash of the text, so null and repeated ids stay apart
     and repeated rows are listed once. ``first_word`` is the document's word, from 0, of the first
-    verified hit, and ``equal_words`` the most that agree within one window. Items under ``min_words``
-    are not looked for; a warning counts them, and :func:`unsearched_items` lists them.
+    verified hit, and ``equal_words`` the most that agree within one window. Items under
+    ``min_words`` are not looked for; a warning counts them, and :func:`unsearched_items` lists
+    them.
     """
     lengths = dict(benchmark.groupBy(F.least(F.size(_words()), F.lit(_SHORTEST))).count().collect())
     masks = [*MASKS, *("1" * n for n in sorted(lengths) if max(1, min_words) <= n < _SHORTEST)]
@@ -75,7 +76,9 @@ def unsearched_items(benchmark: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     return benchmark.where(F.size(_words()) < max(1, min_words))
 
 
-def flag_contamination(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def flag_contamination(
+    docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS
+) -> DataFrame:
     """Add whether each text is ``contaminated``, and ``n_items``, the items that it overlaps.
 
     Null and empty texts are clean, as is every text if the benchmark is empty. Items that share
@@ -89,7 +92,9 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, min_words: int = M
     return joined.withColumns(flags).drop(key, count)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS
+) -> DataFrame:
     """Keep the rows that :func:`flag_contamination` finds clean, unchanged and unshuffled."""
     overlaps = find_overlaps(docs, benchmark, min_words)
     return DeletionVectors.of_listed(docs, overlaps, [document_key()]).remaining()

@@ -1,10 +1,11 @@
 """Two interpolated Kneser-Ney models, of marked and of ordinary text, that share their rare counts.
 
-Each class has its own counts at every order: occurrences at the highest, and distinct preceding tokens
-below it. Models on those alone differ on every rare n-gram by chance, and that noise drowns the few
-expressions that matter. So a class keeps its own count of an n-gram as far as that is shown to belong to
-marked text. For the rest both counts are pooled, and shared out like those of the n-gram that it backs
-off to. The evidence is in distinct contexts, so a passage that is copied many times counts just once.
+Each class has its own counts at every order: occurrences at the highest, and distinct preceding
+tokens below it. Models on those alone differ on every rare n-gram by chance, and that noise drowns
+the few expressions that matter. So a class keeps its own count of an n-gram as far as that is shown
+to belong to marked text. For the rest both counts are pooled, and shared out like those of the
+n-gram that it backs off to. The evidence is in distinct contexts, so a passage that is copied many
+times counts just once.
 """
 
 import math
@@ -122,7 +123,8 @@ def _trust(table: pd.DataFrame, overall: float, telling_rate: float) -> np.ndarr
             _log_beta(alpha + hits, beta + misses) - _log_beta(alpha, beta)
             for alpha, beta in (TELLING_SHAPE, neutral)
         )
-        return telling_rate / (telling_rate + (1 - telling_rate) * math.exp(if_neutral - if_telling))
+        against = (1 - telling_rate) * math.exp(if_neutral - if_telling)
+        return telling_rate / (telling_rate + against)
 
     hits, misses = (table[name].to_numpy(np.int64) for name in _EVIDENCE)
     which, distinct = pd.factorize(hits << 32 | misses)
@@ -135,7 +137,7 @@ def _log_beta(alpha: float, beta: float) -> float:
 
 
 def _normalised(ngrams: pd.Index, counts: np.ndarray, discounts: np.ndarray) -> _Order:
-    """Turn each class's counts into chances within their context, whose discounts go to its backoff."""
+    """Turn each class's counts into chances per context, and hand the discounts to the backoff."""
     context_of, contexts = pd.factorize(ngrams.to_numpy() >> TOKEN_BITS)
     own_mass = np.zeros((len(ngrams) + 1, 2), np.float32)
     backoff_mass = np.ones((len(contexts) + 1, 2), np.float32)

@@ -41,14 +41,15 @@ def train_dictionaries(
 ) -> dict[str, bytes]:
     """Build a dictionary per ``lang`` from up to ``passages`` passages of as many of its texts.
 
-    Rows without a language or without a letter teach nothing, and copies count once. The most common
-    language comes first. Tags beyond the ``max_languages`` commonest are not learnt, with a warning.
+    Rows without a language or without a letter teach nothing, and copies count once. The most
+    common language comes first. Tags beyond the ``max_languages`` commonest are not learnt, with a
+    warning.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     languages = [lang for lang, _ in counts.take(max_languages + 1)]
     if len(languages) > max_languages:
-        log.warning("Not learning %r and any rarer tags, as max_languages is reached", languages.pop())
+        log.warning("Not learning %r or rarer tags, as max_languages is reached", languages.pop())
         usable = usable.where(F.col("lang").isin(languages))
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_LENGTH}}}"), 0)
     offered = sample_texts(usable, passages, ["lang"]).select("lang", F.explode(cut).alias("text"))

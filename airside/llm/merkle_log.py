@@ -4,8 +4,9 @@ A tree hashes every ``FANOUT`` consecutive nodes, and a last run of fewer, until
 Digests are SHA-256 in lower-case hexadecimal, and are hashed as that text.
 
 A full subtree of ``h`` levels has ``(8 ** (h + 1) - 1) / 7`` nodes, so a node's place in the log
-follows from its level and index alone. Builders that take aligned spans of leaves can therefore write
-their parts of the log side by side, and a proof looks its siblings up without walking the tree.
+follows from its level and index alone. Builders that take aligned spans of leaves can therefore
+write their parts of the log side by side, and a proof looks its siblings up without walking the
+tree.
 """
 
 import hashlib

@@ -88,7 +88,8 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash | None = None) -> Data
     repeated = DeletionVectors.of_listed(vectors.table, exceptions.where("kept"), ["doc_id"])
     row = spare_name("row", docs)
     least = F.min_by(F.struct(columns(docs.columns)), whole_text()).alias(row)
-    return vectors.remaining().union(repeated.deleted().groupBy("doc_id").agg(least).select(f"{row}.*"))
+    chosen = repeated.deleted().groupBy("doc_id").agg(least)
+    return vectors.remaining().union(chosen.select(f"{row}.*"))
 
 
 def _bucket_members(sketches: DataFrame, scheme: MinHash) -> DataFrame:

@@ -1,14 +1,16 @@
 """Find the 64-bit fingerprints that differ in few bits, from their distances to fixed pivots.
 
-Each fingerprint gets a table of its Hamming distances to the pivots. By the triangle inequality, two
-fingerprints are at least as far apart as their tables differ in any one coordinate. A pair whose
-largest difference is too great is therefore discarded, and only the survivors' bits are compared.
+Each fingerprint gets a table of its Hamming distances to the pivots. By the triangle inequality,
+two fingerprints are at least as far apart as their tables differ in any one coordinate. A pair
+whose largest difference is too great is therefore discarded, and only the survivors' bits are
+compared.
 
 The tables also decide which fingerprints meet. The pivots lie on walks that flip two bits per step,
-and each bit once. Over a step, two fingerprints' distances change alike unless they differ in one of
-its bits. If the steps are dealt into more groups than there may be differing bits, a linked pair thus
-has equal changes in a whole group, and those changes name a cell. A crowded cell is split in the same
-way, with the steps dealt anew, until none is left. No link is lost by this, and no cell is large.
+and each bit once. Over a step, two fingerprints' distances change alike unless they differ in one
+of its bits. If the steps are dealt into more groups than there may be differing bits, a linked pair
+thus has equal changes in a whole group, and those changes name a cell. A crowded cell is split in
+the same way, with the steps dealt anew, until none is left. No link is lost by this, and no cell is
+large.
 """
 
 from itertools import count

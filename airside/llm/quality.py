@@ -31,8 +31,8 @@ from airside.storage import materialize
 MAX_POSITIVES = 10_000
 SHARD_DOCUMENTS = 20_000
 
-# Signs of boilerplate, spam and broken extraction, in no particular language. The last is learnt: how
-# little the trusted texts lead one to expect each letter after the one before it.
+# Signs of boilerplate, spam and broken extraction, in no particular language. The last is learnt:
+# how little the trusted texts lead one to expect each letter after the one before it.
 FEATURES = (
     "symbols",
     "capitals",
@@ -134,7 +134,7 @@ def score_corpus(
 
 
 def drop_poor_documents(positives: DataFrame, docs: DataFrame, min_score: float) -> DataFrame:
-    """Keep the rows that :func:`score_corpus` gives ``min_score`` or more, unchanged and unshuffled."""
+    """Keep the rows that :func:`score_corpus` gives ``min_score`` or more, as they are."""
     poor = score_corpus(positives, docs).where(F.col("score") < min_score)
     return DeletionVectors.of_listed(docs, poor, [document_key()]).remaining()
 
@@ -224,7 +224,7 @@ def _fit_shards(
 
 
 def _letter_surprise(texts: DataFrame) -> np.ndarray:
-    """Give, for each two letters, the information in the second as a share of a byte's eight bits."""
+    """Give, for each two letters, the information in the second as a share of its eight bits."""
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,7 +232,8 @@ def _letter_surprise(texts: DataFrame) -> np.ndarray:
             yield pa.record_batch({"pair": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     use_small_batches(texts.sparkSession)
-    counted = texts.mapInArrow(count_pairs, "pair bigint, count bigint").groupBy("pair").sum("count")
+    per_batch = texts.mapInArrow(count_pairs, "pair bigint, count bigint")
+    counted = per_batch.groupBy("pair").sum("count")
     counts = 1 + np.bincount(*map(np.array, counted.toArrow()), 256 * 256).reshape(256, 256)
     bits = np.log2(counts[:, _IS_LETTER].sum(axis=1, keepdims=True) / counts)
     return (bits / 8 * np.outer(_IS_LETTER, _IS_LETTER)).astype(np.float32).ravel()

@@ -1,7 +1,8 @@
 """Label training samples for the secret scan without a labeller.
 
-Ordinary identifiers are made by rule from a small vocabulary, and random strings are encoded hashes.
-Those samples hold for any corpus. Its own long words are added, so that its languages pass too.
+Ordinary identifiers are made by rule from a small vocabulary, and random strings are encoded
+hashes. Those samples hold for any corpus. Its own long words are added, so that its languages pass
+too.
 """
 
 import string
@@ -21,17 +22,17 @@ data debug default delete description display document download element empty en
 error event exception execute export factory field file filter final flow format frame function get
 graph group handler hash header helper host image index info input instance interface item job key
 label layout length level library link list listener load local manager map max message method mode
-module name network new next node null number object of offset option output package page parser path
-policy private process project property provider public query queue range read remove report request
-resource response result row schema search security server service session set size source spec start
-state stream string style system table task test text thread time to type update upload user util
-value version view window with worker write
+module name network new next node null number object of offset option output package page parser
+path policy private process project property provider public query queue range read remove report
+request resource response result row schema search security server service session set size source
+spec start state stream string style system table task test text thread time to type update upload
+user util value version view window with worker write
 """.split()
 
 # Abbreviations that such names keep in capitals.
 ACRONYMS = """
-AES API ASCII CPU CSS CSV DB DNS DOM GPU HTML HTTP HTTPS ID IO IP JDBC JPEG JSON LDAP MD5 OS PDF PKCS
-PNG RGB RPC RSA SDK SHA256 SMTP SQL SSH SSL SVG TCP TLS UI URI URL UTF8 UUID X509 XML
+AES API ASCII CPU CSS CSV DB DNS DOM GPU HTML HTTP HTTPS ID IO IP JDBC JPEG JSON LDAP MD5 OS PDF
+PKCS PNG RGB RPC RSA SDK SHA256 SMTP SQL SSH SSL SVG TCP TLS UI URI URL UTF8 UUID X509 XML
 """.split()
 
 # What underlines, table rules, form blanks and placeholders repeat.
@@ -55,6 +56,7 @@ def standard_samples(spark: SparkSession) -> DataFrame:
         "c": pick(literal_array(WORDS + ACRONYMS, "string"), 2),
         "acronym": pick(literal_array(ACRONYMS, "string"), 3),
         "filler": pick(literal_array(FILLERS, "string"), 4),
+        "day": F.expr("DATE '2010-01-01' + int(id)"),
         "digest": F.sha1(F.col("id").cast("string")),
     }
     ordinary = [
@@ -66,7 +68,7 @@ def standard_samples(spark: SparkSession) -> DataFrame:
         "acronym || initcap(c) || initcap(a)",
         "initcap(a) || acronym || initcap(b)",
         "initcap(a) || initcap(c) || if(id % 3 = 0, string(id % 10), '') || initcap(b)",
-        "concat_ws('_', a, b, if(id % 3 = 0, string(DATE '2010-01-01' + int(id)), string(id % 97)))",
+        "concat_ws('_', a, b, if(id % 3 = 0, string(day), string(id % 97)))",
         "repeat(filler, 12)",
     ]
     encoded = "base64(unhex(digest))"
@@ -85,10 +87,10 @@ def standard_samples(spark: SparkSession) -> DataFrame:
 
 
 def samples_from_corpus(docs: DataFrame) -> DataFrame:
-    """Give the :func:`standard_samples` and, as ordinary, the long words of all texts, by ``origin``.
+    """Give the :func:`standard_samples`, and all texts' long words as a second ``origin``.
 
     Null and empty texts, and those in other scripts, add nothing.
     """
     words = F.explode(F.array_distinct(F.regexp_extract_all(whole_text(), F.lit(LONG_WORD))))
-    own = docs.select(words.alias("sample")).selectExpr("*", "false AS is_random", "'corpus' origin")
+    own = docs.select(words, F.lit(False), F.lit("corpus"))
     return standard_samples(docs.sparkSession).withColumn("origin", F.lit("standard")).union(own)

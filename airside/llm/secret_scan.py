@@ -49,8 +49,8 @@ ALPHABET = string.ascii_letters + string.digits + "+/_-="
 # This share of each model is uniform, so that no single unseen pair of characters decides.
 UNIFORM_SHARE = 0.03
 
-# The samples of one origin and class weigh at most as much as this many pairs of characters, so that
-# a corpus's many words do not drown the few examples of identifiers.
+# The samples of one origin and class weigh at most as much as this many pairs of characters, so
+# that a corpus's many words do not drown the few examples of identifiers.
 ORIGIN_WEIGHT = 100_000
 
 
@@ -75,8 +75,9 @@ class SecretModel:
 def train_secret_model(samples: DataFrame) -> SecretModel:
     """Fit both models to all the strings in ``sample``, as labelled by the boolean ``is_random``.
 
-    An optional column names each sample's ``origin``, of which there must be few. Nulls and characters
-    outside the alphabet are passed over. A class without samples is an error, as nothing could be found.
+    An optional column names each sample's ``origin``, of which there must be few. Nulls and
+    characters outside the alphabet are passed over. A class without samples is an error, as nothing
+    could be found.
     """
     origin = F.col("origin") if "origin" in samples.columns else F.lit("").alias("origin")
     tokens = F.regexp_extract_all("sample", F.lit(r"[A-Za-z0-9+/_=-]{2,}"), 0)
@@ -149,7 +150,8 @@ def _secrets(model: SecretModel, min_log_ratio: float, rules: Sequence[Rule]) ->
 
 
 def _place(character: Column) -> Column:
-    return literal_array((ALPHABET.find(chr(code)) for code in range(128)), "int")[F.ascii(character)]
+    place_of_code = literal_array((ALPHABET.find(chr(code)) for code in range(128)), "int")
+    return place_of_code[F.ascii(character)]
 
 
 def _pair(first: Column | int, second: Column | int) -> Column | int:

@@ -23,7 +23,8 @@ from airside.operators.joins import lookup_stored
 from airside.operators.ordering import by_id, totals_before
 from airside.storage import materialize
 
-# Each class is learnt from whole texts of at most so many characters together, which bounds the model.
+# Each class is learnt from whole texts of at most so many characters together, which bounds the
+# model.
 MAX_CHARACTERS = 4_000_000
 
 # However long a text is, its evidence weighs no more than that of so many tokens.
@@ -49,11 +50,14 @@ def text_ngrams(text: str) -> np.ndarray:
     return as_ngrams(hashes >> (32 - TOKEN_BITS))
 
 
-def train_toxicity_model(labelled: DataFrame, max_characters: int = MAX_CHARACTERS) -> ToxicityModel:
+def train_toxicity_model(
+    labelled: DataFrame, max_characters: int = MAX_CHARACTERS
+) -> ToxicityModel:
     """Count every n-gram in a sample of the texts whose label ``toxic`` is 1 or 0.
 
-    Each class gives distinct texts, by their hashes, while they fit ``max_characters``. The prior is
-    from all the texts. Unless both classes have some, the models are equal and each text gets the prior.
+    Each class gives distinct texts, by their hashes, while they fit ``max_characters``. The prior
+    is from all the texts. Unless both classes have some, the models are equal and each text gets
+    the prior.
     """
     known = labelled.where("toxic IN (0, 1)")
     distinct = known.select(whole_text().alias("text"), F.expr("toxic = 1 AS is_marked")).distinct()
@@ -63,8 +67,8 @@ def train_toxicity_model(labelled: DataFrame, max_characters: int = MAX_CHARACTE
     # Toxic text is taken to be rare until the labels say otherwise.
     odds = (sizes.get(True, 0) + 1) / (sizes.get(False, 0) + 9)
 
-    offered = texts.where(F.col("size") <= max_characters).drop("text")
-    used = totals_before(by_id(offered.selectExpr("*", "size AS used"), "key"), {"used": ["is_marked"]})
+    offered = texts.where(F.col("size") <= max_characters).withColumn("used", F.col("size"))
+    used = totals_before(by_id(offered.drop("text"), "key"), {"used": ["is_marked"]})
     fitting = materialize(used.where(F.expr("used + size") <= max_characters), "sample")
     sample = lookup_stored(texts, fitting, ["is_marked", "key"], "key", "left_semi")
     ngrams = per_text(text_ngrams, "array<bigint>", F.col("text")).alias("ngrams")

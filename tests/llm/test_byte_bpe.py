@@ -41,12 +41,13 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(text):
 
 
 def test_every_code_point_is_split_as_tiktoken_splits_it():
-    # Each merge joins a letter, a digit or a sign to any next byte, and so shows where text is split.
+    # Each merge joins a letter, a digit or a sign to any next byte, and so shows where text is
+    # split.
     merges = [first + byte for first in (b"a", b"1", b"!") for byte in BYTES]
     ranks = BYTES | {token: rank for rank, token in enumerate(merges, 256)}
     points = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
     texts = [f"{sign}{sign.join(points[at::99])}" for sign in "a1!" for at in range(99)]
-    theirs = tiktoken.Encoding("split", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    theirs = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     for text, ids in zip(texts, ByteBpe(sentencepiece_model(ranks)).encode(pa.array(texts))):
         assert ids.values.equals(pa.array(theirs.encode_ordinary(text), pa.int32()))
 

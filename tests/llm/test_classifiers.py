@@ -93,7 +93,8 @@ def test_random_letters_are_rejected_and_scores_follow_the_plain_formula(frame):
         log_odds = model.weights @ [*np.log1p(beyond.clip(0)), 1]
         expected.append((doc_id, 1 / (1 + math.exp(-log_odds))))
     assert all((score >= 0.7) == (doc_id >= 0) for doc_id, score in expected)
-    assert_same_rows(score_corpus(trusted, frame(rows)).select("document.doc_id", "score"), expected)
+    scored = score_corpus(trusted, frame(rows))
+    assert_same_rows(scored.select("document.doc_id", "score"), expected)
 
 
 def test_without_trusted_texts_all_but_empty_ones_are_accepted(frame):

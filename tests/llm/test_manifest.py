@@ -100,7 +100,8 @@ def test_log_is_in_postorder_without_gaps(manifest):
 def test_position_of_a_huge_trees_root_counts_all_other_nodes(spark):
     size = 10**18 + 7
     position = node_position(F.lit(20), F.lit(0).cast("bigint"), F.lit(size))
-    assert as_tuples(spark.range(1).select(position)) == [(sum(-(-size // 8**n) for n in range(20)),)]
+    others = sum(-(-size // 8**level) for level in range(20))
+    assert as_tuples(spark.range(1).select(position)) == [(others,)]
 
 
 def test_changed_lost_and_added_rows_are_told_from_intact_ones(frame, manifest):

@@ -49,10 +49,13 @@ def test_pipeline_runs_without_labels_or_benchmark(spark, tmp_path, rows, kept):
     assert_same_rows(encoded.select("doc_id"), kept)
 
 
-def test_odd_rows_and_clashing_columns_pass_the_plans_for_large_tables(spark, tmp_path, monkeypatch):
+def test_odd_rows_and_clashing_columns_pass_the_plans_for_large_tables(
+    spark, tmp_path, monkeypatch
+):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(deletion_vectors, "WAVE_VECTORS", 1)
-    own = dict.fromkeys("_rows _salt _place _metadata decoded document a.b".split(), F.lit("theirs"))
+    names = "_rows _salt _place _metadata decoded document a.b".split()
+    own = dict.fromkeys(names, F.lit("theirs"))
     folder = write_corpus(tmp_path, [*ODD_ROWS, *LEAKS], benchmark=[(1, ITEM)])
     docs = read_table(spark, folder, "documents").withColumns(own)
     for name, stage in corpus_pipeline.STAGES:

@@ -94,7 +94,8 @@ def test_modelled_spans_are_those_of_two_plain_markov_chains(spark, frame):
 
     classes = {True: random_tokens(1, 200), False: ["-".join(words(n, 4)) for n in range(200)]}
     as_random, as_ordinary = map(chain, classes.values())
-    blends = [token[: n % 27] + "".join(words(n, 3)) for n, token in enumerate(random_tokens(2, 400))]
+    tokens = enumerate(random_tokens(2, 400))
+    blends = [token[: n % 27] + "".join(words(n, 3)) for n, token in tokens]
     rows = [(n, f"é {blends[n]}== and {blends[-n]}.") for n in range(200)]
     expected = [
         (doc_id, *match.span())

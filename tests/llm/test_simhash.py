@@ -6,7 +6,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from airside.llm import pivot_tables, queries

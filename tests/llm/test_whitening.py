@@ -39,12 +39,15 @@ def test_report_agrees_with_a_direct_decomposition(spark, sample_dir, tmp_path):
         offsets = n * np.array(quantised(vector)) - sums
         whitened = axes @ offsets / singular / math.sqrt(n)
         deviation = int(offsets @ offsets)
-        expected += [(vec_id, k + 1, n, deviation, whitened[k], explained[k], 0.0) for k in range(4)]
+        for at in range(4):
+            expected.append((vec_id, at + 1, n, deviation, whitened[at], explained[at], 0.0))
     assert_same_rows(queries.whitened_embeddings(spark, folder), expected)
 
 
 @pytest.mark.parametrize(("mean", "spread"), [(0, 1), (30_000, 0.02), (0, 1e16)])
-def test_covariance_is_exact_however_large_or_remote_the_values(frame, many_partitions, mean, spread):
+def test_covariance_is_exact_however_large_or_remote_the_values(
+    frame, many_partitions, mean, spread
+):
     vectors = (mean + spread * np.random.default_rng(1).uniform(-1, 1, (5000, 3))).tolist()
     model = fit_whitening(frame(enumerate(vectors), EMBEDDINGS))
     assert (model.covariance == exact_covariance(map(quantised, vectors))).all()
@@ -64,9 +67,8 @@ def test_equal_eigenvalues_short_vectors_and_clashing_columns(frame):
     cluttered = rows.withColumns(dict.fromkeys(["x", "whitened", "pos", "a.b"], F.lit("theirs")))
     result = whiten(cluttered, fit_whitening(cluttered, scale=1))
     norm = F.aggregate("whitened", F.lit(0.0), lambda total, value: total + value * value)
-    assert_same_rows(
-        result.select("vec_id", "x", "deviation", norm), [(n, "theirs", 32, 2.0) for n in range(1, 5)]
-    )
+    expected = [(n, "theirs", 32, 2.0) for n in range(1, 5)]
+    assert_same_rows(result.select("vec_id", "x", "deviation", norm), expected)
 
 
 def test_deviation_is_exact_or_else_null(frame):
@@ -79,5 +81,6 @@ def test_deviation_is_exact_or_else_null(frame):
 @pytest.mark.parametrize("rows", [[], [(1, [])], [(1, [0.5, 1.0]), (2, [0.5, 1.0])]])
 def test_too_few_distinct_vectors_have_no_components(frame, rows):
     vectors = frame(rows + UNUSABLE, EMBEDDINGS)
-    result = whiten(vectors, fit_whitening(vectors)).select("vec_id", F.size("whitened"), "deviation")
+    whitened = whiten(vectors, fit_whitening(vectors))
+    result = whitened.select("vec_id", F.size("whitened"), "deviation")
     assert_same_rows(result, [(vec_id, 0, 0) for vec_id, _ in rows])
