@@ -1,9 +1,9 @@
 """Drop listed rows from a stored table without shuffling the table, however long the list.
 
-Only the keys meet the list, each with the file and the row index that it was read at. The matches are
-packed into bit vectors by file, which take about one bit per row of the table, and the scan skips the
-rows whose bits are set. Vectors too many for one broadcast are applied in waves: each reads its own
-share of the files and none of the others.
+Only the keys meet the list, each with the file and the row index that it was read at. The matches
+are packed into bit vectors by file, which take about one bit per row of the table, and the scan
+skips the rows whose bits are set. Vectors too many for one broadcast are applied in waves: each
+reads its own share of the files and none of the others.
 """
 
 import math
@@ -28,7 +28,7 @@ _WORDS = VECTOR_ROWS // 64
 
 @dataclass(frozen=True)
 class DeletionVectors:
-    """A stored ``table``, and ``vectors`` that mark some rows: ``file``, ``stretch`` and ``bits``."""
+    """A stored ``table``, and ``vectors`` (``file``, ``stretch``, ``bits``) that mark rows."""
 
     table: DataFrame
     vectors: DataFrame
@@ -70,8 +70,8 @@ class DeletionVectors:
         if waves == 1:
             return _select(self.table, self.vectors, marked)
         # Waves are written one after another, so that only one broadcast is being built at a time.
-        spark = self.table.sparkSession
-        folder, file = new_folder(spark, "waves"), self.table.metadataColumn("_metadata")["file_path"]
+        spark, file = self.table.sparkSession, self.table.metadataColumn("_metadata")["file_path"]
+        folder = new_folder(spark, "waves")
         for wave in range(waves):
             rows = self.table.where(_wave(file, waves) == wave)
             vectors = self.vectors.where(_wave(F.col("file"), waves) == wave)

@@ -53,7 +53,8 @@ def with_means_around(
     days = F.explode(F.sequence(F.date_sub(start, days_before), end))
 
     def mean(is_counted: Column) -> Column:
-        return F.try_divide(*(F.sum(F.when(is_counted, F.col(name))) for name in ("_sum", "_count")))
+        sums = (F.sum(F.when(is_counted, F.col(name))) for name in ("_sum", "_count"))
+        return F.try_divide(*sums)
 
     means = (
         periods.select(columns([key, *PERIOD]))

@@ -26,7 +26,7 @@ PROFILE = """column_name string, col_idx int, data_type string, row_count bigint
 
 
 class ProfileObserver:
-    """Gathers what :func:`profile_table` tells while ``rows`` are written, with no scan of its own."""
+    """Gathers what :func:`profile_table` tells while ``rows`` are written, without a scan."""
 
     def __init__(self, df: DataFrame):
         self._types, self._observation = df.dtypes, Observation()

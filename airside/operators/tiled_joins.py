@@ -1,9 +1,10 @@
 """Join tables in which a key may be hot on either side, or on both.
 
-Adaptive execution splits a skewed partition only on a side whose rows are all kept, and salting only
-helps where the other side has one row per key. Here a hot key's pairs are laid out as a grid. Each left
-row picks a band and is copied along it, each right row picks a lane likewise, and so every pair meets in
-exactly one tile. The grid's shape follows the two sides' sizes, which keeps the copies few.
+Adaptive execution splits a skewed partition only on a side whose rows are all kept, and salting
+only helps where the other side has one row per key. Here a hot key's pairs are laid out as a grid.
+Each left row picks a band and is copied along it, each right row picks a lane likewise, and so
+every pair meets in exactly one tile. The grid's shape follows the two sides' sizes, which keeps the
+copies few.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -28,7 +29,7 @@ def tiled_merge(
     how: str = "left",
     null_safe: bool = False,
 ) -> DataFrame:
-    """Give the result of :func:`~airside.operators.joins.merge`, with hot keys joined by many tasks.
+    """Give the result of :func:`merge`, with each hot key joined by many tasks.
 
     Both tables' keys are counted first. Only the rows of hot keys are copied, and a row without a
     match, null keys included, is spread too but never copied.

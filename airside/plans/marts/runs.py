@@ -20,7 +20,7 @@ from airside.plans.marts.summary import STAGING_JOBS, SUMMARY
 from airside.plans.prices.cleaning import PRICE_LIMIT
 from airside.plans.prices.summaries import monthly_prices
 from airside.plans.traffic.amounts import monthly_traffic
-from airside.sources.lineage import Derived
+from airside.sources.lineage import Derived, stage_outdated
 from airside.sources.warehouse import Warehouse
 
 
@@ -92,8 +92,8 @@ def refresh_marts(
 
     Skips what the run has already written, stops after ``limit`` marts and names those it built.
     """
-    staging = {job.table: partial(job, warehouse.spark, data_dir, warehouse) for job in STAGING_JOBS}
-    warehouse.run_steps(run_id, staging)
+    steps = {job.table: partial(job, warehouse.spark, data_dir, warehouse) for job in STAGING_JOBS}
+    warehouse.run_steps(run_id, steps)
     marts = {name: partial(output.build.rebuild, warehouse) for name, output in MARTS.items()}
     return warehouse.run_steps(run_id, marts, limit)
 
@@ -157,8 +157,9 @@ def warehouse_catch_up(
 ) -> DataFrame:
     """Rebuild only the staged tables and marts whose files or parameters have changed.
 
-    Nobody has to say what changed, and a failed run is simply started again. The report ``catch_up``
-    tells for each table, as read back, whether it was rebuilt and why, its rows and a mart's total.
+    Nobody has to say what changed, and a failed run is simply started again. The report
+    ``catch_up`` tells for each table, as read back, whether it was rebuilt and why, its rows and a
+    mart's total.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     reasons = stage_outdated(STAGING_JOBS, warehouse, data_dir, limit=limit, min_totals=min_totals)

@@ -124,8 +124,9 @@ def airport_summary(
 ) -> DataFrame:
     """Join the directory with ratings, prices, cases, flights and CO2: ``agg_airport_summary``.
 
-    A given warehouse has its outdated staged tables rebuilt first, and the others are reused. Without
-    one, or with ``use_staged`` off, the summary is computed straight from the landed sources.
+    A given warehouse has its outdated staged tables rebuilt first, and the others are reused.
+    Without one, or with ``use_staged`` off, the summary is computed straight from the landed
+    sources.
     """
     if warehouse and use_staged:
         stage_outdated(STAGING_JOBS, warehouse, data_dir, limit=limit, min_totals=min_totals)

@@ -108,7 +108,7 @@ def feed_ledger(
 
 
 def require_balance(ledger: DataFrame) -> None:
-    """Fail unless each entity's fates add up to its input, and lead to the rows that were staged."""
+    """Fail unless each entity's fates add up to its input, and lead to its staged rows."""
     unbalanced = ledger.where(
         f"input_rows != {' + '.join(FATES)} OR staged_rows != kept_rows + added_rows"
     )
@@ -121,8 +121,8 @@ def staging_ledger(
 ) -> DataFrame:
     """Stage the three feeds, and count per entity which rows came in, went, stayed or were added.
 
-    A row counts under the first rule that removes it. The fates are worked out from the feeds alone,
-    and only if they agree with the staged tables is the table ``staging_ledger`` replaced.
+    A row counts under the first rule that removes it. The fates are worked out from the feeds
+    alone, and only if they agree with the staged tables is the table ``staging_ledger`` replaced.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     repaired, quotes, covid = run_together(

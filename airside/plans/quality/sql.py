@@ -88,6 +88,7 @@ FROM (SELECT row_id, location_name, {CASE_DATE} AS day FROM case_counts)
 LEFT JOIN ({cases.COVERAGE_BY_GROUP}) USING (location_name)
 LEFT JOIN (SELECT row_id, copy_no FROM ({cases.DUPLICATE_ROWS})) USING (row_id)"""
 
+_FATES = "excluded, unreadable, repeated, implausible, kept"
 _NULL = "(# IS NULL)::INT"
 
 STAGING_LEDGER = f"""
@@ -100,7 +101,7 @@ WITH staged(table_name, entity, is_added, nulls) AS (
         {each("total_cases, stringency_index, population", _NULL, " + ")}
     FROM ({cases.COVID_CLEAN}))
 SELECT table_name, entity, count(fate) AS input_rows,
-    {each("excluded, unreadable, repeated, implausible, kept", "count(*) FILTER (fate = '#') #_rows")},
+    {each(_FATES, "count(*) FILTER (fate = '#') AS #_rows")},
     count(*) FILTER (is_added) AS added_rows, count(is_added) AS staged_rows,
     coalesce(sum(nulls), 0)::BIGINT AS null_cells
 FROM (FROM ({ROW_FATES}) UNION ALL BY NAME FROM staged) GROUP BY ALL"""

@@ -25,7 +25,7 @@ def left_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each company's printed reports beside its workbooks, and keep those that have no other."""
+    """Pair each company's printed reports with its workbooks, keeping those without a partner."""
     reports = read_landed(spark, data_dir, "flight_reports").drop("template_json")
     workbooks = read_landed(spark, data_dir, "traffic_workbooks").drop("file_bytes")
     return tiled_merge(reports, workbooks, ["company_name"], "full")
@@ -34,16 +34,17 @@ def outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def inner_join(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """List the watched companies whose ticker has prices, with its price statistics.
 
-    Stores the tables ``watched_companies`` and ``price_statistics`` in the same buckets, by ticker and
-    a salt that spreads a hot one. Whoever joins them on those two, as this does, shuffles nothing.
+    Stores the tables ``watched_companies`` and ``price_statistics`` in the same buckets, by ticker
+    and a salt that spreads a hot one. Whoever joins them on those two, as this does, shuffles
+    nothing.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     statistics = price_statistics(load_plausible_quotes(spark, data_dir))
     watchlist = read_landed(spark, data_dir, "watchlist")
-    watchlist, statistics = joins.with_salts(watchlist, statistics, ["ticker"], "company_name", "salt")
+    salted, copies = joins.with_salts(watchlist, statistics, ["ticker"], "company_name", "salt")
     buckets = Buckets(["ticker", "salt"], int(spark.conf.get("spark.sql.shuffle.partitions")))
-    watchlist = warehouse.replace_table("watched_companies", watchlist, buckets)
-    statistics = warehouse.replace_table("price_statistics", statistics, buckets)
+    watchlist = warehouse.replace_table("watched_companies", salted, buckets)
+    statistics = warehouse.replace_table("price_statistics", copies, buckets)
     return watchlist.join(statistics.hint("merge"), buckets.keys).drop("salt")
 
 

@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 # The ranges that connections read are cut from a sample of about this many keys for each.
 SAMPLES_PER_CONNECTION = 500
 
+_NESTED = (ArrayType, MapType, StructType)
 _BATCHING = {"batchsize": "10000", "fetchsize": "10000"}
 
 
@@ -55,8 +56,8 @@ class Database:
         The rows go to a staging table, which takes the old table's place in one step once it is
         complete. Until then, and if anything fails, readers see the old table.
         """
-        nested = (ArrayType, MapType, StructType)
-        as_json = {f.name: F.to_json(column(f.name)) for f in df.schema if type(f.dataType) in nested}
+        nested = (own.name for own in df.schema if isinstance(own.dataType, _NESTED))
+        as_json = {own: F.to_json(column(own)) for own in nested}
         parts = checkpoint(nan_to_null(df).withColumns(as_json).repartition(self.max_connections))
         staging = _sibling(name)
         try:

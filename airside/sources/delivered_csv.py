@@ -17,7 +17,8 @@ from airside.storage import checkpoint
 
 LATIN_1 = "ISO-8859-1"
 
-# A file of more bytes than this is cut into pieces of about that length, which are read side by side.
+# A file of more bytes than this is cut into pieces of about that length, which are read side by
+# side.
 PIECE_LENGTH = 1 << 20
 
 _FIELD, _RECORD = split_csv.field_pattern(), split_csv.record_pattern()

@@ -59,17 +59,20 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with a header, inferring the types if no schema is given.
 
-    Each file is shared out among tasks, even if it has line breaks within quotes. Further options of
-    Spark's CSV source, such as ``encoding`` or ``sep``, are honoured. With one that changes how quotes
-    or lines are read, or with UTF-16 or UTF-32, Spark's own reader takes over, at one task per file.
+    Each file is shared out among tasks, even if it has line breaks within quotes. Further options
+    of Spark's CSV source, such as ``encoding`` or ``sep``, are honoured. Spark's own reader takes
+    over, at one task per file, for options that change how quotes or lines are read, for UTF-16 and
+    UTF-32, and for folders with partition columns.
     """
     settings = _CSV_FORMAT | options
     whole_files = spark.read.options(**{"multiLine": True, **settings})
     encoding, separator = options.get("encoding", "UTF-8"), options.get("sep", ",")
-    if options.keys() - _SPLITTABLE or "\n".encode(encoding) != b"\n" or len(separator) > 1:
+    lines = spark.read.text(path, lineSep="\n")
+    is_plain = "\n".encode(encoding) == b"\n" and len(separator) == len(lines.columns) == 1
+    if options.keys() - _SPLITTABLE or not is_plain:
         return whole_files.csv(path, schema=schema, inferSchema=schema is None)
 
-    records = split_records(_pieces(spark, path, encoding), separator).where("record_no > 0")
+    records = split_records(_pieces(lines, encoding), separator).where("record_no > 0")
 
     def parsed(fields: StructType | str) -> DataFrame:
         declared = fields if isinstance(fields, str) else fields.toDDL()
@@ -108,23 +111,21 @@ def export_sorted(
     )
 
 
-def _pieces(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """Read files by byte ranges, and pack each range's lines into pieces without a shuffle."""
+def _pieces(lines: DataFrame, encoding: str) -> DataFrame:
+    """Pack the lines of each byte range that Spark reads into pieces, without a shuffle."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(filter(len, batches)):
-            files, starts, lines = batch.columns
+            files, starts, texts = batch.columns
             differs = (pc.not_equal(key[1:], key[:-1]) for key in (files, starts))
             changes = (at + 1 for at in pc.indices_nonzero(pc.or_(*differs)).to_pylist())
             for first, stop in pairwise([0, *changes, len(batch)]):
-                text = b"\n".join([*lines[first:stop].to_pylist(), b""]).decode(encoding, "replace")
+                text = b"\n".join([*texts[first:stop].to_pylist(), b""]).decode(encoding, "replace")
                 piece = [starts[first].as_py(), number]
                 yield pa.record_batch({"file": [files[first]], "piece": [piece], "text": [text]})
 
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path", "_metadata.file_block_start", "binary(value) AS line"
-    )
-    return lines.mapInArrow(pack, "file string, piece array<bigint>, text string")
+    placed = lines.selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value)")
+    return placed.mapInArrow(pack, "file string, piece array<bigint>, text string")
 
 
 def _inferred(texts: DataFrame, settings: Mapping[str, object]) -> StructType:

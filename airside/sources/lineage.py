@@ -1,8 +1,8 @@
 """Record what each stored table was built from, and rebuild it only when that has changed.
 
-A table's inputs are landed sources, parameters and other stored tables. A source is known by a digest
-of its files' paths, sizes and times, which Spark aggregates without opening any of them. A stored
-table is known by its version, so a change reaches the tables built from it in turn.
+A table's inputs are landed sources, parameters and other stored tables. A source is known by a
+digest of its files' paths, sizes and times, which Spark aggregates without opening any of them. A
+stored table is known by its version, so a change reaches the tables built from it in turn.
 
 The record is written last, and describes the files that were there before the build began. A crash,
 or a file that lands meanwhile, can therefore cost a needless rebuild but never hide a change.

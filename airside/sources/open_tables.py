@@ -1,8 +1,8 @@
 """Tables whose columns are whatever their files bring, stored in one layout however many those are.
 
 A row holds its non-null ``cells`` in a map by heading. A new heading therefore changes neither the
-schema nor any stored row, and a file with ten thousand of them costs the other files nothing. A second
-table, ``<name>_headings``, says which file had which heading, those without any value too.
+schema nor any stored row, and a file with ten thousand of them costs the other files nothing. A
+second table, ``<name>_headings``, says which file had which heading, those without any value too.
 """
 
 from collections.abc import Mapping, Sequence
@@ -40,9 +40,11 @@ class OpenTable:
         """Replace the table by the records of some files. Both must be :func:`with_headings`."""
         source = F.col("file_id").alias("source_file_id")
         texts = F.transform("headings", lambda it: null_if_missing(F.get("fields", it["position"])))
-        cells = F.map_filter(F.map_from_arrays("headings.name", texts), lambda _, it: it.isNotNull())
+        by_heading = F.map_from_arrays("headings.name", texts)
+        cells = F.map_filter(by_heading, lambda _, text: text.isNotNull())
         rows = records.select(source, F.col("record_no").cast("bigint"), cells.alias("cells"))
-        listed = files.select(source, "landed_at", F.inline("headings").alias("heading", "position"))
+        each = F.inline("headings").alias("heading", "position")
+        listed = files.select(source, "landed_at", each)
         run_together(
             self.warehouse.spark,
             partial(self.warehouse.replace_table, self.name, rows),
@@ -67,7 +69,7 @@ class OpenTable:
         return self.warehouse.read(self.name).select("source_file_id", "record_no", *cells)
 
     def profile(self) -> DataFrame:
-        """Count the rows, and the values and distinct values under each heading, and the longest."""
+        """Give the rows, and each heading's values, distinct values and greatest length."""
         rows = self.warehouse.read(self.name)
         cells = rows.select(F.explode("cells").alias("heading", "text"))
         texts = cells.groupBy("heading", "text").agg(F.count("*").alias("rows"))
@@ -83,7 +85,7 @@ class OpenTable:
         )
 
     def history(self) -> DataFrame:
-        """Tell for each heading when it first and last came, in how many files, and where in them."""
+        """Tell when each heading first and last came, in how many files, and where in them."""
         return (
             self.headings()
             .groupBy(F.col("heading").alias("column_name"))

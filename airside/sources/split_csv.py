@@ -1,19 +1,19 @@
 """Let many tasks read one CSV file, although its quoted fields may hold line breaks.
 
-A file is cut into pieces at any line breaks, so a piece does not know whether it starts inside quotes.
-It is therefore scanned both ways, which tells for either how it ends and how many records begin in it.
-A prefix scan of those few figures gives every piece its true start. Its records are then read in place,
-and only the parts of a record that spans pieces are shuffled, to be joined.
+A file is cut into pieces at any line breaks, so a piece does not know whether it starts inside
+quotes. It is therefore scanned both ways, which tells for either how it ends and how many records
+begin in it. A prefix scan of those few figures gives every piece its true start. Its records are
+then read in place, and only the parts of a record that spans pieces are shuffled, to be joined.
 
-A quote opens a field only at the field's start, and is doubled inside it. Records end with LF or CRLF,
-and blank lines are none.
+A quote opens a field only at the field's start, and is doubled inside it. Records end with LF or
+CRLF, and blank lines are none.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airside.functions.names import column, columns
-from airside.operators.joins import fits_broadcast
+from airside.operators.joins import lookup_stored
 from airside.operators.projections import compute_once
 from airside.storage import materialize
 
@@ -40,12 +40,13 @@ def cut_into_pieces(text: Column, length: int) -> Column:
 def split_records(pieces: DataFrame, separator: str = ",") -> DataFrame:
     """Turn pieces of files into one row per ``record``, with its ``record_no`` from 0 in its file.
 
-    A piece has its ``file``, a value ``piece`` that orders it there, and a ``text`` that ends with a
-    line break or with the file. Other columns must be the same for a whole file, and are carried along.
+    A piece has its ``file``, a value ``piece`` that orders it there, and a ``text`` that ends with
+    a line break or with the file. Other columns must be the same for a whole file, and are carried
+    along.
     """
     pieces = materialize(pieces, "csv-pieces")
     starts = materialize(_starts(pieces, separator), "csv-starts")
-    placed = pieces.join(F.broadcast(starts) if fits_broadcast(starts) else starts, ["file", "piece"])
+    placed = lookup_stored(pieces, starts, ["file", "piece"], "piece", "inner")
     carried = [name for name in pieces.columns if name not in ("file", "piece", "text")]
 
     def parts(rows: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def split_records(pieces: DataFrame, separator: str = ",") -> DataFrame:
 
 
 def _starts(pieces: DataFrame, separator: str) -> DataFrame:
-    """Tell for each piece if it starts and ends inside quotes, and count the records begun so far."""
+    """Tell if each piece starts and ends inside quotes, and count the records begun so far."""
     scans = pieces
     for name, is_inside in {"outside": False, "inside": True}.items():
         # One more character is a record of its own, unless the piece leaves a quote open.
@@ -81,8 +82,9 @@ def _starts(pieces: DataFrame, separator: str) -> DataFrame:
         scan = F.struct(is_open.alias("is_open"), begun.alias("begun"))
         scans = compute_once(scans, "_records", probed).withColumn(name, scan)
 
-    # A piece keeps the state, flips it, or ends the same either way. So a piece ends inside if an odd
-    # number of pieces, from the last of that third kind on, open a quote when entered from outside.
+    # A piece keeps the state, flips it, or ends the same either way. So a piece ends inside if an
+    # odd number of pieces, from the last of that third kind on, open a quote when entered from
+    # outside.
     in_order = Window.partitionBy("file").orderBy("piece")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     opens, opened = F.col("outside.is_open").cast("int"), F.col("opened")

@@ -80,8 +80,9 @@ class Warehouse:
 
     def profile(self, name: str) -> DataFrame:
         """Give a table's columns, types and null counts. It is scanned only if none were noted."""
-        noted = self.read_note(name, "profile")
-        return literal_table(self.spark, noted, PROFILE) if noted else profile_table(self.read(name))
+        if noted := self.read_note(name, "profile"):
+            return literal_table(self.spark, noted, PROFILE)
+        return profile_table(self.read(name))
 
     def row_count(self, name: str) -> int:
         """Count a table's rows, from its profile if that was noted."""

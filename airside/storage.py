@@ -54,7 +54,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def is_parquet_scan(df: DataFrame) -> bool:
-    """Tell whether each row is one row of a Parquet file, so that its file and index identify it."""
+    """Tell whether each row is one row of a Parquet file, and so is identified by its place."""
     plan = df._jdf.queryExecution().analyzed()
     if plan.metadataOutput().isEmpty():
         return False

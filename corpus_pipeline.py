@@ -2,8 +2,8 @@
 
 The stages drop poor documents, near copies and documents that leak a benchmark, then redact secrets
 and encode what is left. Each takes the session, its predecessor's documents and the folder that
-holds the ``labels`` and ``benchmark`` tables. The three that drop documents do so by deletion vectors,
-so the texts that stay are not shuffled for it, however many go.
+holds the ``labels`` and ``benchmark`` tables. The three that drop documents do so by deletion
+vectors, so the texts that stay are not shuffled for it, however many go.
 
 Usage: ``spark-submit corpus_pipeline.py <data folder> <new output folder> [--stages <folder>]``
 """
@@ -36,9 +36,9 @@ SOURCES = ("documents", "labels", "benchmark")
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects.
 
-    Null and empty texts go. Any other is scored whole, with or without id, and stays if it just ties
-    the threshold. Repeated rows share their fate, and without trusted texts all stay. No rows give no
-    rows, and all columns come through unchanged, whatever their names.
+    Null and empty texts go. Any other is scored whole, with or without id, and stays if it just
+    ties the threshold. Repeated rows share their fate, and without trusted texts all stay. No rows
+    give no rows, and all columns come through unchanged, whatever their names.
     """
     return drop_poor_documents(trusted_texts(docs, sf_dir), use_all_cores(docs), MIN_QUALITY)
 
@@ -46,9 +46,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose five-word shingles are 80% alike or more.
 
-    Texts are compared whole. Null and empty ones are like no other, and rows without id all stay. Of
-    rows with one id, repeated ones too, that with the least text stays. No rows give no rows, and all
-    columns come through unchanged, whatever their names.
+    Texts are compared whole. Null and empty ones are like no other, and rows without id all stay.
+    Of rows with one id, repeated ones too, that with the least text stays. No rows give no rows,
+    and all columns come through unchanged, whatever their names.
     """
     return drop_near_duplicates(docs)
 
@@ -65,8 +65,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a placeholder, and bring ``n_chars`` up to date where there were any.
 
-    Each row gives one row, repeated or not. Texts are scanned whole, and null and empty ones stay as
-    they are, as do all other columns, whatever their names.
+    Each row gives one row, repeated or not. Texts are scanned whole, and null and empty ones stay
+    as they are, as do all other columns, whatever their names.
     """
     model = train_secret_model(samples_from_corpus(docs))
     original = spare_name("original", docs)
@@ -76,10 +76,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``, and tell if decoding ``restores_text``.
+    """Replace each text by ``token_ids`` and ``n_tokens``, and tell if decoding ``restores_text``.
 
-    Each row gives one row, repeated or not. Texts are encoded whole, and null and empty ones have no
-    ids. Columns with those three names are replaced, and all others come through unchanged.
+    Each row gives one row, repeated or not. Texts are encoded whole, and null and empty ones have
+    no ids. Columns with those three names are replaced, and all others come through unchanged.
     """
     decoded = spare_name("decoded", docs)
     encoded = encode_documents(docs, tokenizer_file(BYTE_BPE_RANKS), decode_as=decoded)

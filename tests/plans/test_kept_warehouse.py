@@ -16,7 +16,9 @@ from tests.support.compare import as_tuples, assert_same_rows
 PRICE_TABLES = {"share_prices", "agg_share_price", "agg_airport_summary"}
 
 
-def test_only_what_late_rows_or_a_new_limit_outdate_is_rebuilt(spark, warehouse, expected, tmp_path):
+def test_only_what_late_rows_or_a_new_limit_outdate_is_rebuilt(
+    spark, warehouse, expected, tmp_path
+):
     def rebuilt(report):
         return {name for (name,) in as_tuples(report.where("rebuilt").select("table_name"))}
 

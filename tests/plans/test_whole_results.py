@@ -98,17 +98,19 @@ def test_file_with_very_many_headings_loads_beside_sound_ones(spark, warehouse,
     )
     table = OpenTable(warehouse, "things")
     assert_same_rows(
-        table.read(["h10000", "name"]), [(0, 0, "h10000", None), (1, 0, None, "ab"), (2, 0, None, None)]
+        table.read(["h10000", "name"]),
+        [(0, 0, "h10000", None), (1, 0, None, "ab"), (2, 0, None, None)],
     )
     assert warehouse.read("things").dtypes == LAYOUT
 
 
 def test_any_heading_is_read_by_its_exact_name(spark, warehouse, tmp_path):
     content = b',x,X,x,a.b,"it\'s ""`",cells\n0,1,2,3,4,5,6\n'
-    landing = land(tmp_path / "landing", "landed_files", [(7, "kind", "f", "UTF-8", EARLY, content)])
+    files = [(7, "kind", "f", "UTF-8", EARLY, content)]
+    landing = land(tmp_path / "landing", "landed_files", files)
     JOBS["manifest_load"](spark, landing, warehouse, {"kind": "things"})
     table = OpenTable(warehouse, "things")
-    named = table.read({"small": "x", "large": "X", "dotted": "a.b", "odd": "it's \"`", "c": "cells"})
+    named = table.read({"small": "x", "large": "X", "dot": "a.b", "odd": "it's \"`", "c": "cells"})
     assert_same_rows(named, [(7, 0, "1", "2", "4", "5", "6")])
     assert warehouse.read("things").dtypes == LAYOUT
     with pytest.raises(KeyError, match="y"):

@@ -44,5 +44,6 @@ def test_hot_ticker_is_spread_over_the_buckets(spark, warehouse, tmp_path):
     land(tmp_path, "price_rows", [(1, "HOT", "2021-10-05", *["2"] * 6, EARLY)])
     joined = inner_join(spark, str(tmp_path), warehouse)
     assert not exchanges(joined)
-    shares = [n for _, n in joined.selectExpr("spark_partition_id() t").groupBy("t").count().collect()]
+    tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    shares = [count for _, count in tasks.collect()]
     assert sum(shares) == 4000 and max(shares) < 1300

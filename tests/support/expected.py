@@ -74,7 +74,7 @@ class Expected:
     def check(self, job, actual):
         """Compare a job's result, as an Arrow table, with its SQL or its brute-force version."""
         if job in BRUTE_FORCE:
-            fields = from_arrow_schema(actual.schema)
+            fields = from_arrow_schema(actual.schema, prefer_timestamp_ntz=True)
             declared = [[field.name, field.dataType.simpleString()] for field in fields]
             assert declared == [field.split() for field in COLUMNS[job].split(",")]
             assert_same_rows(actual, BRUTE_FORCE[job](self.records))

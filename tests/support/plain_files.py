@@ -173,5 +173,6 @@ def delivered_columns(tables):
             header, *rows = _lines(file) or [[]]
             for record_no, row in enumerate(rows):
                 if len(row) == len(header):
-                    cells = _pick(header, row, ["company_name", "ticker", "country"])
-                    yield file["file_id"], record_no, *(None if c in ("", "NA") else c for c in cells)
+                    values = [None if value in ("", "NA") else value for value in row]
+                    cells = _pick(header, values, ["company_name", "ticker", "country"])
+                    yield file["file_id"], record_no, *cells
