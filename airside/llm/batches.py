@@ -91,7 +91,7 @@ def per_groups(
     def compute_groups(table: pa.Table) -> Iterator[pa.RecordBatch]:
         if table.num_rows:
             found = compute(**{name: table[name].to_numpy() for name in table.column_names})
-            yield pa.record_batch(list(found), list(results))
+            yield pa.record_batch([values.astype(np.int64) for values in found], list(results))
 
     def compute_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []

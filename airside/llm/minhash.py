@@ -1,7 +1,7 @@
 """Shingle sets, their MinHash signatures, and the two tests of whether a pair is alike."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -10,6 +10,9 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 # So many shingles are put through all hash functions at once, which stays within the CPU's cache.
 _SHINGLES_PER_STEP = 256
 
+# Pairs of sets are compared as bits, in steps of about so many 64-bit words.
+_WORDS_PER_STEP = 1 << 16
+
 
 class MinHash:
     """A scheme that finds sets of word shingles with a Jaccard similarity of ``percent`` or more.
@@ -45,59 +48,70 @@ class MinHash:
         return sums[np.append(True, sums[1:] != sums[:-1])]
 
     def sketch(self, text: str) -> tuple[int, bytes, bytes]:
-        """Give the size of a text's set, a digest of the set, and its signature.
+        """Give the size of a text's set, a digest of the set, and its signature."""
+        shingles = self.shingles(text)
+        return len(shingles), xxh3_128_digest(shingles), self.signature(shingles)
+
+    def signature(self, shingles: np.ndarray) -> bytes:
+        """Give the lowest byte of each hash function's minimum over a set.
 
-        The hash functions are multiply-add-shift on 32 bits, a strongly universal family. The
-        signature keeps the lowest byte of each minimum; chance agreement only adds candidates.
+        The functions are multiply-add-shift on 32 bits, a strongly universal family. Bytes that
+        agree by chance only add candidates.
         """
-        shingles = self.shingles(text)
         keys = shingles >> 32
         minima = np.full(self.size, np.iinfo(np.uint64).max)
         for start in range(0, len(keys), _SHINGLES_PER_STEP):
             hashed = self._factors * keys[start : start + _SHINGLES_PER_STEP]
             hashed += self._addends
             np.minimum(minima, hashed.min(axis=1), out=minima)
-        return len(shingles), xxh3_128_digest(shingles), (minima >> 32).astype(np.uint8).tobytes()
+        return (minima >> 32).astype(np.uint8).tobytes()
 
     def verified_pairs(
-        self, signatures: Sequence[bytes], components: np.ndarray, new_in_band: int = 0
+        self, signatures: Sequence[bytes], wanted: np.ndarray, new_in_band: int = 0
     ) -> np.ndarray:
         """Give a matrix of how many minima agree, with 0 for the pairs that need no closer look.
 
-        Those are the pairs that agree too little, are in one component already, or share a band
-        before ``new_in_band``.
+        Those are the pairs that are not marked in the matrix ``wanted``, share a band before
+        ``new_in_band``, or agree too little.
         """
         rows = np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, self.size)
-        matrix = np.zeros((len(rows), len(rows)), np.int16)
-        for one in np.flatnonzero(components > components.min()):
-            others = np.flatnonzero(components < components[one])
-            equal = rows[others] == rows[one]
-            agreement = np.count_nonzero(equal, axis=1)
-            earlier = equal.reshape(len(others), self.bands, -1)[:, :new_in_band]
-            is_open = (agreement >= self.min_agreement) & ~earlier.all(axis=2).any(axis=1)
-            matrix[one, others] = agreement * is_open
-        return matrix + matrix.T
-
-    def links(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
-        """Tell for each text but the last, from the full sets, which texts it is linked with."""
-        sets = [self.shingles(text) for text in texts]
-        sizes = np.array([len(shingles) for shingles in sets])
+        for band in rows.view(f"V{self.band_rows}").T[:new_in_band]:
+            bucket = np.unique(band, return_inverse=True)[1]
+            wanted = wanted & (bucket != bucket[:, None])
+        matrix = np.zeros(wanted.shape, np.int16)
+        for one in np.flatnonzero(wanted.any(axis=1)):
+            agreement = np.count_nonzero(rows[wanted[one]] == rows[one], axis=1)
+            matrix[one, wanted[one]] = agreement * (agreement >= self.min_agreement)
+        return matrix
+
+    def links(self, sets: Sequence[np.ndarray], ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Tell from the full sets which of some pairs, given by their positions, are linked."""
+        sizes, shared = np.array(list(map(len, sets))), np.zeros(len(ones), np.int64)
         if len(sets) == 2:
-            shared = len(np.intersect1d(*sets, assume_unique=True))
-            yield self._is_link(np.array([sizes[0], shared]), sizes[0] + sizes)
-            return
-        distinct, members = np.unique(np.concatenate(sets), return_inverse=True)
-        cuts = np.append(0, np.cumsum(sizes))
-        for one in range(len(sets) - 1):
-            is_ours = np.zeros(len(distinct), bool)
-            is_ours[members[cuts[one] : cuts[one + 1]]] = True
-            shared = np.diff(np.searchsorted(np.flatnonzero(is_ours[members]), cuts))
-            yield self._is_link(shared, sizes[one] + sizes)
+            shared += len(np.intersect1d(*sets, assume_unique=True))
+        else:
+            bits = _as_bits(sets)
+            step = 1 + _WORDS_PER_STEP // bits.shape[1]
+            for start in range(0, len(ones), step):
+                part = slice(start, start + step)
+                shared[part] = np.bitwise_count(bits[ones[part]] & bits[others[part]]).sum(axis=1)
+        return self._is_link(shared, sizes[ones] + sizes[others])
 
     def _is_link(self, shared: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
         return (shared > 0) & (100 * shared >= self.percent * (both_sizes - shared))
 
 
+def _as_bits(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """Give each set a row of 64-bit words, with a bit for every shingle that several sets have."""
+    shingle_of = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    is_shared = np.bincount(shingle_of) > 1
+    owners = np.arange(len(sets)).repeat(list(map(len, sets)))[is_shared[shingle_of]]
+    places = np.cumsum(is_shared, dtype=np.uint64)[shingle_of][is_shared[shingle_of]]
+    bits = np.zeros((len(sets), is_shared.sum() // 64 + 1), np.uint64)
+    np.add.at(bits, (owners, places >> 6), 1 << (places & 63))
+    return bits
+
+
 def _constants(count: int, seed: int) -> np.ndarray:
     return np.array([xxh3_64_intdigest(b"%d" % n, seed) for n in range(count)], np.uint64)
 

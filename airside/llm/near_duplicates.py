@@ -8,7 +8,7 @@
 4. A bucket that is still crowded holds different documents around a common passage. Those with too
    many shingles of their own to be linked there are proved so by counting, and leave it.
 5. The last pass leaves nothing out: it verifies the signatures of all members of an open bucket
-   that are still apart, and tries the documents that pass.
+   that are still apart, and tries the pairs that pass, each only in the first band that it shares.
 
 Buckets are cut into blocks of bounded load, and a task holds at most two blocks at a time. Pairs
 exist only within a task, which returns at most two rows for each that it was given.
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from airside.functions.names import columns, spare_name
 from airside.llm.batches import per_group, per_text
 from airside.llm.corpus import whole_text
+from airside.llm.forests import spanning_edges
 from airside.llm.minhash import MinHash
 from airside.operators.aggregates import total
 from airside.operators.components import connected_components
@@ -180,7 +181,8 @@ def _closest_partners(members: DataFrame, scheme: MinHash) -> DataFrame:
     """Pair each document with its most alike partner below its id, and that above, as a trial."""
 
     def closest(doc_id, component, signature, **_):
-        agreement = scheme.verified_pairs(signature, component)
+        agreement = scheme.verified_pairs(signature, component < component[:, None])
+        agreement = agreement + agreement.T
         is_below = doc_id < doc_id[:, None]
         sides = np.concatenate([agreement * is_below, agreement * ~is_below])
         best = sides.max(axis=1).astype(np.int64)
@@ -206,12 +208,14 @@ def _closest_partners(members: DataFrame, scheme: MinHash) -> DataFrame:
 def _all_partners(members: DataFrame, scheme: MinHash) -> DataFrame:
     """Make a trial of each two blocks of a bucket, less the documents that can have no link there.
 
-    The blocks of the bucket's main side need not meet each other.
+    The blocks of the bucket's main side need not meet each other. The pairs within a block belong
+    to the first of its trials; in the others, its number is given as ``settled``.
     """
 
-    def having_partners(trial, band, doc_id, component, signature):
-        found = scheme.verified_pairs(signature, component, band[0]).any(axis=1)
-        return trial[found], doc_id[found], component[found]
+    def having_partners(trial, band, settled, doc_id, component, signature):
+        verified = scheme.verified_pairs(signature, _open_pairs(component, settled), band[0])
+        found = verified.any(axis=0) | verified.any(axis=1)
+        return trial[found], band[found], settled[found], doc_id[found], component[found]
 
     is_main = F.expr("side <=> main")
     block = F.when(is_main, F.col("other_blocks") + _block_among("main_blocks"))
@@ -221,27 +225,37 @@ def _all_partners(members: DataFrame, scheme: MinHash) -> DataFrame:
         .withColumn("met", F.explode(F.sequence(F.lit(0), meets - 1)))
         .where("met != block")
         .withColumn("trial", F.expr("xxhash64(bucket, least(block, met), greatest(block, met))"))
-        .select("trial", "band", "doc_id", "component", "signature")
+        .withColumn("settled", F.expr("if(met = int(block = 0), -1, block)"))
     )
-    return per_group(tiles, "trial", having_partners, "trial", "doc_id", "component")
+    names = "trial", "band", "settled", "doc_id", "component"
+    return per_group(tiles.select(*names, "signature"), "trial", having_partners, *names)
 
 
 def _confirm(trials: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
-    """Compare the full sets within each trial, and give edges that span the linked components."""
+    """Compare the full sets of each trial's pairs, and give edges that span the linked components.
 
-    def spanning_edges(component, text, **_):
-        roots = component.copy()
-        for is_linked in scheme.links(text):
-            joined = np.unique(roots[is_linked])
-            if len(joined) > 1:
-                roots[np.isin(roots, joined)] = joined[0]
-        return component[roots != component], roots[roots != component]
+    The verified pairs of two blocks are worked out again here, which costs less than moving them.
+    """
+
+    def link_components(component, text, band=None, settled=None, **_):
+        sets, pairs = list(map(scheme.shingles, text)), _open_pairs(component, settled)
+        if band is not None:
+            pairs = scheme.verified_pairs(list(map(scheme.signature, sets)), pairs, band[0])
+        ones, others = np.nonzero(pairs)
+        is_link = scheme.links(sets, ones, others)
+        return spanning_edges(component[ones[is_link]], component[others[is_link]])
 
     if fits_broadcast(trials):
         tried = texts.join(F.broadcast(trials), "doc_id")
     else:
         tried = lookup(trials, texts, ["doc_id"], "trial", "inner")
-    return per_group(tried, "trial", spanning_edges, "node", "neighbour")
+    return per_group(tried, "trial", link_components, "node", "neighbour")
+
+
+def _open_pairs(component: np.ndarray, settled: np.ndarray | None) -> np.ndarray:
+    """Mark each pair once that lies neither within one component nor within a settled block."""
+    is_open = component < component[:, None]
+    return is_open if settled is None else is_open & ((settled < 0) | (settled != settled[:, None]))
 
 
 def _is_crowded() -> Column:

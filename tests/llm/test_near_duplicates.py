@@ -1,4 +1,5 @@
 import random
+import uuid
 from itertools import combinations
 
 import duckdb
@@ -41,6 +42,10 @@ def family(seed, size, length=150):
     return list(zip(draw.sample(range(10**6), size), map(" ".join, members)))
 
 
+def no_trials(members, scheme):
+    return members.selectExpr("bucket AS trial", "doc_id", "component").limit(0)
+
+
 def test_report_agrees_with_its_sql(spark, sample_dir):
     database = duckdb.connect()
     database.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
@@ -61,9 +66,6 @@ def test_links_at_the_threshold_chains_and_odd_rows(frame):
 
 @pytest.mark.parametrize("shortcuts_help", [False, True])
 def test_no_link_is_lost_when_buckets_span_many_blocks(frame, monkeypatch, shortcuts_help):
-    def no_trials(members, scheme):
-        return members.selectExpr("bucket AS trial", "doc_id", "component").limit(0)
-
     if not shortcuts_help:
         monkeypatch.setattr(near_duplicates, "_closest_partners", no_trials)
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 8)
@@ -94,6 +96,32 @@ def test_crowd_around_one_passage_costs_no_more_rows_than_its_size(frame, monkey
     assert met_blocks == [1]
 
 
+def templated(count):
+    """Fill nine slots of one template, which leaves most pairs just short of being linked."""
+    draw, rows = random.Random(count), []
+    for doc_id in range(count):
+        filled = [f"w{at}" if at % 30 != 29 else f"v{at}.{draw.randrange(8)}" for at in range(290)]
+        rows.append((doc_id, " ".join(filled)))
+    return rows
+
+
+def test_no_pair_of_templated_texts_is_confirmed_twice(frame, monkeypatch, tmp_path):
+    class Noting(MinHash):
+        def links(self, sets, ones, others):
+            names = np.array([shingles.sum() for shingles in sets])
+            np.save(tmp_path / uuid.uuid4().hex, np.sort(names[np.column_stack([ones, others])]))
+            return MinHash.links(self, sets, ones, others)
+
+    monkeypatch.setattr(near_duplicates, "_closest_partners", no_trials)
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 24)
+    rows = templated(200)
+    expected = brute_force(rows, 85)
+    assert 10 < sum(not kept for *_, kept in expected) < 150
+    assert_same_rows(near_duplicate_groups(frame(rows), Noting(85)), expected)
+    pairs = np.concatenate([np.load(file) for file in tmp_path.iterdir()])
+    assert 5000 < len(pairs) == len(np.unique(pairs, axis=0))
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(frame):
     rows = [(3, "same"), (2, "Same"), (2, "Same"), (4, None), (5, None), (None, "same"), (6, "b")]
     docs = frame([*rows, (6, "a")]).selectExpr("doc_id", "text", "1 AS kept", "2 AS `component.id`")
