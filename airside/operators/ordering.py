@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from airside.functions.names import ColumnOrName, column, columns
 from airside.operators.joins import stack
-from airside.sources.literals import literal_array
 from airside.storage import checkpoint
 
 # Blocks are dealt to tasks by hash, so a task needs several of them to get an even share.
@@ -60,14 +59,18 @@ _LAST_KNOWN = _Fold(
 
 
 def id_bounds(df: DataFrame, id_column: str) -> list[int]:
-    """Find ascending ids that cut a table into blocks of about equal size."""
+    """Find ascending ids that cut a table into blocks of about equal size.
+
+    The same table always gets the same bounds, so the code generated for them is compiled only
+    once.
+    """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = 1 << (BLOCKS_PER_TASK * tasks - 1).bit_length()
-    shares = literal_array((block / blocks for block in range(1, blocks)), "double")
     wanted = SAMPLES_PER_BLOCK * blocks
-    sample = df.select(column(id_column)).sample(wanted / max(wanted, df.count()), seed=0)
-    (bounds,) = sample.agg(F.percentile_approx(column(id_column), shares, wanted)).first()
-    return bounds or []
+    # PySpark ignores the seed unless the fraction is given by name too.
+    sample = df.select(column(id_column)).sample(fraction=wanted / max(wanted, df.count()), seed=0)
+    ids = sample.toArrow()[0].drop_null().sort()
+    return [ids[block * len(ids) // blocks].as_py() for block in range(1, blocks) if len(ids)]
 
 
 def with_block(df: DataFrame, id_column: str, bounds: list[int], name: str) -> DataFrame:

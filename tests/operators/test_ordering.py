@@ -73,6 +73,13 @@ def test_sparse_ids_get_the_same_plan_and_blocks_as_dense_ones(spark, many_parti
     assert rows_made_by("HashAggregate", dense)[0] == rows_made_by("HashAggregate", sparse)[0]
 
 
+def test_bounds_are_even_and_the_same_each_time(spark):
+    rows = spark.range(64_000).selectExpr("id * id * id AS id")
+    bounds = ordering.id_bounds(rows, "id")
+    assert bounds == ordering.id_bounds(rows, "id") and len(bounds) == 63
+    assert all(abs(bound ** (1 / 3) - 1000 * at) < 3000 for at, bound in enumerate(bounds, 1))
+
+
 def test_equal_values_share_a_rank_across_partitions(spark, many_partitions):
     rows = [(n % 2, n * n % 37 / 2) for n in range(200)]
     ranks = ordering.value_ranks(spark.createDataFrame(rows, "k int, v double"), "v", "rank", ["k"])
