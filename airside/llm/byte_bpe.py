@@ -39,7 +39,7 @@ NEWER_CHARACTERS = """
 _NEWER = "[" + regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), NEWER_CHARACTERS) + "]"
 
 # A worker remembers the ids of this many pre-tokens, of at most this many characters each.
-CACHED_PIECES = 500_000
+CACHED_PIECES = 150_000
 CACHED_LENGTH = 32
 
 # Bytes are moved to U+0100 and up, clear of white space and of what sentencepiece reserves.
@@ -90,7 +90,9 @@ class ByteBpe(dict):
         ids = array("i", self._piece_ids.get(piece) or self._processor.encode(piece)).tobytes()
         if len(pre_token) <= CACHED_LENGTH:
             if len(self) == CACHED_PIECES:
-                self.clear()
+                # The pre-tokens that were met first are mostly the common ones, so those stay.
+                for _ in range(CACHED_PIECES // 4):
+                    self.popitem()
             self[pre_token] = ids
         return ids
 

@@ -227,9 +227,11 @@ def _letter_surprise(texts: DataFrame) -> np.ndarray:
     """Give, for each two letters, the information in the second as a share of its eight bits."""
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(256 * 256, np.int64)
         for batch in batches:
-            counts = np.bincount(_byte_pairs(" ".join(batch["text"].to_pylist()).encode()))
-            yield pa.record_batch({"pair": np.flatnonzero(counts), "count": counts[counts > 0]})
+            for text in batch["text"]:
+                np.add.at(counts, _byte_pairs(text.as_py().encode()).astype(np.intp), 1)
+        yield pa.record_batch({"pair": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     use_small_batches(texts.sparkSession)
     per_batch = texts.mapInArrow(count_pairs, "pair bigint, count bigint")
