@@ -75,7 +75,7 @@ def stages(table: str, sources: Sequence[str]) -> Callable[[Job], Job]:
                 partial(job, spark, data_dir, warehouse, *values, **named),
                 partial(source_digests, files),
             )
-            files.dropna().write.parquet(_files_folder(warehouse, table), mode="overwrite")
+            files.dropna().write.parquet(_files_folder(warehouse, table))
             warehouse.write_note(table, "inputs", digests | _parameters(job, *values, **named))
             return staged
 
@@ -153,7 +153,7 @@ def source_files(warehouse: Warehouse, table: str) -> DataFrame:
 
 
 def _files_folder(warehouse: Warehouse, table: str) -> str:
-    return f"{warehouse.path('lineage', table)}/version={warehouse.version(table)}"
+    return f"{warehouse.path('tables', table, 'sources')}/version={warehouse.version(table)}"
 
 
 def _parameters(job: Job, *values: Any, **named: Any) -> dict[str, Any]:

@@ -28,10 +28,10 @@ class Warehouse:
     """A root folder with one area per kind of output.
 
     ``tables`` holds Parquet tables, ``snapshots`` CSV copies by layer, ``quarantine`` rejected
-    input with the reason, ``reports`` findings, ``exports`` sorted files, ``lineage`` the files
-    behind each staged table, and ``streams`` and ``runs`` the progress of jobs that can be resumed.
-    With a ``database``, every replaced table is also replaced there. A table that is named in
-    ``buckets`` is written in those, and any later reader finds it so.
+    input with the reason, ``reports`` findings, ``exports`` sorted files, and ``streams`` and
+    ``runs`` the progress of jobs that can be resumed. With a ``database``, every replaced table is
+    also replaced there. A table that is named in ``buckets`` is written in those, and any later
+    reader finds it so.
     """
 
     spark: SparkSession

@@ -37,8 +37,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop the documents that the quality classifier rejects.
 
     Null and empty texts go. Any other is scored whole, with or without id, and stays if it just
-    ties the threshold. Repeated rows share their fate, and without trusted texts all stay. No rows
-    give no rows, and all columns come through unchanged, whatever their names.
+    ties the threshold. Repeated rows share their fate, and without trusted texts all with words
+    stay. No rows give no rows, and all columns come through unchanged, whatever their names.
     """
     return drop_poor_documents(trusted_texts(docs, sf_dir), use_all_cores(docs), MIN_QUALITY)
 

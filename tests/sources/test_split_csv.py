@@ -81,3 +81,15 @@ def test_one_large_delivered_file_is_read_by_many_tasks(spark):
     rows = records(with_header(files))
     assert rows.where("record_no = fields[0] AND length(fields[1]) = 250").count() == 40_000
     assert tasks_of(rows) >= 4
+
+
+def test_partition_columns_of_a_folder_are_kept(spark, tmp_path):
+    (tmp_path / "year=2020").mkdir()
+    (tmp_path / "year=2020" / "a.csv").write_text("h\nx\n")
+    assert_same_rows(read_csv(spark, str(tmp_path)), [("x", 2020)])
+
+
+def test_file_without_records_has_its_columns_as_text(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("h,a.b\n")
+    table = read_csv(spark, str(tmp_path))
+    assert table.dtypes == [("h", "string"), ("a.b", "string")] and table.isEmpty()
