@@ -16,7 +16,7 @@ from airside.llm.byte_bpe import (
     sentencepiece_model,
 )
 from airside.llm.corpus import tokenizer_file
-from tests.llm.texts import ODD_ROWS
+from tests.llm.texts import ODD_ROWS, prose
 from tests.support.compare import assert_same_rows
 
 RANKS_PATH = tokenizer_file(queries.BYTE_BPE_RANKS)
@@ -52,6 +52,13 @@ def test_every_code_point_is_split_as_tiktoken_splits_it():
         assert ids.values.equals(pa.array(theirs.encode_ordinary(text), pa.int32()))
 
 
+def test_full_cache_changes_no_ids(monkeypatch):
+    monkeypatch.setattr("airside.llm.byte_bpe.CACHED_PIECES", 40)
+    codec, text = ByteBpe(sentencepiece_model(RANKS)), prose("many words", 600)
+    assert codec.encode(pa.array([text])).to_pylist() == [TIKTOKEN.encode_ordinary(text)]
+    assert len(codec) <= 40
+
+
 def test_report_agrees_with_tiktoken(spark, corpus_dir, texts):
     encoded = [(doc_id, TIKTOKEN.encode_ordinary(text), text) for doc_id, text in texts]
     assert_same_rows(
