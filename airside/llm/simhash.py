@@ -15,7 +15,7 @@ from airside.llm.batches import per_text
 from airside.llm.corpus import whole_text
 from airside.llm.pivot_tables import hamming_links
 from airside.operators.components import connected_components
-from airside.operators.joins import lookup_stored, with_group_stats
+from airside.operators.joins import lookup, with_group_stats
 from airside.storage import materialize
 
 SHINGLE_WORDS = 5
@@ -29,8 +29,8 @@ _SHINGLES_PER_STEP = 2**16 - 1
 def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     """Give, as a signed long, the bits that are set in over half of the shingles' XXH64 hashes.
 
-    Words are parted by ASCII white space, and A to Z are lower-cased. A repeated shingle counts each
-    time. A text with too few words is one shingle, and one without words gives 0.
+    Words are parted by ASCII white space, and A to Z are lower-cased. A repeated shingle counts
+    each time. A text with too few words is one shingle, and one without words gives 0.
     """
     words = text.encode().lower().split()
     shingles = zip(*(islice(words, at, None) for at in range(min(shingle_words, len(words)))))
@@ -67,14 +67,14 @@ def fingerprint_groups(hashed: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     """
     rows = hashed.select("doc_id", "fingerprint")
     by_value = rows.dropna(subset="fingerprint").groupBy("fingerprint")
-    classes = materialize(by_value.agg(F.min("doc_id").alias("first")), "classes")
+    counted = by_value.agg(F.min("doc_id").alias("first"), F.count("*").alias("n_rows"))
+    classes = materialize(counted, "classes")
     labels = connected_components(hamming_links(classes, max_bits)).toDF("fingerprint", "root")
-    rooted = classes.join(labels, "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
-    smallest = {"component_id": F.min("first")}
-    named = with_group_stats(materialize(rooted, "roots"), ["root"], smallest, "fingerprint")
-    groups = materialize(named.select("fingerprint", "component_id"), "groups")
-    return lookup_stored(rows, groups, ["fingerprint"], "doc_id").selectExpr(
+    # Most documents have neither copies nor links, and need not be looked up.
+    related = classes.join(labels, "fingerprint", "left").where("n_rows > 1 OR root IS NOT NULL")
+    rooted = materialize(related.withColumn("root", F.coalesce("root", "fingerprint")), "roots")
+    named = with_group_stats(rooted, ["root"], {"component_id": F.min("first")}, "fingerprint")
+    groups = named.select("fingerprint", "component_id")
+    return lookup(rows, groups, ["fingerprint"], spread_by="doc_id").selectExpr(
         "doc_id", "fingerprint", "coalesce(component_id, doc_id) AS component_id"
     )
