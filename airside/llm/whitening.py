@@ -2,9 +2,9 @@
 
 Entries are quantised to whole numbers ``x``. With ``n`` distinct vectors that add up to ``S``, the
 centred values ``n * x - S`` are whole too. Their squares are summed for every dimension and for the
-sum of every two, and polarisation, ``2 cov(a, b) = var(a + b) - var(a) - var(b)``, gives the rest of
-the matrix. As nothing is rounded before, those differences lose no digits, and the result does not
-depend on how the rows are partitioned.
+sum of every two, and polarisation, ``2 cov(a, b) = var(a + b) - var(a) - var(b)``, gives the rest
+of the matrix. As nothing is rounded before, those differences lose no digits, and the result does
+not depend on how the rows are partitioned.
 
 A vector that is null, or holds a null or non-finite entry, is dropped. One that is shorter than the
 others, or empty, is filled up with zeros. Copies count once in the fit, and each is whitened.
@@ -114,7 +114,9 @@ def whiten(vectors: DataFrame, model: Whitening) -> DataFrame:
         fields = pa.array(whitened, pa.list_(pa.float64())), pa.array(in_range, pa.decimal128(38))
         return pa.StructArray.from_arrays(fields, ["whitened", "deviation"])
 
-    return with_fields(vectors.where(_is_usable()), project(_quantised(model.scale)))
+    # The results are deterministic; the flag keeps Spark from computing them again for a filter.
+    projected = project.asNondeterministic()(_quantised(model.scale))
+    return with_fields(vectors.where(_is_usable()), projected)
 
 
 def _is_usable() -> Column:
@@ -162,7 +164,8 @@ def _summed_squares(fit_list: DataFrame, centre: Centre, n_cells: int) -> np.nda
     squares = np.zeros(n_cells, object)
     if n_cells:
         per_task = fit_list.mapInArrow(sum_batches, "cell bigint, place bigint, limb bigint")
-        cells, places, limbs = map(np.array, per_task.groupBy("cell", "place").sum("limb").toArrow())
+        summed = per_task.groupBy("cell", "place").sum("limb")
+        cells, places, limbs = map(np.array, summed.toArrow())
         np.add.at(squares, cells, limbs.astype(object) << (LIMB_BITS * places).astype(object))
     return squares
 
