@@ -1,11 +1,12 @@
 """Commit to a corpus with one digest, and prove for any document that it belongs.
 
 Each row is a leaf. The leaves of a language, by ascending ``doc_id``, make a Merkle tree, and the
-languages' subroots, null first and then in byte order, make the tree whose root stands for the corpus.
-Texts are hashed where they lie, and only digests are shuffled.
+languages' subroots, null first and then in byte order, make the tree whose root stands for the
+corpus. Texts are hashed where they lie, and only digests are shuffled.
 
-Null is a value of its own in every field, unlike empty text. Rows that share an id, or have none and so
-come first, are ordered by their leaves; a repeated row is a leaf each time. Other columns are ignored.
+Null is a value of its own in every field, unlike empty text. Rows that share an id, or have none
+and so come first, are ordered by their leaves; a repeated row is a leaf each time. Other columns
+are ignored.
 """
 
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ _PARTS = {
     "languages": "tree bigint, lang string, n_leaves bigint",
     "entries": "doc_id bigint, leaf string, tree bigint, index bigint, n_leaves bigint",
     "log": LOG,
+    "subroots": "tree bigint, index bigint, n_leaves bigint, n_documents bigint, subroot string",
     "top_log": LOG,
 }
 
@@ -48,15 +50,10 @@ class Manifest:
         return top and top.digest
 
     def read(self, part: str) -> DataFrame:
-        """Read the ``languages``, the documents' ``entries``, or the ``log`` or ``top_log``."""
+        """Read a part: ``languages``, ``entries``, ``log``, ``subroots`` or ``top_log``."""
         reader = self.spark.read.schema(_PARTS[part])
         return reader.parquet(f"{self.folder}/{part}", recursiveFileLookup=True)
 
-    def subroots(self) -> DataFrame:
-        """Give each language's ``tree`` number, ``n_leaves`` and ``subroot``."""
-        tops = self.read("log").where("level = height").selectExpr("tree", "digest AS subroot")
-        return self.read("languages").join(tops, "tree")
-
     def proofs(self, where: Column | str = "true") -> DataFrame:
         """Give ``doc_id``, ``leaf``, ``subroot`` and ``proof`` of all entries, or of some."""
         entries = self.read("entries").where(where)
@@ -66,8 +63,8 @@ class Manifest:
         """Check a copy of the corpus: give all :meth:`proofs`, and whether each is ``verified``.
 
         That is so if the ``folded_root``, from the copy's row and the stored siblings, equals the
-        ``root``. It is null if the copy lacks the id. Of several rows with the id, one that is intact
-        counts, or else that with the least leaf.
+        ``root``. It is null if the copy lacks the id. Of several rows with the id, one that is
+        intact counts, or else that with the least leaf.
         """
         offered = docs.select("doc_id", leaf_digest().alias("leaf")).distinct()
         offered = materialize(offered, "leaves").hint("merge")
@@ -93,7 +90,7 @@ class Manifest:
         return offered.join(self.read("entries"), "leaf", "left_anti").select("doc_id", "leaf")
 
     def _with_proofs(self, entries: DataFrame) -> DataFrame:
-        subroots = _as_top_leaves(self.subroots(), self.read("languages").count())
+        subroots = self.read("subroots")
         top = subroots.select("tree", "n_leaves", F.lit(0).alias("above")).limit(1)
         trees = with_proofs(subroots, top, self.read("top_log")).selectExpr(
             "index AS tree", "n_documents AS n_leaves", "struct(subroot, proof) AS above"
@@ -109,9 +106,12 @@ def write_manifest(docs: DataFrame, folder: str | None = None) -> Manifest:
     keys = F.col("doc_id").cast("bigint"), F.col("lang").cast("string")
     leaves = materialize(docs.select(*keys, leaf_digest().alias("leaf")), "leaves")
 
+    def write(part: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{manifest.folder}/{part}")
+        return manifest.read(part)
+
     sizes = leaves.groupBy("lang").agg(F.count("*").alias("n_leaves"))
-    with_ordinals(by_sort(sizes, "lang"), {"tree": []}).write.parquet(f"{manifest.folder}/languages")
-    languages = manifest.read("languages")
+    languages = write("languages", with_ordinals(by_sort(sizes, "lang"), {"tree": []}))
     n_trees, top_height, max_height = languages.agg(
         F.count("*"), tree_height(F.count("*")), tree_height(F.max("n_leaves"))
     ).first()
@@ -120,19 +120,20 @@ def write_manifest(docs: DataFrame, folder: str | None = None) -> Manifest:
     boxed = (rows.withColumn("lang", F.array("lang")) for rows in (leaves, languages))
     assigned = lookup(*boxed, ["lang"], spread_by="leaf").drop("lang")
     in_order = by_id(assigned, "doc_id", "leaf", spread_like=leaves)
-    with_ordinals(in_order, {"index": ["tree"]}).write.parquet(f"{manifest.folder}/entries")
+    entries = write("entries", with_ordinals(in_order, {"index": ["tree"]}))
 
     def as_nodes(rows: DataFrame, digest: str) -> DataFrame:
         height = tree_height(F.col("n_leaves")).alias("height")
         return rows.select("tree", "index", height, F.col(digest).alias("digest"))
 
-    write_log(as_nodes(manifest.read("entries"), "leaf"), max_height, f"{manifest.folder}/log")
-    subroots = _as_top_leaves(manifest.subroots(), n_trees)
-    write_log(as_nodes(subroots, "subroot"), top_height, f"{manifest.folder}/top_log")
-    return manifest
-
-
-def _as_top_leaves(subroots: DataFrame, n_trees: int) -> DataFrame:
-    return subroots.selectExpr(
-        "0L AS tree", "tree AS index", f"{n_trees}L AS n_leaves", "n_leaves AS n_documents", "subroot"
+    log = write_log(as_nodes(entries, "leaf"), max_height, f"{manifest.folder}/log")
+    subroots = languages.join(log.where("level = height"), "tree").selectExpr(
+        "0L AS tree",
+        "tree AS index",
+        f"{n_trees}L AS n_leaves",
+        "n_leaves AS n_documents",
+        "digest AS subroot",
     )
+    top_leaves = as_nodes(write("subroots", subroots), "subroot")
+    write_log(top_leaves, top_height, f"{manifest.folder}/top_log")
+    return manifest
