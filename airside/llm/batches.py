@@ -117,6 +117,7 @@ def per_worker(spark: SparkSession, build: Callable[[Any], T], source: Any) -> C
         state = shared.value
         if "built" not in state:
             state["built"] = build(state["source"])
+            del state["source"]
         return state["built"]
 
     return built

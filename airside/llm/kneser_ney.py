@@ -9,13 +9,15 @@ times counts just once.
 """
 
 import math
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airside.llm.batches import runs
 from airside.storage import materialize
 
 # A token is a number of TOKEN_BITS bits, so an n-gram is one long, with its last token lowest.
@@ -33,17 +35,23 @@ NEUTRAL_CONCENTRATION = 20.0
 CLASSES = ["marked", "ordinary"]
 _EVIDENCE = [f"{kind}_contexts" for kind in CLASSES]
 
+# The n-grams are weighed in 2 ** _PART_BITS parts, each of whole contexts, to spare memory.
+_PART_BITS = 5
 
-@dataclass(frozen=True)
-class _Order:
-    """The n-grams of one length. Each array has two columns and a last row for what is unseen."""
 
-    ngrams: pd.Index
+class _Order(NamedTuple):
+    """The sorted n-grams of one length and their contexts, with a column of masses per class."""
+
+    ngrams: np.ndarray
     own_mass: np.ndarray
-    contexts: pd.Index
+    contexts: np.ndarray
     backoff_mass: np.ndarray
 
 
+# Each order begins with this row, which stands for whatever it has not seen.
+_UNSEEN = _Order(np.array([-1]), np.float32([[0, 0]]), np.array([-1]), np.float32([[1, 1]]))
+
+
 class KneserNeyPair:
     """Both models, from the tables of :func:`count_ngrams`.
 
@@ -55,24 +63,30 @@ class KneserNeyPair:
         overall = ((sizes + 1) / (sizes.sum() + 2)).astype(np.float32)
         self._uniform = 1 / (len(tables[0]) + 1)
         self._orders = []
-        shorter, shares = pd.Index([0]), overall[None]
+        shorter, shares = _UNSEEN, overall[None]
         for length, table in enumerate(tables, 1):
-            own = table[CLASSES].to_numpy(np.float32)
-            pooled = own.sum(axis=1, keepdims=True)
-            trust = _trust(table, float(overall[0]), telling_rate * all(sizes))
-            shared = (1 - trust) * shares[shorter.get_indexer(table["ngram"] & _mask(length - 1))]
-            counts = trust * own + shared * pooled
-            discounts = trust * np.minimum(own, DISCOUNT) + shared * DISCOUNT
-            self._orders.append(_normalised(pd.Index(table["ngram"]), counts, discounts))
-            shorter, shares = self._orders[-1].ngrams, counts / pooled
+            parts, handed_on = [_UNSEEN], [overall[None]]
+            shift = max(TOKEN_BITS, length * TOKEN_BITS - _PART_BITS)
+            for part in (table[rows] for rows in runs(table["ngram"].to_numpy() >> shift)):
+                ngrams, own = part["ngram"].to_numpy(), part[CLASSES].to_numpy(np.float32)
+                pooled = own.sum(axis=1, keepdims=True)
+                trust = _trust(part, float(overall[0]), telling_rate * all(sizes))
+                shared = (1 - trust) * shares[_find(shorter.ngrams, ngrams & _mask(length - 1))]
+                counts = trust * own + shared * pooled
+                discounts = trust * np.minimum(own, DISCOUNT) + shared * DISCOUNT
+                parts.append(_normalised(ngrams, counts, discounts))
+                if length < ORDER:
+                    handed_on.append(counts / pooled)
+            shorter, shares = _Order(*map(np.concatenate, zip(*parts))), np.concatenate(handed_on)
+            self._orders.append(shorter)
 
     def log_chances(self, ngrams: np.ndarray) -> np.ndarray:
         """Give the log-chance of each n-gram's last token in marked and in ordinary text."""
         chances = np.full((len(ngrams), 2), self._uniform)
         for length, order in enumerate(self._orders, 1):
-            ends = ngrams & _mask(length)
-            chances *= order.backoff_mass.take(order.contexts.get_indexer(ends >> TOKEN_BITS), 0)
-            chances += order.own_mass.take(order.ngrams.get_indexer(ends), 0)
+            ends, which = np.unique(ngrams & _mask(length), return_inverse=True)
+            chances *= order.backoff_mass.take(_find(order.contexts, ends >> TOKEN_BITS)[which], 0)
+            chances += order.own_mass.take(_find(order.ngrams, ends)[which], 0)
         return np.log(chances)
 
 
@@ -104,12 +118,26 @@ def count_ngrams(texts: DataFrame) -> list[pd.DataFrame]:
             *(n.cast("int").alias(name) for name, n in zip(CLASSES + _EVIDENCE, counts + contexts))
         )
         longer = materialize(counted, "ngrams")
-        table = longer.toArrow().sort_by("ngram").to_pandas()
-        small = {name: pd.to_numeric(table[name], downcast="integer") for name in table.columns[1:]}
-        tables.insert(0, table.assign(**small))
+        tables.insert(0, _compact(longer.toArrow()))
     return tables
 
 
+def _compact(table: pa.Table) -> pd.DataFrame:
+    """Sort counts by their n-grams, and hold each column in the narrowest type that it fits."""
+    order = table["ngram"].to_numpy().argsort()
+    columns = {"ngram": table["ngram"].to_numpy()[order]}
+    for name in CLASSES + _EVIDENCE:
+        counts = table[name].to_numpy()
+        columns[name] = counts.astype(np.min_scalar_type(counts.max(initial=0)))[order]
+    return pd.DataFrame(columns, copy=False)
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Give the rows of some values among sorted keys, and the first row for those not there."""
+    rows = np.searchsorted(keys, wanted, "right") - 1
+    return rows * (keys[rows] == wanted)
+
+
 def _mask(length: int) -> int:
     return (1 << (length * TOKEN_BITS)) - 1
 
@@ -136,14 +164,10 @@ def _log_beta(alpha: float, beta: float) -> float:
     return math.lgamma(alpha) + math.lgamma(beta) - math.lgamma(alpha + beta)
 
 
-def _normalised(ngrams: pd.Index, counts: np.ndarray, discounts: np.ndarray) -> _Order:
+def _normalised(ngrams: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> _Order:
     """Turn each class's counts into chances per context, and hand the discounts to the backoff."""
-    context_of, contexts = pd.factorize(ngrams.to_numpy() >> TOKEN_BITS)
-    own_mass = np.zeros((len(ngrams) + 1, 2), np.float32)
-    backoff_mass = np.ones((len(contexts) + 1, 2), np.float32)
-    for kind, (count, discount) in enumerate(zip(counts.T, discounts.T)):
-        totals = np.bincount(context_of, count).astype(float)
-        scale = np.divide(1, totals, out=np.zeros_like(totals), where=totals > 0)
-        own_mass[:-1, kind] = (count - discount) * scale[context_of]
-        backoff_mass[:-1, kind] = np.bincount(context_of, discount) * scale + (totals == 0)
-    return _Order(ngrams, own_mass, pd.Index(contexts), backoff_mass)
+    contexts, starts, context_of = np.unique(ngrams >> TOKEN_BITS, True, True)
+    totals, freed = (np.add.reduceat(values, starts, dtype=float) for values in (counts, discounts))
+    scale = np.divide(1, totals, out=np.zeros_like(totals), where=totals > 0)
+    own_mass, backoff_mass = (counts - discounts) * scale[context_of], freed * scale + (totals == 0)
+    return _Order(ngrams, own_mass.astype(np.float32), contexts, backoff_mass.astype(np.float32))
