@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.llm.merkle_log import LOG, fold_proof, tree_height, with_proofs, write_log
-from airside.operators.joins import lookup, merge
+from airside.llm.merkle_log import LOG, due_nodes, fold_proof, tree_height, with_proofs, write_log
+from airside.operators.joins import lookup, lookup_stored, merge, stack
 from airside.operators.ordering import by_id, by_sort, with_ordinals
 from airside.storage import materialize, new_folder
 
@@ -64,7 +64,8 @@ class Manifest:
 
         That is so if the ``folded_root``, from the copy's row and the stored siblings, equals the
         ``root``. It is null if the copy lacks the id. Of several rows with the id, one that is
-        intact counts, or else that with the least leaf.
+        intact counts, or else that with the least leaf. The manifest itself is taken to be whole,
+        which :meth:`faults` checks.
         """
         offered = docs.select("doc_id", leaf_digest().alias("leaf")).distinct()
         offered = materialize(offered, "leaves").hint("merge")
@@ -89,6 +90,43 @@ class Manifest:
         offered = docs.select("doc_id", leaf_digest().alias("leaf"))
         return offered.join(self.read("entries"), "leaf", "left_anti").select("doc_id", "leaf")
 
+    def faults(self) -> DataFrame:
+        """List the ``part``, ``tree``, ``level`` and ``index`` of each node that does not fit.
+
+        The ``fault`` is ``missing``, ``surplus`` or ``wrong``. Without any, :meth:`root` stands for
+        exactly the entries' leaves, so that no document can have been dropped along with its entry.
+        """
+        entries, log, subroots, top_log = map(self.read, ("entries", "log", "subroots", "top_log"))
+        roots = log.where("level = height").selectExpr("0L AS tree", "tree AS index", "digest")
+        noted = subroots.selectExpr("tree", "index", "subroot AS digest")
+        return stack(
+            _faults("log", due_nodes(_as_nodes(entries, "leaf"), log), log),
+            _faults("subroots", *(nodes.withColumn("level", F.lit(0)) for nodes in (roots, noted))),
+            _faults("top_log", due_nodes(_as_nodes(subroots, "subroot"), top_log), top_log),
+        )
+
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """Give each ``doc_id`` that was ``added``, ``removed`` or ``changed`` as its ``change``.
+
+        No text is read, and languages with equal subroots are not compared. All rows with one id,
+        or without any, are one document, which also changes if one of its rows is repeated.
+        """
+        signed = stack(self._unshared(earlier, 1), earlier._unshared(self, -1))
+        leaves = signed.groupBy("doc_id", "leaf").agg(F.sum("sign").alias("gain"))
+        ids = materialize(leaves.where("gain != 0").select("doc_id").distinct(), "changes")
+        held = stack(self._entries(1), earlier._entries(-1)).select("doc_id", "sign").distinct()
+        kind = F.when(F.min("sign") > 0, "added").when(F.max("sign") < 0, "removed")
+        listed = merge(held, ids, ["doc_id"], "inner", null_safe=True)
+        return listed.groupBy("doc_id").agg(kind.otherwise("changed").alias("change"))
+
+    def _entries(self, sign: int) -> DataFrame:
+        return self.read("entries").withColumn("sign", F.lit(sign))
+
+    def _unshared(self, other: "Manifest", sign: int) -> DataFrame:
+        trees = self.read("subroots").join(other.read("subroots"), "subroot", "left_anti")
+        own = trees.selectExpr("index AS tree")
+        return lookup_stored(self._entries(sign), own, ["tree"], "leaf", "inner")
+
     def _with_proofs(self, entries: DataFrame) -> DataFrame:
         subroots = self.read("subroots")
         top = subroots.select("tree", "n_leaves", F.lit(0).alias("above")).limit(1)
@@ -122,11 +160,7 @@ def write_manifest(docs: DataFrame, folder: str | None = None) -> Manifest:
     in_order = by_id(assigned, "doc_id", "leaf", spread_like=leaves)
     entries = write("entries", with_ordinals(in_order, {"index": ["tree"]}))
 
-    def as_nodes(rows: DataFrame, digest: str) -> DataFrame:
-        height = tree_height(F.col("n_leaves")).alias("height")
-        return rows.select("tree", "index", height, F.col(digest).alias("digest"))
-
-    log = write_log(as_nodes(entries, "leaf"), max_height, f"{manifest.folder}/log")
+    log = write_log(_as_nodes(entries, "leaf"), max_height, f"{manifest.folder}/log")
     subroots = languages.join(log.where("level = height"), "tree").selectExpr(
         "0L AS tree",
         "tree AS index",
@@ -134,6 +168,24 @@ def write_manifest(docs: DataFrame, folder: str | None = None) -> Manifest:
         "n_leaves AS n_documents",
         "digest AS subroot",
     )
-    top_leaves = as_nodes(write("subroots", subroots), "subroot")
+    top_leaves = _as_nodes(write("subroots", subroots), "subroot")
     write_log(top_leaves, top_height, f"{manifest.folder}/top_log")
     return manifest
+
+
+def _as_nodes(rows: DataFrame, digest: str) -> DataFrame:
+    height = tree_height(F.col("n_leaves")).alias("height")
+    return rows.select("tree", "index", height, F.col(digest).alias("digest"))
+
+
+def _faults(part: str, due: DataFrame, stored: DataFrame) -> DataFrame:
+    place = ["tree", "level", "index"]
+    content = F.struct(*(name for name in stored.columns if name not in place))
+    sides = due.select(*place, content.alias("due")), stored.select(*place, content.alias("stored"))
+    fault = (
+        F.when(F.count("stored") < F.count("due"), "missing")
+        .when(F.count("stored") > F.least(F.count("due"), F.lit(1)), "surplus")
+        .when(F.max("stored") != F.max("due"), "wrong")
+    )
+    judged = stack(*sides, widen=True).groupBy(place).agg(fault.alias("fault"))
+    return judged.dropna(subset="fault").select(F.lit(part).alias("part"), *place, "fault")

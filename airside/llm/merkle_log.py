@@ -58,8 +58,7 @@ def write_log(leaves: DataFrame, max_height: int, folder: str) -> DataFrame:
 
     Each leaf has its ``tree`` and that tree's ``height``, its ``index`` from 0 and its ``digest``.
     """
-    nodes = leaves.withColumns({"position": leaf_position(F.col("index")), "level": F.lit(0)})
-    tiers = []
+    nodes, tiers = _placed(leaves), []
     for base in range(0, max(1, max_height), SPAN_LEVELS):
         spans = nodes.withColumn("span", F.shiftright("index", FANOUT_BITS * SPAN_LEVELS))
         tier = f"{folder}/from_level_{base}"
@@ -111,6 +110,29 @@ def fold_proof(leaf: Column, proof: Column) -> Column:
     )
 
 
+def due_nodes(leaves: DataFrame, log: DataFrame) -> DataFrame:
+    """Give what a log must hold: the ``leaves`` of :func:`write_log`, and a parent for each run.
+
+    Parents are hashed from the stored children, so all levels are checked in one pass. A log is
+    right exactly if it equals this.
+    """
+    in_order = F.sort_array(F.collect_set(F.struct("index", "digest")))
+    above = (F.col("level") + 1).alias("level"), _parent("index").alias("index")
+    parents = (
+        log.where("level < height")
+        .groupBy("tree", "height", *above)
+        .agg(
+            (F.max("position") + 1).alias("position"),
+            F.sha2(F.array_join(in_order["digest"], ""), 256).alias("digest"),
+        )
+    )
+    return stack(_placed(leaves), parents)
+
+
+def _placed(leaves: DataFrame) -> DataFrame:
+    return leaves.withColumns({"position": leaf_position(F.col("index")), "level": F.lit(0)})
+
+
 def _sibling_runs(leaves: DataFrame, log: DataFrame) -> DataFrame:
     """Fetch, by position, the joined ``digests`` of each ``run`` that a path leads through."""
     level, index, n_leaves = F.col("level"), F.col("index"), F.col("n_leaves")

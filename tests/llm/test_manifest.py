@@ -120,8 +120,58 @@ def test_lone_leaf_is_the_root_and_no_rows_have_none(frame, rows):
     assert manifest.root() == (leaf if rows else None)
     checked = as_tuples(manifest.verify(frame(rows)))
     assert checked == [(None, leaf, leaf, leaf, [], leaf, True)] * len(rows)
+    assert manifest.faults().isEmpty() and manifest.changes_since(manifest).isEmpty()
 
 
 def test_manifest_is_not_overwritten(frame, manifest):
     with pytest.raises(AnalysisException, match="already exists"):
         write_manifest(frame(ROWS[:1]), manifest.folder)
+
+
+def test_damage_to_the_manifest_itself_is_located(manifest, tmp_path):
+    assert manifest.faults().isEmpty()
+    # The damage here is made up for the test.
+    log = manifest.read("log").where("NOT (tree = 5 AND level = 1 AND index = 7)")
+    log = log.withColumn("digest", F.expr("if(tree = 4 AND position = 0, 'x', digest)"))
+    parts = {
+        "entries": manifest.read("entries").where("NOT (tree = 3 AND index = 8)"),
+        "log": log.union(log.where("tree = 2 AND position = 3")),
+        "subroots": manifest.read("subroots").where("index != 1"),
+        "top_log": manifest.read("top_log").withColumn("position", F.expr("position + level")),
+    }
+    for part, rows in parts.items():
+        rows.write.parquet(str(tmp_path / part))
+    assert_same_rows(
+        Manifest(manifest.spark, str(tmp_path)).faults(),
+        [
+            ("log", 2, 0, 3, "surplus"),
+            ("log", 3, 0, 8, "surplus"),
+            ("log", 4, 0, 0, "wrong"),
+            ("log", 4, 1, 0, "wrong"),
+            ("log", 5, 1, 7, "missing"),
+            ("log", 5, 2, 0, "wrong"),
+            ("subroots", 0, 0, 1, "missing"),
+            ("top_log", 0, 0, 1, "surplus"),
+            ("top_log", 0, 1, 0, "wrong"),
+        ],
+    )
+
+
+def test_two_manifests_differ_where_their_corpora_do(frame, manifest):
+    def by_id(rows):
+        leaves = defaultdict(list)
+        for row in rows:
+            leaves[row[0]].append(leaf_of(*row))
+        return {doc_id: sorted(own) for doc_id, own in leaves.items()}
+
+    *intact, lost, edited, moved = ROWS
+    rows = [*intact, intact[-1], (edited[0], "Other", *edited[2:]), (*moved[:2], "A", *moved[3:])]
+    rows += [(None, "No id", "A"), (10**9, "New", "A"), (ROWS[5][0], "Second row", "A")]
+    old, new = by_id(ROWS), by_id(rows)
+    expected = [
+        (doc_id, "added" if doc_id not in old else "changed" if doc_id in new else "removed")
+        for doc_id in old | new
+        if old.get(doc_id) != new.get(doc_id)
+    ]
+    assert len(expected) == 7 and (lost[0], "removed") in expected
+    assert_same_rows(write_manifest(frame(rows)).changes_since(manifest), expected)
