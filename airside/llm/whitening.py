@@ -10,19 +10,20 @@ A vector that is null, or holds a null or non-finite entry, is dropped. One that
 others, or empty, is filled up with zeros. Copies count once in the fit, and each is whitened.
 """
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.llm.batches import use_small_batches, with_fields
-from airside.storage import materialize
+from airside.storage import exists, materialize, read_text, write_text
 
 SCALE = 256
 
@@ -71,6 +72,26 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.eigenvalues / np.trace(self.covariance)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model, to its last digit, as a new JSON file on any of Spark's file systems."""
+        if exists(spark, path):
+            raise FileExistsError(path)
+        write_text(spark, path, json.dumps(asdict(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """Read a saved model, so that later vectors get the same axes as the earlier ones."""
+        if (text := read_text(spark, path)) is None:
+            raise FileNotFoundError(path)
+        saved = json.loads(text)
+        centre = Centre(saved["centre"]["count"], tuple(saved["centre"]["sums"]))
+        covariance, axes = (
+            np.reshape(saved[name], (len(saved[name]), len(centre.sums)))
+            for name in ("covariance", "axes")
+        )
+        eigenvalues = np.array(saved["eigenvalues"])
+        return cls(saved["scale"], centre, covariance, eigenvalues, axes, saved["identity_error"])
+
 
 def fit_whitening(
     vectors: DataFrame, components: int | None = None, scale: int = SCALE
@@ -114,6 +135,7 @@ def whiten(vectors: DataFrame, model: Whitening) -> DataFrame:
         fields = pa.array(whitened, pa.list_(pa.float64())), pa.array(in_range, pa.decimal128(38))
         return pa.StructArray.from_arrays(fields, ["whitened", "deviation"])
 
+    use_small_batches(vectors.sparkSession)
     # The results are deterministic; the flag keeps Spark from computing them again for a filter.
     projected = project.asNondeterministic()(_quantised(model.scale))
     return with_fields(vectors.where(_is_usable()), projected)

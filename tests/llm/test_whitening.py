@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airside.llm import queries
-from airside.llm.whitening import fit_whitening, whiten
+from airside.llm.whitening import Whitening, fit_whitening, whiten
 from tests.llm.texts import EMBEDDINGS, write_corpus
 from tests.support.compare import as_tuples, assert_same_rows
 
@@ -84,3 +84,18 @@ def test_too_few_distinct_vectors_have_no_components(frame, rows):
     whitened = whiten(vectors, fit_whitening(vectors))
     result = whitened.select("vec_id", F.size("whitened"), "deviation")
     assert_same_rows(result, [(vec_id, 0, 0) for vec_id, _ in rows])
+
+
+@pytest.mark.parametrize("count", [0, 1, 50])
+def test_saved_model_whitens_later_vectors_to_the_last_digit(spark, frame, tmp_path, count):
+    vectors = (1e15 * np.random.default_rng(3).uniform(0, 9, (60, 4))).tolist()
+    model = fit_whitening(frame(enumerate(vectors[:count]), EMBEDDINGS), components=3)
+    later, path = frame(enumerate(vectors[count:]), EMBEDDINGS), str(tmp_path / "model.json")
+    with pytest.raises(FileNotFoundError):
+        Whitening.load(spark, path)
+    model.save(spark, path)
+    loaded = Whitening.load(spark, path)
+    assert loaded.centre == model.centre and np.array_equal(loaded.covariance, model.covariance)
+    assert sorted(as_tuples(whiten(later, loaded))) == sorted(as_tuples(whiten(later, model)))
+    with pytest.raises(FileExistsError):
+        model.save(spark, path)
