@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from airside.llm.batches import per_text
-from airside.llm.corpus import whole_text
+from airside.llm.corpus import document_key, whole_text
 from airside.llm.pivot_tables import hamming_links
 from airside.operators.components import connected_components
+from airside.operators.deletion_vectors import DeletionVectors
 from airside.operators.joins import lookup, with_group_stats
 from airside.storage import materialize
 
@@ -59,6 +60,29 @@ def simhash_groups(
     return fingerprint_groups(materialize(hashed, "fingerprints"), max_bits)
 
 
+def drop_simhash_duplicates(
+    docs: DataFrame,
+    earlier: DataFrame | None = None,
+    max_bits: int = MAX_BITS,
+    shingle_words: int = SHINGLE_WORDS,
+) -> DataFrame:
+    """Keep the document with the smallest id of each group, with all its columns.
+
+    ``earlier`` holds the ``fingerprint`` of documents that are in the corpus already, whose texts
+    are not needed. A group with one of those keeps nothing. Null and empty texts make one group, a
+    null id counts as the smallest, and rows equal in id and text share their fate.
+    """
+    hashed = with_simhash(docs.select("doc_id", "text"), shingle_words)
+    rows = hashed.select(document_key(), "fingerprint")
+    if earlier is not None:
+        rows = rows.unionByName(earlier.select("fingerprint").distinct(), allowMissingColumns=True)
+    # An earlier fingerprint has no document, and so comes first in its group.
+    ranked = rows.select(F.struct("document", "fingerprint").alias("doc_id"), "fingerprint")
+    groups = fingerprint_groups(materialize(ranked, "fingerprints"), max_bits)
+    copies = groups.where("doc_id != component_id").select("doc_id.document")
+    return DeletionVectors.of_listed(docs, copies, [document_key()]).remaining()
+
+
 def fingerprint_groups(hashed: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Group stored rows of ``doc_id`` and ``fingerprint`` by links of up to ``max_bits`` bits.
 

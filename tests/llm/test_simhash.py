@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 import re
 
 import numpy as np
@@ -11,7 +12,7 @@ from xxhash import xxh64_intdigest
 from airside.llm import pivot_tables, queries
 from airside.llm.forests import spanning_edges
 from airside.llm.pivot_tables import PIVOTS, small_cells, surviving_pairs, with_distances
-from airside.llm.simhash import fingerprint_groups, simhash, simhash_groups
+from airside.llm.simhash import drop_simhash_duplicates, fingerprint_groups, simhash, simhash_groups
 from tests.llm.texts import words
 from tests.support.compare import assert_same_rows
 
@@ -113,3 +114,30 @@ def test_spanning_edges_lead_to_each_nodes_smallest_relative(edges):
     is_linked[ones, others] = is_linked[others, ones] = True
     roots = enumerate(smallest_reachable(range(20), is_linked))
     assert list(zip(*spanning_edges(ones, others))) == [(n, root) for n, root in roots if n != root]
+
+
+@pytest.mark.parametrize("n_earlier", [0, 150])
+def test_first_of_each_group_stays_unless_the_corpus_has_its_like(frame, texts, n_earlier):
+    seen = [simhash(text) for _, text in texts[:n_earlier]]
+    rows = [*texts[100:400], *((-n, f"{text} more") for n, text in texts[120:200])]
+    rows += [rows[-1], (None, texts[390][1]), (texts[391][0], "a second text"), (7, None), (8, "")]
+    values = [simhash(text or "") for _, text in rows]
+    groups = {value: {value} for value in [*seen, *values]}
+    for one, other in combinations(groups, 2):
+        if ((one ^ other) % 2**64).bit_count() <= 3:
+            joined = groups[one] | groups[other]
+            groups |= dict.fromkeys(joined, joined)
+
+    def stays(doc_id, group):
+        ids = [row[0] for row, value in zip(rows, values) if value in group]
+        return group.isdisjoint(seen) and doc_id == (None if None in ids else min(ids))
+
+    expected = [(*row, 1, 2) for row, value in zip(rows, values) if stays(row[0], groups[value])]
+    assert 200 < len(expected) < len(rows) - 20
+    docs = frame(rows).selectExpr("doc_id", "text", "1 AS fingerprint", "2 AS document")
+    earlier = frame(enumerate([*seen, None]), HASHED) if seen else None
+    assert_same_rows(drop_simhash_duplicates(docs, earlier), expected)
+
+
+def test_no_documents_leave_none(frame):
+    assert drop_simhash_duplicates(frame([])).isEmpty()
