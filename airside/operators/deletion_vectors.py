@@ -52,6 +52,12 @@ class DeletionVectors:
         packed = vectors.agg(F.expr(f"array({', '.join(words)}) AS bits"))
         return cls(table, materialize(packed, "deletion-vectors"))
 
+    @classmethod
+    def of_any(cls, table: DataFrame, vectors: DataFrame) -> "DeletionVectors":
+        """Mark the rows that any of several stacked sets of vectors marks."""
+        words = (F.bit_or(F.col("bits")[word]) for word in range(_WORDS))
+        return cls(table, vectors.groupBy("file", "stretch").agg(F.array(*words).alias("bits")))
+
     def count(self) -> int:
         """Count the marked rows, without reading the table."""
         words = self.vectors.select(F.explode("bits").alias("word"))

@@ -20,6 +20,7 @@ from airside.plans.prices.summaries import (
     share_price_summary,
     share_price_summary_stats,
 )
+from airside.plans.prices.withdrawals import price_withdrawals
 
 __all__ = [
     "box_stats",
@@ -30,6 +31,7 @@ __all__ = [
     "price_history_extract",
     "price_limit_check",
     "price_repair_log",
+    "price_withdrawals",
     "quote_pages_clean",
     "rows_containing",
     "rows_with_nulls",

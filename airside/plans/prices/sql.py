@@ -167,6 +167,17 @@ FROM price_rows
 ANTI JOIN ({ROWS_WITH_NULLS}) USING (row_id)
 ANTI JOIN ({ROWS_CONTAINING}) USING (row_id)"""
 
+PRICE_WITHDRAWALS = f"""
+SELECT ticker, count(*) AS delivered_rows,
+    {each("notice, incomplete, repeated", "count(*) FILTER (#) AS #_rows")},
+    count(*) FILTER (NOT (notice OR incomplete OR repeated)) AS remaining_rows
+FROM (
+    SELECT ticker, row_id IN (SELECT row_id FROM ({ROWS_CONTAINING})) AS notice,
+        row_id IN (SELECT row_id FROM ({ROWS_WITH_NULLS})) AS incomplete,
+        row_id > min(row_id) OVER (PARTITION BY ticker, {CELLS}) AS repeated
+    FROM price_rows)
+GROUP BY ticker"""
+
 VALUE_COUNTS = """
 SELECT volume, count(*) AS row_count, count(*) / sum(count(*)) OVER () AS share,
     row_number() OVER (ORDER BY count(*) DESC, volume) AS freq_rank
