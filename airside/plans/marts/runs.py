@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from airside.plans.marts.summary import STAGING_JOBS, SUMMARY
 from airside.plans.prices.cleaning import PRICE_LIMIT
 from airside.plans.prices.summaries import monthly_prices
 from airside.plans.traffic.amounts import monthly_traffic
-from airside.sources.lineage import Derived, stage_outdated
+from airside.sources.lineage import Derived, outdated_stages, stage_outdated
 from airside.sources.warehouse import Warehouse
 
 
@@ -98,6 +98,21 @@ def refresh_marts(
     return warehouse.run_steps(run_id, marts, limit)
 
 
+def catch_up(warehouse: Warehouse, data_dir: str, **parameters: Any) -> dict[str, str]:
+    """Rebuild the outdated staged tables and then the outdated marts, and say why each was."""
+    staged = stage_outdated(STAGING_JOBS, warehouse, data_dir, **parameters)
+    marts = (partial(output.build.catch_up, warehouse) for output in MARTS.values())
+    reasons = zip(MARTS, run_together(warehouse.spark, *marts))
+    return staged | {name: reason for name, reason in reasons if reason}
+
+
+def pending_rebuilds(warehouse: Warehouse, data_dir: str, **parameters: Any) -> dict[str, str]:
+    """Say what :func:`catch_up` would, without reading any rows or writing anything."""
+    staged = outdated_stages(STAGING_JOBS, warehouse, data_dir, **parameters)
+    reasons = ((name, MARTS[name].build.why_outdated(warehouse, staged)) for name in MARTS)
+    return staged | {name: reason for name, reason in reasons if reason}
+
+
 def ingest_run_all(
     spark: SparkSession,
     data_dir: str,
@@ -155,16 +170,14 @@ def warehouse_catch_up(
     limit: float = PRICE_LIMIT,
     min_totals: int = MIN_TOTALS,
 ) -> DataFrame:
-    """Rebuild only the staged tables and marts whose files or parameters have changed.
+    """Rebuild only the staged tables and marts whose files, parameters or code have changed.
 
     Nobody has to say what changed, and a failed run is simply started again. The report
     ``catch_up`` tells for each table, as read back, whether it was rebuilt and why, its rows and a
     mart's total.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    reasons = stage_outdated(STAGING_JOBS, warehouse, data_dir, limit=limit, min_totals=min_totals)
-    marts = (partial(output.build.catch_up, warehouse) for output in MARTS.values())
-    reasons |= zip(MARTS, run_together(spark, *marts))
+    reasons = catch_up(warehouse, data_dir, limit=limit, min_totals=min_totals)
 
     def account(name: str) -> DataFrame:
         total = F.zeroifnull(MARTS[name].total()) if name in MARTS else F.lit(None).cast("double")

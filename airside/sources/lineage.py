@@ -1,8 +1,9 @@
 """Record what each stored table was built from, and rebuild it only when that has changed.
 
-A table's inputs are landed sources, parameters and other stored tables. A source is known by a
-digest of its files' paths, sizes and times, which Spark aggregates without opening any of them. A
-stored table is known by its version, so a change reaches the tables built from it in turn.
+A table's inputs are landed sources, parameters, other stored tables and the code that builds it. A
+source is known by a digest of its files' paths, sizes and times, which Spark aggregates without
+opening any of them. A stored table is known by its version, so a change reaches the tables built
+from it in turn.
 
 The record is written last, and describes the files that were there before the build began. A crash,
 or a file that lands meanwhile, can therefore cost a needless rebuild but never hide a change.
@@ -10,7 +11,7 @@ or a file that lands meanwhile, can therefore cost a needless rebuild but never
 
 import inspect
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, wraps
 from typing import Any
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 from airside import storage
 from airside.concurrency import run_together
-from airside.operators.joins import stack
+from airside.operators.joins import changed_rows, stack
+from airside.sources.code_digests import code_digest
 from airside.sources.landing import landed_path
 from airside.sources.literals import literal_table
 from airside.sources.warehouse import Warehouse
@@ -49,12 +51,18 @@ class Derived:
 
     def catch_up(self, warehouse: Warehouse) -> str | None:
         """Rebuild the table if it is outdated, and say why it was."""
-        if reason := why_outdated(warehouse, self.table, self._inputs(warehouse)):
+        if reason := self.why_outdated(warehouse):
             self.rebuild(warehouse)
         return reason
 
-    def _inputs(self, warehouse: Warehouse) -> dict[str, int | None]:
-        return {f"table {name}": warehouse.version(name) for name in self.reads}
+    def why_outdated(self, warehouse: Warehouse, pending: Container[str] = ()) -> str | None:
+        """Say why the table is outdated, or will be once the ``pending`` tables are rebuilt."""
+        coming = {f"table {name}": "next" for name in self.reads if name in pending}
+        return why_outdated(warehouse, self.table, self._inputs(warehouse) | coming)
+
+    def _inputs(self, warehouse: Warehouse) -> dict[str, Any]:
+        versions = {f"table {name}": warehouse.version(name) for name in self.reads}
+        return versions | {"code": code_digest(self.build)}
 
 
 def stages(table: str, sources: Sequence[str]) -> Callable[[Job], Job]:
@@ -76,7 +84,7 @@ def stages(table: str, sources: Sequence[str]) -> Callable[[Job], Job]:
                 partial(source_digests, files),
             )
             files.dropna().write.parquet(_files_folder(warehouse, table))
-            warehouse.write_note(table, "inputs", digests | _parameters(job, *values, **named))
+            warehouse.write_note(table, "inputs", digests | _recipe(job, *values, **named))
             return staged
 
         run.table, run.sources = table, sources
@@ -92,17 +100,24 @@ def stage_outdated(
 
     The jobs must be declared by :func:`stages`. Each gets those ``parameters`` that it takes.
     """
-    spark, reasons, runs = warehouse.spark, {}, []
+    spark, reasons = warehouse.spark, outdated_stages(jobs, warehouse, data_dir, **parameters)
+    due = (job for job in jobs if job.table in reasons)
+    runs = (partial(job, spark, data_dir, warehouse, **_taken(job, parameters)) for job in due)
+    run_together(spark, *runs)
+    return reasons
+
+
+def outdated_stages(
+    jobs: Sequence[Job], warehouse: Warehouse, data_dir: str, **parameters: Any
+) -> dict[str, str]:
+    """Give the tables that :func:`stage_outdated` would rebuild and why, and write nothing."""
     sources = {name for job in jobs for name in job.sources}
-    digests = source_digests(list_sources(spark, data_dir, sources))
+    digests, reasons = source_digests(list_sources(warehouse.spark, data_dir, sources)), {}
     for job in jobs:
-        taken = inspect.signature(job).parameters
-        own = {name: value for name, value in parameters.items() if name in taken}
         read = {key: digests[key] for name in job.sources if (key := f"source {name}") in digests}
-        if reason := why_outdated(warehouse, job.table, read | _parameters(job, **own)):
+        inputs = read | _recipe(job, **_taken(job, parameters))
+        if reason := why_outdated(warehouse, job.table, inputs):
             reasons[job.table] = reason
-            runs.append(partial(job, spark, data_dir, warehouse, **own))
-    run_together(spark, *runs)
     return reasons
 
 
@@ -152,11 +167,28 @@ def source_files(warehouse: Warehouse, table: str) -> DataFrame:
     return warehouse.spark.read.schema(SOURCE_FILES).parquet(_files_folder(warehouse, table))
 
 
+def changed_files(job: Job, warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """List the landed files that were inserted, updated or deleted since a job staged its table.
+
+    ``old`` and ``new`` hold each file's size and time. An archived source is left out.
+    """
+    now = list_sources(warehouse.spark, data_dir, job.sources)
+    present = F.broadcast(now.where("path IS NULL").select("source"))
+    then = source_files(warehouse, job.table).join(present, "source", "left_semi")
+    return changed_rows(then, now.dropna(), ["source", "path"])
+
+
 def _files_folder(warehouse: Warehouse, table: str) -> str:
     return f"{warehouse.path('tables', table, 'sources')}/version={warehouse.version(table)}"
 
 
-def _parameters(job: Job, *values: Any, **named: Any) -> dict[str, Any]:
+def _taken(job: Job, parameters: Mapping[str, Any]) -> dict[str, Any]:
+    names = inspect.signature(job).parameters
+    return {name: value for name, value in parameters.items() if name in names}
+
+
+def _recipe(job: Job, *values: Any, **named: Any) -> dict[str, Any]:
     bound = inspect.signature(job).bind("session", "landing folder", "warehouse", *values, **named)
     bound.apply_defaults()
-    return {f"parameter {name}": value for name, value in list(bound.arguments.items())[3:]}
+    parameters = {f"parameter {name}": value for name, value in list(bound.arguments.items())[3:]}
+    return parameters | {"code": code_digest(job)}

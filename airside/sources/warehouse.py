@@ -62,9 +62,9 @@ class Warehouse:
             self.database.replace_table(name, stored)
         return stored
 
-    def read(self, name: str, area: str = "tables") -> DataFrame:
-        """Read a replaced table's newest version, or the rows under that name in another area."""
-        folder = self._newest(name, area)
+    def read(self, name: str, area: str = "tables", version: int | None = None) -> DataFrame:
+        """Read the newest or a given version of a replaced table, or of a name in another area."""
+        folder = self._folder(name, area, version)
         if layout := self._read_json(folder, "buckets"):
             return Buckets(**layout).read(self.spark, folder)
         return self.spark.read.parquet(folder)
@@ -91,11 +91,17 @@ class Warehouse:
 
     def write_note(self, name: str, topic: str, value: Any) -> None:
         """Keep a small JSON value with a table's newest version. The next starts without it."""
-        self._write_json(self._newest(name), topic, value)
+        self._write_json(self._folder(name), topic, value)
 
     def read_note(self, name: str, topic: str) -> Any:
         """Give what was noted on a topic for a table's newest version, or else None."""
-        return self._read_json(self._newest(name), topic)
+        return self._read_json(self._folder(name), topic)
+
+    def latest_note(self, name: str, topic: str) -> Any:
+        """Give what was last noted on a topic for any version of a table, or else None."""
+        versions = reversed(range(self._versions("tables", name).count()))
+        notes = (self._read_json(self._folder(name, version=at), topic) for at in versions)
+        return next((note for note in notes if note is not None), None)
 
     def stage(self, name: str, df: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
         """Replace a cleaned table and its staged snapshot, and quarantine what was rejected."""
@@ -187,11 +193,14 @@ class Warehouse:
             return buckets.read(self.spark, folder)
         return self.spark.read.schema(df.schema).parquet(folder)
 
-    def _newest(self, name: str, area: str = "tables") -> str:
+    def _folder(self, name: str, area: str = "tables", version: int | None = None) -> str:
         versions = self._versions(area, name)
         if not (count := versions.count()):
             raise FileNotFoundError(f"Nothing has been written to {versions.path}")
-        return versions.folder(count - 1)
+        version = count - 1 if version is None else version
+        if not 0 <= version < count:
+            raise FileNotFoundError(f"{versions.path} has no complete version {version}")
+        return versions.folder(version)
 
     def _write_json(self, folder: str, topic: str, value: Any) -> None:
         storage.write_text(self.spark, f"{folder}/_{topic}.json", json.dumps(value, indent=1))

@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from airside.sources import lineage
 from airside.sources.landing import read_landed
-from airside.sources.lineage import Derived, source_files, stage_outdated, stages
+from airside.sources.lineage import Derived, changed_files, source_files, stage_outdated, stages
 from airside.sources.warehouse import Warehouse
 from tests.support.builders import land
 from tests.support.compare import assert_same_rows
@@ -89,3 +90,34 @@ def test_file_that_lands_during_a_build_is_caught_by_the_next(spark, warehouse,
 
     overtaken(spark, landing, warehouse)
     assert stage_outdated([stage_names], warehouse, landing) == CHANGED
+
+
+def test_new_code_outdates_staged_and_derived_tables_once(warehouse, refresh, monkeypatch):
+    SIZE.catch_up(warehouse)
+    monkeypatch.setattr(lineage, "code_digest", lambda function: "upgraded")
+    assert (SIZE.catch_up(warehouse), SIZE.catch_up(warehouse)) == ("code changed", None)
+    assert (refresh(), refresh()) == ({"names": "code changed", "fixes": "code changed"}, {})
+
+
+def test_changed_files_are_named_unless_their_source_is_archived(warehouse, landing, refresh):
+    for name in "BCD":
+        land(landing, "watchlist", [(name, None, None)])
+    refresh()
+    land(landing, "watchlist", [("E", None, None)])
+    files = sorted(Path(landing, "watchlist.parquet").iterdir())
+    os.utime(files[0], (1000, 1000))
+    files[1].unlink()
+    kinds = {0: "updated", 1: "deleted", 4: "inserted"}
+    assert_same_rows(
+        changed_files(stage_names, warehouse, landing).select("path", "change_kind"),
+        [(f"file:{files[at]}", kind) for at, kind in kinds.items()],
+    )
+    assert changed_files(stage_names, warehouse, f"{landing}/archived").isEmpty()
+
+
+def test_earlier_versions_stay_readable(warehouse, refresh):
+    refresh(suffix=" AG")
+    assert_same_rows(warehouse.read("names", version=0), [("A",)])
+    assert_same_rows(warehouse.read("names", version=1), [("A AG",)])
+    with pytest.raises(FileNotFoundError, match="no complete version 2"):
+        warehouse.read("names", version=2)
