@@ -9,6 +9,7 @@ from airside.plans.marts.impact import (
     monthly_impact,
 )
 from airside.plans.marts.lockdowns import lockdown_impact
+from airside.plans.marts.restatements import mart_restatements
 from airside.plans.marts.runs import ingest_run_all, mart_refresh, warehouse_catch_up
 from airside.plans.marts.summary import airport_summary, join_key_audit
 
@@ -24,6 +25,7 @@ __all__ = [
     "join_key_audit",
     "lockdown_impact",
     "mart_refresh",
+    "mart_restatements",
     "monthly_impact",
     "price_vs_covid",
     "warehouse_catch_up",

@@ -177,6 +177,40 @@ FROM (
     UNION ALL SELECT 'repaired_flights', count(*), NULL FROM ({DAILY_FLIGHTS_REPAIR})
     UNION ALL SELECT 'monthly_traffic', count(*), NULL FROM staged_traffic)"""
 
+MART_FIGURES = f"""
+FROM (
+    SELECT DISTINCT 'agg_airport_summary' AS table_name, ticker AS entity,
+        NULL::DATE AS figure_date, 'mean_share_price' AS measure, mean_share_price AS figure
+    FROM ({AIRPORT_SUMMARY})
+    UNION ALL
+    SELECT 'agg_share_price', ticker, month_end, 'share_price', share_price
+    FROM ({SHARE_PRICE_SUMMARY})
+    UNION ALL
+    SELECT 'agg_covid', NULL, case_date, unnest(['cases_velmark', 'cases_ostarne']),
+        unnest([cases_velmark, cases_ostarne])
+    FROM ({COVID_SUMMARY})
+    UNION ALL
+    SELECT 'agg_flights', company_name, month_end, 'flights', flights FROM ({FLIGHT_TOTALS}))
+WHERE figure IS NOT NULL"""
+
+# The view earlier_figures holds the MART_FIGURES of an earlier state of the sources.
+RESTATED_FIGURES = f"""
+SELECT table_name, coalesce(a.entity, b.entity) AS entity,
+    coalesce(a.figure_date, b.figure_date) AS figure_date, measure,
+    a.figure AS old_value, b.figure AS new_value,
+    CASE WHEN a.figure IS NULL THEN 'inserted' WHEN b.figure IS NULL THEN 'deleted'
+        WHEN abs(a.figure - b.figure) > 1e-9 * least(abs(a.figure), abs(b.figure)) THEN 'updated'
+    END AS change_kind
+FROM (SELECT *, [entity, figure_date::TEXT] AS place FROM earlier_figures) a
+FULL JOIN (SELECT *, [entity, figure_date::TEXT] AS place FROM ({MART_FIGURES})) b
+    USING (table_name, measure, place)
+WHERE change_kind IS NOT NULL"""
+
+# The first list of an empty warehouse.
+MART_RESTATEMENTS = f"""
+SELECT * EXCLUDE figure, NULL::DOUBLE AS old_value, figure AS new_value, 'inserted' AS change_kind
+FROM ({MART_FIGURES})"""
+
 LOCKDOWN_IMPACT = f"""
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY country ORDER BY case_date) AS day_no
