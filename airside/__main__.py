@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
         database = Database(spark, args.jdbc_url, options)
     root = args.warehouse or Warehouse.scratch(spark).root
-    warehouse = Warehouse(spark, root, database, dict(args.buckets))
+    warehouse = Warehouse(spark, root, database, dict(args.buckets), dict(args.max_loss))
     offered = {"warehouse": warehouse, "database": database, "run_id": args.run_id}
     parameters |= {name: value for name, value in offered.items() if value and name in accepted}
 
@@ -68,6 +68,14 @@ def _buckets(setting: str) -> tuple[str, Buckets]:
     return table, Buckets(keys.split(","), int(count))
 
 
+def _max_loss(setting: str) -> tuple[str, float]:
+    """Read ``table=share``."""
+    table, share = setting.split("=", 1)
+    if not 0 <= float(share) <= 1:
+        raise ValueError(share)
+    return table, float(share)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="airside", description="Run a warehouse job.")
     parser.add_argument("job", nargs="?", choices=JOBS, metavar="job", help="omit to list the jobs")
@@ -90,6 +98,14 @@ def _parser() -> argparse.ArgumentParser:
         metavar="TABLE=COUNT:KEYS",
         help="write a table in buckets for later joins, such as covid=512:country,case_date",
     )
+    parser.add_argument(
+        "--max-loss",
+        type=_max_loss,
+        action="append",
+        default=[],
+        metavar="TABLE=SHARE",
+        help="fail rather than let a table lose more of its rows or values, such as covid=0.05",
+    )
     parser.add_argument("--run-id", help="name of a multi-step run, to resume it after a failure")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--jdbc-url", help="SQL database that also receives the replaced tables")

@@ -53,6 +53,24 @@ class ProfileObserver:
         ]
 
 
+def profile_losses(before: Sequence[dict], after: Sequence[dict], max_loss: float) -> list[str]:
+    """Describe where two observed profiles differ by a loss of more than the share ``max_loss``.
+
+    The rows count, and the values of each earlier column. A column that is gone has lost them all.
+    """
+
+    def counts(profile: Sequence[dict]) -> dict[str, int]:
+        values = {f"values of {one['column_name']}": one["non_null_count"] for one in profile}
+        return {"rows": profile[0]["row_count"], **values}
+
+    left = counts(after)
+    return [
+        f"{left.get(what, 0)} of {count} {what}"
+        for what, count in counts(before).items()
+        if count - left.get(what, 0) > max_loss * count
+    ]
+
+
 def profile_table(df: DataFrame) -> DataFrame:
     """Give each column's position, type and counts of values and nulls. NaN counts as null."""
     types = dict(df.dtypes)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from airside import storage
 from airside.concurrency import run_together
-from airside.operators.profiling import PROFILE, ProfileObserver, profile_table
+from airside.operators.profiling import PROFILE, ProfileObserver, profile_losses, profile_table
 from airside.sources.buckets import Buckets
 from airside.sources.database import Database
 from airside.sources.files import export_sorted, read_csv, write_csv
@@ -23,6 +23,10 @@ from airside.sources.literals import literal_table
 log = logging.getLogger(__name__)
 
 
+class ShrunkenTable(RuntimeError):
+    """A table's new version has lost too much, so the old one stays current."""
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A root folder with one area per kind of output.
@@ -31,13 +35,15 @@ class Warehouse:
     input with the reason, ``reports`` findings, ``exports`` sorted files, and ``streams`` and
     ``runs`` the progress of jobs that can be resumed. With a ``database``, every replaced table is
     also replaced there. A table that is named in ``buckets`` is written in those, and any later
-    reader finds it so.
+    reader finds it so. One that is named in ``max_loss`` is not replaced by a version that has lost
+    more than that share of its rows, or of any column's values.
     """
 
     spark: SparkSession
     root: str
     database: Database | None = None
     buckets: Mapping[str, Buckets] = field(default_factory=dict)
+    max_loss: Mapping[str, float] = field(default_factory=dict)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -56,7 +62,8 @@ class Warehouse:
         buckets = buckets or self.buckets.get(name)
         # In the stage that writes, a task that is run again is still counted only once.
         observer = ProfileObserver(buckets.arrange(df) if buckets else df)
-        stored = self._store("tables", name, observer.rows, buckets)
+        approve = partial(self._refuse_losses, name, observer)
+        stored = self._store("tables", name, observer.rows, buckets, approve)
         self.write_note(name, "profile", observer.profile())
         if self.database:
             self.database.replace_table(name, stored)
@@ -174,8 +181,18 @@ class Warehouse:
         run_together(self.spark, *(partial(run, name) for name in pending))
         return pending
 
+    def _refuse_losses(self, name: str, observer: ProfileObserver) -> None:
+        before = name in self.max_loss and self.latest_note(name, "profile")
+        if before and (losses := profile_losses(before, observer.profile(), self.max_loss[name])):
+            raise ShrunkenTable(f"Table {name} would keep only {', '.join(losses)}")
+
     def _store(
-        self, area: str, name: str, df: DataFrame, buckets: Buckets | None = None
+        self,
+        area: str,
+        name: str,
+        df: DataFrame,
+        buckets: Buckets | None = None,
+        approve: Callable[[], None] | None = None,
     ) -> DataFrame:
         """Write a new version beside the old one, which stays current until the new is complete."""
 
@@ -185,6 +202,8 @@ class Warehouse:
                 self._write_json(folder, "buckets", asdict(buckets))
             else:
                 df.write.parquet(folder, mode="overwrite")
+            if approve:
+                approve()
 
         versions = self._versions(area, name)
         folder = versions.folder(versions.write(save))

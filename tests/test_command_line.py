@@ -6,6 +6,7 @@ import pytest
 
 from airside.__main__ import main
 from airside.jobs import JOBS
+from airside.sources.warehouse import ShrunkenTable
 from tests.support.compare import assert_same_rows
 
 
@@ -23,6 +24,16 @@ def test_job_writes_to_the_given_warehouse_and_output(spark, sample_dir, warehou
     assert_same_rows(spark.read.parquet(output), warehouse.read("esg_ratings"))
 
 
+def test_guarded_table_outlives_a_feed_that_shrinks(spark, sample_dir, warehouse):
+    warehouse.replace_table("esg_ratings", spark.range(10_000).toDF("esg_score"))
+    folders = ["--data", str(sample_dir), "--warehouse", warehouse.root]
+    with pytest.raises(ShrunkenTable, match="of 10000 rows"):
+        main(["esg_ratings", *folders, "--max-loss", "esg_ratings=0.5"])
+    with pytest.raises(SystemExit):
+        main(["esg_ratings", *folders, "--max-loss", "esg_ratings=50"])
+    assert warehouse.read("esg_ratings").count() == 10_000
+
+
 @pytest.mark.parametrize(
     ("name", "setting", "figure", "value"),
     [
