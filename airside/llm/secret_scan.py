@@ -102,14 +102,19 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
 
 
 def find_secrets(
-    docs: DataFrame, model: SecretModel, min_log_ratio: float = 0.5, rules: Sequence[Rule] = RULES
+    docs: DataFrame,
+    model: SecretModel,
+    min_log_ratio: float = 0.5,
+    rules: Sequence[Rule] = RULES,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each find, in code points from 0.
 
     Finds are ordered by start, then as the rules are listed, with the models' ``random`` last.
-    Kinds are searched apart, so their finds may overlap. A null or empty text has none.
+    Kinds are searched apart, so their finds may overlap. A null or empty text has none. A find is
+    its rule's group or, with ``whole_matches``, all that the rule matched, such as name and value.
     """
-    return docs.withColumn("secrets", _secrets(model, min_log_ratio, rules))
+    return docs.withColumn("secrets", _secrets(model, min_log_ratio, rules, whole_matches))
 
 
 def redact_secrets(
@@ -128,7 +133,9 @@ def redact_secrets(
     return docs.withColumn("text", F.coalesce(let(secrets, redacted), "text"))
 
 
-def _secrets(model: SecretModel, min_log_ratio: float, rules: Sequence[Rule]) -> Column:
+def _secrets(
+    model: SecretModel, min_log_ratio: float, rules: Sequence[Rule], whole_matches: bool = False
+) -> Column:
     def finds(text: Column, place: int, rule: Rule) -> Column:
         def counts(span: Column) -> Column:
             if rule is MODELLED:
@@ -140,7 +147,8 @@ def _secrets(model: SecretModel, min_log_ratio: float, rules: Sequence[Rule]) ->
             find = F.struct(F.lit(rule.kind).alias("kind"), start, end)
             return F.struct(start, F.lit(place).alias("place"), find.alias("find"))
 
-        return F.transform(F.filter(find_spans(text, rule.pattern, rule.group), counts), sortable)
+        spans = find_spans(text, rule.pattern, rule.group, whole_matches)
+        return F.transform(F.filter(spans, counts), sortable)
 
     def all_finds(text: Column) -> Column:
         by_rule = [finds(text, place, rule) for place, rule in enumerate([*rules, MODELLED])]

@@ -16,10 +16,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def find_spans(text: Column, pattern: str, group: int = 0) -> Column:
+def find_spans(text: Column, pattern: str, group: int = 0, whole_match: bool = False) -> Column:
     """List the ``start``, ``end`` and ``value`` of a group in each leftmost, separate match.
 
-    The group must end where the match ends.
+    The group must end where the match ends. With ``whole_match``, ``start`` is that of the match.
     """
     # Each stretch runs from the end of one match to the end of the next.
     stretches = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{pattern})"), 0)
@@ -28,9 +28,15 @@ def find_spans(text: Column, pattern: str, group: int = 0) -> Column:
         start = end - F.length(value)
         return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
 
+    def widened(found: Column, match: Column) -> Column:
+        return found.withField("start", found["end"] - F.length(match))
+
     def locate(values: Column) -> Column:
         ends = let(F.transform(stretches, lambda stretch: F.length(stretch)), _running_totals)
-        return F.when(F.size(values) > 0, F.zip_with(values, ends, span)).otherwise(F.array())
+        spans = F.zip_with(values, ends, span)
+        if whole_match and group:
+            spans = F.zip_with(spans, F.regexp_extract_all(text, F.lit(pattern), 0), widened)
+        return F.when(F.size(values) > 0, spans).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), group), locate)
 

@@ -28,7 +28,7 @@ PIECES = [
 
 def plain_finds(text):
     finds = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, (pattern, least) in PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -61,6 +61,14 @@ def test_patterns_agree_with_plain_python(spark, texts, tmp_path):
     assert_same_rows(by_pattern, expected)
 
 
+def test_assignment_is_reported_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    rows = [(1, "😀 Token = 'made.up.value'"), (2, "password: too.short"), (3, "")]
+    found = queries.secret_spans(spark, write_corpus(tmp_path, rows))
+    assert_same_rows(
+        found.select("doc_id", "n_assign", "spans"), [(1, 1, "assign:2:24"), (2, 0, ""), (3, 0, "")]
+    )
+
+
 def test_model_finds_random_tokens_and_leaves_the_corpus_words_alone(frame, texts, model):
     ordinary = sorted({word for _, text in texts[:1000] for word in re.findall("[a-z]{16,}", text)})
     tokens = random_tokens("held out", 200)
