@@ -17,15 +17,21 @@ def impute_row_mean(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def impute_column_mean(
-    df: DataFrame, keys: Sequence[str], names: Sequence[str], spread_by: str
+    df: DataFrame, keys: Sequence[str], names: Sequence[str], spread_by: str | None
 ) -> DataFrame:
     """Fill nulls with their column's mean within the key, or within the table without keys.
 
-    ``spread_by`` is a column, such as a row id, by which a large key is spread over tasks.
+    ``spread_by`` is a column, such as a row id, by which a large key is spread over tasks. Pass
+    None if each key is known to fit a task, which spares a join.
     """
     means = {f"_mean_{name}": F.avg(column(name)) for name in names}
     filled = {name: F.coalesce(column(name), column(mean)) for name, mean in zip(names, means)}
-    return with_group_stats(df, keys, means, spread_by).withColumns(filled).drop(*means)
+    if spread_by is None:
+        key = Window.partitionBy(columns(keys))
+        df = df.withColumns({name: mean.over(key) for name, mean in means.items()})
+    else:
+        df = with_group_stats(df, keys, means, spread_by)
+    return df.withColumns(filled).drop(*means)
 
 
 def fill_series_forward(

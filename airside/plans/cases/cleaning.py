@@ -10,6 +10,7 @@ from airside.operators.filters import coverage, exclude_values
 from airside.operators.imputation import fill_series_forward
 from airside.operators.ordering import by_id, forward_fill
 from airside.operators.projections import keep_parsed, nan_to_null
+from airside.operators.spread import Spread
 from airside.sources.landing import read_landed
 from airside.sources.lineage import stages
 from airside.sources.warehouse import Warehouse
@@ -100,9 +101,15 @@ def clean_cases(
     rows = country_rows(feed).drop("received_at")
     totals = coverage(rows, ["location_name"], "total_cases")
     sparse = totals.where(F.col("value_count") < min_totals)
-    # By now a country has one row per day, and the join and the fill share a shuffle.
-    days = reported_days(rows).join(sparse, "location_name", "left_anti")
-    return filled_days(days, across_countries=fill_across_countries)
+    countries = Spread.of(rows, ["location_name"])
+
+    def covered_days(part: DataFrame) -> DataFrame:
+        # By now a country has one row per day, and the join and the fill share a shuffle.
+        return reported_days(part).join(sparse, "location_name", "left_anti")
+
+    if fill_across_countries:
+        return filled_days(countries.apply(covered_days, rows), across_countries=True)
+    return countries.apply(lambda part: filled_days(covered_days(part)), rows)
 
 
 def load_case_feed(spark: SparkSession, data_dir: str) -> DataFrame:

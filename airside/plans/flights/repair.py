@@ -14,6 +14,7 @@ from airside.operators import gaps
 from airside.operators.duplicates import latest_per_key
 from airside.operators.outliers import clip_until_stable, sigma_filter, sigma_verdicts
 from airside.operators.projections import keep_parsed
+from airside.operators.spread import Spread
 from airside.sources.landing import read_landed
 from airside.sources.lineage import stages
 from airside.sources.warehouse import Warehouse
@@ -34,9 +35,15 @@ def dated_flights(feed: DataFrame) -> DataFrame:
     return keep_parsed(feed, "flight_date", flight_date())
 
 
+def latest_days(dated: DataFrame) -> DataFrame:
+    """Keep the last of the dated rows for each series and day."""
+    return latest_per_key(dated, DAY, ["row_id"])
+
+
 def reported_days(feed: DataFrame) -> DataFrame:
-    """Keep the last row sent for each series and day."""
-    return latest_per_key(dated_flights(feed.drop("received_at")), DAY, ["row_id"])
+    """Keep the last row sent for each series and day. Later steps per series share its shuffle."""
+    dated = dated_flights(feed.drop("received_at"))
+    return latest_days(Spread.of(feed, SERIES).gather(dated, shrink=latest_days))
 
 
 def plausible_days(feed: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Clean scraped share prices."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from airside.operators.duplicates import distinct_rows
 from airside.operators.imputation import impute_column_mean, impute_row_mean
 from airside.operators.outliers import mask_above
 from airside.operators.projections import compute_once
+from airside.operators.spread import UNMEASURED, Spread
 from airside.sources.landing import read_landed
 from airside.sources.lineage import stages
 from airside.sources.warehouse import Warehouse
@@ -64,21 +67,26 @@ def typed_quotes(checked: DataFrame) -> DataFrame:
     )
 
 
-def plausible_quotes(checked: DataFrame, limit: float = PRICE_LIMIT) -> DataFrame:
+def plausible_quotes(
+    checked: DataFrame, limit: float = PRICE_LIMIT, tickers: Spread = UNMEASURED
+) -> DataFrame:
     """Fill missing prices from their row, drop copies and make extreme prices null."""
-    compared = ["ticker", "price_date", "volume", *map(six_decimals, PRICES)]
-    return (
-        typed_quotes(checked)
-        .transform(impute_row_mean, TRADED_PRICES)
-        .transform(distinct_rows, compared, "row_id")
-        .drop("volume")
-        .transform(mask_above, TRADED_PRICES, limit)
-    )
+    return tickers.apply(partial(_plausible, limit=limit), typed_quotes(checked))
 
 
-def clean_prices(checked: DataFrame, limit: float = PRICE_LIMIT) -> DataFrame:
-    """Fill the plausible quotes' remaining nulls with the ticker's mean and add the ``average``."""
-    filled = impute_column_mean(plausible_quotes(checked, limit), ["ticker"], PRICES, "row_id")
+def clean_prices(
+    checked: DataFrame, limit: float = PRICE_LIMIT, tickers: Spread = UNMEASURED
+) -> DataFrame:
+    """Fill the plausible quotes' remaining nulls with the ticker's mean and add the ``average``.
+
+    Given the spread of the ``tickers``, the quotes are shuffled once rather than twice.
+    """
+
+    def fill(quotes: DataFrame, spread_by: str | None = None) -> DataFrame:
+        return impute_column_mean(_plausible(quotes, limit), ["ticker"], PRICES, spread_by)
+
+    salted = partial(fill, spread_by="row_id")
+    filled = tickers.apply(fill, typed_quotes(checked), ungathered=salted)
     return filled.withColumn("average", row_mean(PRICES))
 
 
@@ -91,7 +99,8 @@ def load_plausible_quotes(
 
 def load_clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the landed price rows."""
-    return clean_prices(checked_quotes(read_landed(spark, data_dir, "price_rows")))
+    scraped = read_landed(spark, data_dir, "price_rows")
+    return clean_prices(checked_quotes(scraped), tickers=Spread.of(scraped, ["ticker"]))
 
 
 @stages("share_prices", sources=["price_rows"])
@@ -106,5 +115,17 @@ def share_price_clean(
     Stages the table ``share_prices`` and quarantines quotes with an unreadable date or price.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    checked = checked_quotes(read_landed(spark, data_dir, "price_rows"))
-    return warehouse.stage("share_prices", clean_prices(checked, limit), rejected_quotes(checked))
+    scraped = read_landed(spark, data_dir, "price_rows")
+    checked = checked_quotes(scraped)
+    cleaned = clean_prices(checked, limit, Spread.of(scraped, ["ticker"]))
+    return warehouse.stage("share_prices", cleaned, rejected_quotes(checked))
+
+
+def _plausible(quotes: DataFrame, limit: float) -> DataFrame:
+    compared = ["ticker", "price_date", "volume", *map(six_decimals, PRICES)]
+    return (
+        quotes.transform(impute_row_mean, TRADED_PRICES)
+        .transform(distinct_rows, compared, "row_id")
+        .drop("volume")
+        .transform(mask_above, TRADED_PRICES, limit)
+    )

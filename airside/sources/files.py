@@ -20,6 +20,9 @@ _CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A gzipped file is read by a single task, so a new one is begun before it grows large.
+_GZIPPED = {"compression": "gzip", "maxRecordsPerFile": 1_000_000}
+
 # The options of Spark's CSV source under which a file can be cut into pieces.
 _SPLITTABLE = {
     "dateFormat",
@@ -49,9 +52,10 @@ def read_downloads(spark: SparkSession, folder: str, name_pattern: str = "*") ->
     )
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", gzip: bool = False) -> None:
     """Write UTF-8 CSV files with a header. Null and empty text are both written as nothing."""
-    df.write.options(**_CSV_FORMAT, lineSep="\n", emptyValue="").csv(path, mode=mode)
+    options = _CSV_FORMAT | (_GZIPPED if gzip else {})
+    df.write.options(**options, lineSep="\n", emptyValue="").csv(path, mode=mode)
 
 
 def read_csv(

@@ -123,9 +123,9 @@ class Warehouse:
         return run_together(self.spark, publish, partial(self.quarantine, name, rejected))[0]
 
     def snapshot(self, layer: str, name: str, df: DataFrame) -> None:
-        """Replace the CSV snapshot of a table in one layer."""
+        """Replace the CSV snapshot of a table in one layer. Staged ones are gzipped."""
         path = self.path("snapshots", layer, name)
-        write_csv(df, path, mode="overwrite")
+        write_csv(df, path, mode="overwrite", gzip=layer == "staged")
         log.info("Replaced %s", path)
 
     def read_snapshot(self, layer: str, name: str, schema: StructType) -> DataFrame:
