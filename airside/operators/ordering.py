@@ -3,7 +3,7 @@
 The order is first cut into consecutive blocks of about equal size (:func:`by_id`,
 :func:`by_sort`). Each block is summarised, and what the earlier blocks hand on enters its window as
 one extra row. The summaries are an ordered table again, and are treated the same way until one
-block holds them. The number of blocks follows that of the shuffle partitions, and not the ids.
+block holds them. The number of blocks follows that of the tasks, and not the ids.
 """
 
 from collections import defaultdict
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.names import ColumnOrName, column, columns
 from airside.operators.joins import stack
+from airside.operators.spread import task_count
 from airside.storage import checkpoint
 
 # Blocks are dealt to tasks by hash, so a task needs several of them to get an even share.
@@ -36,11 +37,15 @@ _IS_ROW = "_is_row"
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """A table in ascending ``order_by`` order, cut into blocks numbered 0 to ``last_block``."""
+    """A table in ascending ``order_by`` order, cut into blocks numbered 0 to ``last_block``.
+
+    The blocks are dealt to so many ``tasks``, or else to as many as Spark sees fit.
+    """
 
     rows: DataFrame
     order_by: Sequence[Column]
     last_block: int
+    tasks: int | None = None
 
 
 @dataclass(frozen=True)
@@ -58,17 +63,19 @@ _LAST_KNOWN = _Fold(
 )
 
 
-def id_bounds(df: DataFrame, id_column: str) -> list[int]:
+def id_bounds(df: DataFrame, id_column: str, row_count: int | None = None) -> list[int]:
     """Find ascending ids that cut a table into blocks of about equal size.
 
     The same table always gets the same bounds, so the code generated for them is compiled only
-    once.
+    once. A known ``row_count`` spares counting the rows.
     """
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark, row_count = df.sparkSession, df.count() if row_count is None else row_count
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, task_count(spark, row_count) or 1)
     blocks = 1 << (BLOCKS_PER_TASK * tasks - 1).bit_length()
     wanted = SAMPLES_PER_BLOCK * blocks
     # PySpark ignores the seed unless the fraction is given by name too.
-    sample = df.select(column(id_column)).sample(fraction=wanted / max(wanted, df.count()), seed=0)
+    sample = df.select(column(id_column)).sample(fraction=wanted / max(wanted, row_count), seed=0)
     ids = sample.toArrow()[0].drop_null().sort()
     return [ids[block * len(ids) // blocks].as_py() for block in range(1, blocks) if len(ids)]
 
@@ -99,9 +106,12 @@ def by_id(
 
     The ids are scanned first. ``spread_like`` is a cheaper table with much the same ids.
     """
-    bounds = id_bounds(df if spread_like is None else spread_like, id_column)
+    guide = df if spread_like is None else spread_like
+    row_count = guide.count()
+    bounds = id_bounds(guide, id_column, row_count)
     rows = with_block(df, id_column, bounds, _BLOCK)
-    return OrderedRows(rows, columns([id_column, *then_by]), len(bounds))
+    tasks = task_count(df.sparkSession, row_count)
+    return OrderedRows(rows, columns([id_column, *then_by]), len(bounds), tasks)
 
 
 def by_sort(df: DataFrame, *order_by: ColumnOrName) -> OrderedRows:
@@ -183,7 +193,8 @@ def _accumulate(
         for name, keys in scopes.items()
     }
     shared_keys = sorted(set.intersection(*map(set, scopes.values())))
-    blocks = rows.repartition(*columns([_BLOCK, *shared_keys]))
+    place = columns([_BLOCK, *shared_keys])
+    blocks = rows.repartition(ordered.tasks, *place) if ordered.tasks else rows.repartition(*place)
     return blocks.withColumns(folded).where(_IS_ROW).drop(_BLOCK, _IS_ROW)
 
 

@@ -78,6 +78,7 @@ def test_spread_finds_the_crowded_keys_and_loses_no_row(spark, small_tasks):
         (load_repaired_flights, 1),
         (load_clean_prices, 1),
         (load_clean_cases, 1),
+        (JOBS["row_ordinal"], 1),
     ],
 )
 def test_tasks_follow_the_rows_and_share_their_shuffles(
@@ -92,6 +93,7 @@ def test_tasks_follow_the_rows_and_share_their_shuffles(
     [
         "covid_clean",
         "share_price_clean",
+        "row_ordinal",
     ],
 )
 def test_result_does_not_depend_on_the_size_of_tasks(spark, landing, monkeypatch, name):
