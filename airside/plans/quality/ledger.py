@@ -10,6 +10,7 @@ from airside.concurrency import run_together
 from airside.operators.aggregates import total
 from airside.operators.joins import stack
 from airside.operators.outliers import sigma_verdicts
+from airside.operators.spread import Spread
 from airside.plans.cases import cleaning as cases
 from airside.plans.flights import repair as flights
 from airside.plans.prices import cleaning as prices
@@ -30,14 +31,18 @@ class UnbalancedLedger(RuntimeError):
 
 
 def flight_fates(feed: DataFrame) -> DataFrame:
-    """Count the fates of each airport's rows, and the days that its repair adds, in one scan."""
+    """Count the fates of each airport's rows, and the days that its repair adds."""
     is_dated, is_kept = F.isnotnull("day"), F.isnull("reason")
-    latest = (F.when(is_dated, F.max_by(name, "row_id")).alias(name) for name in flights.COUNTS)
-    days = (
-        feed.withColumn("day", flights.flight_date())
-        .groupBy(*flights.SERIES, "day")
-        .agg(F.count("*").alias("rows"), *latest)
-    )
+
+    def merge_copies(rows: DataFrame) -> DataFrame:
+        latest = (F.when(is_dated, F.max_by(name, "row_id")).alias(name) for name in flights.COUNTS)
+        return rows.groupBy(*flights.SERIES, "day").agg(
+            F.sum("rows").alias("rows"), F.max("row_id").alias("row_id"), *latest
+        )
+
+    day, one = flights.flight_date().alias("day"), F.lit(1).alias("rows")
+    sent = feed.select(*flights.SERIES, day, one, "row_id", *flights.COUNTS)
+    days = merge_copies(Spread.of(feed, flights.SERIES).gather(sent, shrink=merge_copies))
     kept_day = F.when(is_kept, F.col("day"))
     span = F.datediff(F.max(kept_day), F.min(kept_day)) + 1
     return (
@@ -58,6 +63,7 @@ def flight_fates(feed: DataFrame) -> DataFrame:
 def price_fates(scraped: DataFrame) -> DataFrame:
     """Give each scraped row's share in its ticker's counts, as it passes one rule after another."""
     checked = prices.checked_quotes(scraped)
+    plausible = prices.plausible_quotes(checked, tickers=Spread.of(scraped, ["ticker"]))
     return stack(
         scraped.selectExpr("ticker", "1 AS input_rows", "1 AS excluded_rows"),
         checked.selectExpr(
@@ -66,19 +72,23 @@ def price_fates(scraped: DataFrame) -> DataFrame:
             "int(reason IS NOT NULL) AS unreadable_rows",
             "int(reason IS NULL) AS repeated_rows",
         ),
-        prices.plausible_quotes(checked).selectExpr("ticker", "-1 repeated_rows", "1 kept_rows"),
+        plausible.selectExpr("ticker", "-1 repeated_rows", "1 kept_rows"),
         widen=True,
     ).withColumnRenamed("ticker", "entity")
 
 
 def case_fates(feed: DataFrame, min_totals: int = cases.MIN_TOTALS) -> DataFrame:
-    """Count the fates of each location's rows in one scan. Copies go before their date is read."""
-    distinct = feed.groupBy(*cases.CONTENT).agg(F.count("*").alias("rows"))
-    days = distinct.groupBy("location_name", cases.case_date().alias("day")).agg(
-        F.sum("rows").alias("rows"),
-        F.count("*").alias("versions"),
-        F.expr("sum(if(total_cases IS NULL, 0, rows)) AS totals"),
-    )
+    """Count the fates of each location's rows. Copies go before their date is read."""
+
+    def count_days(rows: DataFrame) -> DataFrame:
+        distinct = rows.groupBy(*cases.CONTENT).agg(F.count("*").alias("rows"))
+        return distinct.groupBy("location_name", cases.case_date().alias("day")).agg(
+            F.sum("rows").alias("rows"),
+            F.count("*").alias("versions"),
+            F.expr("sum(if(total_cases IS NULL, 0, rows)) AS totals"),
+        )
+
+    days = Spread.of(feed, ["location_name"]).apply(count_days, feed)
     locations = days.groupBy(F.col("location_name").alias("entity")).agg(
         F.sum("rows").alias("input_rows"),
         F.sum("totals").alias("totals"),

@@ -12,6 +12,8 @@ from airside.operators import spread
 from airside.plans.cases.cleaning import load_clean_cases
 from airside.plans.flights.repair import load_repaired_flights
 from airside.plans.prices.cleaning import load_clean_prices
+from airside.plans.quality.ledger import case_fates, flight_fates, price_fates
+from airside.sources.landing import read_landed
 from tests.support.builders import land, landed_table
 from tests.support.compare import as_tuples, assert_same_rows
 from tests.support.odd_rows import EARLY, LATE
@@ -94,6 +96,7 @@ def test_tasks_follow_the_rows_and_share_their_shuffles(
         "covid_clean",
         "share_price_clean",
         "row_ordinal",
+        "staging_ledger",
     ],
 )
 def test_result_does_not_depend_on_the_size_of_tasks(spark, landing, monkeypatch, name):
@@ -109,3 +112,12 @@ def test_staged_snapshot_is_gzipped_and_reads_back(spark, warehouse):
     (file,) = Path(warehouse.path("snapshots", "staged", "airports")).glob("part-*")
     assert len(gzip.decompress(file.read_bytes())) > 5 * file.stat().st_size
     assert_same_rows(warehouse.read_snapshot("staged", "airports", rows.schema), rows)
+
+
+@pytest.mark.parametrize(
+    ("fates", "feed"),
+    [(flight_fates, "flight_days"), (price_fates, "price_rows"), (case_fates, "case_counts")],
+)
+def test_fates_are_counted_in_one_shuffle(spark, landing, small_tasks, fates, feed):
+    tasks = max(TASKS, spark.sparkContext.defaultParallelism)
+    assert large_shuffles(fates(read_landed(spark, landing, feed))) == [tasks]
