@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airside.functions.names import column, columns, spare_name
+from airside.operators.spread import UNMEASURED, Spread
 
 # A key's rows are spread over this many salts, which the bits of one long can track.
 SALTS = 64
@@ -199,28 +200,40 @@ def patch_rows(df: DataFrame, patch: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def as_of_join(
-    df: DataFrame, history: DataFrame, keys: Sequence[str], date: str, history_date: str
+    df: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    date: str,
+    history_date: str,
+    spread: Spread = UNMEASURED,
 ) -> DataFrame:
     """Add the latest row of ``history`` on or before each row's date, however old it is.
 
     ``history`` has one row per key and date. It is carried forward to the distinct days that ``df``
     asks for, so the calendar bounds a key's window, and the dates spread a hot key when those days
-    are joined back. ``df`` is read twice.
+    are joined back. Keys that a ``spread`` finds small enough have it carried straight to their
+    rows, in one shuffle. ``df`` is read more than once.
     """
     values = F.struct(columns(name for name in history.columns if name not in keys)).alias("_then")
     known = history.select(*columns(keys), column(history_date).alias(date), values)
-    asked = df.select(columns([*keys, date])).distinct().withColumn("_is_asked", F.lit(True))
     so_far = (
         Window.partitionBy(columns(keys))
         .orderBy(column(date), "_is_asked")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    answers = (
-        stack(known.where(column(date).isNotNull()), asked, widen=True)
-        .withColumn("_then", F.last("_then", ignorenulls=True).over(so_far))
-        .where("_is_asked")
-    )
-    joined = df.join(answers.hint("merge"), [*keys, date], "left")
+
+    def carry(rows: DataFrame) -> DataFrame:
+        latest = F.last("_then", ignorenulls=True).over(so_far)
+        return rows.withColumn("_then", latest).where("_is_asked").drop("_is_asked")
+
+    def join_back(past: DataFrame, asked: DataFrame) -> DataFrame:
+        days = asked.select(columns([*keys, date, "_is_asked"])).distinct()
+        answers = carry(stack(past, days, widen=True))
+        return asked.drop("_is_asked").join(answers.hint("merge"), [*keys, date], "left")
+
+    lacks_key = reduce(or_, (key.isNull() for key in columns([*keys, date])))
+    tables = known.where(~lacks_key), df.withColumn("_is_asked", F.lit(True))
+    joined = spread.apply(carry, *tables, ungathered=join_back)
     return joined.select(*columns(df.columns), "_then.*")
 
 

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.operators.aggregates import correlation, least_squares
-from airside.operators.joins import as_of_join
+from airside.operators.joins import as_of_join, stack
+from airside.operators.spread import Spread
 from airside.plans.cases.cleaning import load_clean_cases
 from airside.plans.cases.summaries import monthly_cases
 from airside.plans.companies.environment import co2_totals, load_indicators
-from airside.plans.flights.repair import load_repaired_flights
+from airside.plans.flights.repair import SERIES, dated_flights, latest_days, repair_days
 from airside.plans.flights.totals import COMPANY_MONTH, load_flight_totals
 from airside.plans.marts.charts import load_watched_prices, with_country_figures
 from airside.plans.prices.cleaning import load_clean_prices
 from airside.plans.prices.summaries import daily_closes
 from airside.sources.landing import read_landed
-from airside.storage import checkpoint
+from airside.storage import materialize
 
 MIN_CORRELATED_MONTHS = 3
 MIN_FITTED_DAYS = 30
@@ -26,20 +27,49 @@ EMISSION_YEARS = (2019, 2020)
 
 
 def load_watched_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum each watched company's repaired flights over its airports, per day."""
-    days = (
-        load_repaired_flights(spark, data_dir)
-        .where("flights IS NOT NULL")
-        .groupBy("company_name", "flight_date")
-        .agg(F.sum("flights").alias("flights"), F.count("*").alias("airport_count"))
-    )
-    return days.join(read_landed(spark, data_dir, "watchlist"), "company_name")
+    """Sum each watched company's repaired flights over its airports, per day.
+
+    The repair, the sum and the join share one shuffle by company. A company that is too large for
+    one task is repaired airport by airport.
+    """
+    feed = read_landed(spark, data_dir, "flight_days").drop("received_at")
+    watchlist = read_landed(spark, data_dir, "watchlist")
+    companies, series = Spread.of(feed, ["company_name"]), Spread.of(feed, SERIES)
+
+    def watched(rows: DataFrame) -> DataFrame:
+        return (
+            repair_days(latest_days(rows))
+            .where("flights IS NOT NULL")
+            .groupBy("company_name", "flight_date")
+            .agg(F.sum("flights").alias("flights"), F.count("*").alias("airport_count"))
+            .join(watchlist, "company_name")
+        )
 
+    def by_airport(rows: DataFrame) -> DataFrame:
+        return watched(series.gather(rows, shrink=latest_days))
 
-def with_daily_cases(days: DataFrame, cases: DataFrame) -> DataFrame:
-    """Add the cases of each row's country and day. The days spread a hot country over tasks."""
-    by_day = cases.withColumnRenamed("case_date", "flight_date")
-    return days.join(by_day, ["country", "flight_date"], "left")
+    return companies.apply(watched, dated_flights(feed), ungathered=by_airport)
+
+
+def with_daily_cases(
+    days: DataFrame, cases: DataFrame, figures: Sequence[str], spread: Spread
+) -> DataFrame:
+    """Add the ``figures`` of each row's country and day, of which ``cases`` has at most one row.
+
+    Both meet by week. That spreads a hot country over tasks, yet keeps runs of a company's days
+    together, so they compress well. The ``spread`` tells how many tasks the days need.
+    """
+    entries = F.collect_list(F.struct("case_date", F.struct(*figures)))
+    weeks = cases.groupBy("country", F.trunc("case_date", "week").alias("week")).agg(
+        F.map_from_entries(entries).alias("by_day")
+    )
+    that_day = F.try_element_at("by_day", F.col("flight_date"))
+    return (
+        days.withColumn("week", F.trunc("flight_date", "week"))
+        .transform(spread.deal, ["country", "week"])
+        .join(weeks, ["country", "week"], "left")
+        .select(*days.columns, *(that_day[name].alias(name) for name in figures))
+    )
 
 
 def monthly_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,10 +101,13 @@ def covid_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_impact_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align each watched company's daily flights with that day's cases and its last known close."""
-    days = checkpoint(load_watched_days(spark, data_dir))
+    days = materialize(load_watched_days(spark, data_dir), "watched-days")
     closes = daily_closes(load_clean_prices(spark, data_dir))
-    priced = as_of_join(days, closes, ["ticker"], "flight_date", "price_date")
-    return with_daily_cases(priced, load_clean_cases(spark, data_dir)).select(
+    scraped = read_landed(spark, data_dir, "price_rows")
+    tickers = Spread.of(stack(days.select("ticker"), scraped.select("ticker")), ["ticker"])
+    priced = as_of_join(days, closes, ["ticker"], "flight_date", "price_date", tickers)
+    cases = load_clean_cases(spark, data_dir)
+    return with_daily_cases(priced, cases, ["new_cases", "stringency_index"], tickers).select(
         "company_name",
         "flight_date",
         "flights",
@@ -89,8 +122,11 @@ def daily_impact_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def flights_covid_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each company's daily flights to restrictions and to the log of cases per million."""
     per_million = F.expr("try_divide(greatest(new_cases, 0), population_mio)")
+    cases = load_clean_cases(spark, data_dir)
+    figures = ["new_cases", "stringency_index", "population_mio"]
+    companies = Spread.of(read_landed(spark, data_dir, "flight_days"), ["company_name"])
     days = (
-        with_daily_cases(load_watched_days(spark, data_dir), load_clean_cases(spark, data_dir))
+        with_daily_cases(load_watched_days(spark, data_dir), cases, figures, companies)
         .where("population_mio > 0")
         .withColumn("log_cases", F.log1p(per_million))
     )

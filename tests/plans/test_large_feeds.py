@@ -9,8 +9,10 @@ import pytest
 
 from airside.jobs import JOBS
 from airside.operators import spread
+from airside.operators.joins import as_of_join
 from airside.plans.cases.cleaning import load_clean_cases
 from airside.plans.flights.repair import load_repaired_flights
+from airside.plans.marts.impact import load_watched_days
 from airside.plans.prices.cleaning import load_clean_prices
 from airside.plans.quality.ledger import case_fates, flight_fates, price_fates
 from airside.sources.landing import read_landed
@@ -81,6 +83,7 @@ def test_spread_finds_the_crowded_keys_and_loses_no_row(spark, small_tasks):
         (load_clean_prices, 1),
         (load_clean_cases, 1),
         (JOBS["row_ordinal"], 1),
+        (load_watched_days, 1),
     ],
 )
 def test_tasks_follow_the_rows_and_share_their_shuffles(
@@ -97,6 +100,7 @@ def test_tasks_follow_the_rows_and_share_their_shuffles(
         "share_price_clean",
         "row_ordinal",
         "staging_ledger",
+        "daily_impact_panel",
     ],
 )
 def test_result_does_not_depend_on_the_size_of_tasks(spark, landing, monkeypatch, name):
@@ -121,3 +125,13 @@ def test_staged_snapshot_is_gzipped_and_reads_back(spark, warehouse):
 def test_fates_are_counted_in_one_shuffle(spark, landing, small_tasks, fates, feed):
     tasks = max(TASKS, spark.sparkContext.defaultParallelism)
     assert large_shuffles(fates(read_landed(spark, landing, feed))) == [tasks]
+
+
+def test_gathered_as_of_join_matches_no_null_key_or_date(spark):
+    asked = "VALUES ('a', 1), ('a', 2), ('a', 2), ('a', 9), ('a', NULL), (NULL, 5) AS t(key, day)"
+    past = "VALUES ('a', 2), ('a', 7), ('a', NULL), (NULL, 1), ('b', 1) AS t(key, since)"
+    tables, keys = map(spark.sql, (asked, past)), spread.Spread(["key"], tasks=3)
+    assert_same_rows(
+        as_of_join(*tables, ["key"], "day", "since", keys),
+        [("a", 1, None), *[("a", 2, 2)] * 2, ("a", 9, 7), ("a", None, None), (None, 5, None)],
+    )
