@@ -237,16 +237,26 @@ def as_of_join(
     return joined.select(*columns(df.columns), "_then.*")
 
 
-def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+def changed_rows(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], spread: Spread = UNMEASURED
+) -> DataFrame:
     """Compare two versions of a keyed table, nulls being equal.
 
     Returns the keys that differ, a ``change_kind`` (``inserted``, ``updated`` or ``deleted``) and
-    the other columns of both versions as the structs ``old`` and ``new``.
+    the other columns of both versions as the structs ``old`` and ``new``. If the keys are unique
+    and never null, a ``spread`` by some of them keeps similar rows together, which compress well.
     """
     values = F.struct(columns(name for name in new.columns if name not in keys))
     before = old.select(*columns(keys), values.alias("old"))
     after = new.select(*columns(keys), values.alias("new"))
-    return differences(before.join(after, list(keys), "full"))
+    sides = [F.first(side, ignorenulls=True).alias(side) for side in ("old", "new")]
+    versions = spread.apply(
+        lambda both: both.groupBy(columns(keys)).agg(*sides),
+        before,
+        after,
+        ungathered=lambda left, right: left.join(right, list(keys), "full"),
+    )
+    return differences(versions)
 
 
 def differences(versions: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.operators.joins import changed_rows, differences, stack
+from airside.operators.spread import Spread
 from airside.plans.flights.repair import DAY, SERIES, repair_days, reported_days
 from airside.sources.incremental import Markers
 from airside.sources.landing import read_landed
@@ -64,7 +65,8 @@ class RepairedFlights:
         grown = self._extents.upsert(grown, batch)
         stored = self.table.read().join(grown, list(SERIES), "left_semi")
         repaired = repair_days(reported_days(feed).join(grown, list(SERIES), "left_semi"))
-        changes = self._changes.append(changed_rows(stored, repaired, DAY), batch)
+        changed = changed_rows(stored, repaired, DAY, Spread.of(feed, SERIES))
+        changes = self._changes.append(changed, batch)
         self.table.upsert(changes.select(*DAY, "new.*", "new"), batch, F.isnull("new"))
         return changes
 

@@ -9,7 +9,7 @@ import pytest
 
 from airside.jobs import JOBS
 from airside.operators import spread
-from airside.operators.joins import as_of_join
+from airside.operators.joins import as_of_join, changed_rows
 from airside.plans.cases.cleaning import load_clean_cases
 from airside.plans.flights.repair import load_repaired_flights
 from airside.plans.marts.impact import load_watched_days
@@ -101,6 +101,7 @@ def test_tasks_follow_the_rows_and_share_their_shuffles(
         "row_ordinal",
         "staging_ledger",
         "daily_impact_panel",
+        "daily_flights_refresh",
     ],
 )
 def test_result_does_not_depend_on_the_size_of_tasks(spark, landing, monkeypatch, name):
@@ -135,3 +136,12 @@ def test_gathered_as_of_join_matches_no_null_key_or_date(spark):
         as_of_join(*tables, ["key"], "day", "since", keys),
         [("a", 1, None), *[("a", 2, 2)] * 2, ("a", 9, 7), ("a", None, None), (None, 5, None)],
     )
+
+
+def test_gathered_versions_are_compared_with_nulls_equal(spark):
+    old = spark.sql("VALUES (1, NULL), (2, NULL), (3, 3), (4, 4) AS t(key, value)")
+    new = spark.sql("VALUES (1, NULL), (2, 2), (3, 3), (5, NULL) AS t(key, value)")
+    changes = changed_rows(old, new, ["key"], spread.Spread(["key"], tasks=3))
+    assert_same_rows(
+        changes.select("key", "change_kind"), [(2, "updated"), (4, "deleted"), (5, "inserted")]
+    )
