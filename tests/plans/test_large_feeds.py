@@ -84,6 +84,7 @@ def test_spread_finds_the_crowded_keys_and_loses_no_row(spark, small_tasks):
         (load_clean_cases, 1),
         (JOBS["row_ordinal"], 1),
         (load_watched_days, 1),
+        (JOBS["sigma_filter"], 1),
     ],
 )
 def test_tasks_follow_the_rows_and_share_their_shuffles(
