@@ -85,6 +85,7 @@ def test_spread_finds_the_crowded_keys_and_loses_no_row(spark, small_tasks):
         (JOBS["row_ordinal"], 1),
         (load_watched_days, 1),
         (JOBS["sigma_filter"], 1),
+        (JOBS["flights_covid_regression"], 3),
     ],
 )
 def test_tasks_follow_the_rows_and_share_their_shuffles(
@@ -103,6 +104,7 @@ def test_tasks_follow_the_rows_and_share_their_shuffles(
         "staging_ledger",
         "daily_impact_panel",
         "daily_flights_refresh",
+        "flights_covid_regression",
     ],
 )
 def test_result_does_not_depend_on_the_size_of_tasks(spark, landing, monkeypatch, name):
