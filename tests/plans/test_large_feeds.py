@@ -86,6 +86,7 @@ def test_spread_finds_the_crowded_keys_and_loses_no_row(spark, small_tasks):
         (load_watched_days, 1),
         (JOBS["sigma_filter"], 1),
         (JOBS["flights_covid_regression"], 3),
+        (JOBS["fill_gaps_monthly_mean"], 1),
     ],
 )
 def test_tasks_follow_the_rows_and_share_their_shuffles(
