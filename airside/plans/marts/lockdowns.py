@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airside.operators.joins import fan_out
 from airside.operators.periods import PERIOD, periods_where, with_means_around
+from airside.operators.spread import Spread
 from airside.plans.cases.cleaning import load_clean_cases
 from airside.plans.flights.repair import load_repaired_flights
 from airside.plans.prices.cleaning import load_clean_prices
@@ -39,12 +40,19 @@ def lockdown_impact(
     strict = lockdowns(load_clean_cases(spark, data_dir), min_stringency)
     watchlist = read_landed(spark, data_dir, "watchlist")
     periods = checkpoint(fan_out(watchlist, strict, ["country"], spread_by="company_name"))
+    companies = Spread.of(read_landed(spark, data_dir, "flight_days"), ["company_name"])
+    tickers = Spread.of(read_landed(spark, data_dir, "price_rows"), ["ticker"])
     flights = (
         load_repaired_flights(spark, data_dir)
+        .transform(companies.deal, ["company_name", "flight_date"])
         .groupBy("company_name", "flight_date")
         .agg(F.sum("flights").alias("flights"))
     )
-    prices = load_clean_prices(spark, data_dir).withColumnRenamed("close_price", "price")
+    prices = (
+        load_clean_prices(spark, data_dir)
+        .transform(tickers.deal, ["ticker", "price_date"])
+        .withColumnRenamed("close_price", "price")
+    )
     with_flights = with_means_around(
         periods, flights, "company_name", "flight_date", "flights", days_before, "start_date"
     )

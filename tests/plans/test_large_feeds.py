@@ -87,6 +87,7 @@ def test_spread_finds_the_crowded_keys_and_loses_no_row(spark, small_tasks):
         (JOBS["sigma_filter"], 1),
         (JOBS["flights_covid_regression"], 3),
         (JOBS["fill_gaps_monthly_mean"], 1),
+        (JOBS["lockdown_impact"], 4),
     ],
 )
 def test_tasks_follow_the_rows_and_share_their_shuffles(
@@ -106,6 +107,7 @@ def test_tasks_follow_the_rows_and_share_their_shuffles(
         "daily_impact_panel",
         "daily_flights_refresh",
         "flights_covid_regression",
+        "lockdown_impact",
     ],
 )
 def test_result_does_not_depend_on_the_size_of_tasks(spark, landing, monkeypatch, name):
