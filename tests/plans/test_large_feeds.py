@@ -108,6 +108,7 @@ def test_tasks_follow_the_rows_and_share_their_shuffles(
         "daily_flights_refresh",
         "flights_covid_regression",
         "lockdown_impact",
+        "daily_flights_repair",
     ],
 )
 def test_result_does_not_depend_on_the_size_of_tasks(spark, landing, monkeypatch, name):
@@ -117,6 +118,16 @@ def test_result_does_not_depend_on_the_size_of_tasks(spark, landing, monkeypatch
     assert_same_rows(JOBS[name](spark, landing), whole)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_flights_repair",
+    ],
+)
+def test_rows_that_compress_well_are_not_left_to_one_task(spark, landing, small_tasks, name):
+    assert len(JOBS[name](spark, landing).inputFiles()) >= TASKS / 2
+
+
 def test_staged_snapshot_is_gzipped_and_reads_back(spark, warehouse):
     rows = spark.range(5000, numPartitions=1).selectExpr("id", "'Zelbrück,\\nNord' AS airport")
     warehouse.stage("airports", rows)
