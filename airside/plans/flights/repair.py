@@ -103,7 +103,8 @@ def sigma_filter_rejects(
         .otherwise("superseded")
     )
     rejects = (
-        feed.join(verdicts.hint("merge"), "row_id", "left")
+        feed.transform(Spread.of(feed, SERIES).deal, ["row_id"])
+        .join(verdicts.hint("merge"), "row_id", "left")
         .where("is_latest IS NULL OR reason IS NOT NULL")
         .select("row_id", *SERIES, *COUNTS, reason.alias("reason"), "upper_bound")
     )
