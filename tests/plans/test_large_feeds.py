@@ -88,6 +88,7 @@ def test_spread_finds_the_crowded_keys_and_loses_no_row(spark, small_tasks):
         (JOBS["flights_covid_regression"], 3),
         (JOBS["fill_gaps_monthly_mean"], 1),
         (JOBS["lockdown_impact"], 4),
+        (JOBS["sigma_clip_converged"], 1),
     ],
 )
 def test_tasks_follow_the_rows_and_share_their_shuffles(
