@@ -126,6 +126,7 @@ def test_result_does_not_depend_on_the_size_of_tasks(spark, landing, monkeypatch
         "daily_flights_repair",
         "sigma_filter_rejects",
         "gap_fill_model",
+        "flight_forecast",
     ],
 )
 def test_rows_that_compress_well_are_not_left_to_one_task(spark, landing, small_tasks, name):
