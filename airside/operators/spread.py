@@ -13,10 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.names import columns
+from airside.operators.bundles import bundle, unbundle
 
 # A task gets about this many rows, and a key with more than that is crowded.
 ROWS_PER_TASK = 500_000
 
+# To this many tasks, by default, Spark writes a shuffle's rows as they come. For more, it first
+# holds all rows of an input split in memory, and spills them if they do not fit.
+UNBUFFERED_TASKS = 200
+_UNBUFFERED_TASKS_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
+
 
 def task_count(spark: SparkSession, rows: int) -> int | None:
     """Give the number of tasks for so many rows, or None if any task could hold them all."""
@@ -30,20 +36,23 @@ class Spread:
     """How many ``tasks`` a table's keys are dealt to, and the hashes of the ``crowded`` keys.
 
     It decides only where rows meet, never the result. Without ``tasks``, that is left to Spark.
+    With so many tasks that Spark buffers the shuffle, rows with equal ``labels`` travel in bundles.
+    The labels include the keys. Later filters do not reach the scan of a bundled table.
     """
 
     keys: Sequence[str] = ()
     tasks: int | None = None
     crowded: Sequence[int] = ()
+    labels: Sequence[str] = ()
 
     @classmethod
-    def of(cls, df: DataFrame, keys: Sequence[str]) -> "Spread":
+    def of(cls, df: DataFrame, keys: Sequence[str], labels: Sequence[str] = ()) -> "Spread":
         """Measure a table by one scan of its keys. There are fewer crowded keys than tasks."""
         sizes = df.groupBy(_key_hash(keys).alias("key")).count()
         crowded_key = F.when(F.col("count") > ROWS_PER_TASK, F.col("key"))
         rows = dict(sizes.groupBy(crowded_key).sum("count").collect())
         tasks = task_count(df.sparkSession, sum(rows.values()))
-        return cls(keys, tasks, sorted(rows.keys() - {None}))
+        return cls(keys, tasks, sorted(rows.keys() - {None}), labels)
 
     def apply(
         self,
@@ -63,22 +72,29 @@ class Spread:
         for other in others:
             rows = rows.unionByName(other, allowMissingColumns=True)
         if not self.crowded:
-            return step(self.deal(rows, self.keys))
+            return step(self._deal_keys(rows))
         is_crowded = self._is_crowded()
         crowded = ungathered(*(table.where(is_crowded) for table in tables))
-        return step(self.deal(rows.where(~is_crowded), self.keys)).unionByName(crowded)
+        return step(self._deal_keys(rows.where(~is_crowded))).unionByName(crowded)
 
     def gather(self, rows: DataFrame, shrink: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Gather each key in one task, the crowded ones once ``shrink`` has made them fit."""
         if self.crowded:
             is_crowded = self._is_crowded()
             rows = rows.where(~is_crowded).unionByName(shrink(rows.where(is_crowded)))
-        return self.deal(rows, self.keys)
+        return self._deal_keys(rows)
 
     def deal(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Deal rows to the tasks by any columns, ahead of a join or grouping on those."""
         return rows if self.tasks is None else rows.repartition(self.tasks, *columns(by))
 
+    def _deal_keys(self, rows: DataFrame) -> DataFrame:
+        unbuffered = rows.sparkSession.conf.get(_UNBUFFERED_TASKS_SETTING, str(UNBUFFERED_TASKS))
+        if not self.labels or self.tasks is None or self.tasks <= int(unbuffered):
+            return self.deal(rows, self.keys)
+        bundles = self.deal(bundle(rows, self.labels), self.keys)
+        return unbundle(bundles, self.labels).select(columns(rows.columns))
+
     def _is_crowded(self) -> Column:
         return _key_hash(self.keys).isin(*self.crowded)
 

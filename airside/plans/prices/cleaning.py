@@ -117,7 +117,7 @@ def share_price_clean(
     warehouse = warehouse or Warehouse.scratch(spark)
     scraped = read_landed(spark, data_dir, "price_rows")
     checked = checked_quotes(scraped)
-    cleaned = clean_prices(checked, limit, Spread.of(scraped, ["ticker"]))
+    cleaned = clean_prices(checked, limit, Spread.of(scraped, ["ticker"], labels=["ticker"]))
     return warehouse.stage("share_prices", cleaned, rejected_quotes(checked))
 
 

@@ -16,6 +16,7 @@ from airside.plans.marts.impact import load_watched_days
 from airside.plans.prices.cleaning import load_clean_prices
 from airside.plans.quality.ledger import case_fates, flight_fates, price_fates
 from airside.sources.landing import read_landed
+from airside.sources.warehouse import Warehouse
 from tests.support.builders import land, landed_table
 from tests.support.compare import as_tuples, assert_same_rows
 from tests.support.odd_rows import EARLY, LATE
@@ -167,3 +168,56 @@ def test_gathered_versions_are_compared_with_nulls_equal(spark):
     assert_same_rows(
         changes.select("key", "change_kind"), [(2, "updated"), (4, "deleted"), (5, "inserted")]
     )
+
+
+@pytest.fixture
+def buffered(monkeypatch):
+    """Give a switch after which the feeds need more tasks than Spark writes to without a buffer."""
+
+    def switch():
+        monkeypatch.setattr(spread, "ROWS_PER_TASK", ROWS_PER_TASK)
+        monkeypatch.setattr(spread, "UNBUFFERED_TASKS", TASKS - 1, raising=False)
+
+    return switch
+
+
+@pytest.fixture
+def unbundled_shuffles(spark, landing, buffered, monkeypatch):
+    """Count a job's buffered shuffles of single rows, and require its result to be unchanged."""
+    replace_table, written = Warehouse.replace_table, []
+
+    def record(warehouse, name, df):
+        written.append(df)
+        return replace_table(warehouse, name, df)
+
+    def count(name):
+        whole = as_tuples(JOBS[name](spark, landing))
+        buffered()
+        monkeypatch.setattr(Warehouse, "replace_table", record)
+        result = JOBS[name](spark, landing)
+        assert whole
+        assert_same_rows(result, whole)
+        return sum(len(large_shuffles(df)) for df in written or [result])
+
+    return count
+
+
+def test_bundles_keep_nulls_copies_and_columns(spark, buffered):
+    rows = spark.range(6000, numPartitions=2).selectExpr(
+        "nullif(id % 5, 0) AS value",
+        "nullif(string(id % 30), '0') AS key",
+        "if(id % 4 = 0, NULL, repeat('é ', int(id % 4) - 1)) AS `a label`",
+        "if(id % 7 = 0, NULL, date_add(DATE '1969-12-31', int(id % 3))) AS `a.day`",
+        "string(NULL) AS _place",
+    )
+    buffered()
+    keys = spread.Spread.of(rows, ["key"], labels=["key", "a label"])
+    gathered = keys.apply(lambda part: part, rows)
+    assert gathered.dtypes == rows.dtypes and not large_shuffles(gathered)
+    assert_same_rows(gathered, rows)
+    assert gathered.selectExpr("key", "spark_partition_id()").distinct().count() == 30
+    assert keys.apply(lambda part: part, rows.where("value > 9")).isEmpty()
+
+
+def test_prices_are_staged_in_bundles(unbundled_shuffles):
+    assert unbundled_shuffles("share_price_clean") == 0
