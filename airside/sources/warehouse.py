@@ -201,7 +201,7 @@ class Warehouse:
                 buckets.write(df, folder)
                 self._write_json(folder, "buckets", asdict(buckets))
             else:
-                df.write.parquet(folder, mode="overwrite")
+                df.write.parquet(folder, mode="overwrite", compression="zstd")
             if approve:
                 approve()
 

@@ -221,3 +221,10 @@ def test_bundles_keep_nulls_copies_and_columns(spark, buffered):
 
 def test_prices_are_staged_in_bundles(unbundled_shuffles):
     assert unbundled_shuffles("share_price_clean") == 0
+
+
+def test_stored_table_is_compressed_with_zstd_and_reads_back(spark, warehouse):
+    rows = spark.range(5000, numPartitions=1).selectExpr("id", "id / 7 AS price")
+    (file,) = warehouse.replace_table("prices", rows).inputFiles()
+    assert file.endswith(".zstd.parquet")
+    assert_same_rows(warehouse.read("prices"), rows)
