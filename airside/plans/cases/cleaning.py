@@ -18,6 +18,7 @@ from airside.storage import checkpoint
 
 MEASURES = ("total_cases", "new_cases", "stringency_index")
 CONTENT = ("location_name", "continent", "case_date", *MEASURES, "population")
+LABELS = ("location_name", "continent", "population")
 CARRIED_FORWARD = ("total_cases", "stringency_index", "population")
 DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy.MM.dd", "dd.MM.yyyy")
 
@@ -92,16 +93,20 @@ def filled_days(days: DataFrame, *extra: str, across_countries: bool = False) ->
 
 
 def clean_cases(
-    feed: DataFrame, min_totals: int = MIN_TOTALS, fill_across_countries: bool = False
+    feed: DataFrame,
+    min_totals: int = MIN_TOTALS,
+    fill_across_countries: bool = False,
+    bundled: bool = False,
 ) -> DataFrame:
     """Give one row per well-covered country and day, with missing values filled.
 
     Values are carried forward within a country, or with ``fill_across_countries`` down the file.
+    A very large feed is lighter to shuffle if ``bundled``, unless only a few countries are wanted.
     """
     rows = country_rows(feed).drop("received_at")
     totals = coverage(rows, ["location_name"], "total_cases")
     sparse = totals.where(F.col("value_count") < min_totals)
-    countries = Spread.of(rows, ["location_name"])
+    countries = Spread.of(rows, ["location_name"], LABELS if bundled else ())
 
     def covered_days(part: DataFrame) -> DataFrame:
         # By now a country has one row per day, and the join and the fill share a shuffle.
@@ -136,4 +141,4 @@ def covid_clean(
     warehouse = warehouse or Warehouse.scratch(spark)
     feed = load_case_feed(spark, data_dir)
     undated = country_rows(feed).where(case_date().isNull()).withColumn("reason", F.lit("bad_date"))
-    return warehouse.stage("covid", clean_cases(feed, min_totals), undated)
+    return warehouse.stage("covid", clean_cases(feed, min_totals, bundled=True), undated)

@@ -228,3 +228,7 @@ def test_stored_table_is_compressed_with_zstd_and_reads_back(spark, warehouse):
     (file,) = warehouse.replace_table("prices", rows).inputFiles()
     assert file.endswith(".zstd.parquet")
     assert_same_rows(warehouse.read("prices"), rows)
+
+
+def test_cases_are_staged_in_bundles(unbundled_shuffles):
+    assert unbundled_shuffles("covid_clean") == 0
