@@ -43,7 +43,7 @@ def latest_days(dated: DataFrame) -> DataFrame:
 def reported_days(feed: DataFrame) -> DataFrame:
     """Keep the last row sent for each series and day. Later steps per series share its shuffle."""
     dated = dated_flights(feed.drop("received_at"))
-    return latest_days(Spread.of(feed, SERIES).gather(dated, shrink=latest_days))
+    return latest_days(Spread.of(feed, SERIES, labels=SERIES).gather(dated, shrink=latest_days))
 
 
 def plausible_days(feed: DataFrame) -> DataFrame:
@@ -64,13 +64,17 @@ def load_repaired_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_days(reported_days(read_landed(spark, data_dir, "flight_days")))
 
 
-def load_repaired_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def repaired_months(feed: DataFrame) -> DataFrame:
     """Give the repaired flights already summed per airport and month, dated on its last day."""
-    days = plausible_days(read_landed(spark, data_dir, "flight_days"))
-    months = gaps.filled_monthly_totals(days, SERIES, "flight_date", COUNTS)
+    months = gaps.filled_monthly_totals(plausible_days(feed), SERIES, "flight_date", COUNTS)
     return months.selectExpr(*DAY, "departures + arrivals AS flights")
 
 
+def load_repaired_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the landed feed and sum it per airport and month."""
+    return repaired_months(read_landed(spark, data_dir, "flight_days"))
+
+
 @stages("repaired_flights", sources=["flight_days"])
 def daily_flights_repair(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None

@@ -10,7 +10,7 @@ from airside.operators.joins import fan_out, lookup
 from airside.operators.reshape import pivot_series
 from airside.plans.cases.cleaning import load_clean_cases
 from airside.plans.cases.summaries import focus_cases
-from airside.plans.flights.repair import load_repaired_months
+from airside.plans.flights.repair import repaired_months
 from airside.plans.flights.totals import load_flight_totals, total_flights
 from airside.plans.focus import FOCUS, FocusCompany, flight_columns, price_columns
 from airside.plans.prices.cleaning import checked_quotes, load_plausible_quotes, plausible_quotes
@@ -62,15 +62,15 @@ def focus_chart_table(
 ) -> DataFrame:
     """Give, in month order, each focus company's flights, share price and cases as columns."""
     companies, tickers = flight_columns(focus), price_columns(focus)
-    # Spark narrows the flight and case feeds to the focus by itself, but not these two sources.
-    workbooks = read_landed(spark, data_dir, "traffic_workbooks").where(
-        F.col("company_name").isin(*companies.values())
-    )
+    # Spark always narrows the case feed to the focus by itself, but not these three sources.
+    is_focus = F.col("company_name").isin(*companies.values())
+    feed = read_landed(spark, data_dir, "flight_days").where(is_focus)
+    workbooks = read_landed(spark, data_dir, "traffic_workbooks").where(is_focus)
     scraped = read_landed(spark, data_dir, "price_rows").where(
         F.col("ticker").isin(*tickers.values())
     )
     traffic = current_amounts(checked_workbooks(workbooks))
-    flights = total_flights(load_repaired_months(spark, data_dir), traffic)
+    flights = total_flights(repaired_months(feed), traffic)
     prices = monthly_prices(plausible_quotes(checked_quotes(scraped)))
     cases = focus_cases(load_clean_cases(spark, data_dir), focus)
     month = ["month_end"]

@@ -42,7 +42,8 @@ def flight_fates(feed: DataFrame) -> DataFrame:
 
     day, one = flights.flight_date().alias("day"), F.lit(1).alias("rows")
     sent = feed.select(*flights.SERIES, day, one, "row_id", *flights.COUNTS)
-    days = merge_copies(Spread.of(feed, flights.SERIES).gather(sent, shrink=merge_copies))
+    series = Spread.of(feed, flights.SERIES, labels=flights.SERIES)
+    days = merge_copies(series.gather(sent, shrink=merge_copies))
     kept_day = F.when(is_kept, F.col("day"))
     span = F.datediff(F.max(kept_day), F.min(kept_day)) + 1
     return (

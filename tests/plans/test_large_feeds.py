@@ -232,3 +232,15 @@ def test_stored_table_is_compressed_with_zstd_and_reads_back(spark, warehouse):
 
 def test_cases_are_staged_in_bundles(unbundled_shuffles):
     assert unbundled_shuffles("covid_clean") == 0
+
+
+def test_sigma_filter_gathers_its_series_in_bundles(unbundled_shuffles):
+    assert unbundled_shuffles("sigma_filter") == 0
+
+
+def test_flight_fates_are_counted_from_bundles(spark, landing, buffered):
+    feed = read_landed(spark, landing, "flight_days")
+    whole = as_tuples(flight_fates(feed))
+    buffered()
+    assert not large_shuffles(flight_fates(feed))
+    assert_same_rows(flight_fates(feed), whole)
