@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airside.operators.aggregates import correlation, least_squares
 from airside.operators.joins import as_of_join, stack
 from airside.operators.spread import Spread
-from airside.plans.cases.cleaning import load_clean_cases
+from airside.plans.cases.cleaning import clean_cases, load_case_feed, load_clean_cases
 from airside.plans.cases.summaries import monthly_cases
 from airside.plans.companies.environment import co2_totals, load_indicators
 from airside.plans.flights.repair import SERIES, dated_flights, latest_days, repair_days
@@ -34,7 +34,8 @@ def load_watched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feed = read_landed(spark, data_dir, "flight_days").drop("received_at")
     watchlist = read_landed(spark, data_dir, "watchlist")
-    companies, series = Spread.of(feed, ["company_name"]), Spread.of(feed, SERIES)
+    companies = Spread.of(feed, ["company_name"], labels=SERIES)
+    series = Spread.of(feed, SERIES, labels=SERIES)
 
     def watched(rows: DataFrame) -> DataFrame:
         return (
@@ -122,7 +123,7 @@ def daily_impact_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def flights_covid_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each company's daily flights to restrictions and to the log of cases per million."""
     per_million = F.expr("try_divide(greatest(new_cases, 0), population_mio)")
-    cases = load_clean_cases(spark, data_dir)
+    cases = clean_cases(load_case_feed(spark, data_dir), bundled=True)
     figures = ["new_cases", "stringency_index", "population_mio"]
     companies = Spread.of(read_landed(spark, data_dir, "flight_days"), ["company_name"])
     days = (

@@ -244,3 +244,7 @@ def test_flight_fates_are_counted_from_bundles(spark, landing, buffered):
     buffered()
     assert not large_shuffles(flight_fates(feed))
     assert_same_rows(flight_fates(feed), whole)
+
+
+def test_regression_shuffles_only_the_daily_sums_row_by_row(unbundled_shuffles):
+    assert unbundled_shuffles("flights_covid_regression") == 1
