@@ -248,3 +248,7 @@ def test_flight_fates_are_counted_from_bundles(spark, landing, buffered):
 
 def test_regression_shuffles_only_the_daily_sums_row_by_row(unbundled_shuffles):
     assert unbundled_shuffles("flights_covid_regression") == 1
+
+
+def test_gaps_are_filled_from_bundles(unbundled_shuffles):
+    assert unbundled_shuffles("fill_gaps_monthly_mean") == 0
