@@ -252,3 +252,7 @@ def test_regression_shuffles_only_the_daily_sums_row_by_row(unbundled_shuffles):
 
 def test_gaps_are_filled_from_bundles(unbundled_shuffles):
     assert unbundled_shuffles("fill_gaps_monthly_mean") == 0
+
+
+def test_flights_are_staged_in_bundles(unbundled_shuffles):
+    assert unbundled_shuffles("daily_flights_repair") == 0
