@@ -123,5 +123,5 @@ def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sigma_clip_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the two-sigma cut on each airport's departures, so big spikes hide no small ones."""
-    days = reported_days(read_landed(spark, data_dir, "flight_days"))
+    days = reported_days(read_landed(spark, data_dir, "flight_days").drop("arrivals"))
     return clip_until_stable(days, SERIES, "departures")

@@ -256,3 +256,14 @@ def test_gaps_are_filled_from_bundles(unbundled_shuffles):
 
 def test_flights_are_staged_in_bundles(unbundled_shuffles):
     assert unbundled_shuffles("daily_flights_repair") == 0
+
+
+def test_repeated_cut_gathers_its_series_in_bundles(unbundled_shuffles):
+    assert unbundled_shuffles("sigma_clip_converged") == 0
+
+
+def test_repeated_cut_leaves_the_arrivals_out_of_its_bundles(spark, landing, buffered, capsys):
+    buffered()
+    JOBS["sigma_clip_converged"](spark, landing).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "arrivals" not in plan
