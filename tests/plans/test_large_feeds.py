@@ -267,3 +267,7 @@ def test_repeated_cut_leaves_the_arrivals_out_of_its_bundles(spark, landing, buf
     JOBS["sigma_clip_converged"](spark, landing).explain("formatted")
     plan = capsys.readouterr().out
     assert "MapInArrow" in plan and "arrivals" not in plan
+
+
+def test_gap_model_gathers_its_series_in_bundles(unbundled_shuffles):
+    assert unbundled_shuffles("gap_fill_model") == 0
