@@ -271,3 +271,7 @@ def test_repeated_cut_leaves_the_arrivals_out_of_its_bundles(spark, landing, buf
 
 def test_gap_model_gathers_its_series_in_bundles(unbundled_shuffles):
     assert unbundled_shuffles("gap_fill_model") == 0
+
+
+def test_forecast_gathers_its_series_in_bundles(unbundled_shuffles):
+    assert unbundled_shuffles("flight_forecast") == 0
