@@ -7,18 +7,25 @@ holds them once.
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from airside.functions.names import columns
 
+# A task looks for equal labels among this many bytes of rows at a time.
+RUN_BYTES = 64 << 20
+
+MAX_BUNDLE_ROWS = 10_000
+
 
 def bundle(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Merge the rows with equal ``labels``, nulls too, and make every other column an array.
 
-    Only the rows of one Arrow batch are merged. That bounds a bundle and needs no sort, and equal
-    labels may have any number of bundles.
+    The rows need not be neighbours, as a feed in order of time has all other series between two
+    days of one. They are merged within runs of bounded size, so equal labels may have any number
+    of bundles.
     """
     names = [*labels, *(name for name in rows.columns if name not in labels)]
     # mapInArrow takes a dot in a name for a path, so the columns are numbered meanwhile.
@@ -29,11 +36,9 @@ def bundle(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
         schema.add(name, ArrayType(rows.schema[name].dataType), nullable=False)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            placed = pa.table(batch.select(labels)).append_column("place", [range(len(batch))])
-            groups = placed.group_by(labels, use_threads=False).aggregate([("place", "list")])
-            places = groups["place_list"].combine_chunks()
-            bundles = groups.select(labels)
+        for batch in _regrouped(batches, labels):
+            places = _places(pa.table(batch), labels)
+            bundles = pa.table(batch).select(labels).take(pc.list_element(places, 0))
             for name in values:
                 arrays = pa.ListArray.from_arrays(places.offsets, batch[name].take(places.values))
                 bundles = bundles.append_column(name, arrays)
@@ -46,3 +51,30 @@ def unbundle(bundles: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Give back the rows, each in the task that holds its bundle."""
     values = [name for name in bundles.columns if name not in labels]
     return bundles.select(*columns(labels), F.inline(F.arrays_zip(*columns(values))))
+
+
+def _regrouped(
+    batches: Iterator[pa.RecordBatch], labels: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Give the same rows in new batches, with the equal labels of each run side by side."""
+    for run in _runs(batches):
+        yield from run.take(_places(run, labels).values).to_batches(MAX_BUNDLE_ROWS)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= RUN_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _places(rows: pa.Table, labels: Sequence[str]) -> pa.ListArray:
+    """List the row numbers of each group of equal labels."""
+    placed = rows.select(labels).append_column("place", [range(len(rows))])
+    groups = placed.group_by(labels, use_threads=False).aggregate([("place", "list")])
+    return groups["place_list"].combine_chunks()
