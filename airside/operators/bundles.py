@@ -10,47 +10,60 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from airside.functions.names import columns
+from airside.functions.names import column, columns, spare_name
 
 # A task looks for equal labels among this many bytes of rows at a time.
 RUN_BYTES = 64 << 20
 
+# For fewer rows than the minimum, the arrays take more room than the labels that they save.
+MIN_BUNDLE_ROWS = 3
 MAX_BUNDLE_ROWS = 10_000
 
 
 def bundle(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Merge the rows with equal ``labels``, nulls too, and make every other column an array.
+    """Merge the rows with equal ``labels``, nulls too, into their first row.
+
+    A last column is added, with an array for each column that is not a label. It is null in a row
+    that found too few partners and stands for itself.
 
     The rows need not be neighbours, as a feed in order of time has all other series between two
     days of one. They are merged within runs of bounded size, so equal labels may have any number
     of bundles.
     """
     names = [*labels, *(name for name in rows.columns if name not in labels)]
+    arrays_name = spare_name("arrays", rows)
     # mapInArrow takes a dot in a name for a path, so the columns are numbered meanwhile.
     rows = rows.select(columns(names)).toDF(*(f"_{at}" for at in range(len(names))))
     labels, values = rows.columns[: len(labels)], rows.columns[len(labels) :]
-    schema = StructType([rows.schema[name] for name in labels])
-    for name in values:
-        schema.add(name, ArrayType(rows.schema[name].dataType), nullable=False)
+    arrays_type = StructType([StructField(v, ArrayType(rows.schema[v].dataType)) for v in values])
+    schema = StructType([*rows.schema, StructField("arrays", arrays_type)])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _regrouped(batches, labels):
-            places = _places(pa.table(batch), labels)
-            bundles = pa.table(batch).select(labels).take(pc.list_element(places, 0))
-            for name in values:
-                arrays = pa.ListArray.from_arrays(places.offsets, batch[name].take(places.values))
-                bundles = bundles.append_column(name, arrays)
-            yield from bundles.to_batches()
+            table = pa.table(batch)
+            places = _places(table, labels)
+            is_small = pc.less(places.value_lengths(), MIN_BUNDLE_ROWS)
+            loose = table.take(places.filter(is_small).flatten())
+            places = places.filter(pc.invert(is_small))
+            merged = batch.select(values).take(places.values)
+            lists = [pa.ListArray.from_arrays(places.offsets, cells) for cells in merged.columns]
+            arrays = pa.StructArray.from_arrays(lists, values)
+            firsts = table.take(pc.list_element(places, 0))
+            yield from firsts.append_column("arrays", arrays).to_batches()
+            yield from loose.append_column("arrays", pa.nulls(len(loose), arrays.type)).to_batches()
 
-    return rows.mapInArrow(merge, schema).toDF(*names)
+    return rows.mapInArrow(merge, schema).toDF(*names, arrays_name)
 
 
 def unbundle(bundles: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Give back the rows, each in the task that holds its bundle."""
-    values = [name for name in bundles.columns if name not in labels]
-    return bundles.select(*columns(labels), F.inline(F.arrays_zip(*columns(values))))
+    *values, arrays = (field for field in bundles.schema if field.name not in labels)
+    merged = F.arrays_zip(*(column(arrays.name)[name] for name in arrays.dataType.names))
+    own = (column(value.name).alias(name) for value, name in zip(values, arrays.dataType.names))
+    rows = F.inline(F.coalesce(merged, F.array(F.struct(*own))))
+    return bundles.select(*columns(labels), rows).toDF(*labels, *(value.name for value in values))
 
 
 def _regrouped(

@@ -2,6 +2,13 @@
 
 from airside.operators.bundles import bundle, unbundle
 from tests.support.compare import assert_same_rows
+from tests.support.plans import executed_nodes
+
+
+def shuffled_bytes(rows):
+    nodes = executed_nodes(rows.repartition(2, "series"))
+    (exchange,) = (node for node in nodes if node.nodeName() == "Exchange")
+    return exchange.metrics().apply("dataSize").value()
 
 
 def test_series_that_take_turns_are_merged(spark):
@@ -18,3 +25,22 @@ def test_long_series_is_cut_into_bundles_and_loses_no_row_between_runs(spark):
     bundles = bundle(rows, ["series"])
     assert bundles.count() == 10
     assert_same_rows(unbundle(bundles, ["series"]).select("id"), rows.select("id"))
+
+
+def test_rows_without_partners_take_little_more_room_than_before(spark):
+    rows = spark.range(5000, numPartitions=1).selectExpr(
+        "concat('airport ', id) AS series", "id", "id % 7 AS departures", "id % 9 AS arrivals"
+    )
+    assert shuffled_bytes(bundle(rows, ["series"])) <= shuffled_bytes(rows) + 8 * 5000
+
+
+def test_loose_and_bundled_rows_come_back_with_their_nulls_and_copies(spark):
+    rows = spark.range(400, numPartitions=2).selectExpr(
+        "nullif(id, 0) AS series",
+        "nullif(string(id % 3), '0') AS `a.note`",
+        "explode(slice(array(NULL, 1, 1, 2), 1, int(id % 4) + 1)) AS _arrays",
+    )
+    bundles = bundle(rows, ["series"])
+    assert bundles.count() == 500
+    assert unbundle(bundles, ["series"]).dtypes == rows.dtypes
+    assert_same_rows(unbundle(bundles, ["series"]), rows)
