@@ -5,7 +5,7 @@ effect of the weekday. Each airport is fitted by windows over its own series, on
 that the repair has already set up.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -150,10 +150,9 @@ def _decompose(days: DataFrame, is_held_out: Column) -> DataFrame:
     Everything is derived from ``known``, which is null on held-out days, so they cannot leak.
     """
     month = Window.partitionBy(*SERIES, "month")
-    weekday = Window.partitionBy(*SERIES, F.dayofweek("flight_date"))
     flights, deviation = F.expr("departures + arrivals"), F.col("deviation")
     distance = F.ln("known") - F.col("month_level")
-    weight = F.count(deviation).over(weekday) + WEEKDAY_SHRINKAGE
+    weight = _per_weekday(F.count, deviation) + WEEKDAY_SHRINKAGE
     return (
         days.select(
             *DAY,
@@ -168,11 +167,22 @@ def _decompose(days: DataFrame, is_held_out: Column) -> DataFrame:
             }
         )
         .withColumn("deviation", F.when(F.abs(distance) < SPIKE_DISTANCE, distance))
-        .withColumn("weekday_effect", F.zeroifnull(F.sum(deviation).over(weekday)) / weight)
+        .withColumn("weekday_effect", F.zeroifnull(_per_weekday(F.sum, deviation)) / weight)
         .withColumn("adjusted", F.expr("month_level + deviation - weekday_effect"))
     )
 
 
+def _per_weekday(aggregate: Callable[[Column], Column], value: Column) -> Column:
+    """Aggregate over the series' days of the same weekday.
+
+    A window per weekday would sort all rows of the task again, and hold them beside the other
+    sorts. Seven aggregates over the series use the order that is there.
+    """
+    weekday, series = F.dayofweek("flight_date"), Window.partitionBy(*SERIES)
+    each = (aggregate(F.when(weekday == day, value)).over(series) for day in range(1, 8))
+    return F.element_at(F.array(*each), weekday)
+
+
 def _predictions(decomposed: DataFrame, level: Column, baseline: Column) -> DataFrame:
     # Rounding hides the order in which the windows added their rows, so reruns agree exactly.
     predicted = six_decimals(F.expr("coalesce(exp(level + weekday_effect), baseline_flights)"))

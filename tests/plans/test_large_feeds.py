@@ -6,12 +6,14 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from airside.jobs import JOBS
 from airside.operators import spread
 from airside.operators.joins import as_of_join, changed_rows
 from airside.plans.cases.cleaning import load_clean_cases
-from airside.plans.flights.repair import load_repaired_flights
+from airside.plans.flights.models import fill_held_out_days
+from airside.plans.flights.repair import load_repaired_flights, plausible_days
 from airside.plans.marts.impact import load_watched_days
 from airside.plans.prices.cleaning import load_clean_prices
 from airside.plans.quality.ledger import case_fates, flight_fates, price_fates
@@ -275,3 +277,18 @@ def test_gap_model_gathers_its_series_in_bundles(unbundled_shuffles):
 
 def test_forecast_gathers_its_series_in_bundles(unbundled_shuffles):
     assert unbundled_shuffles("flight_forecast") == 0
+
+
+@pytest.fixture
+def model_sorts(spark, landing, small_tasks):
+    """Count the sorts in a model's plan, each of which holds its own copy of a task's rows."""
+
+    def count(model, *arguments):
+        days = plausible_days(read_landed(spark, landing, "flight_days"))
+        return sum(node.nodeName() == "Sort" for node in executed_nodes(model(days, *arguments)))
+
+    return count
+
+
+def test_gap_model_does_not_sort_by_weekday(model_sorts):
+    assert model_sorts(fill_held_out_days, F.dayofmonth("flight_date") == 5) == 3
