@@ -7,6 +7,7 @@ that the repair has already set up.
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,8 +49,10 @@ def fill_held_out_days(days: DataFrame, is_held_out: Column) -> DataFrame:
         .orderBy(F.unix_date("flight_date"))
         .rangeBetween(-LEVEL_REACH, LEVEL_REACH)
     )
+    month = Window.partitionBy(*SERIES, "month")
     level = F.coalesce(F.avg("adjusted").over(nearby), "month_level")
-    return _predictions(_decompose(days, is_held_out), level, baseline=F.col("month_mean"))
+    decomposed = _decompose(days, is_held_out, lambda value: F.avg(value).over(month))
+    return _predictions(decomposed, level, baseline=F.col("month_mean"))
 
 
 def forecast_month(days: DataFrame, month: date) -> DataFrame:
@@ -64,7 +67,9 @@ def forecast_month(days: DataFrame, month: date) -> DataFrame:
     damped_ahead = (1 - F.pow(F.lit(TREND_DAMPING), ahead)) / (1 - TREND_DAMPING)
     level = F.avg(y).over(series) + slope * (damped_ahead - F.avg(x).over(series))
     is_trained = F.count("known").over(series) >= MIN_TRAINING_DAYS
-    decomposed = _decompose(this_year, day >= month)
+    # Within one year, a month is known by its number.
+    monthly_mean = partial(_per_part, F.month(day), month.month, F.avg)
+    decomposed = _decompose(this_year, day >= month, monthly_mean)
     return _predictions(
         decomposed.withColumn("days_ahead", F.datediff(day, last_known)),
         level,
@@ -144,15 +149,17 @@ def recovery_clusters(
     return clustered.select("company_name", "cluster_id", mean_ratio, "distance")
 
 
-def _decompose(days: DataFrame, is_held_out: Column) -> DataFrame:
+def _decompose(
+    days: DataFrame, is_held_out: Column, monthly_mean: Callable[[Column], Column]
+) -> DataFrame:
     """Estimate each day's ``weekday_effect``, and its logarithm ``adjusted`` for that effect.
 
     Everything is derived from ``known``, which is null on held-out days, so they cannot leak.
     """
-    month = Window.partitionBy(*SERIES, "month")
+    per_weekday = partial(_per_part, F.dayofweek("flight_date"), 7)
     flights, deviation = F.expr("departures + arrivals"), F.col("deviation")
     distance = F.ln("known") - F.col("month_level")
-    weight = _per_weekday(F.count, deviation) + WEEKDAY_SHRINKAGE
+    weight = per_weekday(F.count, deviation) + WEEKDAY_SHRINKAGE
     return (
         days.select(
             *DAY,
@@ -162,25 +169,27 @@ def _decompose(days: DataFrame, is_held_out: Column) -> DataFrame:
         )
         .withColumns(
             {
-                "month_mean": F.avg("known").over(month),
-                "month_level": F.avg(F.ln("known")).over(month),
+                "month_mean": monthly_mean(F.col("known")),
+                "month_level": monthly_mean(F.ln("known")),
             }
         )
         .withColumn("deviation", F.when(F.abs(distance) < SPIKE_DISTANCE, distance))
-        .withColumn("weekday_effect", F.zeroifnull(_per_weekday(F.sum, deviation)) / weight)
+        .withColumn("weekday_effect", F.zeroifnull(per_weekday(F.sum, deviation)) / weight)
         .withColumn("adjusted", F.expr("month_level + deviation - weekday_effect"))
     )
 
 
-def _per_weekday(aggregate: Callable[[Column], Column], value: Column) -> Column:
-    """Aggregate over the series' days of the same weekday.
+def _per_part(
+    part: Column, parts: int, aggregate: Callable[[Column], Column], value: Column
+) -> Column:
+    """Aggregate over the series' days with the same ``part``, a number from 1 to ``parts``.
 
-    A window per weekday would sort all rows of the task again, and hold them beside the other
-    sorts. Seven aggregates over the series use the order that is there.
+    A window per part would sort all rows of the task again, and hold them beside the other sorts.
+    One aggregate for each part over the whole series uses the order that is there.
     """
-    weekday, series = F.dayofweek("flight_date"), Window.partitionBy(*SERIES)
-    each = (aggregate(F.when(weekday == day, value)).over(series) for day in range(1, 8))
-    return F.element_at(F.array(*each), weekday)
+    series = Window.partitionBy(*SERIES)
+    each = (aggregate(F.when(part == at, value)).over(series) for at in range(1, parts + 1))
+    return F.element_at(F.array(*each), part)
 
 
 def _predictions(decomposed: DataFrame, level: Column, baseline: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from airside.jobs import JOBS
 from airside.operators import spread
 from airside.operators.joins import as_of_join, changed_rows
 from airside.plans.cases.cleaning import load_clean_cases
-from airside.plans.flights.models import fill_held_out_days
+from airside.plans.flights.models import fill_held_out_days, forecast_month
 from airside.plans.flights.repair import load_repaired_flights, plausible_days
 from airside.plans.marts.impact import load_watched_days
 from airside.plans.prices.cleaning import load_clean_prices
@@ -292,3 +292,7 @@ def model_sorts(spark, landing, small_tasks):
 
 def test_gap_model_does_not_sort_by_weekday(model_sorts):
     assert model_sorts(fill_held_out_days, F.dayofmonth("flight_date") == 5) == 3
+
+
+def test_forecast_sorts_its_rows_once(model_sorts):
+    assert model_sorts(forecast_month, date(2021, 8, 1)) == 1
