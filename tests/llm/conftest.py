@@ -3,10 +3,20 @@
 import pyarrow.parquet as pq
 import pytest
 
+from airside.llm.batches import BATCH_SETTING
 from tests.llm.texts import DOCUMENTS, ODD_ROWS, table, write_corpus
 from tests.support.compare import as_tuples
 
 
+@pytest.fixture(scope="package", autouse=True)
+def own_batch_size(spark):
+    """Keep the small Arrow batches that the corpus operators set from reaching other tests."""
+    before = spark.conf.get(BATCH_SETTING, None)
+    yield
+    if before is None:
+        spark.conf.unset(BATCH_SETTING)
+
+
 @pytest.fixture(scope="package")
 def frame(spark):
     return lambda rows, schema=DOCUMENTS: spark.createDataFrame(table(rows, schema)).repartition(3)
